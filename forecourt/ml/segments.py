@@ -1,0 +1,138 @@
+"""Fit dozens of large tree ensembles at once, segment by segment.
+
+MLlib makes a pass over all rows for every level of every boosted tree, and keeps all nodes of a
+forest in one process. A search over thousand-tree and unlimited-depth settings would take about a
+hundred thousand passes, and the forests would grow with the data.
+
+Here the rows are sorted by brand, model, age and mileage, and cut into segments of bounded size.
+These cuts act as the top levels that all trees share. Below them, a task grows its own segment's
+part of every tree. One shuffle serves all settings and folds, every row is used, and no task or
+model grows with the table. Limits on depth and leaves apply within a segment.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from forecourt.functions.numbers import stable_sum
+from forecourt.ml.features import SEED, FeatureSet
+from forecourt.ml.trees import Boosting, Forest, Segment
+from forecourt.operators.grouping import top_per_key
+from forecourt.operators.joins import lookup
+from forecourt.sources.storage import materialize
+
+Learner = Forest | Boosting
+
+MAX_SEGMENT_ROWS = 16_384
+MAX_ASKED_ROWS = 200_000
+
+_SEGMENT_FILL = 0.75
+_MAX_PARTS = 32
+_PIVOT_CANDIDATES = 1000
+_TASKS_PER_CORE = 8
+
+
+def fit_and_estimate(
+    training: DataFrame,
+    asked: DataFrame,
+    keys: Sequence[str],
+    features: FeatureSet,
+    learners: Sequence[Learner],
+    *,
+    log_target: bool,
+) -> DataFrame:
+    """Fit every learner on each key's training rows, and price that key's asked rows with it.
+
+    Returns the asked rows without their features, once per learner, with its index as ``learner``
+    and its ``estimate``. Keys without training rows give none. No feature may be null.
+    """
+    vector, categorical = _feature_vector(features)
+    label = F.log1p("price") if log_target else F.col("price")
+    # Rows with equal features become one weighted row, so even a flood of copies can be cut up.
+    known = materialize(
+        training.groupBy(*keys, vector.alias("vector")).agg(
+            F.count("*").cast("double").alias("weight"),
+            (stable_sum(label) / F.count("*")).alias("label"),
+            F.lit(0).cast("bigint").alias("segment"),
+        )
+    )
+    carried = asked.drop(*(name for name in features.names if name not in keys))
+    asked = asked.select(*carried.columns, vector.alias("vector"), F.lit(0).cast("bigint").alias("segment"))
+
+    segment = [*keys, "segment"]
+    while not (oversized := known.groupBy(*segment).count().where(F.col("count") > MAX_SEGMENT_ROWS)).isEmpty():
+        pivots = materialize(_pivots(known, oversized, segment))
+        known, asked = materialize(_descend(known, pivots, segment)), _descend(asked, pivots, segment)
+
+    # A segment with very many rows to price is fitted several times over, to the same trees.
+    demand = materialize(asked.groupBy(*segment).agg(F.ceil(F.count("*") / MAX_ASKED_ROWS).alias("copies")))
+    known = known.join(demand, segment).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    asked = lookup(asked, demand, segment).withColumn("copy", F.pmod(F.xxhash64(*carried.columns), "copies"))
+
+    def estimate(unit: tuple, known_rows: pa.Table, asked_rows: pa.Table) -> pa.Table:
+        result = asked_rows.select(result_columns)
+        if not known_rows.num_rows or not asked_rows.num_rows:
+            return result.slice(0, 0).append_column("estimate", pa.array([], pa.float64()))
+        rows = _to_segment(known_rows, asked_rows, categorical)
+        estimates = learners[unit[-1].as_py()].estimate(rows, np.random.default_rng(SEED))
+        return result.append_column("estimate", pa.array(estimates.clip(rows.labels.min(), rows.labels.max())))
+
+    result_columns = [*carried.columns, "learner"]
+    schema = StructType(list(carried.schema)).add("learner", "integer").add("estimate", "double")
+    known_units, asked_units = (_by_unit(rows, [*segment, "copy"], len(learners)) for rows in (known, asked))
+    estimates = known_units.cogroup(asked_units).applyInArrow(estimate, schema)
+    return estimates.withColumn("estimate", F.expm1("estimate")) if log_target else estimates
+
+
+def _feature_vector(features: FeatureSet) -> tuple[Column, list[bool]]:
+    """The features as an array that sorts like cars together, and which of its places are categories."""
+    make = [name for name in features.categories if name in ("brand", "model", "model_reduced")]
+    names = [*make, *features.numbers, *(name for name in features.categories if name not in make)]
+    categorical = [name in features.categories for name in names]
+    # A double holds 52 bits of a category's hash exactly.
+    values = [F.shiftright(F.xxhash64(name), 12) if name in features.categories else F.col(name) for name in names]
+    return F.array(*(value.cast("double") for value in values)), categorical
+
+
+def _pivots(known: DataFrame, oversized: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Vectors that cut each oversized segment into even parts, picked by hash so that reruns agree."""
+    parts = F.least(F.ceil(F.col("count") / (MAX_SEGMENT_ROWS * _SEGMENT_FILL)), F.lit(_MAX_PARTS))
+    candidates = F.col("candidates")
+    pivots = F.transform(
+        F.sequence(F.lit(1), parts - 1), lambda part: F.get(candidates, (F.array_size(candidates) * part / parts).cast("int"))
+    )
+    return (
+        top_per_key(known, segment, [F.xxhash64("vector")], _PIVOT_CANDIDATES)
+        .groupBy(*segment)
+        .agg(F.sort_array(F.collect_list("vector")).alias("candidates"))
+        .join(oversized, list(segment))
+        .select(*segment, pivots.alias("pivots"))
+    )
+
+
+def _descend(rows: DataFrame, pivots: DataFrame, segment: Sequence[str]) -> DataFrame:
+    part = F.zeroifnull(F.array_size(F.filter("pivots", lambda pivot: pivot <= F.col("vector"))))
+    return lookup(rows, pivots, segment).withColumn("segment", F.col("segment") * _MAX_PARTS + part).drop("pivots")
+
+
+def _by_unit(rows: DataFrame, keys: Sequence[str], learners: int):
+    """Group rows into units of work. A unit is small but slow, so Spark must not merge their partitions."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    per_learner = rows.withColumn("learner", F.explode(F.sequence(F.lit(0), F.lit(learners - 1))))
+    return per_learner.repartition(tasks, *keys, "learner").groupBy(*keys, "learner")
+
+
+def _to_segment(known: pa.Table, asked: pa.Table, categorical: list[bool]) -> Segment:
+    known_vectors, asked_vectors = (
+        rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, len(categorical)) for rows in (known, asked)
+    )
+    order = np.lexsort(known_vectors.T)
+    labels, weights = (known[name].to_numpy()[order] for name in ("label", "weight"))
+    return Segment(known_vectors[order], labels, weights, asked_vectors, categorical)

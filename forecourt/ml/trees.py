@@ -1,0 +1,176 @@
+"""Regression trees on the NumPy arrays of one segment; ``segments`` runs them across the cluster.
+
+A number is split at a threshold. A category is split into one value and the rest, which is what a
+tree does with indicator columns, without the need to build them.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+_MAX_THRESHOLDS = 255
+_ROWS_GROWN_TOGETHER = 24_000
+_FEATURES_PER_SPLIT = {"all": lambda count: count, "half": lambda count: count // 2, "sqrt": math.isqrt}
+
+
+class Segment:
+    """Weighted training rows and rows to price, with each feature value replaced by the number of its bin."""
+
+    def __init__(self, known: np.ndarray, labels: np.ndarray, weights: np.ndarray, asked: np.ndarray, categorical: list[bool]):
+        self.labels, self.weights, self.known, self.asked = labels, weights, len(known), len(asked)
+        columns, sizes = [], []
+        for values, is_category in zip(np.vstack([known, asked]).T, categorical):
+            if is_category:
+                bins = np.unique(values, return_inverse=True)[1]
+            else:
+                marks = np.unique(np.quantile(values[: self.known], np.linspace(0, 1, _MAX_THRESHOLDS + 1), method="lower"))
+                bins = np.searchsorted((marks[:-1] + marks[1:]) / 2, values)
+            columns.append(bins + sum(sizes))
+            sizes.append(bins.max() + 1)
+        self.bins = np.column_stack(columns)
+        self.feature_of_bin = np.repeat(np.arange(len(sizes)), sizes)
+        self.is_category_bin = np.repeat(categorical, sizes)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest. A ``max_depth`` of None is unlimited."""
+
+    trees: int = 200
+    max_depth: int | None = None
+    min_leaf_rows: int = 1
+    split_features: str = "all"
+
+    def estimate(self, segment: Segment, random: np.random.Generator) -> np.ndarray:
+        tried = max(1, _FEATURES_PER_SPLIT[self.split_features](segment.bins.shape[1]))
+        together = max(1, _ROWS_GROWN_TOGETHER // (segment.known + segment.asked))
+        total = np.zeros(segment.asked)
+        for start in range(0, self.trees, together):
+            resamples = random.poisson(segment.weights, (min(together, self.trees - start), segment.known)).astype(float)
+            resamples[~resamples.any(axis=1)] = segment.weights
+            estimates = _grow(segment, segment.labels, resamples, self.max_depth, self.min_leaf_rows, tried, random)
+            total += estimates[:, segment.known :].sum(axis=0)
+        return total / self.trees
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient boosting on the squared error. Trees grow by level, to the depth that holds ``leaves`` leaves."""
+
+    leaves: int = 31
+    learning_rate: float = 0.1
+    rounds: int = 100
+    min_leaf_rows: int = 20
+
+    def estimate(self, segment: Segment, random: np.random.Generator) -> np.ndarray:
+        depth, features = (self.leaves - 1).bit_length(), segment.bins.shape[1]
+        total = np.full(len(segment.bins), np.average(segment.labels, weights=segment.weights))
+        for _ in range(self.rounds):
+            errors = segment.labels - total[: segment.known]
+            total += self.learning_rate * _grow(segment, errors, segment.weights[None], depth, self.min_leaf_rows, features, random)[0]
+        return total[segment.known :]
+
+
+def _grow(
+    segment: Segment,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    max_depth: int | None,
+    min_leaf_rows: int,
+    tried: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Grow one tree per row of ``weights``, level by level, and return each tree's estimate for each row.
+
+    The rows to price go down the trees with the training rows, so no tree has to be kept.
+    """
+    nodes, features = len(weights), segment.bins.shape[1]
+    estimates = np.zeros((nodes, len(segment.bins)))
+    tree, row = np.nonzero(weights)
+    weight = weights[tree, row]
+    mass = weight * targets[row]
+    tree = np.concatenate([tree, np.repeat(np.arange(nodes), segment.asked)])
+    row = np.concatenate([row, np.tile(np.arange(segment.known, len(segment.bins)), nodes)])
+    node, depth = tree, 0
+    while nodes:
+        known_node, known_row = node[: len(weight)], row[: len(weight)]
+        totals = np.bincount(known_node, weight, nodes), np.bincount(known_node, mass, nodes)
+        if depth == max_depth:
+            cut = np.full(nodes, -1)
+        else:
+            if tried < features:
+                chosen = random.random((nodes, features)).argsort(axis=1)[:, :tried]
+                bins = segment.bins.take(known_row[:, None] * features + chosen.take(known_node, axis=0))
+            else:
+                bins = segment.bins.take(known_row, axis=0)
+            cut = _best_cuts(segment, bins, known_node, weight, mass, totals, min_leaf_rows)
+
+        splits = cut >= 0
+        if not splits.all():
+            goes_on = splits[node]
+            settled = np.flatnonzero(~goes_on)
+            estimates[tree[settled], row[settled]] = (totals[1] / totals[0])[node[settled]]
+            weight, mass = weight[goes_on[: len(weight)]], mass[goes_on[: len(weight)]]
+            tree, row, node = tree[goes_on], row[goes_on], node[goes_on]
+        value = segment.bins.take(row * features + segment.feature_of_bin[cut][node])
+        goes_right = (value > cut[node]) | (value < np.where(segment.is_category_bin[cut], cut, 0)[node])
+        node = (2 * np.cumsum(splits) - 2)[node] + goes_right
+        nodes, depth = 2 * np.count_nonzero(splits), depth + 1
+    return estimates
+
+
+def _best_cuts(
+    segment: Segment,
+    bins: np.ndarray,
+    node: np.ndarray,
+    weight: np.ndarray,
+    mass: np.ndarray,
+    totals: tuple[np.ndarray, np.ndarray],
+    min_leaf_rows: int,
+) -> np.ndarray:
+    """Per node, the bin at which a split lowers the squared error most, or -1 if none does."""
+    node_weight, node_mass = totals
+    shift = len(segment.feature_of_bin).bit_length()
+    centred = mass - weight * (node_mass / node_weight)[node]
+    keys, key_weight, key_mass = _histogram(bins + (node << shift)[:, None], len(node_weight) << shift, weight, centred)
+    key_node, key_bin = keys >> shift, keys & ((1 << shift) - 1)
+
+    # Every feature of a node adds up to the node's weight and to a centred mass of zero, so running
+    # sums over all keys start afresh with each feature.
+    whole = node_weight[key_node]
+    earlier_nodes = (np.cumsum(node_weight) - node_weight) * bins.shape[1]
+    running_weight = np.cumsum(key_weight) - earlier_nodes[key_node]
+    running_weight -= np.floor(running_weight / whole) * whole
+    is_category = segment.is_category_bin[key_bin]
+    left_weight = np.where(is_category, key_weight, running_weight)
+    left_mass = np.where(is_category, key_mass, np.cumsum(key_mass))
+
+    right_weight = whole - left_weight
+    gain = left_mass * left_mass / np.maximum(left_weight * right_weight, 1)
+    gain *= np.minimum(left_weight, right_weight) >= min_leaf_rows
+    best = np.zeros(len(node_weight))
+    np.maximum.at(best, key_node, gain)
+    best[best <= 1e-18 * np.square(node_mass / node_weight).max()] = np.inf
+    winners = np.flatnonzero(gain >= best[key_node])
+    cut = np.full(len(node_weight), -1)
+    np.maximum.at(cut, key_node[winners], key_bin[winners])
+    return cut
+
+
+def _histogram(keys: np.ndarray, key_count: int, weight: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys that occur, in order, with the weight and the mass of their rows.
+
+    Near the root the sums fit in a table. Further down most keys are absent, and sorting is cheaper.
+    """
+    if key_count <= 4 * keys.size:
+        weights, masses = (np.bincount(keys.ravel(), np.repeat(values, keys.shape[1])) for values in (weight, mass))
+        present = np.flatnonzero(weights > 0)
+        return present, weights[present], masses[present]
+    shift = len(keys).bit_length()
+    ordered = np.sort((keys << shift) + np.arange(len(keys))[:, None], axis=None)
+    sorted_keys, rows = ordered >> shift, ordered & ((1 << shift) - 1)
+    ends = np.flatnonzero(np.append(sorted_keys[1:] != sorted_keys[:-1], True))
+    return sorted_keys[ends], *(np.diff(np.cumsum(values[rows])[ends], prepend=0) for values in (weight, mass))
