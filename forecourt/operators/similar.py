@@ -21,7 +21,8 @@ def nearest_listings(requests: DataFrame, listings: DataFrame, count: int, km_pe
     A year apart counts as ``km_per_year`` of mileage, and ties go to the smaller ``listing_id``.
 
     The listings of a model and year lie on a line of mileages. A request is placed on a line by
-    sorting, and only the ``count`` mileages on each side of it can matter. The result is exact.
+    sorting, and only the ``count`` mileages on each side of it can matter. The result is exact
+    for all distances that a double holds exactly, which is up to 2^53.
     """
     stops = materialize(
         top_per_key(listings, _POINT, ["listing_id"], count)
