@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from html import unescape
@@ -113,7 +114,7 @@ class _Page:
     def __init__(self, html: str, elements: set[Element], known_tags: dict[str, tuple]):
         self.tokens = tokens = _TOKEN.split(html)
         self.spans: dict[Element, list[list]] = {element: [] for element in elements}
-        open_names, open_spans = [], []
+        open_names, open_spans, open_counts = [], [], defaultdict(int)
         for index in range(1, len(tokens), 2):
             tag = tokens[index]
             if tag is None:
@@ -129,10 +130,13 @@ class _Page:
                     open_spans.append((len(open_names), span))
             if opens:
                 open_names.append(name)
-            elif closes and open_names and (open_names[-1] == name or name in open_names):
+                open_counts[name] += 1
+            elif closes and open_counts[name]:
                 # An end tag also ends whatever was left open inside its element.
-                while open_names.pop() != name:
-                    pass
+                ended = None
+                while ended != name:
+                    ended = open_names.pop()
+                    open_counts[ended] -= 1
                 while open_spans and open_spans[-1][0] >= len(open_names):
                     open_spans.pop()[1][1] = index
 

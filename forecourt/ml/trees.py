@@ -11,26 +11,26 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_THRESHOLDS = 255
-_ROWS_GROWN_TOGETHER = 24_000
+_NUMBER_BINS = 256
+_ROWS_PER_STEP = 24_000
 _FEATURES_PER_SPLIT = {"all": lambda count: count, "half": lambda count: count // 2, "sqrt": math.isqrt}
 
+# Per level of one or more trees: each node's bin to split at, or -1 for a leaf, and its mean target.
+Levels = list[tuple[np.ndarray, np.ndarray]]
+
 
 class Segment:
     """Weighted training rows and rows to price, with each feature value replaced by the number of its bin."""
 
-    def __init__(self, known: np.ndarray, labels: np.ndarray, weights: np.ndarray, asked: np.ndarray, categorical: list[bool]):
-        self.labels, self.weights, self.known, self.asked = labels, weights, len(known), len(asked)
+    def __init__(self, known: np.ndarray, labels: np.ndarray, weights: np.ndarray, asked: np.ndarray, categorical: list):
         columns, sizes = [], []
-        for values, is_category in zip(np.vstack([known, asked]).T, categorical):
-            if is_category:
-                bins = np.unique(values, return_inverse=True)[1]
-            else:
-                marks = np.unique(np.quantile(values[: self.known], np.linspace(0, 1, _MAX_THRESHOLDS + 1), method="lower"))
-                bins = np.searchsorted((marks[:-1] + marks[1:]) / 2, values)
-            columns.append(bins + sum(sizes))
-            sizes.append(bins.max() + 1)
-        self.bins = np.column_stack(columns)
+        for seen, values, is_category in zip(known.T, np.vstack([known, asked]).T, categorical):
+            marks = np.unique(seen if is_category else np.quantile(seen, np.linspace(0, 1, _NUMBER_BINS), method="lower"))
+            bins = np.searchsorted((marks[:-1] + marks[1:]) / 2, values)
+            columns.append(sum(sizes) + np.where(is_category & (marks[bins] != values), len(marks), bins))
+            sizes.append(len(marks) + is_category)
+        self.known, self.asked = np.split(np.column_stack(columns), [len(known)])
+        self.labels, self.weights = labels, weights
         self.feature_of_bin = np.repeat(np.arange(len(sizes)), sizes)
         self.is_category_bin = np.repeat(categorical, sizes)
 
@@ -45,14 +45,14 @@ class Forest:
     split_features: str = "all"
 
     def estimate(self, segment: Segment, random: np.random.Generator) -> np.ndarray:
-        tried = max(1, _FEATURES_PER_SPLIT[self.split_features](segment.bins.shape[1]))
-        together = max(1, _ROWS_GROWN_TOGETHER // (segment.known + segment.asked))
-        total = np.zeros(segment.asked)
+        rows, features = segment.known.shape
+        tried = max(1, _FEATURES_PER_SPLIT[self.split_features](features))
+        together, total = max(1, _ROWS_PER_STEP // rows), np.zeros(len(segment.asked))
         for start in range(0, self.trees, together):
-            resamples = random.poisson(segment.weights, (min(together, self.trees - start), segment.known)).astype(float)
+            resamples = random.poisson(segment.weights, (min(together, self.trees - start), rows)).astype(float)
             resamples[~resamples.any(axis=1)] = segment.weights
-            estimates = _grow(segment, segment.labels, resamples, self.max_depth, self.min_leaf_rows, tried, random)
-            total += estimates[:, segment.known :].sum(axis=0)
+            levels = _grow(segment, segment.labels, resamples, self.max_depth, self.min_leaf_rows, tried, random)
+            total += _predict(segment, levels, segment.asked)
         return total / self.trees
 
 
@@ -66,12 +66,14 @@ class Boosting:
     min_leaf_rows: int = 20
 
     def estimate(self, segment: Segment, random: np.random.Generator) -> np.ndarray:
-        depth, features = (self.leaves - 1).bit_length(), segment.bins.shape[1]
-        total = np.full(len(segment.bins), np.average(segment.labels, weights=segment.weights))
+        (rows, features), depth = segment.known.shape, (self.leaves - 1).bit_length()
+        bins = np.vstack([segment.known, segment.asked])
+        total = np.full(len(bins), np.average(segment.labels, weights=segment.weights))
         for _ in range(self.rounds):
-            errors = segment.labels - total[: segment.known]
-            total += self.learning_rate * _grow(segment, errors, segment.weights[None], depth, self.min_leaf_rows, features, random)[0]
-        return total[segment.known :]
+            errors = segment.labels - total[:rows]
+            levels = _grow(segment, errors, segment.weights[None], depth, self.min_leaf_rows, features, random)
+            total += self.learning_rate * _predict(segment, levels, bins)
+        return total[rows:]
 
 
 def _grow(
@@ -82,44 +84,47 @@ def _grow(
     min_leaf_rows: int,
     tried: int,
     random: np.random.Generator,
-) -> np.ndarray:
-    """Grow one tree per row of ``weights``, level by level, and return each tree's estimate for each row.
-
-    The rows to price go down the trees with the training rows, so no tree has to be kept.
-    """
-    nodes, features = len(weights), segment.bins.shape[1]
-    estimates = np.zeros((nodes, len(segment.bins)))
-    tree, row = np.nonzero(weights)
-    weight = weights[tree, row]
-    mass = weight * targets[row]
-    tree = np.concatenate([tree, np.repeat(np.arange(nodes), segment.asked)])
-    row = np.concatenate([row, np.tile(np.arange(segment.known, len(segment.bins)), nodes)])
-    node, depth = tree, 0
-    while nodes:
-        known_node, known_row = node[: len(weight)], row[: len(weight)]
-        totals = np.bincount(known_node, weight, nodes), np.bincount(known_node, mass, nodes)
-        if depth == max_depth:
-            cut = np.full(nodes, -1)
+) -> Levels:
+    """Grow one tree per row of ``weights``, trying ``tried`` random features at each node."""
+    node, row = np.nonzero(weights)
+    weight, features, levels = weights[node, row], segment.known.shape[1], []
+    while len(row):
+        node_weight, target = np.bincount(node, weight), targets[row]
+        mean = np.bincount(node, weight * target) / node_weight
+        if len(levels) == max_depth:
+            return [*levels, (np.full(len(mean), -1), mean)]
+        if tried < features:
+            chosen = random.random((len(mean), features)).argsort(axis=1)[:, :tried]
+            bins = segment.known.take(row * features + chosen.T.take(node, axis=1))
         else:
-            if tried < features:
-                chosen = random.random((nodes, features)).argsort(axis=1)[:, :tried]
-                bins = segment.bins.take(known_row[:, None] * features + chosen.take(known_node, axis=0))
-            else:
-                bins = segment.bins.take(known_row, axis=0)
-            cut = _best_cuts(segment, bins, known_node, weight, mass, totals, min_leaf_rows)
-
-        splits = cut >= 0
-        if not splits.all():
-            goes_on = splits[node]
-            settled = np.flatnonzero(~goes_on)
-            estimates[tree[settled], row[settled]] = (totals[1] / totals[0])[node[settled]]
-            weight, mass = weight[goes_on[: len(weight)]], mass[goes_on[: len(weight)]]
-            tree, row, node = tree[goes_on], row[goes_on], node[goes_on]
-        value = segment.bins.take(row * features + segment.feature_of_bin[cut][node])
-        goes_right = (value > cut[node]) | (value < np.where(segment.is_category_bin[cut], cut, 0)[node])
-        node = (2 * np.cumsum(splits) - 2)[node] + goes_right
-        nodes, depth = 2 * np.count_nonzero(splits), depth + 1
-    return estimates
+            bins = segment.known.take(row, axis=0).T
+        cut = _best_cuts(segment, bins, node, weight, weight * (target - mean[node]), node_weight, min_leaf_rows)
+        levels.append((cut, mean))
+        if cut.min() < 0:
+            goes_on = np.flatnonzero(cut[node] >= 0)
+            node, row, weight = node[goes_on], row[goes_on], weight[goes_on]
+        node = _children(segment, cut, node, segment.known, row)
+    return levels
+
+
+def _predict(segment: Segment, levels: Levels, bins: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the estimates of all trees."""
+    trees, total = len(levels[0][0]), np.zeros(len(bins))
+    for rows in np.array_split(np.arange(len(bins)), math.ceil(trees * len(bins) / _ROWS_PER_STEP)):
+        node, row = np.repeat(np.arange(trees), len(rows)), np.tile(rows, trees)
+        for cut, mean in levels:
+            if cut.min() < 0:
+                at_leaf = cut[node] < 0
+                np.add.at(total, row[at_leaf], mean[node[at_leaf]])
+                node, row = node[~at_leaf], row[~at_leaf]
+            node = _children(segment, cut, node, bins, row)
+    return total
+
+
+def _children(segment: Segment, cut: np.ndarray, node: np.ndarray, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
+    value = bins.take(row * bins.shape[1] + segment.feature_of_bin[cut][node])
+    goes_right = (value > cut[node]) | (value < (cut * segment.is_category_bin[cut])[node])
+    return (2 * np.cumsum(cut >= 0) - 2)[node] + goes_right
 
 
 def _best_cuts(
@@ -127,50 +132,53 @@ def _best_cuts(
     bins: np.ndarray,
     node: np.ndarray,
     weight: np.ndarray,
-    mass: np.ndarray,
-    totals: tuple[np.ndarray, np.ndarray],
+    excess: np.ndarray,
+    node_weight: np.ndarray,
     min_leaf_rows: int,
 ) -> np.ndarray:
-    """Per node, the bin at which a split lowers the squared error most, or -1 if none does."""
-    node_weight, node_mass = totals
-    shift = len(segment.feature_of_bin).bit_length()
-    centred = mass - weight * (node_mass / node_weight)[node]
-    keys, key_weight, key_mass = _histogram(bins + (node << shift)[:, None], len(node_weight) << shift, weight, centred)
-    key_node, key_bin = keys >> shift, keys & ((1 << shift) - 1)
-
-    # Every feature of a node adds up to the node's weight and to a centred mass of zero, so running
-    # sums over all keys start afresh with each feature.
+    """Per node, the bin at which a split lowers the squared error most, or -1 if none does.
+
+    ``bins`` has a line per tried feature. ``excess`` is a row's weighted distance from its node's mean.
+    """
+    width = len(segment.feature_of_bin)
+    keys, key_weight, key_excess = _histogram(np.add(bins, node * width, order="C"), len(node_weight) * width, weight, excess)
+    key_node = keys // width
+    key_bin = keys - key_node * width
+
+    # Each feature of a node adds up to the node's weight and to no excess. So running sums over all
+    # keys, less whole node weights, are the sums up to a threshold.
     whole = node_weight[key_node]
-    earlier_nodes = (np.cumsum(node_weight) - node_weight) * bins.shape[1]
-    running_weight = np.cumsum(key_weight) - earlier_nodes[key_node]
-    running_weight -= np.floor(running_weight / whole) * whole
-    is_category = segment.is_category_bin[key_bin]
-    left_weight = np.where(is_category, key_weight, running_weight)
-    left_mass = np.where(is_category, key_mass, np.cumsum(key_mass))
+    left_weight = np.cumsum(key_weight) - ((np.cumsum(node_weight) - node_weight) * len(bins))[key_node]
+    left_weight -= np.floor(left_weight / whole) * whole
+    left_excess = np.cumsum(key_excess)
+    categories = np.flatnonzero(segment.is_category_bin[key_bin])
+    left_weight[categories], left_excess[categories] = key_weight[categories], key_excess[categories]
 
     right_weight = whole - left_weight
-    gain = left_mass * left_mass / np.maximum(left_weight * right_weight, 1)
+    gain = left_excess * left_excess / np.maximum(left_weight * right_weight, 1)
     gain *= np.minimum(left_weight, right_weight) >= min_leaf_rows
-    best = np.zeros(len(node_weight))
+    # Starting above zero keeps rounding errors from counting as gains.
+    best = np.full(len(node_weight), 1e-12)
     np.maximum.at(best, key_node, gain)
-    best[best <= 1e-18 * np.square(node_mass / node_weight).max()] = np.inf
     winners = np.flatnonzero(gain >= best[key_node])
     cut = np.full(len(node_weight), -1)
     np.maximum.at(cut, key_node[winners], key_bin[winners])
     return cut
 
 
-def _histogram(keys: np.ndarray, key_count: int, weight: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys that occur, in order, with the weight and the mass of their rows.
+def _histogram(keys: np.ndarray, key_count: int, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys that occur, in order, and each amount summed over their rows. The first amount is positive.
 
     Near the root the sums fit in a table. Further down most keys are absent, and sorting is cheaper.
     """
+    lines, rows = keys.shape
     if key_count <= 4 * keys.size:
-        weights, masses = (np.bincount(keys.ravel(), np.repeat(values, keys.shape[1])) for values in (weight, mass))
-        present = np.flatnonzero(weights > 0)
-        return present, weights[present], masses[present]
-    shift = len(keys).bit_length()
-    ordered = np.sort((keys << shift) + np.arange(len(keys))[:, None], axis=None)
-    sorted_keys, rows = ordered >> shift, ordered & ((1 << shift) - 1)
-    ends = np.flatnonzero(np.append(sorted_keys[1:] != sorted_keys[:-1], True))
-    return sorted_keys[ends], *(np.diff(np.cumsum(values[rows])[ends], prepend=0) for values in (weight, mass))
+        sums = [np.bincount(keys.ravel(), np.concatenate([values] * lines)) for values in amounts]
+        present = np.flatnonzero(sums[0] > 0)
+        return present, *(values[present] for values in sums)
+    shift = rows.bit_length()
+    ordered = np.sort((keys << shift) + np.arange(rows), axis=None)
+    sorted_keys, row = ordered >> shift, ordered & ((1 << shift) - 1)
+    is_new = np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])
+    place = np.cumsum(is_new) - 1
+    return sorted_keys[np.flatnonzero(is_new)], *(np.bincount(place, values[row]) for values in amounts)

@@ -112,8 +112,8 @@ def summarize_envelopes(headers: DataFrame, key: str, path: str, listing_schema:
     header = F.from_json(F.concat(line, F.lit("null}")), headers.drop(key).schema)
     listing = F.from_json(F.btrim(line, F.lit("[,]")), listing_schema)
     return (
-        headers.sparkSession.read.schema(f"value string, {key} bigint")
-        .text(path)
+        headers.sparkSession.read.text(path, recursiveFileLookup=True)
+        .withColumn(key, F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint"))
         .where(~line.isin("[]", "}"))
         .withColumns({"header": F.when(line.startswith("{"), header), "listing": F.when(~line.startswith("{"), listing)})
         .groupBy(key)

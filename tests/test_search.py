@@ -66,8 +66,8 @@ def test_ensembles_learn_an_interaction(learner):
 def test_a_flood_of_copies_is_cut_into_bounded_segments(spark, monkeypatch):
     class SegmentSize:
         def estimate(self, segment, random):
-            assert segment.asked <= 700
-            return np.full(segment.asked, segment.labels.min() + segment.known / 1000)
+            assert len(segment.asked) <= 700
+            return np.full(len(segment.asked), segment.labels.min() + len(segment.known) / 1000)
 
     for name, value in {"MAX_SEGMENT_ROWS": 100, "MAX_ASKED_ROWS": 500}.items():
         monkeypatch.setattr(segments, name, value)
