@@ -37,12 +37,12 @@ def strip(text: Column) -> Column:
 def normalize_text(text: Column) -> Column:
     """Trim the text and put it in NFKC; empty text becomes null.
 
-    Spark has no normalization function, but it ships ICU. ASCII text is already normal and
-    skips the call.
+    Spark has no normalization function, but it ships ICU. Most text is printable ASCII without
+    outer spaces, and skips both steps.
     """
     trimmed = null_if_empty(strip(text))
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), trimmed, F.lit(True))
-    return F.when(F.octet_length(trimmed) > F.length(trimmed), composed).otherwise(trimmed)
+    return F.when(text.rlike(r"\A[!-~][ -~]*+(?<! )\z"), text).when(trimmed.isNotNull(), composed)
 
 
 def title_case(text: Column) -> Column:

@@ -11,80 +11,62 @@ import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import product
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Predictor, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import stable_sum
 from forecourt.ml.features import MIN_REAL_PRICE, PREDICTOR, SEED, FeatureSet, predictor_rows
+from forecourt.ml.learners import Forest, Learner
 from forecourt.sources.storage import is_finished, mark_finished
 
+# Every scoring task holds the whole forest, and the depth is what bounds its size.
+PREDICTOR_FOREST = Forest(trees=200, max_depth=8, min_leaf_rows=5)
+
 # The most category values that a model remembers. Rarer ones are priced like values never seen.
 MAX_VOCABULARY = 200_000
 
+_DEEPEST_MLLIB_TREE = 30
 _PRIOR_ROWS = 10
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MAX_ROWS_PER_TASK = 500_000
 _CONCURRENT_FITS = 6
 
 Item = TypeVar("Item")
 
 
-def fit_random_forest(
+def fit_price_model(
     training: DataFrame,
+    learner: Learner = PREDICTOR_FOREST,
     features: FeatureSet = PREDICTOR,
     *,
-    trees: int = 200,
-    max_depth: int = 8,
-    min_leaf_rows: int = 5,
     log_target: bool = False,
 ) -> PipelineModel:
-    """Fit a bagged forest in which every split may use every feature.
-
-    The depth bounds the size of the model, which each scoring task holds in memory. MLlib allows up to 30.
-    """
-    forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, featureSubsetStrategy="all", seed=SEED
-    )
-    return fit_price_model(training, features, forest, log_target=log_target)
-
-
-def fit_boosted_trees(
-    training: DataFrame, features: FeatureSet, *, trees: int = 25, max_depth: int = 4, learning_rate: float = 0.2
-) -> PipelineModel:
-    """Fit gradient-boosted trees on the squared error of the log price."""
-    boosting = GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, minInstancesPerNode=20, seed=SEED)
-    return fit_price_model(training, features, boosting, log_target=True)
-
+    """Fit a learner on ``price`` or on ``ln(1 + price)``; either way the model gives prices.
 
-def fit_price_model(training: DataFrame, features: FeatureSet, regressor: Predictor, *, log_target: bool) -> PipelineModel:
-    """Fit any MLlib regressor on ``price`` or on ``ln(1 + price)``. No feature may be null.
-
-    Rows are dealt out and sorted by their content, so the model does not depend on their stored order.
+    No feature may be null. Rows are dealt out and sorted by their content, so the model does not
+    depend on their stored order.
     """
     rows = training.select(*features.names, F.col("price").cast("double"))
     count, low, high = rows.agg(F.count("*"), F.min("price"), F.max("price")).first()
     if not count:
         return PipelineModel([_select("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
 
-    preparation = [
-        *_fit_category_ranks(rows, features.categories),
-        VectorAssembler(
-            inputCols=[*features.numbers, *(f"{name}_rank" for name in features.categories)],
-            outputCol="features",
-            handleInvalid="keep",
-        ),
-    ]
-    dealt = rows.repartition(_training_tasks(rows.sparkSession, count), *rows.columns).sortWithinPartitions(*rows.columns)
-    label = F.log1p("price") if log_target else F.col("price")
-    vectors = PipelineModel(preparation).transform(dealt).select("features", label.alias("label")).persist()
+    inputs = [*features.numbers, *(f"{name}_rank" for name in features.categories)]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    preparation = [*_fit_category_ranks(rows, features.categories), assembler]
+    label = F.log1p("price") if log_target else F.col("price").cast("double")
+    prepared = PipelineModel(preparation).transform(_dealt_out(training, rows.columns, count))
+    vectors = prepared.select("features", label.alias("label")).persist()
     try:
-        fitted = regressor.fit(vectors)
+        fitted = _regressor(learner).fit(vectors)
     finally:
         vectors.unpersist()
 
@@ -108,15 +90,46 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 def trained_once(spark: SparkSession, model_dir: str, listings: DataFrame) -> PipelineModel:
     """Load the predictor from ``model_dir``, after training and saving it if it is not there yet."""
     if not is_finished(spark, model_dir):
-        save_model(spark, fit_random_forest(predictor_rows(listings)), model_dir)
+        save_model(spark, fit_price_model(predictor_rows(listings)), model_dir)
     return PipelineModel.load(model_dir)
 
 
-def fit_side_by_side(spark: SparkSession, fit: Callable[[Item], PipelineModel], items: Iterable[Item]) -> list[PipelineModel]:
-    """Fit one model per item, several at a time, since a single fit leaves cores idle between its passes."""
+def union_of_fits(spark: SparkSession, fit_and_score: Callable[[Item], DataFrame], items: Iterable[Item]) -> DataFrame:
+    """Fit and apply one model per item, several at a time, since one fit leaves cores idle between its passes."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [pending.result() for pending in fits]
+        fits = [pool.submit(inheritable_thread_target(spark)(fit_and_score), item) for item in items]
+        return reduce(DataFrame.unionByName, (fit.result() for fit in fits))
+
+
+def fit_and_estimate(
+    training: DataFrame,
+    asked: DataFrame,
+    keys: Sequence[str],
+    features: FeatureSet,
+    learners: Sequence[Learner],
+    *,
+    log_target: bool,
+) -> DataFrame:
+    """Like ``segments.fit_and_estimate``, with one MLlib fit per learner and key. Meant for a few keys, as of folds."""
+
+    def estimate(unit: tuple[Row, int]) -> DataFrame:
+        key, index = unit
+        of_key = reduce(lambda test, name: test & (F.col(name) == key[name]), keys, F.lit(True))
+        model = fit_price_model(training.where(of_key), learners[index], features, log_target=log_target)
+        scored = score_listings(model, asked.where(of_key).withColumn("learner", F.lit(index)), "estimate")
+        return scored.where(F.col("training_rows") > 0).drop("training_rows", *features.names)
+
+    key_values = training.select(*keys).distinct().collect() or [Row(**dict.fromkeys(keys))]
+    return union_of_fits(training.sparkSession, estimate, product(key_values, range(len(learners))))
+
+
+def _regressor(learner: Learner) -> Predictor:
+    depth = _DEEPEST_MLLIB_TREE if learner.max_depth is None else learner.max_depth
+    shared = {"maxDepth": depth, "minInstancesPerNode": learner.min_leaf_rows, "seed": SEED}
+    if isinstance(learner, Forest):
+        strategy = "0.5" if learner.split_features == "half" else learner.split_features
+        return RandomForestRegressor(numTrees=learner.trees, featureSubsetStrategy=strategy, **shared)
+    return GBTRegressor(maxIter=learner.rounds, stepSize=learner.learning_rate, **shared)
 
 
 def _fit_category_ranks(rows: DataFrame, categories: Sequence[str]) -> list[Transformer]:
@@ -150,10 +163,15 @@ def _fit_category_ranks(rows: DataFrame, categories: Sequence[str]) -> list[Tran
     return [indexer, _select(*ranks)]
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    """Every task sends a histogram per tree node, so small inputs are better off with few tasks."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
-    return max(busy_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def _dealt_out(training: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """Spread the rows evenly; their ids keep equal cars from piling up in one task.
+
+    Every task sends a histogram per tree node, so a small input is better off with few tasks.
+    """
+    busy_cores = min(training.sparkSession.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
+    tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK))
+    ids = [name for name in training.columns if name.endswith("_id")]
+    return training.repartition(tasks, *columns, *ids).select(*columns).sortWithinPartitions(*columns)
 
 
 def _select(*added: str) -> SQLTransformer:

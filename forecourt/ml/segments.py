@@ -16,19 +16,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.numbers import stable_sum
 from forecourt.ml.features import SEED, FeatureSet
-from forecourt.ml.trees import Boosting, Forest, Segment
+from forecourt.ml.learners import Learner
+from forecourt.ml.trees import Segment
 from forecourt.operators.grouping import top_per_key
 from forecourt.operators.joins import lookup
+from forecourt.session import task_count
 from forecourt.sources.storage import materialize
 
-Learner = Forest | Boosting
-
 MAX_SEGMENT_ROWS = 16_384
 MAX_ASKED_ROWS = 200_000
 
@@ -62,7 +62,7 @@ def fit_and_estimate(
             F.lit(0).cast("bigint").alias("segment"),
         )
     )
-    carried = asked.drop(*(name for name in features.names if name not in keys))
+    carried = asked.drop(*features.names)
     asked = asked.select(*carried.columns, vector.alias("vector"), F.lit(0).cast("bigint").alias("segment"))
 
     segment = [*keys, "segment"]
@@ -80,7 +80,7 @@ def fit_and_estimate(
         if not known_rows.num_rows or not asked_rows.num_rows:
             return result.slice(0, 0).append_column("estimate", pa.array([], pa.float64()))
         rows = _to_segment(known_rows, asked_rows, categorical)
-        estimates = learners[unit[-1].as_py()].estimate(rows, np.random.default_rng(SEED))
+        estimates = rows.estimate(learners[unit[-1].as_py()], SEED)
         return result.append_column("estimate", pa.array(estimates.clip(rows.labels.min(), rows.labels.max())))
 
     result_columns = [*carried.columns, "learner"]
@@ -121,12 +121,11 @@ def _descend(rows: DataFrame, pivots: DataFrame, segment: Sequence[str]) -> Data
     return lookup(rows, pivots, segment).withColumn("segment", F.col("segment") * _MAX_PARTS + part).drop("pivots")
 
 
-def _by_unit(rows: DataFrame, keys: Sequence[str], learners: int):
-    """Group rows into units of work. A unit is small but slow, so Spark must not merge their partitions."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+def _by_unit(rows: DataFrame, keys: Sequence[str], learners: int) -> GroupedData:
+    """Group rows into units of work. Units differ in cost, so there are several tasks per core."""
+    unit = [*keys, "learner"]
     per_learner = rows.withColumn("learner", F.explode(F.sequence(F.lit(0), F.lit(learners - 1))))
-    return per_learner.repartition(tasks, *keys, "learner").groupBy(*keys, "learner")
+    return per_learner.repartition(task_count(rows.sparkSession, _TASKS_PER_CORE), *unit).groupBy(*unit)
 
 
 def _to_segment(known: pa.Table, asked: pa.Table, categorical: list[bool]) -> Segment:

@@ -1,184 +1,183 @@
 """Regression trees on the NumPy arrays of one segment; ``segments`` runs them across the cluster.
 
 A number is split at a threshold. A category is split into one value and the rest, which is what a
-tree does with indicator columns, without the need to build them.
+tree does with indicator columns, without the need to build them. Trees grow a level at a time, and
+``cut`` holds the bin at which each node of the level splits, or -1.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 
-_NUMBER_BINS = 256
-_ROWS_PER_STEP = 24_000
-_FEATURES_PER_SPLIT = {"all": lambda count: count, "half": lambda count: count // 2, "sqrt": math.isqrt}
+from forecourt.ml.learners import Boosting, Forest, Learner
 
-# Per level of one or more trees: each node's bin to split at, or -1 for a leaf, and its mean target.
-Levels = list[tuple[np.ndarray, np.ndarray]]
+_NUMBER_BINS = 128
+_ROWS_PER_STEP = 16_000
+_MIN_GAIN = 1e-12
 
 
 class Segment:
     """Weighted training rows and rows to price, with each feature value replaced by the number of its bin."""
 
-    def __init__(self, known: np.ndarray, labels: np.ndarray, weights: np.ndarray, asked: np.ndarray, categorical: list):
-        columns, sizes = [], []
+    def __init__(
+        self, known: np.ndarray, labels: np.ndarray, weights: np.ndarray, asked: np.ndarray, categorical: list[bool]
+    ):
+        columns, sizes, shares = [], [], np.linspace(0, 1, _NUMBER_BINS)
         for seen, values, is_category in zip(known.T, np.vstack([known, asked]).T, categorical):
-            marks = np.unique(seen if is_category else np.quantile(seen, np.linspace(0, 1, _NUMBER_BINS), method="lower"))
+            marks = np.unique(seen)
+            if not is_category and len(marks) > _NUMBER_BINS:
+                marks = np.unique(np.quantile(seen, shares, method="lower"))
             bins = np.searchsorted((marks[:-1] + marks[1:]) / 2, values)
             columns.append(sum(sizes) + np.where(is_category & (marks[bins] != values), len(marks), bins))
             sizes.append(len(marks) + is_category)
-        self.known, self.asked = np.split(np.column_stack(columns), [len(known)])
-        self.labels, self.weights = labels, weights
+        self.bins, self.labels, self.weights = np.column_stack(columns), labels, weights
+        self.known, self.asked = np.split(np.arange(len(self.bins)), [len(known)])
+        self.features, self.width = len(sizes), sum(sizes)
         self.feature_of_bin = np.repeat(np.arange(len(sizes)), sizes)
         self.is_category_bin = np.repeat(categorical, sizes)
 
-
-@dataclass(frozen=True)
-class Forest:
-    """A random forest. A ``max_depth`` of None is unlimited."""
-
-    trees: int = 200
-    max_depth: int | None = None
-    min_leaf_rows: int = 1
-    split_features: str = "all"
-
-    def estimate(self, segment: Segment, random: np.random.Generator) -> np.ndarray:
-        rows, features = segment.known.shape
-        tried = max(1, _FEATURES_PER_SPLIT[self.split_features](features))
-        together, total = max(1, _ROWS_PER_STEP // rows), np.zeros(len(segment.asked))
-        for start in range(0, self.trees, together):
-            resamples = random.poisson(segment.weights, (min(together, self.trees - start), rows)).astype(float)
-            resamples[~resamples.any(axis=1)] = segment.weights
-            levels = _grow(segment, segment.labels, resamples, self.max_depth, self.min_leaf_rows, tried, random)
-            total += _predict(segment, levels, segment.asked)
-        return total / self.trees
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient boosting on the squared error. Trees grow by level, to the depth that holds ``leaves`` leaves."""
-
-    leaves: int = 31
-    learning_rate: float = 0.1
-    rounds: int = 100
-    min_leaf_rows: int = 20
-
-    def estimate(self, segment: Segment, random: np.random.Generator) -> np.ndarray:
-        (rows, features), depth = segment.known.shape, (self.leaves - 1).bit_length()
-        bins = np.vstack([segment.known, segment.asked])
-        total = np.full(len(bins), np.average(segment.labels, weights=segment.weights))
-        for _ in range(self.rounds):
-            errors = segment.labels - total[:rows]
-            levels = _grow(segment, errors, segment.weights[None], depth, self.min_leaf_rows, features, random)
-            total += self.learning_rate * _predict(segment, levels, bins)
-        return total[rows:]
-
-
-def _grow(
-    segment: Segment,
-    targets: np.ndarray,
-    weights: np.ndarray,
-    max_depth: int | None,
-    min_leaf_rows: int,
-    tried: int,
-    random: np.random.Generator,
-) -> Levels:
-    """Grow one tree per row of ``weights``, trying ``tried`` random features at each node."""
-    node, row = np.nonzero(weights)
-    weight, features, levels = weights[node, row], segment.known.shape[1], []
+    def estimate(self, learner: Learner, seed: int) -> np.ndarray:
+        """Fit the learner on the training rows and return its estimates for the rows to price."""
+        if isinstance(learner, Forest):
+            return _bag(self, learner, np.random.default_rng(seed))
+        return _boost(self, learner)
+
+    def goes_right(self, cut: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
+        value = self.bins.take(row * self.features + self.feature_of_bin[cut][node])
+        highest_left = np.where(cut < 0, self.width, cut)
+        return (value > highest_left[node]) | (value < (cut * self.is_category_bin[cut])[node])
+
+
+def _gain(left_weight: np.ndarray, left_excess: np.ndarray, weight: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """How much a split lowers a node's mean squared error. The excess is the sum of targets above the node's mean."""
+    balance = left_weight * (weight - left_weight)
+    least = min_leaf_rows * np.maximum(weight - min_leaf_rows, min_leaf_rows)
+    return left_excess * left_excess * (balance >= least) / np.maximum(balance, 1)
+
+
+def _boost(segment: Segment, boosting: Boosting) -> np.ndarray:
+    total = np.full(len(segment.bins), np.average(segment.labels, weights=segment.weights))
+    for _ in range(boosting.rounds):
+        errors = segment.labels - total[segment.known]
+        total += boosting.learning_rate * _shallow_tree(segment, segment.weights * errors, boosting)
+    return total[segment.asked]
+
+
+def _shallow_tree(segment: Segment, weighted_errors: np.ndarray, boosting: Boosting) -> np.ndarray:
+    """One tree's estimate for every row. Few nodes allow a full table of sums per node and bin."""
+
+    def tabulate(row: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+        keys = segment.bins.take(row, axis=0).ravel() + np.repeat(node * segment.width, segment.features)
+        amounts = (np.repeat(amount[row], segment.features) for amount in (segment.weights, weighted_errors))
+        return np.stack([np.bincount(keys, amount, nodes * segment.width) for amount in amounts]).reshape(2, nodes, -1)
+
+    known, rows = len(segment.known), np.arange(len(segment.bins))
+    node = np.zeros_like(rows)
+    sums = tabulate(segment.known, node[:known], 1)
+    for depth in range(1, boosting.max_depth + 1):
+        running = sums.cumsum(axis=2)
+        whole = running[:, :, -1:] / segment.features
+        left = np.where(segment.is_category_bin, sums, running - whole * segment.feature_of_bin)
+        gain = _gain(left[0], left[1] - left[0] * (whole[1] / whole[0]), whole[0], boosting.min_leaf_rows)
+        cut, parents = gain.argmax(axis=1), np.arange(len(gain))
+        splits = gain[parents, cut] > _MIN_GAIN
+        first_child = parents + np.cumsum(splits) - splits
+        node = first_child[node] + segment.goes_right(np.where(splits, cut, -1), node, rows)
+        if depth == boosting.max_depth or not splits.any():
+            break
+        # Only the lighter child is counted. The other's sums are what is left of its parent's.
+        right_is_lighter = 2 * left[0, parents, cut] > whole[0, :, 0]
+        lighter, heavier = (first_child + right_is_lighter)[splits], (first_child + ~right_is_lighter)[splits]
+        sums = np.repeat(sums, 1 + splits, axis=1)
+        slot = np.full(sums.shape[1], -1)
+        slot[lighter] = np.arange(len(lighter))
+        counted = np.flatnonzero(slot[node[:known]] >= 0)
+        sums[:, lighter] = tabulate(counted, slot[node[counted]], len(lighter))
+        sums[:, heavier] -= sums[:, lighter]
+    return (np.bincount(node[:known], weighted_errors) / np.bincount(node[:known], segment.weights))[node]
+
+
+def _bag(segment: Segment, forest: Forest, random: np.random.Generator) -> np.ndarray:
+    together, total = max(1, _ROWS_PER_STEP // len(segment.known)), np.zeros(len(segment.bins))
+    for start in range(0, forest.trees, together):
+        trees = min(together, forest.trees - start)
+        resamples = random.poisson(segment.weights, (trees, len(segment.known))).astype(float)
+        resamples[~resamples.any(axis=1)] = segment.weights
+        levels = _deep_trees(segment, resamples, forest, random)
+        for asked in np.array_split(segment.asked, math.ceil(trees * len(segment.asked) / _ROWS_PER_STEP)):
+            node, row = np.repeat(np.arange(trees), len(asked)), np.tile(asked, trees)
+            for cut, mean in levels:
+                np.add.at(total, row, (mean * (cut < 0))[node])
+                node, row = _descend(segment, cut, node, row)
+    return total[segment.asked] / forest.trees
+
+
+def _deep_trees(segment: Segment, resamples: np.ndarray, forest: Forest, random: np.random.Generator) -> list[tuple]:
+    """Grow one tree per line of weights, and return each level's cuts and mean labels."""
+    features = segment.features
+    tried = max(1, {"all": features, "half": features // 2, "sqrt": math.isqrt(features)}[forest.split_features])
+    node, row = np.nonzero(resamples)
+    weight, levels = resamples[node, row], []
     while len(row):
-        node_weight, target = np.bincount(node, weight), targets[row]
-        mean = np.bincount(node, weight * target) / node_weight
-        if len(levels) == max_depth:
-            return [*levels, (np.full(len(mean), -1), mean)]
-        if tried < features:
-            chosen = random.random((len(mean), features)).argsort(axis=1)[:, :tried]
-            bins = segment.known.take(row * features + chosen.T.take(node, axis=1))
-        else:
-            bins = segment.known.take(row, axis=0).T
-        cut = _best_cuts(segment, bins, node, weight, weight * (target - mean[node]), node_weight, min_leaf_rows)
+        node_weight, label = np.bincount(node, weight), segment.labels[row]
+        mean = np.bincount(node, weight * label) / node_weight
+        cut = np.full(len(mean), -1)
+        if len(levels) != forest.max_depth:
+            chosen = random.random((len(mean), features)).argsort(axis=1)[:, :tried].T
+            keys = segment.bins.take(row * features + chosen.take(node, axis=1)) + node * segment.width
+            sums = _sum_by_key(keys, weight, weight * (label - mean[node]))
+            cut = _best_cuts(segment, *sums, node_weight, tried, forest.min_leaf_rows)
         levels.append((cut, mean))
-        if cut.min() < 0:
-            goes_on = np.flatnonzero(cut[node] >= 0)
-            node, row, weight = node[goes_on], row[goes_on], weight[goes_on]
-        node = _children(segment, cut, node, segment.known, row)
+        node, row, weight = _descend(segment, cut, node, row, weight)
     return levels
 
 
-def _predict(segment: Segment, levels: Levels, bins: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the estimates of all trees."""
-    trees, total = len(levels[0][0]), np.zeros(len(bins))
-    for rows in np.array_split(np.arange(len(bins)), math.ceil(trees * len(bins) / _ROWS_PER_STEP)):
-        node, row = np.repeat(np.arange(trees), len(rows)), np.tile(rows, trees)
-        for cut, mean in levels:
-            if cut.min() < 0:
-                at_leaf = cut[node] < 0
-                np.add.at(total, row[at_leaf], mean[node[at_leaf]])
-                node, row = node[~at_leaf], row[~at_leaf]
-            node = _children(segment, cut, node, bins, row)
-    return total
+def _descend(segment: Segment, cut: np.ndarray, node: np.ndarray, row: np.ndarray, *carried: np.ndarray) -> tuple:
+    """Move rows to the next level, leaving behind those in a leaf."""
+    goes_on = np.flatnonzero(cut[node] >= 0)
+    node, row = node[goes_on], row[goes_on]
+    child = (2 * np.cumsum(cut >= 0) - 2)[node] + segment.goes_right(cut, node, row)
+    return child, row, *(values[goes_on] for values in carried)
 
 
-def _children(segment: Segment, cut: np.ndarray, node: np.ndarray, bins: np.ndarray, row: np.ndarray) -> np.ndarray:
-    value = bins.take(row * bins.shape[1] + segment.feature_of_bin[cut][node])
-    goes_right = (value > cut[node]) | (value < (cut * segment.is_category_bin[cut])[node])
-    return (2 * np.cumsum(cut >= 0) - 2)[node] + goes_right
+def _sum_by_key(keys: np.ndarray, weight: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys that occur, in order, with their rows' sums. Far from the root few occur, and sorting is cheaper."""
+    lines, rows = keys.shape
+    if keys.max() <= 4 * keys.size:
+        weights, excesses = (np.bincount(keys.ravel(), np.tile(amount, lines)) for amount in (weight, excess))
+        present = np.flatnonzero(weights > 0)
+        return present, weights[present], excesses[present]
+    shift = rows.bit_length()
+    ordered = np.sort((keys << shift) + np.arange(rows), axis=None)
+    sorted_keys, row = ordered >> shift, ordered & ((1 << shift) - 1)
+    starts = np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
+    return sorted_keys[starts], np.add.reduceat(weight[row], starts), np.add.reduceat(excess[row], starts)
 
 
 def _best_cuts(
     segment: Segment,
-    bins: np.ndarray,
-    node: np.ndarray,
-    weight: np.ndarray,
-    excess: np.ndarray,
+    keys: np.ndarray,
+    weights: np.ndarray,
+    excesses: np.ndarray,
     node_weight: np.ndarray,
+    tried: int,
     min_leaf_rows: int,
 ) -> np.ndarray:
-    """Per node, the bin at which a split lowers the squared error most, or -1 if none does.
-
-    ``bins`` has a line per tried feature. ``excess`` is a row's weighted distance from its node's mean.
-    """
-    width = len(segment.feature_of_bin)
-    keys, key_weight, key_excess = _histogram(np.add(bins, node * width, order="C"), len(node_weight) * width, weight, excess)
-    key_node = keys // width
-    key_bin = keys - key_node * width
-
+    node = keys // segment.width
+    bins, whole = keys - node * segment.width, node_weight[node]
     # Each feature of a node adds up to the node's weight and to no excess. So running sums over all
     # keys, less whole node weights, are the sums up to a threshold.
-    whole = node_weight[key_node]
-    left_weight = np.cumsum(key_weight) - ((np.cumsum(node_weight) - node_weight) * len(bins))[key_node]
+    left_weight = np.cumsum(weights) - ((np.cumsum(node_weight) - node_weight) * tried)[node]
     left_weight -= np.floor(left_weight / whole) * whole
-    left_excess = np.cumsum(key_excess)
-    categories = np.flatnonzero(segment.is_category_bin[key_bin])
-    left_weight[categories], left_excess[categories] = key_weight[categories], key_excess[categories]
-
-    right_weight = whole - left_weight
-    gain = left_excess * left_excess / np.maximum(left_weight * right_weight, 1)
-    gain *= np.minimum(left_weight, right_weight) >= min_leaf_rows
-    # Starting above zero keeps rounding errors from counting as gains.
-    best = np.full(len(node_weight), 1e-12)
-    np.maximum.at(best, key_node, gain)
-    winners = np.flatnonzero(gain >= best[key_node])
-    cut = np.full(len(node_weight), -1)
-    np.maximum.at(cut, key_node[winners], key_bin[winners])
+    left_excess = np.cumsum(excesses)
+    categories = np.flatnonzero(segment.is_category_bin[bins])
+    left_weight[categories], left_excess[categories] = weights[categories], excesses[categories]
+
+    gain = _gain(left_weight, left_excess, whole, min_leaf_rows)
+    best, cut = np.full(len(node_weight), _MIN_GAIN), np.full(len(node_weight), -1)
+    np.maximum.at(best, node, gain)
+    winners = np.flatnonzero(gain >= best[node])
+    np.maximum.at(cut, node[winners], bins[winners])
     return cut
-
-
-def _histogram(keys: np.ndarray, key_count: int, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys that occur, in order, and each amount summed over their rows. The first amount is positive.
-
-    Near the root the sums fit in a table. Further down most keys are absent, and sorting is cheaper.
-    """
-    lines, rows = keys.shape
-    if key_count <= 4 * keys.size:
-        sums = [np.bincount(keys.ravel(), np.concatenate([values] * lines)) for values in amounts]
-        present = np.flatnonzero(sums[0] > 0)
-        return present, *(values[present] for values in sums)
-    shift = rows.bit_length()
-    ordered = np.sort((keys << shift) + np.arange(rows), axis=None)
-    sorted_keys, row = ordered >> shift, ordered & ((1 << shift) - 1)
-    is_new = np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])
-    place = np.cumsum(is_new) - 1
-    return sorted_keys[np.flatnonzero(is_new)], *(np.bincount(place, values[row]) for values in amounts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
@@ -16,30 +16,45 @@ def clip_prices(listings: DataFrame, keys: Sequence[str], deviations: float) ->
     """Per group, summarize the positive prices that are left when no log price is an outlier.
 
     A pass removes all prices more than ``deviations`` standard deviations from the mean; ``rounds``
-    counts the passes that removed any. The work is done on distinct prices, and a group takes no
-    part once it has settled.
+    counts the passes that removed any. What is left is always a range of prices, so a pass only has
+    to read the count of each distinct price, and to write one row per group that is still unsettled.
     """
-    price, copies = F.col("price"), F.col("copies")
-    log_price = F.log(price)
-    remaining = materialize(listings.groupBy(*keys, "price").agg(F.count("*").alias("copies")))
+    price, centre, reach = F.col("price"), F.col("centre"), deviations * F.col("deviation")
+    counts = materialize(listings.groupBy(*keys, price).agg(F.count("*").alias("copies")))
+    groups = listings.groupBy(*keys).agg(
+        F.count("*").alias("listings"),
+        *_price_summary(F.lit(1)),
+        F.avg(F.log(price)).alias("centre"),
+        F.stddev_pop(F.log(price)).alias("deviation"),
+    )
+    furthest = F.greatest(F.log("max_price") - centre, centre - F.log("min_price"))
+    has_outlier = (F.col("min_price") < F.col("max_price")) & (furthest > reach)
+    stays = price.between(F.col("min_price"), F.col("max_price")) & (F.abs(F.log(price) - centre) <= reach)
+
     settled = []
-    while not settled or not remaining.isEmpty():
-        mean = F.sum(log_price * copies) / F.sum(copies)
-        variance = F.sum(log_price * log_price * copies) / F.sum(copies) - mean * mean
-        groups = materialize(
-            remaining.groupBy(*keys).agg(
-                F.sum(copies).alias("kept"),
-                F.lit(len(settled)).alias("rounds"),
-                (F.sum(price.cast("double") * copies) / F.sum(copies)).alias("mean_price"),
-                F.min(price).alias("min_price"),
-                F.max(price).alias("max_price"),
-                mean.alias("centre"),
-                (deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("reach"),
-            )
-        )
-        furthest = F.greatest(F.log("max_price") - F.col("centre"), F.col("centre") - F.log("min_price"))
-        has_outlier = (F.col("min_price") < F.col("max_price")) & (furthest > F.col("reach"))
-        settled.append(groups.where(~has_outlier).drop("centre", "reach"))
-        bounded = lookup(remaining, groups.where(has_outlier).select(*keys, "centre", "reach"), keys, "inner")
-        remaining = materialize(bounded.where(F.abs(log_price - F.col("centre")) <= F.col("reach")).select(*remaining.columns))
-    return reduce(DataFrame.unionByName, settled)
+    while True:
+        groups = materialize(groups)
+        settled.append(groups.where(~has_outlier).withColumn("rounds", F.lit(len(settled))))
+        if groups.where(has_outlier).isEmpty():
+            break
+        remaining = lookup(counts, groups.where(has_outlier), keys, "inner", stored=True).where(stays)
+        groups = remaining.groupBy(*keys, "listings").agg(*_price_summary(F.col("copies")), *_moved_centre())
+    summary = ["listings", "kept", "rounds", "mean_price", "min_price", "max_price"]
+    return reduce(DataFrame.unionByName, settled).select(*keys, *summary)
+
+
+def _price_summary(copies: Column) -> list[Column]:
+    return [
+        F.sum(copies).alias("kept"),
+        (F.sum(F.col("price").cast("double") * copies) / F.sum(copies)).alias("mean_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+
+
+def _moved_centre() -> list[Column]:
+    """The weighted mean and deviation of the log prices, measured from the old mean to keep their precision."""
+    offset, copies = F.log("price") - F.col("centre"), F.col("copies")
+    shift, square = (F.sum(value * copies) / F.sum(copies) for value in (offset, offset * offset))
+    deviation = F.sqrt(F.greatest(square - shift * shift, F.lit(0.0)))
+    return [(F.max("centre") + shift).alias("centre"), deviation.alias("deviation")]

@@ -8,37 +8,42 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
 
+_ENDS = ("left", "right")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the edges ``(left, right)``: ``component`` is one node of the same component.
+    """Give each ``node`` of the edges ``(left, right)`` a ``component``: one node that all connected to it share.
 
-    In each step, every node merges into the neighbour, or stays itself, whichever has the least
-    hash. The graph shrinks by a constant factor whatever its shape, so even a long chain takes a
+    In each step, every node takes the name of whichever has the least hash, itself or a neighbour.
+    The graph shrinks by a constant factor whatever its shape, so even a long chain takes a
     logarithmic number of steps, and a component costs nothing once it has become a single node.
     """
-    merges = []
+    renamings = []
     edges = materialize(_simple(edges))
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, step=len(merges))))
-        for end in ("left", "right"):
-            renamed = lookup(edges, merges[-1].withColumnRenamed("node", end), [end], "inner")
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges = materialize(_simple(edges))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(merge, onward, ["component"]).select("node", F.coalesce("final", "component").alias("component"))
+    while not renamings or not edges.isEmpty():
+        renaming = materialize(_least_neighbours(edges, step=len(renamings)))
+        renamings.append(renaming)
+        edges = materialize(_simple(_renamed(_renamed(edges, "left", renaming), "right", renaming)))
+
+    labels = renamings.pop()
+    for earlier in reversed(renamings):
+        labels = materialize(_renamed(earlier, "component", labels))
     return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Drop loops and parallel edges."""
-    ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    ordered = edges.select(F.least(*_ENDS).alias("left"), F.greatest(*_ENDS).alias("right"))
     return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    best = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("hash"), F.col(end).alias("id")) for end in edges.columns))
-    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), best.alias("best"))
-    return ends.groupBy("node").agg(F.min_by("best.id", "best.hash").alias("component"))
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    left, right = (F.xxhash64(end, F.lit(step)) for end in _ENDS)
+    lesser_end = F.when(left < right, F.col("left")).otherwise(F.col("right"))
+    ends = edges.withColumn("node", F.explode(F.array(*_ENDS)))
+    return ends.groupBy("node").agg(F.min_by(lesser_end, F.least(left, right)).alias("component"))
+
+
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+    named = lookup(rows, renaming.select("node", "component").toDF(column, "_new"), [column], stored=True)
+    return named.withColumn(column, F.coalesce("_new", column)).drop("_new")

@@ -22,19 +22,15 @@ from forecourt.operators.grouping import first_per_key
 FEED_ORDER = ("source_rank", "seen_at", "record_id")
 
 
-def fingerprint_listings(listings: DataFrame) -> DataFrame:
-    """Normalize ``title``, and add the ``title_key`` and ``fingerprint`` by which duplicates are known."""
-    return (
-        listings.withColumn("title", normalize_text(F.col("title")))
-        .withColumn("title_key", title_key(F.col("title")))
-        .withColumn("fingerprint", fingerprint(F.col("title_key"), F.col("year"), F.col("price")))
-    )
+def with_fingerprint(listings: DataFrame) -> DataFrame:
+    """Add the ``title_key`` and ``fingerprint`` by which duplicates are known. Titles must be normalized."""
+    keyed = listings.withColumn("title_key", title_key(F.col("title")))
+    return keyed.withColumn("fingerprint", fingerprint(F.col("title_key"), F.col("year"), F.col("price")))
 
 
-def with_fingerprint(clean_listings: DataFrame) -> DataFrame:
-    """Add ``fingerprint`` to listings whose titles are normalized already."""
-    key = title_key(F.col("title"))
-    return clean_listings.withColumn("fingerprint", fingerprint(key, F.col("year"), F.col("price")))
+def fingerprint_listings(listings: DataFrame) -> DataFrame:
+    """Normalize ``title``, then add ``title_key`` and ``fingerprint``."""
+    return with_fingerprint(listings.withColumn("title", normalize_text(F.col("title"))))
 
 
 def clean_links(listings: DataFrame) -> DataFrame:
@@ -53,21 +49,18 @@ def clean_descriptions(listings: DataFrame, *, keep_zero_mileage: bool = False)
     )
 
 
-def link_group(order: Sequence[str]) -> Column:
-    """The key of the link pass. A row without a link is a group of its own, so such rows spread evenly."""
-    own_place = F.to_json(F.struct(*order), {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmssSSSSSS"})
-    return F.coalesce(F.concat(F.lit("@"), "link"), own_place)
-
-
 def dedupe_by_link(listings: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """Keep the first row per link, compared exactly, and every row without one."""
+    """Keep the first row per link, compared exactly, and every row without one.
+
+    A row without a link is keyed by its own place, so such rows spread evenly and their copies still meet.
+    """
     own_place = [F.when(F.col("link").isNull(), F.col(name)) for name in order]
-    return first_per_key(listings, [*scope, "link", *own_place], order)
+    return first_per_key(listings, [*_quick_to_sort("link"), *scope, *own_place], order)
 
 
 def dedupe_by_fingerprint(listings: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """Keep the first row per ``fingerprint``. Nothing is filled in from the rows that are dropped."""
-    return first_per_key(listings, [*scope, "fingerprint"], order)
+    return first_per_key(listings, [*_quick_to_sort("fingerprint"), *scope], order)
 
 
 def deduplicate(clean_listings: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
@@ -85,3 +78,8 @@ def merge_typed_listings(
     link_winners = fingerprint_listings(dedupe_by_link(clean_links(listings), order))
     survivors = dedupe_by_fingerprint(link_winners, order)
     return clean_descriptions(survivors, keep_zero_mileage=keep_zero_mileage).select(*listings.columns)
+
+
+def _quick_to_sort(key: str) -> list[Column]:
+    """Spark's sort is fast when keys differ in their first eight bytes. Links do not, but their hashes do."""
+    return [F.xxhash64(key), F.col(key)]

@@ -53,12 +53,12 @@ def cluster_duplicates(listings: DataFrame) -> DataFrame:
     ads = records.where(F.col("link").isNotNull()).groupBy("link").agg(F.min("record_id").alias("ad"))
     noded = lookup(records, ads, ["link"]).withColumn("node", F.coalesce("ad", "record_id")).drop("link")
 
-    offers = noded.where(F.col("fingerprint").isNotNull()).select("fingerprint", "node")
+    offers = noded.where(F.col("fingerprint").isNotNull()).select("fingerprint", "node").distinct()
     hubs = offers.groupBy("fingerprint").agg(F.min("node").alias("left"), F.max("node").alias("last"))
     edges = lookup(offers, hubs.where(F.col("left") != F.col("last")), ["fingerprint"], "inner")
     components = connected_components(edges.select("left", F.col("node").alias("right")))
 
-    members = lookup(noded.drop("fingerprint"), components, ["node"]).select(
+    members = lookup(noded.drop("fingerprint"), components, ["node"], stored=True).select(
         "record_id", "ad", F.coalesce("component", "node").alias("component")
     )
     clusters = members.groupBy("component").agg(

@@ -29,9 +29,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
 
 
 def magnitude_band(number: Column) -> Column:
-    """Cut the number line into ordered bands that are about 0.4% wide."""
+    """Cut the number line into ordered bands that are about 0.4% wide. A band is never null."""
     value = number.cast("double")
-    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)).cast("long")
+    return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
 
 
 @dataclass(frozen=True)

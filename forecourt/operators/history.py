@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import HOUR_SECONDS, period_number, utc_week
 from forecourt.functions.listing import ad_link
+from forecourt.sources.storage import materialize
 
 _RUN_PERIOD_SECONDS = 600
 _MICROSECONDS = 1_000_000
@@ -25,7 +26,7 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     Runs are found within each period. Only a period's first and last run can continue in another
     period, so only those are stitched per link; the runs between them just need their number.
     """
-    runs = _runs_within_periods(sightings)
+    runs = materialize(_runs_within_periods(sightings))
     price, number = F.col("price"), F.col("number")
     at_edge = (number == 1) | F.col("valid_to").isNull()
 
@@ -81,7 +82,7 @@ def _runs_within_periods(sightings: DataFrame) -> DataFrame:
             "valid_to": F.lead("seen_at").over(in_order),
             "sightings": F.coalesce(F.lead("place").over(in_order), F.col("records") + 1) - F.col("place"),
         }
-    )
+    ).drop("record_id", "place", "records")
 
 
 def stock_turnover(sightings: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.dedupe import dedupe_by_fingerprint, link_group
-from forecourt.operators.grouping import first_per_key
-from forecourt.sources.state import KeyedTable
+from forecourt.operators.dedupe import dedupe_by_fingerprint, dedupe_by_link
+from forecourt.operators.joins import lookup
+from forecourt.sources.state import AppendTable, KeyedTable
 
 _AD_STATE = ("record_id", "source", "title", "price", "mileage_km")
 
@@ -17,39 +17,49 @@ _AD_STATE = ("record_id", "source", "title", "price", "mileage_km")
 class IncrementalMerge:
     """Keeps the result of both deduplication passes current as listings arrive in any order.
 
-    Two tables are stored: the first row of each link, and the first of those for each fingerprint.
     A row that loses its link can never matter again. One that loses its fingerprint can, when the
-    row ahead of it loses its link, and is then found among the link winners. A load rewrites only
-    the links and fingerprints that it changes.
+    row ahead of it loses its link. So every row that has ever won its link is logged, with the row
+    it ``displaced``, and a load settles again only the fingerprints that its winners bring or free.
     """
 
     def __init__(self, like: DataFrame, folder: str, order: Sequence[str], scope: Sequence[str] = ()):
         """``like`` gives the columns of the loads: cleaned listings with their ``fingerprint``."""
         spark = like.sparkSession
-        self._order, self._scope = order, scope
-        winner_schema = like.withColumns({"link_group": link_group(order), "displaced": F.col("fingerprint")}).schema
-        self._winners = KeyedTable(spark, f"{folder}/link_winners", [*scope, "link_group"], winner_schema)
+        self._order, self._scope = list(order), list(scope)
+        self._identity = F.struct(*order, "fingerprint")
+        logged = like.withColumn("displaced", self._identity)
+        self._winners = AppendTable(spark, f"{folder}/link_winners", logged.schema)
         self.merged = KeyedTable(spark, f"{folder}/merged", [*scope, "fingerprint"], like.schema)
 
     def apply(self, version: int, listings: DataFrame) -> None:
         """Add a load. It shows in ``merged`` only when it is complete, and a replay changes nothing."""
-        self._winners.update(version, self._new_link_winners(listings))
-        changed = self._winners.written_by(version)
-        vacated = changed.select(*self._scope, F.col("displaced").alias("fingerprint")).dropna(subset="fingerprint")
-        touched = vacated.unionByName(changed.select(*vacated.columns))
-        contenders = self._winners.read().join(touched, touched.columns, "left_semi")
+        self._winners.append(version, self._new_link_winners(listings))
+        log, added = self._winners.read(), self._winners.read(version)
+        freed = self._displaced_by(added).select(*self.merged.keys)
+        touched = freed.unionByName(added.select(*self.merged.keys)).distinct()
+        contenders = lookup(log, touched, self.merged.keys, "inner").join(
+            self._displaced_by(log), [*self._scope, *self._order], "left_anti"
+        )
         survivors = dedupe_by_fingerprint(contenders, self._order, self._scope)
-        changes = survivors.unionByName(vacated, allowMissingColumns=True)
-        self.merged.update(version, changes, remove_where=F.col("link_group").isNull())
+        changes = survivors.unionByName(freed.distinct(), allowMissingColumns=True)
+        self.merged.update(version, changes, remove_where=F.col(self._order[0]).isNull())
 
     def _new_link_winners(self, listings: DataFrame) -> DataFrame:
-        """The load's rows that come first for their link, each with the fingerprint it ``displaced``."""
-        keys, place = list(self._winners.keys), F.struct(*self._order)
-        contenders = first_per_key(listings.withColumn("link_group", link_group(self._order)), keys, self._order)
-        holders = self._winners.read().select(
-            *keys, place.alias("_held_at"), F.col("fingerprint").alias("displaced")
+        link = [*self._scope, "link"]
+        holders = (
+            self._winners.read()
+            .where(F.col("link").isNotNull())
+            .join(listings.select(*link).distinct(), link, "left_semi")
+            .groupBy(*link)
+            .agg(F.min(self._identity).alias("displaced"))
         )
-        return contenders.join(holders, keys, "left").where(F.col("_held_at").isNull() | (place < F.col("_held_at")))
+        challengers = dedupe_by_link(listings, self._order, self._scope)
+        with_link = challengers.where(F.col("link").isNotNull()).join(holders, link, "left")
+        winners = with_link.where(F.col("displaced").isNull() | (self._identity < F.col("displaced")))
+        return winners.unionByName(challengers.where(F.col("link").isNull()), allowMissingColumns=True)
+
+    def _displaced_by(self, winners: DataFrame) -> DataFrame:
+        return winners.where(F.col("displaced").isNotNull()).select(*self._scope, "displaced.*")
 
 
 def summarize_ads(sightings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

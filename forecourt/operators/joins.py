@@ -7,25 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.storage import scratch_path, stored_bytes, write_table
+from forecourt.sources.storage import materialize, stored_bytes
 
-BROADCAST_LIMIT_BYTES = 16 << 20
+BROADCAST_LIMIT_BYTES = 10 << 20
 SALTS = 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, stored: bool = False
+) -> DataFrame:
     """Give each row the columns of its key's row in ``table``, by a left or an inner join.
 
-    The table is stored and measured first. A small one is broadcast. For a large one, each key's
-    rows are dealt out over ``SALTS`` groups by their content, and the key's table row is copied
-    only to the groups that occur, so a hot key is split and a rare key costs nothing extra.
+    The table is written out and measured first, unless it is a plain read of a ``stored`` one. A
+    small table is broadcast. For a large one, each key's rows are dealt out over ``SALTS`` groups by
+    their content, and the key's table row is copied only to the groups that occur. So a hot key is
+    split, provided that its rows differ, and a rare key costs nothing extra.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    path = scratch_path(spark, "lookup")
-    table = write_table(table, path)
-    if stored_bytes(spark, path) <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(table), keys, how)
+    table = table if stored else materialize(table)
+    if stored_bytes(table) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

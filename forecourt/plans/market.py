@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import is_finite
 from forecourt.functions.text import null_if_empty, or_unknown
-from forecourt.ml.features import AS_OF_YEAR, MIN_REAL_PRICE, derive_age, fill_categoricals
+from forecourt.ml.features import AS_OF_YEAR, MIN_REAL_PRICE, derive_age, drop_incomplete, fill_categoricals
 from forecourt.ml.linear import fit_level_effects, fit_planes
 from forecourt.operators.clipping import clip_prices
 from forecourt.operators.joins import lookup
@@ -68,7 +68,8 @@ def depreciation_rates(spark: SparkSession, data_dir: str, as_of_year: int = AS_
 def price_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how place, fuel, gearbox, deal tag and source go with prices above or below those of like cars."""
     attributes = ["province_city", "fuel", "transmission", "deal_tag", "source"]
-    listings = _priced(spark, data_dir).dropna(subset=_MODEL_YEAR).select(*_MODEL_YEAR, "price", *attributes)
+    listings = drop_incomplete(_priced(spark, data_dir), _MODEL_YEAR)
+    listings = listings.select("listing_id", "price", *_MODEL_YEAR, *attributes)
     peers = exact_quantiles(listings, _MODEL_YEAR, "price", median=0.5).where(F.col("count") > 1).drop("count")
     ratios = (
         fill_categoricals(lookup(listings, peers, _MODEL_YEAR, "inner"), attributes)
@@ -105,9 +106,7 @@ def price_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def clipped_mean_prices(spark: SparkSession, data_dir: str, deviations: float = 2.5) -> DataFrame:
     """Give each model a mean price that false prices cannot distort, by removing outliers until none is left."""
-    listings = fill_categoricals(_priced(spark, data_dir), _MODEL)
-    sizes = listings.groupBy(*_MODEL).agg(F.count("*").alias("listings"))
-    return sizes.join(clip_prices(listings, _MODEL, deviations), _MODEL)
+    return clip_prices(fill_categoricals(_priced(spark, data_dir), _MODEL), _MODEL, deviations)
 
 
 def price_factors(spark: SparkSession, data_dir: str) -> DataFrame:

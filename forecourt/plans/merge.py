@@ -33,8 +33,9 @@ def merge_listings(
 
 def fingerprint_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing its normalized title and the key of title, year and price that marks duplicates."""
-    listings = dedupe.fingerprint_listings(_listings(spark, data_dir))
-    return listings.select("record_id", F.col("title").alias("clean_title"), "title_key", "fingerprint").distinct()
+    records = read_table(spark, data_dir, "feed_listings").select("record_id", "title", "year", "price").distinct()
+    keyed = dedupe.fingerprint_listings(records)
+    return keyed.select("record_id", F.col("title").alias("clean_title"), "title_key", "fingerprint")
 
 
 def dedupe_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def dedupe_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     folder = output_folder(spark, out_dir)
     verdicts = write_table(audit_duplicates(_listings(spark, data_dir)), f"{folder}/verdicts")
-    records = read_table(spark, data_dir, "feed_listings").distinct()
+    records = read_table(spark, data_dir, "feed_listings").dropDuplicates(["record_id"])
     write_table(records.join(verdicts.where(F.col("verdict") != "kept"), "record_id"), f"{folder}/dropped")
     return verdicts
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.json_values import parse_envelope, string_value
 from forecourt.functions.text import null_if_empty
+from forecourt.session import setting, task_count
 
 
 def read_feed_folders(spark: SparkSession, feeds: Sequence[str]) -> DataFrame:
@@ -91,15 +92,17 @@ def write_envelopes(headers: DataFrame, listings: DataFrame, key: str, order: Se
     parts = headers.select(key, opening.alias("json"), F.lit(False).alias("is_listing")).unionByName(
         listings.select(key, "json", F.lit(True).alias("is_listing"), *order), allowMissingColumns=True
     )
-    # Creating a file costs more than its bytes do, so the number of tasks is not left to the data size.
-    tasks = int(headers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_file = Window.partitionBy(key).orderBy("is_listing", *order)
     is_listing = F.col("is_listing")
     before = F.when(~is_listing, "").when(F.lag(is_listing).over(in_file), ",").otherwise("[")
     after = F.when(F.lead(is_listing).over(in_file), "").when(is_listing, "]\n}").otherwise("\n[]\n}")
-    lines = parts.repartition(tasks, key).withColumn("line", F.concat(before, "json", after))
-    ordered = lines.sortWithinPartitions(key, "is_listing", *order).select(key, "line")
-    ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(key).text(path)
+    lines = (
+        parts.repartition(task_count(headers.sparkSession), key)
+        .withColumn("line", F.concat(before, "json", after))
+        .sortWithinPartitions(key, "is_listing", *order)
+        .select(key, "line")
+    )
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(key).text(path)
 
 
 def summarize_envelopes(headers: DataFrame, key: str, path: str, listing_schema: str, measure: Column) -> DataFrame:
@@ -108,23 +111,24 @@ def summarize_envelopes(headers: DataFrame, key: str, path: str, listing_schema:
     ``headers`` only supplies the header's schema. ``measure`` aggregates the column ``listing``.
     The files are read line by line, so that many tasks can share a large one.
     """
-    line = F.col("value")
-    header = F.from_json(F.concat(line, F.lit("null}")), headers.drop(key).schema)
-    listing = F.from_json(F.btrim(line, F.lit("[,]")), listing_schema)
-    return (
-        headers.sparkSession.read.text(path, recursiveFileLookup=True)
-        .withColumn(key, F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint"))
-        .where(~line.isin("[]", "}"))
-        .withColumns({"header": F.when(line.startswith("{"), header), "listing": F.when(~line.startswith("{"), listing)})
-        .groupBy(key)
-        .agg(
-            F.first("header", ignorenulls=True).alias("header"),
-            measure,
-            F.max(F.when(line.startswith("["), F.col("listing.title"))).alias("first_title"),
-            F.max(F.when(line.endswith("]"), F.col("listing.title"))).alias("last_title"),
-        )
-        .transform(lambda files: files.select(key, "header.*", *files.drop(key, "header").columns))
+    spark, line = headers.sparkSession, F.col("value")
+    # Left to itself, Spark lists the folders with one task each.
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+        lines = spark.read.text(path, recursiveFileLookup=True).where(~line.isin("[]", "}"))
+    is_header = line.startswith("{")
+    parsed = lines.select(
+        F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint").alias(key),
+        F.when(is_header, F.from_json(F.concat(line, F.lit("null}")), headers.drop(key).schema)).alias("header"),
+        F.when(~is_header, F.from_json(F.btrim(line, F.lit("[,]")), listing_schema)).alias("listing"),
+        line,
+    )
+    files = parsed.groupBy(key).agg(
+        F.first("header", ignorenulls=True).alias("header"),
+        measure,
+        F.max(F.when(line.startswith("["), F.col("listing.title"))).alias("first_title"),
+        F.max(F.when(line.endswith("]"), F.col("listing.title"))).alias("last_title"),
     )
+    return files.select(key, "header.*", *files.drop(key, "header").columns)
 
 
 def _left_open(json_text: Column) -> Column:

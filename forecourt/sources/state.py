@@ -24,8 +24,10 @@ class AppendTable:
     path: str
     schema: StructType
 
-    def read(self) -> DataFrame:
-        return _scan(self.spark, self.path, finished_subfolders(self.spark, self.path), self.schema)
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows, or those of one update."""
+        folders = finished_subfolders(self.spark, self.path) if version is None else [f"version={version}"]
+        return _scan(self.spark, self.path, folders, self.schema)
 
     def append(self, version: int, rows: DataFrame) -> None:
         folder = f"{self.path}/version={version}"
@@ -56,16 +58,12 @@ class KeyedTable:
         folders = self._live_folders()
         rows = self._stored(folders)
         if keys_of is not None:
-            rows = rows.join(keys_of.select(*self.keys), list(self.keys), "left_semi")
+            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that an update inserted or replaced."""
-        return self._stored([_folder_name(version, "changes")]).where(~F.col("_removed")).select(*self.schema.names)
-
     def update(self, version: int, rows: DataFrame, remove_where: Column | None = None) -> None:
         """Replace the rows of every key in ``rows``. A row that meets ``remove_where`` only clears its key."""
         if version > self.latest_version():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the folders that a stored table is read from."""
+    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
+    located = (_locate(table.sparkSession, folder) for folder in folders)
+    return sum(file_system.getContentSummary(location).getLength() for file_system, location in located)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:

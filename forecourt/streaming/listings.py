@@ -28,7 +28,7 @@ def stream_merge_feed_files(
     files = without_parsed_bodies(read_envelopes(stream_table(spark, data_dir, "feed_files", files_per_batch)))
 
     def listings_of(envelopes: DataFrame) -> DataFrame:
-        return with_fingerprint(harmonize_listings(envelopes).drop("brand", "extra"))
+        return with_fingerprint(harmonize_listings(envelopes)).drop("brand", "extra", "title_key")
 
     merge = IncrementalMerge(listings_of(files), folder, FILE_ORDER, ["batch_id"])
     quarantine = AppendTable(spark, f"{folder}/quarantine", unusable_files(files).schema)
@@ -97,8 +97,7 @@ def stream_on_sale_spells(
     spells = KeyedTable(spark, f"{folder}/spells", ["link"], sightings.schema)
 
     def extend(batch: DataFrame, number: int) -> None:
-        stored = spells.read(keys_of=batch.select("link").distinct())
-        spells.update(number, join_spells(batch.unionByName(stored), max_gap_hours))
+        spells.update(number, join_spells(batch.unionByName(spells.read(keys_of=batch)), max_gap_hours))
 
     run_batches(sightings, folder, extend)
     return spells.read()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from forecourt.ml.features import PREDICTOR, cars_to_price, predictor_rows
-from forecourt.ml.predictor import fit_random_forest, save_model, score_listings
+from forecourt.ml.learners import Forest
+from forecourt.ml.predictor import fit_price_model, save_model, score_listings
 from forecourt.plans import features, features_sql, pricing, validation
 from forecourt.sources.tables import read_requests, read_table
 from forecourt.streaming.prices import stream_price_requests
@@ -68,8 +69,8 @@ def test_absent_request_columns_get_defaults_but_null_ones_do_not(spark, tmp_pat
 def test_a_model_ignores_row_order_and_survives_saving(spark, awkward, tmp_path):
     training = predictor_rows(read_table(spark, awkward.path, "market_listings"))
     cars = cars_to_price(read_requests(spark, awkward.path))
-    save_model(spark, fit_random_forest(training.repartition(5), trees=5), str(tmp_path))
-    models = PipelineModel.load(str(tmp_path)), fit_random_forest(training, trees=5)
+    save_model(spark, fit_price_model(training.repartition(5), Forest(5, 6)), str(tmp_path))
+    models = PipelineModel.load(str(tmp_path)), fit_price_model(training, Forest(5, 6))
     assert_same_rows(*(score_listings(model, cars).select("request_id", "fair_price") for model in models), tolerance=0)
 
 

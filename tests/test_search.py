@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from forecourt.ml import segments
 from forecourt.ml.features import COMPARISON, FeatureSet, log_price_rows
-from forecourt.ml.search import BOOSTING_SPACE, FOREST_SPACE, Experiment, SearchSpace
-from forecourt.ml.trees import Boosting, Forest, Segment
+from forecourt.ml.learners import Boosting, Forest
+from forecourt.ml.search import BOOSTING_SPACE, ENGINES, FOREST_SPACE, Experiment, SearchSpace
+from forecourt.ml.trees import Segment
 from forecourt.plans import comparison, features_sql
 from forecourt.sources.tables import read_table
 from tests.support.compare import assert_same_rows, grouped, rows_of
@@ -43,15 +44,21 @@ def exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows)
     return estimates
 
 
+class NoResampling(np.random.Generator):
+    def poisson(self, lam, size):
+        return np.broadcast_to(lam, size)
+
+
 @pytest.mark.parametrize(("depth", "min_leaf_rows"), [(1, 1), (3, 20), (8, 1), (8, 5)])
 def test_a_tree_makes_the_best_split_at_every_node(depth, min_leaf_rows):
     random = np.random.default_rng(depth)
-    vectors, categorical = random.integers(0, [200, 6, 12], (220, 3)).astype(float), [False, True, False]
-    labels = vectors[:, 0] / 100 + (vectors[:, 1] == 2) + random.normal(size=len(vectors))
+    vectors, categorical = random.integers(0, [100, 6, 12], (220, 3)).astype(float), [False, True, False]
+    labels = vectors[:, 0] / 50 + (vectors[:, 1] == 2) + random.normal(size=len(vectors))
     weights = random.integers(1, 4, len(vectors)).astype(float)
-    one_tree = Boosting(leaves=2**depth, learning_rate=1.0, rounds=1, min_leaf_rows=min_leaf_rows)
-    estimates = one_tree.estimate(Segment(vectors, labels, weights, vectors, categorical), random)
-    np.testing.assert_allclose(estimates, exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows))
+    segment = Segment(vectors, labels, weights, vectors, categorical)
+    expected = exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows)
+    for one_tree in (Boosting(2**depth, 1.0, 1, min_leaf_rows), Forest(3, depth, min_leaf_rows)):
+        np.testing.assert_allclose(segment.estimate(one_tree, NoResampling(np.random.PCG64())), expected)
 
 
 @pytest.mark.parametrize("learner", [Forest(trees=50), Forest(50, 10, 3, "half"), Boosting(rounds=60, min_leaf_rows=5)])
@@ -60,28 +67,33 @@ def test_ensembles_learn_an_interaction(learner):
     vectors = np.column_stack([random.random((3000, 3)), random.integers(0, 5, 3000)])
     truth = np.sin(6 * vectors[:, 0]) + 2 * vectors[:, 1] * (vectors[:, 3] == 1)
     segment = Segment(vectors[500:], truth[500:] + random.normal(0, 0.1, 2500), np.ones(2500), vectors[:500], [False] * 3 + [True])
-    assert np.mean((learner.estimate(segment, random) - truth[:500]) ** 2) < 0.05 * truth.var()
+    assert np.mean((segment.estimate(learner, seed=1) - truth[:500]) ** 2) < 0.05 * truth.var()
 
 
 def test_a_flood_of_copies_is_cut_into_bounded_segments(spark, monkeypatch):
-    class SegmentSize:
-        def estimate(self, segment, random):
-            assert len(segment.asked) <= 700
-            return np.full(len(segment.asked), segment.labels.min() + len(segment.known) / 1000)
-
-    for name, value in {"MAX_SEGMENT_ROWS": 100, "MAX_ASKED_ROWS": 500}.items():
-        monkeypatch.setattr(segments, name, value)
+    monkeypatch.setattr(segments, "MAX_SEGMENT_ROWS", 100)
+    monkeypatch.setattr(segments, "MAX_ASKED_ROWS", 500)
     mileage = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(9000).select("id", F.lit("one").alias("brand"), mileage.alias("mileage"), mileage.alias("price"))
-    inputs = FeatureSet(("mileage",), ("brand",))
+    inputs, segment_mean = FeatureSet(("mileage",), ("brand",)), Boosting(rounds=0)
 
-    result = rows_of(segments.fit_and_estimate(rows, rows, [], inputs, [SegmentSize(), Forest(trees=5)], log_target=False))
+    result = segments.fit_and_estimate(rows, rows, [], inputs, [segment_mean, Forest(trees=5)], log_target=False)
 
-    sizes, estimates = (grouped(result, "learner")[learner,] for learner in (0, 1))
-    assert sorted(row["id"] for row in sizes) == sorted(row["id"] for row in estimates) == list(range(9000))
-    assert 0 < max(round(row["estimate"] % 1 * 1000) for row in sizes) <= 100
+    by_learner = grouped(rows_of(result.withColumn("task", F.spark_partition_id())), "learner")
+    means, estimates = by_learner[0,], by_learner[1,]
+    assert sorted(row["id"] for row in means) == sorted(row["id"] for row in estimates) == list(range(9000))
+    assert max(len(grouped(segment, "price")) for segment in grouped(means, "estimate").values()) <= 100
     assert max(abs(row["estimate"] - row["price"]) for row in estimates) < 10
-    assert len({row["estimate"] for row in estimates if row["price"] == 0}) == 1
+    copies = grouped(estimates, "price")[0,]
+    assert len(grouped(copies, "estimate")) == 1 < len(grouped(copies, "task"))
+
+
+def test_both_engines_agree_on_what_settings_are_worth(spark, sample):
+    rows = log_price_rows(read_table(spark, sample.path, "market_listings").where("price BETWEEN 500 AND 100000"))
+    candidates = [Forest(trees=10, max_depth=1), Forest(trees=10, max_depth=6, min_leaf_rows=5)]
+    by_segments, by_mllib = (Experiment(rows, COMPARISON, engine).cross_validate(candidates) for engine in ENGINES)
+    assert by_segments == pytest.approx(by_mllib, rel=0.25)
+    assert by_segments[1] < by_segments[0] / 2
 
 
 def test_cross_validation_scores_each_fold_with_a_fit_on_the_others(spark, awkward):
