@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.text import UNKNOWN, null_if_empty, or_unknown
-from forecourt.operators.grouping import sum_before, with_running
+from forecourt.operators.grouping import sum_before, summarize_columns, with_running
 from forecourt.operators.quantiles import exact_quantiles
 
 SEED = 42
@@ -41,7 +41,10 @@ class FeatureSet:
         return self.numbers + self.categories
 
     def without(self, feature: str) -> FeatureSet:
-        return FeatureSet(*(tuple(name for name in names if name != feature) for names in (self.numbers, self.categories)))
+        return FeatureSet(
+            numbers=tuple(name for name in self.numbers if name != feature),
+            categories=tuple(name for name in self.categories if name != feature),
+        )
 
 
 PREDICTOR = FeatureSet(
@@ -82,7 +85,10 @@ def predictor_rows(listings: DataFrame) -> DataFrame:
 
 def cars_to_price(cars: DataFrame) -> DataFrame:
     """Give requests or listings the predictor's features. Empty is ``Unknown``, and the deal tag always is."""
-    given = {name: F.col(name) if name in cars.columns else F.lit(REQUEST_DEFAULTS.get(name, "")) for name in PREDICTOR.categories}
+    given = {
+        name: F.col(name) if name in cars.columns else F.lit(REQUEST_DEFAULTS.get(name, ""))
+        for name in PREDICTOR.categories
+    }
     filled = {name: or_unknown(null_if_empty(value)) for name, value in given.items()}
     return cars.withColumnRenamed("mileage", "mileage_km").withColumns({**filled, "deal_tag": F.lit(UNKNOWN)})
 
@@ -153,11 +159,11 @@ def fit_scales(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per ``feature``: its ``median``, and its ``mean`` and population ``deviation`` once filled with that."""
     medians = fit_medians(training, features)
 
-    def scale(name: str) -> Column:
-        median = F.lit(medians.get(name)).cast("double").alias("median")
-        return F.struct(F.lit(name).alias("feature"), median, F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
+    def scale(name: str) -> list[Column]:
+        median = F.lit(medians.get(name)).cast("double")
+        return [median.alias("median"), F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")]
 
-    return impute_median(training, medians).agg(F.array(*map(scale, features)).alias("scales")).select(F.inline("scales"))
+    return summarize_columns(impute_median(training, medians), features, "feature", scale)
 
 
 def standardize(rows: DataFrame, scales: DataFrame) -> DataFrame:
@@ -219,7 +225,9 @@ def assemble_features(rows: DataFrame, vocabulary: DataFrame, features: FeatureS
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector. A struct cannot be cast to one, but the JSON reader builds it without leaving the JVM."""
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    parts = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 

@@ -68,7 +68,7 @@ def fit_level_effects(rows: DataFrame, factors: Sequence[str], target: str) -> D
     design = assemble_features(cells.withColumn("label", F.col("label") - mean), levels, indicators)
     # A level's effect is the prediction for a row that has this level and no other.
     alone = levels.withColumns({name: F.when(F.col("feature") == name, F.col("value")) for name in factors})
-    effects = _ridge_predictions(design.select("features", "label", "weight"), assemble_features(alone, levels, indicators))
+    effects = _ridge_predictions(design, assemble_features(alone, levels, indicators))
     return effects.select(
         F.col("feature").alias("factor"), F.col("value").alias("level"), "rows", "effect", F.lit(mean).alias("mean")
     )
@@ -76,7 +76,7 @@ def fit_level_effects(rows: DataFrame, factors: Sequence[str], target: str) -> D
 
 def _ridge_predictions(design: DataFrame, asked: DataFrame) -> DataFrame:
     """Fit weighted ridge regression with a penalty of 1 and no intercept, and add ``effect`` to ``asked``."""
-    design = materialize(design)
+    design = materialize(design.select("features", "label", "weight"))
     weight, label = F.col("weight").cast("double"), F.col("label")
     rows, weight_squares, label_squares, unknowns = design.agg(
         F.sum(weight), F.sum(weight * weight), F.sum(weight * label * label), F.max(F.unwrap_udt("features")["size"])

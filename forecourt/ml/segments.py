@@ -103,10 +103,8 @@ def _feature_vector(features: FeatureSet) -> tuple[Column, list[bool]]:
 def _pivots(known: DataFrame, oversized: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Vectors that cut each oversized segment into even parts, picked by hash so that reruns agree."""
     parts = F.least(F.ceil(F.col("count") / (MAX_SEGMENT_ROWS * _SEGMENT_FILL)), F.lit(_MAX_PARTS))
-    candidates = F.col("candidates")
-    pivots = F.transform(
-        F.sequence(F.lit(1), parts - 1), lambda part: F.get(candidates, (F.array_size(candidates) * part / parts).cast("int"))
-    )
+    stride = F.array_size("candidates") / parts
+    pivots = F.transform(F.sequence(F.lit(1), parts - 1), lambda part: F.get("candidates", (part * stride).cast("int")))
     return (
         top_per_key(known, segment, [F.xxhash64("vector")], _PIVOT_CANDIDATES)
         .groupBy(*segment)

@@ -68,6 +68,11 @@ def deduplicate(clean_listings: DataFrame, order: Sequence[str], scope: Sequence
     return dedupe_by_fingerprint(with_fingerprint(dedupe_by_link(clean_listings, order, scope)), order, scope)
 
 
+def link_winners(listings: DataFrame, order: Sequence[str] = FEED_ORDER, scope: Sequence[str] = ()) -> DataFrame:
+    """The typed listings that survive the link pass, with clean links and titles and their fingerprints."""
+    return fingerprint_listings(dedupe_by_link(clean_links(listings), order, scope))
+
+
 def merge_typed_listings(
     listings: DataFrame, order: Sequence[str] = FEED_ORDER, *, keep_zero_mileage: bool = False
 ) -> DataFrame:
@@ -75,8 +80,7 @@ def merge_typed_listings(
 
     Each field is cleaned just before it is needed, so most of the text work is spent on survivors.
     """
-    link_winners = fingerprint_listings(dedupe_by_link(clean_links(listings), order))
-    survivors = dedupe_by_fingerprint(link_winners, order)
+    survivors = dedupe_by_fingerprint(link_winners(listings, order), order)
     return clean_descriptions(survivors, keep_zero_mileage=keep_zero_mileage).select(*listings.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import widened
 from forecourt.operators.components import connected_components
-from forecourt.operators.dedupe import FEED_ORDER, clean_links, dedupe_by_link, fingerprint_listings
+from forecourt.operators.dedupe import FEED_ORDER, clean_links, fingerprint_listings, link_winners
 from forecourt.operators.grouping import magnitude_band, max_before, min_after, top_per_key, with_running
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
@@ -17,20 +17,18 @@ _SAME_CAR = ("brand", "model", "year", "mileage_km")
 
 def audit_duplicates(listings: DataFrame) -> DataFrame:
     """Per record: its ``verdict``, the record it ``lost_to``, and the ``survivor_id`` that stands for it."""
-    linked = clean_links(listings)
-    link_winners = materialize(
-        fingerprint_listings(dedupe_by_link(linked, FEED_ORDER)).select(*FEED_ORDER, "link", "fingerprint")
-    )
+    ads = materialize(link_winners(listings).select(*FEED_ORDER, "link", "fingerprint"))
     shared_fingerprints = (
-        link_winners.groupBy("fingerprint")
+        ads.groupBy("fingerprint")
         .agg(F.min_by("record_id", F.struct(*FEED_ORDER)).alias("survivor_id"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
     )
-    winners = lookup(link_winners, shared_fingerprints, ["fingerprint"]).select(
+    winners = lookup(ads, shared_fingerprints, ["fingerprint"]).select(
         "link", F.col("record_id").alias("winner_id"), F.coalesce("survivor_id", "record_id").alias("survivor_id")
     )
     has_link = F.col("link").isNotNull()
-    with_link = lookup(linked.select("record_id", "link").distinct(), winners.where(has_link), ["link"], "inner")
+    links = clean_links(listings.select("record_id", "link")).distinct()
+    with_link = lookup(links, winners.where(has_link), ["link"], "inner")
     records = with_link.unionByName(winners.where(~has_link).withColumn("record_id", F.col("winner_id")))
 
     record, winner, survivor = F.col("record_id"), F.col("winner_id"), F.col("survivor_id")

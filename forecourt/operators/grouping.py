@@ -1,11 +1,11 @@
-"""Per-group ordering that stays parallel when one group holds much of the table."""
+"""Per-group ordering and summaries that stay parallel when one group holds much of the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BANDS_PER_LOG_UNIT = 256
@@ -28,6 +28,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def summarize_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    aggregates: Callable[[str], Sequence[Column]],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """One row per key and column, with the column's name as ``label`` and its aggregates, in a single pass."""
+    summaries = F.array(*(F.struct(F.lit(name).alias(label), *aggregates(name)) for name in columns))
+    return rows.groupBy(*keys).agg(summaries.alias("_summaries")).select(*keys, F.inline("_summaries"))
+
+
 def magnitude_band(number: Column) -> Column:
     """Cut the number line into ordered bands that are about 0.4% wide. A band is never null."""
     value = number.cast("double")
@@ -45,7 +57,7 @@ class Running:
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[Column]) -> Column:
         # A frame that ends at the current row is computed in one pass; one that starts there is not.
-        window: WindowSpec = Window.partitionBy(*keys).orderBy(*(F.desc(by) if self.after else by for by in order))
+        window = Window.partitionBy(*keys).orderBy(*(F.desc(by) if self.after else by for by in order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 

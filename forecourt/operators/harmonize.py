@@ -35,10 +35,10 @@ FILE_ORDER = ("source_rank", "file_id", "pos")
 def harmonize_listings(envelopes: DataFrame) -> DataFrame:
     """One canonical listing per object in the parsed envelopes.
 
-    It has its place in the merge, its envelope's ``source`` and ``brand``, the ``CANONICAL_FIELDS``
-    and ``extra``.
+    It has its place in the merge, its envelope's ``written_at``, ``source`` and ``brand``, the
+    ``CANONICAL_FIELDS`` and ``extra``.
     """
-    carried = ["batch_id", "source_rank", "file_id"]
+    carried = ["batch_id", "source_rank", "file_id", "written_at"]
     items = unnest_listings(envelopes, *carried, envelope_source().alias("source"), header_text("brand").alias("brand"))
     listing = F.col("listing")
     texts = {field: _first_given(listing, keys) for field, (keys, _) in CANONICAL_FIELDS.items()}

@@ -47,7 +47,8 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     )
 
     openers = edges.where((number == 1) & (F.col("runs") > 2)).select("link", "period", "version")
-    between = runs.where(~at_edge).join(openers, ["link", "period"]).withColumn("version", F.col("version") + number - 1)
+    version = F.col("version") + number - 1
+    between = runs.where(~at_edge).join(openers, ["link", "period"]).withColumn("version", version)
     return stitched.unionByName(between.select(*stitched.columns)).select(
         "link",
         F.col("version").cast("int"),

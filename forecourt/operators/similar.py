@@ -47,7 +47,7 @@ def nearest_listings(requests: DataFrame, listings: DataFrame, count: int, km_pe
         F.col("mileage").alias("asked_mileage"),
         F.explode(F.sequence(F.greatest(F.col("stop") - count, F.lit(0)), F.col("stop") + count - 1)).alias("stop"),
     )
-    distance = km_per_year * F.abs(F.col("year") - F.col("asked_year")) + F.abs(F.col("mileage") - F.col("asked_mileage"))
+    distance = km_per_year * _years_apart(F.col("year")) + F.abs(F.col("mileage") - F.col("asked_mileage"))
     candidates = within_reach.join(placed.where(is_stop).drop("asked_year"), [*_LINE, "stop"]).select(
         *_MODEL,
         F.col("asked_year").alias("year"),
@@ -74,13 +74,13 @@ def _lines_to_search(points: DataFrame, stops: DataFrame, count: int, km_per_yea
     model_years = stops.groupBy(*_MODEL).agg(F.collect_set("year").alias("years"))
     asked = points.select(*_MODEL, F.col("year").alias("asked_year"), "mileage", band)
     asked = lookup(lookup(asked, supply, [*_MODEL, "band"]), model_years, _MODEL, "inner")
+    reach = F.coalesce(F.get(F.sort_array(F.transform("band_years", _years_apart)), count - 1), F.lit(float("inf")))
+    probes = asked.withColumn("reach", reach).withColumn("year", F.explode("years"))
+    return probes.where(_years_apart(F.col("year")) <= F.col("reach")).select(*_POINT, "asked_year")
 
-    def years_apart(year: Column) -> Column:
-        return F.abs(year - F.col("asked_year"))
 
-    reach = F.coalesce(F.get(F.sort_array(F.transform("band_years", years_apart)), count - 1), F.lit(float("inf")))
-    probes = asked.withColumn("reach", reach).withColumn("year", F.explode("years"))
-    return probes.where(years_apart(F.col("year")) <= F.col("reach")).select(*_POINT, "asked_year")
+def _years_apart(year: Column) -> Column:
+    return F.abs(year - F.col("asked_year"))
 
 
 def unbeaten_listings(listings: DataFrame) -> DataFrame:

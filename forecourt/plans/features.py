@@ -24,8 +24,8 @@ def top_models(spark: SparkSession, data_dir: str, limit: int = TOP_MODELS) -> D
     priced = features.fill_categoricals(features.drop_incomplete(_listings(spark, data_dir), ["price"]), ["model"])
     leaders = features.top_categories(priced, "model", limit).withColumn("market", priced.agg(F.count("*")).scalar())
     by_rank = Window.partitionBy("market").orderBy(F.desc("listings"), "model")
-    share = F.sum("listings").over(by_rank) / F.col("market")
-    return leaders.select(F.row_number().over(by_rank).alias("rank"), "model", "listings", share.alias("cumulative_share"))
+    rank, share = F.row_number().over(by_rank), F.sum("listings").over(by_rank) / F.col("market")
+    return leaders.select(rank.alias("rank"), "model", "listings", share.alias("cumulative_share"))
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -40,7 +40,8 @@ def impute_and_standardize(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes those statistics to ``scales``, for use on new rows.
     """
     scaled = _standardized(_split_rows(spark, data_dir), output_folder(spark, out_dir))
-    return scaled.select("listing_id", "split", *(f"{name}_{form}" for form in ("filled", "z") for name in COMPARISON.numbers))
+    columns = [f"{name}_{form}" for form in ("filled", "z") for name in COMPARISON.numbers]
+    return scaled.select("listing_id", "split", *columns)
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,8 +67,8 @@ def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the errors to beat: those of each model's mean training price, on the plain and the log scale."""
     group = ["brand", "model"]
-    priced = _listings(spark, data_dir).where(F.col("price") >= 0)
-    rows = features.split_train_test(features.fill_categoricals(priced, group)).select("listing_id", "split", "price", *group)
+    priced = _listings(spark, data_dir).where(F.col("price") >= 0).select("listing_id", "price", *group)
+    rows = features.split_train_test(features.fill_categoricals(priced, group)).drop("fold")
     training = rows.where(is_training())
     means = F.struct(F.avg(F.col("price").cast("double")).alias("plain"), F.expm1(F.avg(F.log1p("price"))).alias("log"))
     predictions = (
@@ -90,7 +91,8 @@ def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("requests"))
     )
     plain = F.lower(F.trim("value")).alias("plain")
-    spellings = known.groupBy("feature", plain).agg(F.min_by("value", F.struct(-F.col("count"), "value")).alias("suggestion"))
+    commonest = F.min_by("value", F.struct(-F.col("count"), "value"))
+    spellings = known.groupBy("feature", plain).agg(commonest.alias("suggestion"))
     unseen = asked.join(known, entry, "left_anti").select("*", plain)
     return unseen.join(spellings, ["feature", "plain"], "left").select(*entry, "requests", "suggestion")
 

@@ -64,8 +64,7 @@ def _with_load(listings: DataFrame) -> DataFrame:
 
 def _load_winners(listings: DataFrame) -> DataFrame:
     """Each load's first row per link, cleaned and fingerprinted. No other row can be merged."""
-    winners = dedupe.dedupe_by_link(dedupe.clean_links(_with_load(listings)), FEED_ORDER, ["load"])
-    cleaned = dedupe.clean_descriptions(dedupe.fingerprint_listings(winners))
+    cleaned = dedupe.clean_descriptions(dedupe.link_winners(_with_load(listings), scope=["load"]))
     return cleaned.select("load", "load_month", *FEED_ORDER, "source", "brand", *CANONICAL_FIELDS, "fingerprint")
 
 

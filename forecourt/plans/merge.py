@@ -13,6 +13,7 @@ from forecourt.operators import dedupe
 from forecourt.operators.cards import LISTING_FIELDS
 from forecourt.operators.dedupe import FEED_ORDER
 from forecourt.operators.duplicates import audit_duplicates, cluster_duplicates, nearest_twins
+from forecourt.operators.grouping import summarize_columns
 from forecourt.sources.storage import materialize, output_folder, write_by_brand, write_table
 from forecourt.sources.tables import read_table, spread
 
@@ -80,9 +81,8 @@ def merge_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("delivered"), F.count_distinct("record_id").alias("records"))
     )
     trainable = F.col("price").isNotNull() & F.col("year").isNotNull() & (F.col("mileage_km") != 0)
-    winners = materialize(
-        _link_winners(spark, data_dir).select(*FEED_ORDER, "source", "brand", "fingerprint", trainable.alias("trainable"))
-    )
+    needed = [*FEED_ORDER, "source", "brand", "fingerprint", trainable.alias("trainable")]
+    winners = materialize(_link_winners(spark, data_dir).select(*needed))
     past_links = winners.groupBy(*group).agg(F.count("*").alias("past_links"))
     survived = (
         dedupe.dedupe_by_fingerprint(winners, FEED_ORDER)
@@ -174,16 +174,16 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     def is_blank(field: str) -> Column:
         return F.col(field).isin("", UNKNOWN) if types[field] == "string" else F.col(field) <= 0
 
-    def tally(field: str) -> Column:
-        nulls = F.count_if(F.col(field).isNull())
-        return F.struct(F.lit(field).alias("field"), nulls.alias("nulls"), F.count_if(field).alias("blanks"))
+    def tally(field: str) -> list[Column]:
+        return [
+            F.count("*").alias("records"),
+            F.count_if(F.col(field).isNull()).alias("nulls"),
+            F.count_if(field).alias("blanks"),
+            (F.count_if(~F.col(field)) / F.count("*")).alias("filled_share"),
+        ]
 
     flags = listings.select("record_id", "source", *(is_blank(field).alias(field) for field in fields)).distinct()
-    sources = flags.groupBy("source").agg(F.count("*").alias("records"), F.array(*map(tally, fields)).alias("tallies"))
-    filled_share = (F.col("records") - F.col("nulls") - F.col("blanks")) / F.col("records")
-    return sources.select("source", "records", F.inline("tallies")).select(
-        "source", "field", "records", "nulls", "blanks", filled_share.alias("filled_share")
-    )
+    return summarize_columns(flags, fields, "field", tally, ["source"])
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,5 +191,4 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _link_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that survive the link pass, with their fingerprints."""
-    return dedupe.fingerprint_listings(dedupe.dedupe_by_link(dedupe.clean_links(_listings(spark, data_dir)), FEED_ORDER))
+    return dedupe.link_winners(_listings(spark, data_dir))

@@ -10,6 +10,7 @@ from forecourt.functions.listing import ad_link
 from forecourt.functions.text import or_unknown
 from forecourt.ml import features
 from forecourt.operators.dedupe import fingerprint_listings
+from forecourt.operators.grouping import summarize_columns
 from forecourt.sources.storage import output_folder, write_table
 from forecourt.sources.tables import read_table, spread
 
@@ -69,14 +70,13 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the links, models and places that hold 1% or more of the feeds, without counting every value."""
     most_that_can_qualify = int(1 / _FREQUENT_SHARE) + 1
 
-    def summary(field: str) -> Column:
+    def summary(field: str) -> list[Column]:
         leaders = F.call_function("approx_top_k", F.col(field), F.lit(most_that_can_qualify), F.lit(_TRACKED_VALUES))
-        return F.struct(F.lit(field).alias("field"), F.count(field).alias("total"), leaders.alias("leaders"))
+        return [F.count(field).alias("total"), leaders.alias("leaders")]
 
+    listings = read_table(spark, data_dir, "feed_listings")
     return (
-        read_table(spark, data_dir, "feed_listings")
-        .agg(F.array(*map(summary, ("link", "model", "province_city"))).alias("summaries"))
-        .select(F.inline("summaries"))
+        summarize_columns(listings, ("link", "model", "province_city"), "field", summary)
         .select("field", F.inline("leaders").alias("value", "estimate"), "total")
         .where(F.col("value").isNotNull() & (F.col("estimate") >= F.col("total") * _FREQUENT_SHARE))
     )
@@ -90,17 +90,16 @@ def approx_impute_medians(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_folder(spark, out_dir)
     rows = features.split_train_test(features.comparison_rows(read_table(spark, data_dir, "market_listings")))
 
-    def summary(feature: str) -> Column:
+    def summary(feature: str) -> list[Column]:
         training_value = F.when(features.is_training(), F.col(feature))
-        return F.struct(
-            F.lit(feature).alias("feature"),
+        return [
             F.count(training_value).alias("train_values"),
             F.count_if(F.col(feature).isNull()).alias("to_fill"),
             F.percentile_approx(training_value, 0.5, _MEDIAN_ACCURACY).alias("fill_value"),
-        )
+        ]
 
-    summaries = rows.agg(F.array(*map(summary, features.COMPARISON.numbers)).alias("summaries"))
-    fills = write_table(summaries.select(F.inline("summaries")), f"{folder}/fill_values")
+    summaries = summarize_columns(rows, features.COMPARISON.numbers, "feature", summary)
+    fills = write_table(summaries, f"{folder}/fill_values")
     medians = {row.feature: row.fill_value for row in fills.collect()}
     write_table(features.impute_median(rows, medians), f"{folder}/filled")
     return fills

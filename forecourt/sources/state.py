@@ -72,7 +72,8 @@ class KeyedTable:
                 self._write(version, "snapshot", self.read(), F.lit(False))
 
     def _write(self, version: int, kind: str, rows: DataFrame, removed: Column) -> None:
-        marked = rows.select(*self.schema.names, removed.alias("_removed"), F.lit(version).cast("long").alias("_version"))
+        stamp = F.lit(version).cast("long")
+        marked = rows.select(*self.schema.names, removed.alias("_removed"), stamp.alias("_version"))
         _commit(self.spark, marked, f"{self.path}/{_folder_name(version, kind)}")
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:

@@ -36,6 +36,10 @@ SCHEMAS = {
 _OPTIONAL_REQUEST_COLUMNS = {"fuel", "transmission", "province_city"}
 
 
+def column_names(name: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """A table is ``<name>.parquet`` in the data folder: one file, or a folder of files."""
     return f"{data_dir}/{name}.parquet"
@@ -48,14 +52,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
 
 def read_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each price request once, without the columns that its files lack: absent is not the same as null."""
-    return read_table(spark, data_dir, "price_requests", path).drop(*absent_request_columns(spark, data_dir, path)).distinct()
+    requests = read_table(spark, data_dir, "price_requests", path)
+    return requests.drop(*absent_request_columns(spark, data_dir, path)).distinct()
 
 
 def absent_request_columns(spark: SparkSession, data_dir: str, path: str | None = None) -> set[str]:
     """The optional columns that the request files do not have."""
-    some_file = read_table(spark, data_dir, "price_requests", path).inputFiles()[:1]
-    stored = spark.read.parquet(path or table_path(data_dir, "price_requests")).columns if some_file else _OPTIONAL_REQUEST_COLUMNS
-    return _OPTIONAL_REQUEST_COLUMNS.difference(stored)
+    path = path or table_path(data_dir, "price_requests")
+    if not read_table(spark, data_dir, "price_requests", path).inputFiles():
+        return set()
+    return _OPTIONAL_REQUEST_COLUMNS.difference(spark.read.parquet(path).columns)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

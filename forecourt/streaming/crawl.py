@@ -36,10 +36,8 @@ def stream_pages_to_listings(
 
     def typed(batch: DataFrame) -> DataFrame:
         place = ["capture_id", "pos", "layout", "brand"]
-        feeds = [
-            type_source_listings(pages.unnest_cards(batch, site, "capture_id", "layout", "brand"), catalog, site, *place)
-            for site in SITES
-        ]
+        cards = [pages.unnest_cards(batch, site, "capture_id", "layout", "brand") for site in SITES]
+        feeds = [type_source_listings(of_site, catalog, site, *place) for site, of_site in zip(SITES, cards)]
         return union_sources(feeds).select(*place, *LISTING_FIELDS)
 
     listings = AppendTable(spark, f"{folder}/listings", typed(parsed).schema)

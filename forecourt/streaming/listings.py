@@ -71,7 +71,10 @@ def stream_price_drops(
     ads = (
         sightings_of_ads(stream_table(spark, data_dir, "feed_listings", files_per_batch).where(F.col("price") > 0))
         .groupBy("link")
-        .agg(F.max(F.struct("seen_at", "record_id", "title", "price")).alias("latest"), F.max("price").alias("peak_price"))
+        .agg(
+            F.max(F.struct("seen_at", "record_id", "title", "price")).alias("latest"),
+            F.max("price").alias("peak_price"),
+        )
         .select("link", "latest.title", "latest.seen_at", "latest.price", "peak_price")
         .withColumn("reduction", F.col("peak_price") - F.col("price"))
     )
@@ -92,8 +95,8 @@ def stream_on_sale_spells(
     So new sightings are merged with their ads' stored spells. Maintains the keyed table ``spells``.
     """
     folder = output_folder(spark, out_dir)
-    listings = stream_table(spark, data_dir, "feed_listings", files_per_batch).select("record_id", "link", "seen_at", "price")
-    sightings = as_spells(sightings_of_ads(listings).dropDuplicates(["record_id"]))
+    listings = sightings_of_ads(stream_table(spark, data_dir, "feed_listings", files_per_batch))
+    sightings = as_spells(listings.select("record_id", "link", "seen_at", "price").dropDuplicates(["record_id"]))
     spells = KeyedTable(spark, f"{folder}/spells", ["link"], sightings.schema)
 
     def extend(batch: DataFrame, number: int) -> None:

@@ -53,8 +53,12 @@ PLACES = [
     ",,ΟΔΟΣ 東京a",
     "e\N{COMBINING ACUTE ACCENT}t\nb",
 ]
-HREFS = [None, "", "/a/v/m/moose%20jaw/sk/1/", "/a/v/m/a+b%/%ff%C3%A9%4/2/", "/a/v/3/", "/////", "http://x/1", "HTTP://x"]
-DETAILS = [None, "", "90,000 KM", "Electric 380 km range", "6-Speed MANUAL", "automatic", "Plug-In Hybrid", "Gas", "CVT"]
+HREFS = [
+    None, "", "/a/v/m/moose%20jaw/sk/1/", "/a/v/m/a+b%/%ff%C3%A9%4/2/", "/a/v/3/", "/////", "http://x/1", "HTTP://x"
+]
+DETAILS = [
+    None, "", "90,000 KM", "Electric 380 km range", "6-Speed MANUAL", "automatic", "Plug-In Hybrid", "Gas", "CVT"
+]
 LINKS = [None, "", " ", "\xa0", " https://x/1 ", "https://x/1\t", "https://x/１", "https://x/1?y", "HTTPS://X/1"]
 JSON_VALUES = [
     *("null", "true", "false", "0", "-0.0", "0e5", '"0"', '""', '" "', "[]", "{}", "[0]"),
@@ -66,7 +70,11 @@ BROKEN_BODIES = [
     *(None, "", " ", "null", "[]", '"text"', '{"listings": [{"title": "cut', '{"listings": []} trailing'),
     *("{'listings': []}", '{"listings": [NaN]}', '{"listings": [1,]}', "[" * 100_000),
     *('{"brand": "only-header", "location": 7}', '{"listings": {"a": 1}}', '{"Listings": []}'),
-    *('{"listings": [], "total_number": 0.0}', '{"listings": [{}], "total_number": "1"}', '{"listings": [1], "listings": 2}'),
+    *(
+        '{"listings": [], "total_number": 0.0}',
+        '{"listings": [{}], "total_number": "1"}',
+        '{"listings": [1], "listings": 2}',
+    ),
 ]
 
 
@@ -131,7 +139,9 @@ def _page(random: Random, layout: str) -> str | None:
         return "".join(part for part in parts if random.random() < 0.8)
 
     def card_a() -> str:
-        opening = random.choice(['<div class="result-item">', "<DIV data-x='a > b' CLASS=result-item>", '<div class="Result-item">'])
+        opening = random.choice(
+            ['<div class="result-item">', "<DIV data-x='a > b' CLASS=result-item>", '<div class="Result-item">']
+        )
         return opening + some(
             f'<a class="x inner-link" href="{text(HREFS)}"><img src=x.jpg>',
             f'<h2 class="title-with-trim"> {text(TITLES)} <!-- gone --> &nbsp;<b>1 < 2</b></i></h2></a>',
@@ -197,16 +207,23 @@ def _feed_files(random: Random) -> list[dict]:
         **dict.fromkeys(["price", "year", "mileage_km", "mileage"], [2016, "2017"]),
         **dict.fromkeys(["province_city", "location", "city"], PLACES),
         **dict.fromkeys(["link", "url"], LINKS),
-        **dict.fromkeys(["model", "fuel", "transmission", "deal_tag", "Title", 'é."q"', ""], ["Gas", "", " Ａrlo]", "\x00"]),
+        **dict.fromkeys(
+            ["model", "fuel", "transmission", "deal_tag", "Title", 'é."q"', ""], ["Gas", "", " Ａrlo]", "\x00"]
+        ),
     }
 
     def listing() -> str:
         keys = random.choices(list(typical), k=random.choice([0, 3, 12, 40]))
-        values = (json.dumps(random.choice(typical[key])) if random.random() < 0.6 else random.choice(JSON_VALUES) for key in keys)
+        values = (
+            json.dumps(random.choice(typical[key])) if random.random() < 0.6 else random.choice(JSON_VALUES)
+            for key in keys
+        )
         return "{" + ", ".join(f"{json.dumps(key)}: {value}" for key, value in zip(keys, values)) + "}"
 
     def body() -> str:
-        items = [listing() if random.random() < 0.9 else random.choice(JSON_VALUES) for _ in range(random.randrange(25))]
+        items = [
+            listing() if random.random() < 0.9 else random.choice(JSON_VALUES) for _ in range(random.randrange(25))
+        ]
         header = {key: random.choice([None, "", 5, "Velmora", "île"]) for key in ("brand", "location", "source")}
         header["total_number"] = len(items) + random.choice([0, 0, 1])
         return json.dumps(header)[:-1] + ',\n"listings": [\n' + ",\n".join(items) + "]}\n"
@@ -241,7 +258,9 @@ def _described_car(random: Random) -> dict:
 def _feed_listings(random: Random) -> list[dict]:
     def sighting(number: int) -> dict:
         rank = random.randrange(3)
-        seen_at = START + timedelta(hours=random.choice([0, 1, 240, 480, 721, 1500]), seconds=random.choice([0, 0, 5, 700]))
+        seen_at = START + timedelta(
+            hours=random.choice([0, 1, 240, 480, 721, 1500]), seconds=random.choice([0, 0, 5, 700])
+        )
         return {
             **_described_car(random),
             "record_id": number,
@@ -275,7 +294,14 @@ def _market_listings(random: Random) -> list[dict]:
 
     rare_models = [{**listing(1000 + number), "model": f"{'zＺ🚗'[number % 3]}{number}"} for number in range(60)]
     collinear = [
-        {**listing(2000 + age), "brand": "line", "model": "x", "year": 2020 - age, "mileage_km": 7919 * age, "price": 900 + age}
+        {
+            **listing(2000 + age),
+            "brand": "line",
+            "model": "x",
+            "year": 2020 - age,
+            "mileage_km": 7919 * age,
+            "price": 900 + age,
+        }
         for age in range(7)
     ]
     equal = [{**collinear[0], "listing_id": 3000 + number, "model": "same"} for number in range(7)]

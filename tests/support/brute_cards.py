@@ -116,7 +116,9 @@ def counted_searches(tables: Tables) -> Iterator[dict]:
             count = _plain_number((_text(_find(page, "span", "title-count")) or "").replace(",", ""))
             yield {**search, "advertised": count, "total_pages": -(-(count or 1) // 100)}
         elif search["layout"] == "b":
-            links = _find(_find(page, "li", data_testid="pagination-list-item"), "a", data_testid="pagination-link-item")
+            links = _find(
+                _find(page, "li", data_testid="pagination-list-item"), "a", data_testid="pagination-link-item"
+            )
             steps = (_href(links[-1:]) or "").split("/")[1:-1]
             numbers = [_plain_number(step[5:]) for step in steps if step.startswith("page-") and step[5:].isdigit()]
             yield {**search, "advertised": None, "total_pages": 1 if not numbers or numbers[0] is None else numbers[0]}
@@ -127,7 +129,9 @@ def crawled_listings(tables: Tables, layout: str) -> list[dict]:
     searches = {search["search_id"]: search for search in counted_searches(tables) if search["layout"] == layout}
     return [
         typed_card({**searches[search_id], "page_no": page_no, **card}, layout, catalog)
-        for (search_id, page_no), captures in sorted(grouped(tables.records("result_pages"), "search_id", "page_no").items())
+        for (search_id, page_no), captures in sorted(
+            grouped(tables.records("result_pages"), "search_id", "page_no").items()
+        )
         if search_id in searches and 1 <= page_no <= searches[search_id]["total_pages"]
         for card in cards_of(latest_good(captures).get("html"), layout)
     ]
@@ -135,7 +139,9 @@ def crawled_listings(tables: Tables, layout: str) -> list[dict]:
 
 def typed_card(card: dict, layout: str, catalog: list[dict]) -> dict:
     brand, title = card["brand"].lower(), card["title"] or ""
-    models = [entry["model"] for entry in sorted(catalog, key=lambda entry: entry["priority"]) if entry["brand"] == brand]
+    models = [
+        entry["model"] for entry in sorted(catalog, key=lambda entry: entry["priority"]) if entry["brand"] == brand
+    ]
     year = _plain_number(title[:4]) if len(title) >= 4 else None
     fields = (_fields_a if layout == "a" else _fields_b)(card, title, year, models)
     absent = dict.fromkeys(["transmission", "fuel", "deal_tag"])
@@ -162,7 +168,11 @@ def _fields_b(card: dict, title: str, year: int | None, models: list[str]) -> di
         fitting = [detail for detail in unsorted if any(keyword in detail for keyword in keywords.split())]
         unsorted = [detail for detail in unsorted if detail not in fitting]
         slots.append(fitting[-1].capitalize() if fitting else None)
-    tags = [tag for tag in ("Great", "Good", "Fair", "Overpriced") if tag.lower().removesuffix("priced") in (card["deal_text"] or "").lower()]
+    tags = [
+        tag
+        for tag in ("Great", "Good", "Fair", "Overpriced")
+        if tag.lower().removesuffix("priced") in (card["deal_text"] or "").lower()
+    ]
     is_relative = card["href"] and card["href"][:4] != "http"
     return {
         "mileage_km": whole_number(slots[0]),

@@ -39,12 +39,16 @@ def keyed(row: dict) -> dict:
     """A row with a clean title, and its title key and fingerprint."""
     words = ("".join(filter(is_word, word)) for word in (row["title"] or "").lower().split())
     key = " ".join(filter(None, words))
-    return {**row, "title_key": key, "fingerprint": "|".join(str(part or "") for part in (key, row["year"], row["price"]))}
+    return {
+        **row, "title_key": key, "fingerprint": "|".join(str(part or "") for part in (key, row["year"], row["price"]))
+    }
 
 
 def cleaned(row: dict) -> dict:
     texts = {name: tidy_text(row[name]) for name in ("title", "model", "link")}
-    return keyed({**row, **texts, "mileage_km": row["mileage_km"] or None, "province_city": tidy_place(row["province_city"])})
+    return keyed(
+        {**row, **texts, "mileage_km": row["mileage_km"] or None, "province_city": tidy_place(row["province_city"])}
+    )
 
 
 def clean_records(tables: Tables) -> list[dict]:
@@ -145,7 +149,9 @@ def _canonical(item: dict) -> dict:
 
 def batch_headers(tables: Tables) -> dict[int, dict]:
     return {
-        batch_id: {"batch_id": batch_id} | {key: next(filter(None, (file[key] for file in files)), None) for key in ("brand", "location")}
+        batch_id: {"batch_id": batch_id} | {
+            key: next(filter(None, (file[key] for file in files)), None) for key in ("brand", "location")
+        }
         for (batch_id,), files in grouped(parsed_files(tables), "batch_id").items()
     }
 

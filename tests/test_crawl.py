@@ -14,7 +14,9 @@ CRAWL_JOBS = {"a": crawl.crawl_to_listings_a, "b": crawl.crawl_to_listings_b}
 def envelopes_in(folder):
     """Each search's envelope, with objects as lists of pairs so that key order counts."""
     files = list(folder.glob("search_id=*/*.txt"))
-    envelopes = {int(file.parent.name.split("=")[1]): json.loads(file.read_bytes(), object_pairs_hook=list) for file in files}
+    envelopes = {
+        int(file.parent.name.split("=")[1]): json.loads(file.read_bytes(), object_pairs_hook=list) for file in files
+    }
     assert len(envelopes) == len(files)
     return envelopes
 
@@ -76,10 +78,14 @@ def test_source_envelope_report_describes_the_files(spark, tables, tmp_path):
         rows = list(map(dict, envelope["listings"]))
         titles = [row["title"] for row in rows] or [None]
         priced = sum(row["price"] is not None for row in rows)
-        return {"search_id": search_id, **envelope, "priced": priced, "first_title": titles[0], "last_title": titles[-1]}
+        return {
+            "search_id": search_id, **envelope, "priced": priced, "first_title": titles[0], "last_title": titles[-1]
+        }
 
     expected = dict(expected_envelopes(tables, "ab"))
-    assert_same_rows(crawl.write_source_envelopes(spark, tables.path, tmp_path), [described(*item) for item in expected.items()])
+    assert_same_rows(
+        crawl.write_source_envelopes(spark, tables.path, tmp_path), [described(*item) for item in expected.items()]
+    )
     assert envelopes_in(tmp_path / "envelopes") == {key: list(envelope.items()) for key, envelope in expected.items()}
     assert any("é" in file.read_text("utf-8") for file in tmp_path.glob("envelopes/*/*.txt"))
 
@@ -99,7 +105,14 @@ def test_refetch_plan_lists_pages_without_a_good_capture(spark, tables):
         tried = attempts.get((page["search_id"], page["page_no"]), [])
         if not brute_cards.latest_good(tried):
             last = brute_cards.latest(tried)
-            expected.append({**page, "attempts": len(tried), "last_status": last.get("status"), "last_tried_at": last.get("fetched_at")})
+            expected.append(
+                {
+                    **page,
+                    "attempts": len(tried),
+                    "last_status": last.get("status"),
+                    "last_tried_at": last.get("fetched_at"),
+                }
+            )
     assert_same_rows(crawl.refetch_plan(spark, tables.path), expected)
 
 
@@ -108,7 +121,9 @@ def test_page_listing_counts(spark, tables):
     for (search_id, _), captures in sorted(grouped(tables.records("result_pages"), "search_id", "page_no").items()):
         good = brute_cards.latest_good(captures)
         links = [(search_id, card["href"]) for card in brute_cards.cards_of(good.get("html"), good.get("layout"))]
-        counts = {"attempts": len(captures), "listings": len(links), "seen_before": sum(link in shown for link in links)}
+        counts = {
+            "attempts": len(captures), "listings": len(links), "seen_before": sum(link in shown for link in links)
+        }
         expected.append({**captures[0], "ok": bool(good), **counts})
         shown.update(link for link in links if link[1])
     assert_same_rows(crawl.page_listing_counts(spark, tables.path), expected)
@@ -123,10 +138,22 @@ def test_selector_health(spark, tables):
     expected = []
     for (layout, week), pages in grouped(captures, "layout", "week").items():
         per_page = [brute_cards.cards_of(page["html"], layout) for page in pages]
-        found = [{"mileage": "km" in " ".join(card.get("details", [])).lower(), **card} for page in per_page for card in page]
-        lacking = {f"no_{field}": sum(not card[field] for card in found) for field in ("title", "price", "href", "mileage")}
+        found = [
+            {"mileage": "km" in " ".join(card.get("details", [])).lower(), **card} for page in per_page for card in page
+        ]
+        lacking = {
+            f"no_{field}": sum(not card[field] for card in found) for field in ("title", "price", "href", "mileage")
+        }
         sizes = {"pages": len(pages), "empty_pages": per_page.count([]), "cards": len(found)}
-        expected.append({"layout": layout, "week": week, **sizes, **lacking, "broken": not found or max(lacking.values()) > len(found) / 2})
+        expected.append(
+            {
+                "layout": layout,
+                "week": week,
+                **sizes,
+                **lacking,
+                "broken": not found or max(lacking.values()) > len(found) / 2,
+            }
+        )
     assert_same_rows(crawl.selector_health(spark, tables.path), expected)
 
 

@@ -103,7 +103,10 @@ def test_streams_set_bad_input_aside(spark, awkward, tmp_path):
 
     listings.stream_merge_feed_files(spark, awkward.path, tmp_path / "files")
     quarantine = spark.read.parquet(str(tmp_path / "files" / "quarantine")).drop("version")
-    assert_same_rows(quarantine, [{**file, "reason": file["problem"]} for file in brute_merge.parsed_files(awkward) if file["problem"]])
+    assert_same_rows(
+        quarantine,
+        [{**file, "reason": file["problem"]} for file in brute_merge.parsed_files(awkward) if file["problem"]],
+    )
 
 
 def test_incremental_merge_equals_a_full_merge(spark, tables):
@@ -158,7 +161,9 @@ def test_keyed_table_replaces_removes_and_takes_snapshots(spark, tmp_path):
         table.update(version, changes, remove_where=F.col("value") == 0)
         assert sorted(map(tuple, table.read().collect())) == expected
     assert table.latest_version() == 10
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000000003-snapshot", "000000000010-changes"}
+    assert {
+        path.split("/")[-2] for path in table.read().inputFiles()
+    } == {"000000000003-snapshot", "000000000010-changes"}
 
 
 def test_append_table_ignores_a_replay(spark, tmp_path):

@@ -51,10 +51,20 @@ def test_merge_writes_survivors_by_brand_and_their_count(spark, tables, tmp_path
 def test_the_two_passes_are_ordered(spark, tmp_path):
     ads = [("A", "one"), ("B", "one"), ("B", "two"), ("C", "two"), (None, "three"), (None, "four"), (None, "three")]
     rows = [
-        {"record_id": number, "source_rank": 0, "source": "s", "seen_at": START, "link": link, "title": title, "mileage_km": 0}
+        {
+            "record_id": number,
+            "source_rank": 0,
+            "source": "s",
+            "seen_at": START,
+            "link": link,
+            "title": title,
+            "mileage_km": 0,
+        }
         for number, (link, title) in enumerate(ads)
     ]
-    merged = merge.merge_listings(spark, Tables.create(tmp_path, feed_listings=reversed(rows)).path, keep_zero_mileage=True)
+    merged = merge.merge_listings(
+        spark, Tables.create(tmp_path, feed_listings=reversed(rows)).path, keep_zero_mileage=True
+    )
     assert sorted((row.record_id, row.mileage_km) for row in merged.collect()) == [(0, 0), (3, 0), (4, 0), (5, 0)]
 
 
@@ -66,13 +76,18 @@ def test_fingerprints(spark, tables):
 def test_link_pass_keeps_every_listing_without_a_link(spark, tables):
     records, titles = clean_records(tables), {row["record_id"]: row["title"] for row in tables.rows("feed_listings")}
     copies = Counter(row["link"] for row in records if row["link"])
-    expected = [{**row, "title": titles[row["record_id"]], "copies": copies.get(row["link"], 1)} for row in firsts(records, "link")]
+    expected = [
+        {**row, "title": titles[row["record_id"]], "copies": copies.get(row["link"], 1)}
+        for row in firsts(records, "link")
+    ]
     assert_same_rows(merge.dedupe_by_link(spark, tables.path), expected)
 
 
 def test_fingerprint_pass_counts_the_ads_behind_each_survivor(spark, tables):
     groups = grouped(firsts(clean_records(tables), "link"), "fingerprint").values()
-    assert_same_rows(merge.dedupe_by_fingerprint(spark, tables.path), [{**rows[0], "ads": len(rows)} for rows in groups])
+    assert_same_rows(
+        merge.dedupe_by_fingerprint(spark, tables.path), [{**rows[0], "ads": len(rows)} for rows in groups]
+    )
 
 
 def test_audit_explains_every_record(spark, tables, tmp_path):
@@ -84,7 +99,9 @@ def test_audit_explains_every_record(spark, tables, tmp_path):
 
 def test_funnel(spark, tables):
     def by_source_and_brand(rows):
-        return grouped(({**row, "brand": "Unknown" if row["brand"] is None else row["brand"]} for row in rows), "source", "brand")
+        return grouped(
+            ({**row, "brand": "Unknown" if row["brand"] is None else row["brand"]} for row in rows), "source", "brand"
+        )
 
     delivered, expected = by_source_and_brand(tables.rows("feed_listings")), []
     for group, rows in by_source_and_brand(audited_records(tables)).items():
@@ -117,8 +134,12 @@ def test_twins_match_a_search_of_all_pairs(spark, tables):
     expected = []
     for car, rows in grouped(priced, "brand", "model", "year", "mileage_km").items():
         for row in rows if None not in car else []:
-            gaps = [(abs(other["price"] - row["price"]), other["record_id"], other) for other in rows if other is not row]
-            close = [(gap, twin_id, other) for gap, twin_id, other in gaps if 20 * gap <= max(other["price"], row["price"])]
+            gaps = [
+                (abs(other["price"] - row["price"]), other["record_id"], other) for other in rows if other is not row
+            ]
+            close = [
+                (gap, twin_id, other) for gap, twin_id, other in gaps if 20 * gap <= max(other["price"], row["price"])
+            ]
             if close:
                 _, twin_id, twin = min(close)
                 gap, same_source = twin["price"] - row["price"], twin["source"] == row["source"]
@@ -151,8 +172,12 @@ def test_source_overlap(spark, tables):
 
 
 def test_place_spellings(spark, tables):
-    spellings = Counter(row["province_city"] for row in tables.records("feed_listings") if row["province_city"] is not None)
-    expected = [{"raw": raw, "canonical": brute_merge.tidy_place(raw), "records": count} for raw, count in spellings.items()]
+    spellings = Counter(
+        row["province_city"] for row in tables.records("feed_listings") if row["province_city"] is not None
+    )
+    expected = [
+        {"raw": raw, "canonical": brute_merge.tidy_place(raw), "records": count} for raw, count in spellings.items()
+    ]
     assert_same_rows(merge.canonical_locations(spark, tables.path), expected)
 
 

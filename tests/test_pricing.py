@@ -21,7 +21,9 @@ COMPLETE = "price IS NOT NULL AND year IS NOT NULL AND mileage_km IS NOT NULL"
 
 
 def split_listings(tables, condition=COMPLETE):
-    rows = tables.sql(f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE {condition}")
+    rows = tables.sql(
+        f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE {condition}"
+    )
     return [[row for row in rows if row["split"] == split] for split in ("train", "test")]
 
 
@@ -81,12 +83,16 @@ def test_saved_model_prices_crawled_listings_without_training_data(spark, sample
     assert rank_correlation(scored, "fair_price", "price") >= 0.65
 
     feeds_only = Tables.create(tmp_path / "in", feed_listings=sample.rows("feed_listings"))
-    assert_same_rows(pricing.score_feed_listings(spark, feeds_only.path, tmp_path / "out" / "model"), result, tolerance=0)
+    assert_same_rows(
+        pricing.score_feed_listings(spark, feeds_only.path, tmp_path / "out" / "model"), result, tolerance=0
+    )
 
 
 def test_streamed_requests_are_answered_once_by_one_model(spark, awkward, tmp_path):
     requests = awkward.rows("price_requests")
-    arrived = Tables.create(tmp_path / "in", market_listings=awkward.rows("market_listings"), price_requests=requests[::2])
+    arrived = Tables.create(
+        tmp_path / "in", market_listings=awkward.rows("market_listings"), price_requests=requests[::2]
+    )
     stream_price_requests(spark, arrived.path, tmp_path / "out")
     arrived.add_file("price_requests", requests)
     arrived.add_file("market_listings", [{"listing_id": -1, "price": 10**9, "year": 2015, "mileage_km": 41_250}])
@@ -95,7 +101,9 @@ def test_streamed_requests_are_answered_once_by_one_model(spark, awkward, tmp_pa
 
     for row in joined(answers, awkward.records("price_requests"), "request_id"):
         assert row["status"] == ("priced" if is_answerable(row) else "incomplete")
-    outside = score_listings(PipelineModel.load(str(tmp_path / "out" / "model")), cars_to_price(read_requests(spark, awkward.path)))
+    outside = score_listings(
+        PipelineModel.load(str(tmp_path / "out" / "model")), cars_to_price(read_requests(spark, awkward.path))
+    )
     assert_same_rows(answers.drop("status"), outside, tolerance=0)
 
 
@@ -116,23 +124,31 @@ def test_whole_chain_counts_its_stages_and_resumes(spark, sample, tmp_path, monk
         pricing.pages_to_fair_prices(spark, sample.path, tmp_path / "out")
 
     requests = sample.records("price_requests")
-    requests += [{**row, "request_id": -row["request_id"], "fuel": "Diesel", "transmission": "Manual"} for row in requests]
+    requests += [
+        {**row, "request_id": -row["request_id"], "fuel": "Diesel", "transmission": "Manual"} for row in requests
+    ]
     without_pages = Tables.create(tmp_path / "in", price_requests=requests)
     answers = joined(pricing.pages_to_fair_prices(spark, without_pages.path, tmp_path / "out"), requests, "request_id")
 
-    assert set(grouped(answers, "crawled_rows", "merged_rows", "training_rows")) == {(len(crawled), len(merged), len(complete))}
+    assert set(
+        grouped(answers, "crawled_rows", "merged_rows", "training_rows")
+    ) == {(len(crawled), len(merged), len(complete))}
     assert len({(abs(row["request_id"]), row["fair_price"]) for row in answers}) == len(requests) // 2
     assert rank_correlation(answers, "fair_price", "year") > 0 > rank_correlation(answers, "fair_price", "mileage")
 
 
 def test_each_brand_is_priced_from_its_own_listings(spark, tables, tmp_path):
-    training = tables.sql(f"SELECT coalesce(nullif(lower(brand), ''), 'unknown') AS brand, price FROM market_listings WHERE {COMPLETE}")
+    training = tables.sql(
+        f"SELECT coalesce(nullif(lower(brand), ''), 'unknown') AS brand, price FROM market_listings WHERE {COMPLETE}"
+    )
     by_brand = grouped(training, "brand")
     answers = joined(pricing.per_brand_fair_prices(spark, tables.path), tables.records("price_requests"), "request_id")
     for row in answers:
         prices = [listing["price"] for listing in by_brand.get((row["brand"],), [])]
         assert row["training_rows"] == len(prices)
-        assert min(prices) <= row["fair_price"] <= max(prices) if prices and is_answerable(row) else row["fair_price"] is None
+        assert min(prices) <= row["fair_price"] <= max(prices) if prices and is_answerable(row) else row[
+            "fair_price"
+        ] is None
 
     one_brand = [row for row in tables.rows("market_listings") if (row["brand"] or "").lower() == "velmora"]
     alone = Tables.create(tmp_path, market_listings=one_brand, price_requests=tables.records("price_requests")[::2])
@@ -143,7 +159,9 @@ def test_each_brand_is_priced_from_its_own_listings(spark, tables, tmp_path):
 
 def test_brand_forests_price_newer_and_less_driven_cars_higher(spark, sample):
     answers = joined(pricing.per_brand_fair_prices(spark, sample.path), sample.records("price_requests"), "request_id")
-    assert rank_correlation(answers, "fair_price", "year") > 0.5 and rank_correlation(answers, "fair_price", "mileage") < -0.5
+    assert rank_correlation(answers, "fair_price", "year") > 0.5 and rank_correlation(
+        answers, "fair_price", "mileage"
+    ) < -0.5
 
 
 def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
@@ -151,8 +169,12 @@ def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
     scored = joined(validation.forest_holdout_prices(spark, sample.path), test, "listing_id")
     assert median_error(scored, "predicted") <= 0.8 * median_error(test, median(row["price"] for row in training))
 
-    ranking = sorted(rows_of(validation.price_drivers(spark, sample.path)), key=lambda row: (-row["importance"], row["feature"]))
-    assert [row["rank"] for row in ranking] == list(range(1, 9)) and {row["feature"] for row in ranking} == set(PREDICTOR.names)
+    ranking = sorted(
+        rows_of(validation.price_drivers(spark, sample.path)), key=lambda row: (-row["importance"], row["feature"])
+    )
+    assert [row["rank"] for row in ranking] == list(range(1, 9)) and {
+        row["feature"] for row in ranking
+    } == set(PREDICTOR.names)
     assert any(row["feature"] in PREDICTOR.numbers and row["importance"] > 0 for row in ranking[:3])
     for row in ranking:
         assert (row["test_rows"], row["base_error"]) == (len(test), pytest.approx(median_error(scored, "predicted")))
@@ -161,7 +183,9 @@ def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
 def test_boosted_trees_rank_prices_and_ignore_test_prices(spark, sample, tmp_path):
     _, test = split_listings(sample, "price >= 0")
     scored = joined(validation.boosted_holdout_prices(spark, sample.path), test, "listing_id")
-    assert all(math.isfinite(row["predicted"]) for row in scored) and rank_correlation(scored, "predicted", "price") >= 0.65
+    assert all(
+        math.isfinite(row["predicted"]) for row in scored
+    ) and rank_correlation(scored, "predicted", "price") >= 0.65
 
     held_out = {row["listing_id"] for row in test}
     altered = [row | {"price": 7} if row["listing_id"] in held_out else row for row in sample.rows("market_listings")]
@@ -176,15 +200,27 @@ def test_price_per_km_flatters_the_forest(spark, sample):
     errors = [variants[name]["test_mae"] for name in ("with_price_per_km", "without_price_per_km")]
     assert errors[0] < errors[1] < mean(abs(row["price"] - typical) for row in test)
     for row in variants.values():
-        assert (row["train_rows"], row["test_rows"]) == (len(training), len(test)) and row["test_mae"] <= row["test_rmse"]
+        assert (
+            row["train_rows"], row["test_rows"]
+        ) == (len(training), len(test)) and row["test_mae"] <= row["test_rmse"]
 
 
 def test_backtest_learns_from_earlier_months_only(spark, sample):
-    rows = [{**row, "month": row["listed_at"].date().replace(day=1)} for row in sample.sql(f"FROM market_listings WHERE {COMPLETE} AND price > 0")]
+    rows = [
+        {**row, "month": row["listed_at"].date().replace(day=1)}
+        for row in sample.sql(f"FROM market_listings WHERE {COMPLETE} AND price > 0")
+    ]
     expected = []
     for (month,), test in sorted(grouped(rows, "month").items())[1:]:
         earlier = [row["price"] for row in rows if row["month"] < month]
-        expected.append({"month": month, "train_rows": len(earlier), "test_rows": len(test), "baseline_error": median_error(test, median(earlier))})
+        expected.append(
+            {
+                "month": month,
+                "train_rows": len(earlier),
+                "test_rows": len(test),
+                "baseline_error": median_error(test, median(earlier)),
+            }
+        )
     result = validation.monthly_backtest(spark, sample.path)
     assert_same_rows(result.drop("model_error"), expected)
     assert all(row.model_error < row.baseline_error for row in result.collect())
@@ -202,16 +238,22 @@ def test_deals_are_ranked_by_a_price_that_the_listing_cannot_move(spark, sample,
     altered = [listings[0] | {"price": 900_000, "deal_tag": "Great"}, *listings[1:]]
     again = pricing.underpriced_listings(spark, Tables.create(tmp_path, market_listings=altered).path)
     [before] = grouped(deals, "listing_id")[listings[0]["listing_id"],]
-    assert again.where(again.listing_id == before["listing_id"]).first().fair_price == pytest.approx(before["fair_price"])
+    assert again.where(
+        again.listing_id == before["listing_id"]
+    ).first().fair_price == pytest.approx(before["fair_price"])
 
 
 def test_ranges_cover_four_prices_in_five(spark, tables):
     training, test = split_listings(tables, f"{COMPLETE} AND price > 0")
     ranges = joined(pricing.fair_price_ranges(spark, tables.path), test, "listing_id")
     assert all(row["low"] <= row["fair_price"] <= row["high"] for row in ranges)
-    assert abs(mean(row["low"] <= row["price"] <= row["high"] for row in ranges) - 0.8) <= 0.03 + 2 / math.sqrt(len(test))
+    assert abs(
+        mean(row["low"] <= row["price"] <= row["high"] for row in ranges) - 0.8
+    ) <= 0.03 + 2 / math.sqrt(len(test))
     prices = sorted(row["price"] for row in training)
-    assert median(row["high"] - row["low"] for row in ranges) < prices[len(prices) * 9 // 10] - prices[len(prices) // 10]
+    assert median(
+        row["high"] - row["low"] for row in ranges
+    ) < prices[len(prices) * 9 // 10] - prices[len(prices) // 10]
 
 
 def test_stored_vectors_hold_the_listed_entries(spark, awkward, tmp_path):

@@ -21,7 +21,9 @@ from tests.support.tables import Tables
 
 
 def labelled_rows(tables):
-    return tables.sql(f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE price >= 0")
+    return tables.sql(
+        f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE price >= 0"
+    )
 
 
 def exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows):
@@ -40,7 +42,9 @@ def exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows)
     if depth and allowed:
         best = min(allowed, key=lambda side: squared_error(side) + squared_error(~side))
         for side in (best, ~best):
-            estimates[side] = exhaustive_tree(vectors[side], labels[side], weights[side], categorical, depth - 1, min_leaf_rows)
+            estimates[side] = exhaustive_tree(
+                vectors[side], labels[side], weights[side], categorical, depth - 1, min_leaf_rows
+            )
     return estimates
 
 
@@ -66,7 +70,9 @@ def test_ensembles_learn_an_interaction(learner):
     random = np.random.default_rng(0)
     vectors = np.column_stack([random.random((3000, 3)), random.integers(0, 5, 3000)])
     truth = np.sin(6 * vectors[:, 0]) + 2 * vectors[:, 1] * (vectors[:, 3] == 1)
-    segment = Segment(vectors[500:], truth[500:] + random.normal(0, 0.1, 2500), np.ones(2500), vectors[:500], [False] * 3 + [True])
+    segment = Segment(
+        vectors[500:], truth[500:] + random.normal(0, 0.1, 2500), np.ones(2500), vectors[:500], [False] * 3 + [True]
+    )
     assert np.mean((segment.estimate(learner, seed=1) - truth[:500]) ** 2) < 0.05 * truth.var()
 
 
@@ -151,7 +157,9 @@ def test_metrics_and_worst_errors_of_a_known_estimate(spark, awkward, tmp_path,
     assert_same_rows(comparison.top_errors(spark, awkward.path, tmp_path), expected)
     summary = spark.read.parquet(str(tmp_path / "summary")).first()
     assert summary.test_mae == pytest.approx(errors["test"].mean())
-    assert [summary.train_rmse, summary.test_rmse] == pytest.approx([np.sqrt(np.mean(errors[split] ** 2)) for split in ("train", "test")])
+    assert [summary.train_rmse, summary.test_rmse] == pytest.approx(
+        [np.sqrt(np.mean(errors[split] ** 2)) for split in ("train", "test")]
+    )
 
 
 def test_test_prices_reach_neither_search_nor_fit(spark, awkward, tmp_path, monkeypatch):
@@ -162,5 +170,8 @@ def test_test_prices_reach_neither_search_nor_fit(spark, awkward, tmp_path, monk
     monkeypatch.setattr(comparison, "LEARNERS", spaces)
     held_out = {row["listing_id"] for row in labelled_rows(awkward) if row["split"] == "test"}
     altered = [row | {"price": 7} if row["listing_id"] in held_out else row for row in awkward.rows("market_listings")]
-    reports = (comparison.compare_models(spark, tables.path) for tables in (awkward, Tables.create(tmp_path, market_listings=altered[::-1])))
+    reports = (
+        comparison.compare_models(spark, tables.path)
+        for tables in (awkward, Tables.create(tmp_path, market_listings=altered[::-1]))
+    )
     assert_same_rows(*(report.drop("test_mae", "test_rmse") for report in reports))

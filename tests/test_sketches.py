@@ -60,20 +60,26 @@ def test_price_percentiles(spark, tables):
 
 
 def test_distinct_counts(spark, tables):
-    rows = [{**brute_merge.cleaned(row), "link": (row["link"] or "").strip(" ")} for row in tables.rows("feed_listings")]
+    rows = [
+        {**brute_merge.cleaned(row), "link": (row["link"] or "").strip(" ")} for row in tables.rows("feed_listings")
+    ]
     groups = grouped(in_periods(rows, "seen_at"), "source", "period")
     result = grouped(rows_of(sketches.approx_distinct_listings(spark, tables.path)), "source", "period")
     assert result.keys() == groups.keys()
     for key, [row] in result.items():
         assert row["delivered"] == len(groups[key])
         for estimate, column in (("links", "link"), ("offers", "fingerprint")):
-            assert row[estimate] == pytest.approx(len({listing[column] for listing in groups[key]} - {""}), rel=0.05, abs=2)
+            assert row[estimate] == pytest.approx(
+                len({listing[column] for listing in groups[key]} - {""}), rel=0.05, abs=2
+            )
 
 
 def test_repeated_rows_do_not_change_distinct_counts(spark, crowded, tmp_path):
     rows = crowded.rows("feed_listings")
     repeated = Tables.create(tmp_path, feed_listings=rows[::-3] + rows)
-    assert_same_rows(*(sketches.approx_distinct_listings(spark, tables.path).drop("delivered") for tables in (repeated, crowded)))
+    assert_same_rows(
+        *(sketches.approx_distinct_listings(spark, tables.path).drop("delivered") for tables in (repeated, crowded))
+    )
 
 
 def test_frequent_values(spark, tables):
@@ -88,7 +94,9 @@ def test_frequent_values(spark, tables):
 
 
 def test_fill_values(spark, tables, tmp_path):
-    rows = tables.sql(f"FROM ({features_sql.COMPARISON_FRAME}) JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id)")
+    rows = tables.sql(
+        f"FROM ({features_sql.COMPARISON_FRAME}) JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id)"
+    )
     result = rows_of(sketches.approx_impute_medians(spark, tables.path, tmp_path))
     assert {fill["feature"] for fill in result} == {"age", "mileage", "price_per_km"}
     for fill in result:
