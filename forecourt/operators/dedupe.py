@@ -49,13 +49,14 @@ def clean_descriptions(listings: DataFrame, *, keep_zero_mileage: bool = False)
     )
 
 
-def dedupe_by_link(listings: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """Keep the first row per link, compared exactly, and every row without one.
+def link_key(order: Sequence[str]) -> list[Column]:
+    """Groups rows by link. One without a link goes by its own place, so such rows spread evenly but copies meet."""
+    return [*_quick_to_sort("link"), *(F.when(F.col("link").isNull(), F.col(name)) for name in order)]
 
-    A row without a link is keyed by its own place, so such rows spread evenly and their copies still meet.
-    """
-    own_place = [F.when(F.col("link").isNull(), F.col(name)) for name in order]
-    return first_per_key(listings, [*_quick_to_sort("link"), *scope, *own_place], order)
+
+def dedupe_by_link(listings: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Keep the first row per link, compared exactly, and every row without one."""
+    return first_per_key(listings, [*link_key(order), *scope], order)
 
 
 def dedupe_by_fingerprint(listings: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:

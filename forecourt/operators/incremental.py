@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.dedupe import dedupe_by_fingerprint, dedupe_by_link
+from forecourt.operators.dedupe import dedupe_by_fingerprint, link_key
 from forecourt.operators.joins import lookup
 from forecourt.sources.state import AppendTable, KeyedTable
 
@@ -45,18 +45,15 @@ class IncrementalMerge:
         self.merged.update(version, changes, remove_where=F.col(self._order[0]).isNull())
 
     def _new_link_winners(self, listings: DataFrame) -> DataFrame:
-        link = [*self._scope, "link"]
-        holders = (
-            self._winners.read()
-            .where(F.col("link").isNotNull())
-            .join(listings.select(*link).distinct(), link, "left_semi")
-            .groupBy(*link)
-            .agg(F.min(self._identity).alias("displaced"))
+        link, place = [*self._scope, "link"], F.struct(*self._order)
+        holders = self._winners.read().join(listings.select(*link).distinct(), link, "left_semi")
+        rivals = listings.unionByName(holders.withColumn("displaced", self._identity), allowMissingColumns=True)
+        return (
+            rivals.groupBy(*link_key(self._order), *self._scope)
+            .agg(F.min_by(F.struct(*listings.columns), place).alias("first"), F.min("displaced").alias("displaced"))
+            .select("first.*", "displaced")
+            .where(~F.col("displaced").eqNullSafe(self._identity))
         )
-        challengers = dedupe_by_link(listings, self._order, self._scope)
-        with_link = challengers.where(F.col("link").isNotNull()).join(holders, link, "left")
-        winners = with_link.where(F.col("displaced").isNull() | (self._identity < F.col("displaced")))
-        return winners.unionByName(challengers.where(F.col("link").isNull()), allowMissingColumns=True)
 
     def _displaced_by(self, winners: DataFrame) -> DataFrame:
         return winners.where(F.col("displaced").isNotNull()).select(*self._scope, "displaced.*")

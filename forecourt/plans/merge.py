@@ -44,7 +44,7 @@ def dedupe_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
     records = dedupe.clean_links(_listings(spark, data_dir)).select(*FEED_ORDER, "link", "source", "title", "price")
     return (
         records.distinct()
-        .groupBy("link", F.when(F.col("link").isNull(), F.col("record_id")))
+        .groupBy(*dedupe.link_key(["record_id"]))
         .agg(F.min(F.struct(*records.drop("link").columns)).alias("first"), F.count("*").alias("copies"))
         .select("first.record_id", "link", "first.source", "first.seen_at", "first.title", "first.price", "copies")
     )
