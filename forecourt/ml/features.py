@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.text import UNKNOWN, null_if_empty, or_unknown
 from forecourt.operators.grouping import sum_before, summarize_columns, with_running
+from forecourt.operators.joins import lookup
 from forecourt.operators.quantiles import exact_quantiles
 
 SEED = 42
@@ -178,8 +179,7 @@ def standardize(rows: DataFrame, scales: DataFrame) -> DataFrame:
 
 def number_values(values: DataFrame, key: str, value: str, counted: Column) -> DataFrame:
     """Add ``slot``: a counted value's place among its key's counted values, by code point, else null."""
-    prefix = F.substring(value, 1, 2)
-    numbered = with_running(values, [key], prefix, [value], slot=sum_before(counted.cast("int")))
+    numbered = with_running(values, [key], [value], slot=sum_before(counted.cast("int")))
     return numbered.withColumn("slot", F.when(counted, F.col("slot").cast("int")))
 
 
@@ -198,7 +198,7 @@ def one_hot_encode(rows: DataFrame, vocabulary: DataFrame, features: Sequence[st
     """Add ``<feature>_slot``, the indicator that is 1; null for a value outside the stored vocabulary."""
     for name in features:
         slots = vocabulary.where(F.col("feature") == name).select("value", "slot").toDF(name, f"{name}_slot")
-        rows = rows.join(slots, name, "left")
+        rows = lookup(rows, slots, [name], stored=True)
     return rows
 
 

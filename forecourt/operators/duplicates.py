@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import widened
 from forecourt.operators.components import connected_components
 from forecourt.operators.dedupe import FEED_ORDER, clean_links, fingerprint_listings, link_winners
-from forecourt.operators.grouping import magnitude_band, max_before, min_after, top_per_key, with_running
+from forecourt.operators.grouping import max_before, min_after, top_per_key, with_running
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
 
@@ -84,9 +84,8 @@ def nearest_twins(merged: DataFrame, tolerance_percent: int = 5) -> DataFrame:
         .agg(F.min(listing).alias("first"), F.max(listing).alias("second"))
     )
     first = F.col("first")
-    neighbours = with_running(
-        levels, _SAME_CAR, magnitude_band(F.col("price")), ["price"], below=max_before(first), above=min_after(first)
-    ).where((first != F.col("second")) | F.coalesce("below", "above").isNotNull())
+    linked = with_running(levels, _SAME_CAR, ["price"], below=max_before(first), above=min_after(first))
+    neighbours = linked.where((first != F.col("second")) | F.coalesce("below", "above").isNotNull())
 
     def as_twin(other: Column) -> Column:
         gap = other["price"] - F.col("price")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BANDS_PER_LOG_UNIT = 256
+from forecourt.sources.storage import materialize
 
 
 def top_per_key(
@@ -40,12 +40,6 @@ def summarize_columns(
     return rows.groupBy(*keys).agg(summaries.alias("_summaries")).select(*keys, F.inline("_summaries"))
 
 
-def magnitude_band(number: Column) -> Column:
-    """Cut the number line into ordered bands that are about 0.4% wide. A band is never null."""
-    value = number.cast("double")
-    return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
-
-
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the rows of a group that come before the current row, or ``after`` it."""
@@ -55,7 +49,7 @@ class Running:
     value: Column
     after: bool = False
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[Column]) -> Column:
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         # A frame that ends at the current row is computed in one pass; one that starts there is not.
         window = Window.partitionBy(*keys).orderBy(*(F.desc(by) if self.after else by for by in order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -83,25 +77,24 @@ def min_after(value: Column) -> Running:
     return Running(F.min, F.least, value, after=True)
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str], **columns: Running
-) -> DataFrame:
-    """Add running aggregates per key, without sorting any key's rows in one task.
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running aggregates per key, in ascending ``order``, without sorting a large key in one task.
 
-    Each group is cut into bands. A band is sorted on its own, and learns about the rest of its
-    group from one summary row per band. ``order`` is ascending and ``band`` must never fall along
-    it. Neither the band nor a key may be null.
+    All rows are cut into ranges of even size, so a large key spans several. A range is sorted on its
+    own, and learns about the rest of such a key from one summary row per range. Keys must not be null.
     """
-    banded = rows.withColumn("_band", band)
-    part = [*keys, "_band"]
-    summaries = banded.groupBy(*part).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    part = [*keys, "_range"]
+    summaries = ranged.groupBy(*part).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
     carried = summaries.select(
-        *part, *(run.over(F.col(name), keys, ["_band"]).alias(f"_carried_{name}") for name, run in columns.items())
-    )
-    return banded.join(carried, part).select(
-        *rows.columns,
-        *(
-            run.combine(run.over(run.value, part, order), F.col(f"_carried_{name}")).alias(name)
-            for name, run in columns.items()
-        ),
+        *part,
+        F.count("*").over(Window.partitionBy(*keys)).alias("_ranges"),
+        *(run.over(F.col(name), keys, ["_range"]).alias(f"_carried_{name}") for name, run in columns.items()),
     )
+    totals = [
+        run.combine(run.over(run.value, part, order), F.col(f"_carried_{name}")).alias(name)
+        for name, run in columns.items()
+    ]
+    # Only a range's first and last key can span ranges, so this side has at most two rows per range.
+    spanning = F.broadcast(carried.where(F.col("_ranges") > 1))
+    return ranged.join(spanning, part, "left").select(*rows.columns, *totals)

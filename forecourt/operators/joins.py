@@ -18,12 +18,13 @@ def lookup(
 ) -> DataFrame:
     """Give each row the columns of its key's row in ``table``, by a left or an inner join.
 
-    The table is written out and measured first, unless it is a plain read of a ``stored`` one. A
-    small table is broadcast. For a large one, each key's rows are dealt out over ``SALTS`` groups by
-    their content, and the key's table row is copied only to the groups that occur. So a hot key is
-    split, provided that its rows differ, and a rare key costs nothing extra.
+    The table is written out and measured first, unless it is a selection from a small ``stored``
+    one. A small table is broadcast. For a large one, each key's rows are dealt out over ``SALTS``
+    groups by their content, and the key's table row is copied only to the groups that occur. So a hot
+    key is split, provided that its rows differ, and a rare key costs nothing extra.
     """
-    table = table if stored else materialize(table)
+    if not stored or stored_bytes(table) > BROADCAST_LIMIT_BYTES:
+        table = materialize(table)
     if stored_bytes(table) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]

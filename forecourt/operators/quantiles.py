@@ -2,47 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from forecourt.operators.grouping import magnitude_band
+# Bands per unit of the logarithm. A coarse band is 0.4% wide, so it holds few whole numbers.
+_COARSE = 1 << 8
+_FINE = 1 << 22
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
     """Per key, the ``count`` of non-null values and the named quantiles, interpolated linearly.
 
     Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here a
-    histogram of narrow bands shows where each wanted position lies, and only those bands are
-    sorted. Keys must not be null, and values must be finite.
+    histogram shows in which narrow band each wanted position lies, and only those bands are sorted.
+    Fractions are narrowed down twice. Keys must not be null, and values must be finite.
     """
+    positions = {name: (F.col("count") - 1) * share for name, share in quantiles.items()}
     values = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_band", magnitude_band(F.col("_value")))
-    )
-    group, size, start = Window.partitionBy(*keys), F.col("_size"), F.col("_start")
-    positions = {name: (F.col("count") - 1) * share for name, share in quantiles.items()}
-    wanted_bands = (
-        values.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_size"))
-        .withColumns({"_start": F.sum(size).over(group.orderBy("_band")) - size, "count": F.sum(size).over(group)})
-        .where(reduce(or_, [(start <= F.ceil(at)) & (F.floor(at) < start + size) for at in positions.values()]))
-    )
-    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
-    placed = values.join(wanted_bands, [*keys, "_band"]).withColumn(
-        "_first_position", start + F.sum("_copies").over(in_band) - F.col("_copies")
+        .withColumn("_start", F.lit(0))
     )
+    part = list(keys)
+    for resolution in (_COARSE,) if isinstance(rows.schema[value].dataType, IntegralType) else (_COARSE, _FINE):
+        band = f"_band_{resolution}"
+        values = _in_wanted_bands(values.withColumn(band, _band_of_value(resolution)), part, band, positions.values())
+        part = [*part, band]
+    placed = values.withColumn("_start", _start_within(part, "_value"))
     return placed.groupBy(*keys, "count").agg(*(_interpolated(at).alias(name) for name, at in positions.items()))
 
 
+def _band_of_value(resolution: int) -> Column:
+    # Declaring the band never null keeps Spark from adding a filter that would compute the values twice.
+    return F.zeroifnull(F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * resolution))
+
+
+def _start_within(part: Sequence[str], order: str) -> Column:
+    """The position in its group of a row's first copy, given in ``_start`` that of its part."""
+    return F.col("_start") + F.sum("_copies").over(Window.partitionBy(*part).orderBy(order)) - F.col("_copies")
+
+
+def _in_wanted_bands(values: DataFrame, part: Sequence[str], band: str, positions: Iterable[Column]) -> DataFrame:
+    """Keep the values whose band holds a wanted position, with the band's ``_start`` and the group's ``count``."""
+    known = [name for name in ("_start", "count") if name in values.columns]
+    bands = values.groupBy(*part, band, *known).agg(F.sum("_copies").alias("_copies"))
+    if "count" not in known:
+        bands = bands.withColumn("count", F.sum("_copies").over(Window.partitionBy(*part)))
+    start, end = F.col("_start"), F.col("_start") + F.col("_copies")
+    is_wanted = reduce(or_, [(start <= F.ceil(at)) & (F.floor(at) < end) for at in positions])
+    wanted = bands.withColumn("_start", _start_within(part, band)).where(is_wanted)
+    return values.drop(*known).join(wanted.drop("_copies"), [*part, band])
+
+
 def _interpolated(position: Column) -> Column:
-    low, high = (
-        F.max(F.when(F.col("_first_position") <= whole, F.col("_value")))
-        for whole in (F.floor(position), F.ceil(position))
-    )
+    low, high = (F.max(F.when(F.col("_start") <= at, F.col("_value"))) for at in (F.floor(position), F.ceil(position)))
     return low + (high - low) * (position - F.floor(position))

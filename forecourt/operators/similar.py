@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.grouping import magnitude_band, min_before, sum_before, top_per_key, with_running
+from forecourt.operators.grouping import min_before, sum_before, top_per_key, with_running
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
 
@@ -32,15 +32,8 @@ def nearest_listings(requests: DataFrame, listings: DataFrame, count: int, km_pe
     probes = _lines_to_search(requests.select(*_POINT).distinct(), stops, count, km_per_year)
 
     is_stop = F.col("cars").isNotNull()
-    placed = materialize(
-        with_running(
-            stops.unionByName(probes, allowMissingColumns=True),
-            _LINE,
-            magnitude_band(F.col("mileage")),
-            ["mileage"],
-            stop=sum_before(is_stop.cast("int")),
-        )
-    )
+    on_lines = stops.unionByName(probes, allowMissingColumns=True)
+    placed = materialize(with_running(on_lines, _LINE, ["mileage"], stop=sum_before(is_stop.cast("int"))))
     within_reach = placed.where(~is_stop).select(
         *_LINE,
         "asked_year",
@@ -105,5 +98,5 @@ def unbeaten_listings(listings: DataFrame) -> DataFrame:
 def _price_records(points: DataFrame) -> DataFrame:
     """Points cheaper than all before them in their year. A rival comes before its native equal."""
     order = ["mileage_km", "price", "native"]
-    ranked = with_running(points, _LINE, magnitude_band(F.col("mileage_km")), order, lowest=min_before(F.col("price")))
+    ranked = with_running(points, _LINE, order, lowest=min_before(F.col("price")))
     return ranked.where(F.col("lowest").isNull() | (F.col("price") < F.col("lowest"))).drop("lowest")

@@ -17,21 +17,26 @@ from forecourt.session import setting, task_count
 def read_feed_folders(spark: SparkSession, feeds: Sequence[str]) -> DataFrame:
     """Present envelope files as one batch of the ``feed_files`` table.
 
-    Each feed is a file or a folder of files. Earlier feeds rank first, and a feed's name labels the
-    files that name no source. ``file_id`` is a hash of the file's path.
+    Each feed is a file or a folder of files. Earlier feeds rank first, a feed's files are numbered
+    in the order of their paths, and its name labels those that name no source.
     """
-
-    def read_feed(rank: int, feed: str) -> DataFrame:
-        return spark.read.text(str(feed), wholetext=True, recursiveFileLookup=True).select(
-            F.xxhash64(F.lit(rank), "_metadata.file_path").alias("file_id"),
-            F.lit(0).cast("bigint").alias("batch_id"),
+    scans = [spark.read.text(str(feed), wholetext=True, recursiveFileLookup=True) for feed in feeds]
+    paths = [(rank, path) for rank, scan in enumerate(scans) for path in sorted(scan.inputFiles())]
+    files = spark.createDataFrame(
+        [(number, 0, rank, PurePosixPath(feeds[rank]).stem, path) for number, (rank, path) in enumerate(paths)],
+        "file_id bigint, batch_id bigint, source_rank int, feed string, path string",
+    )
+    contents = (
+        scan.select(
             F.lit(rank).alias("source_rank"),
-            F.lit(PurePosixPath(feed).stem).alias("feed"),
+            F.input_file_name().alias("path"),
             F.col("_metadata.file_modification_time").alias("written_at"),
             F.col("value").alias("body"),
         )
-
-    return reduce(DataFrame.unionByName, (read_feed(rank, feed) for rank, feed in enumerate(feeds)))
+        for rank, scan in enumerate(scans)
+    )
+    # A scan skips empty files, so the list of files decides which rows there are.
+    return files.join(reduce(DataFrame.unionByName, contents), ["source_rank", "path"], "left").drop("path")
 
 
 def read_envelopes(files: DataFrame) -> DataFrame:

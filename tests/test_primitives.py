@@ -10,22 +10,25 @@ from forecourt.operators import joins
 from forecourt.operators.components import connected_components
 from forecourt.operators.grouping import count_before, max_before, min_after, min_before, sum_before, with_running
 from forecourt.operators.quantiles import exact_quantiles
-from forecourt.plans import feeds, market, merge
+from forecourt.plans import features, feeds, market, merge
 from tests.support import brute_merge
 from tests.support.compare import assert_same_rows, grouped, rows_of
 
 
-def test_running_aggregates_cross_band_borders(spark):
+def test_running_aggregates_cross_range_borders(spark, like_a_large_table):
     random = Random(1)
     rows = [
-        {"key": random.choice("aaab"), "place": place, "value": random.choice([None, place % 37 - 9])}
+        {
+            "key": random.choice("a" * 40 + "bcdefghijklm"),
+            "place": place,
+            "value": random.choice([None, place % 37 - 9]),
+        }
         for place in range(400)
     ]
     value = F.col("value")
     result = with_running(
         spark.createDataFrame(rows, "key string, place int, value int"),
         ["key"],
-        F.floor(F.col("place") / 7),
         ["place"],
         earlier=count_before(),
         total=sum_before(value),
@@ -81,7 +84,7 @@ def test_components_of_a_long_chain_a_star_and_small_graphs(spark):
     assert all(expected[component] == members for component, members in found.items())
 
 
-def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, monkeypatch, without_broadcasts):
+def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, monkeypatch, like_a_large_table):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 9, F.col("id")))
     table = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
 
@@ -96,6 +99,9 @@ def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, monkeypatch, witho
     "job",
     [
         merge.dedupe_audit,
+        merge.missed_duplicates,
+        market.best_value_listings,
+        features.assemble_features,
         merge.duplicate_clusters,
         feeds.merge_feed_files,
         market.price_outliers,
@@ -103,14 +109,15 @@ def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, monkeypatch, witho
     ],
     ids=lambda job: job.__name__,
 )
-def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, awkward, request, job):
+def test_jobs_give_the_same_rows_by_their_large_scale_plans(spark, awkward, request, job):
     expected = rows_of(job(spark, awkward.path))
-    request.getfixturevalue("without_broadcasts")
+    request.getfixturevalue("like_a_large_table")
     assert_same_rows(job(spark, awkward.path), expected)
 
 
 @pytest.fixture
-def without_broadcasts(spark, monkeypatch):
+def like_a_large_table(spark, monkeypatch):
+    """Nothing is broadcast for being small, and no partitions are merged."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():

@@ -134,6 +134,7 @@ def test_both_tuned_learners_beat_the_median_price(spark, sample, tmp_path):
     typical = median(row["price"] for row in splits["train",])
 
     assert [row["learner"] for row in summary] == ["random_forest", "boosted_trees"]
+    assert [row.learner for row in spark.read.parquet(str(tmp_path / "summary")).collect()] == list(comparison.LEARNERS)
     for row, space in zip(summary, (FOREST_SPACE, BOOSTING_SPACE)):
         assert (row["train_rows"], row["test_rows"]) == (len(splits["train",]), len(splits["test",]))
         assert json.loads(row["best_params"]) in map(asdict, space.candidates())
@@ -155,7 +156,7 @@ def test_metrics_and_worst_errors_of_a_known_estimate(spark, awkward, tmp_path,
         for rank, row in enumerate(worst, start=1)
     ]
     assert_same_rows(comparison.top_errors(spark, awkward.path, tmp_path), expected)
-    summary = spark.read.parquet(str(tmp_path / "summary")).first()
+    summary = spark.read.parquet(str(tmp_path / "results")).first()
     assert summary.test_mae == pytest.approx(errors["test"].mean())
     assert [summary.train_rmse, summary.test_rmse] == pytest.approx(
         [np.sqrt(np.mean(errors[split] ** 2)) for split in ("train", "test")]
