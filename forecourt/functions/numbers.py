@@ -30,6 +30,16 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
 
 
+def log_band(number: Column, per_log_unit: int) -> Column:
+    """Cut the number line into ordered bands that widen with the size of the number.
+
+    The band of null is 0. That keeps Spark from adding null filters to one branch of a plan, after
+    which it could not share the branch's work.
+    """
+    value = number.cast("double")
+    return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit))
+
+
 def widened(integer: Column | str) -> Column:
     """An integer as a decimal, so that sums and small multiples are exact and cannot overflow."""
     return (F.col(integer) if isinstance(integer, str) else integer).cast("decimal(28,0)")

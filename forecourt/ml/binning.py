@@ -1,0 +1,109 @@
+"""Reduce every feature to a few ordered bins, with built-in MLlib stages.
+
+A number's bins hold about equally many training rows. So do a category's, once its values are put
+in the order of their typical price. One split can then part cheap models from dear ones, where
+indicator columns would need a level of the tree for each.
+"""
+
+from __future__ import annotations
+
+import math
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexerModel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from forecourt.functions.numbers import log_band, stable_sum
+from forecourt.ml.features import MIN_REAL_PRICE, FeatureSet
+
+BINS = 32
+
+# The most feature values that a model is told of. Rarer categories are priced like those never seen.
+MAX_VALUES = 200_000
+
+_BANDS_PER_LOG_UNIT = 4096
+_PRIOR_ROWS = 10
+
+
+def bin_columns(features: FeatureSet) -> list[str]:
+    return [f"{name}_bin" for name in features.names]
+
+
+def fit_bins(training: DataFrame, features: FeatureSet) -> list[Transformer]:
+    """Stages that add the ``bin_columns``. They are fitted in one pass, and do not depend on row order."""
+    counts = _value_counts(training, features)
+    ranked = {name: _by_typical_price(counts[name]) for name in features.categories}
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        [[entry.value for _, entry in entries] for entries in ranked.values()],
+        inputCols=list(ranked),
+        outputCols=[f"{name}_index" for name in ranked],
+        handleInvalid="keep",
+    )
+    places = [f"double({name}) AS {name}_place" for name in features.numbers]
+    places += [
+        f"IF({name}_index = {len(entries)}, {_neutral_place(entries)}D, {name}_index) AS {name}_place"
+        for name, entries in ranked.items()
+    ]
+    borders = [_number_borders(counts[name]) for name in features.numbers]
+    borders += [_bin_starts([entry.rows for _, entry in entries]) for entries in ranked.values()]
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *(inner or [0]), math.inf] for inner in borders],
+        inputCols=[f"{name}_place" for name in features.names],
+        outputCols=bin_columns(features),
+        handleInvalid="keep",
+    )
+    return [indexer, adding(*places), bucketizer]
+
+
+def adding(*expressions: str) -> SQLTransformer:
+    """A stage that adds columns given as SQL."""
+    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
+
+
+def _value_counts(training: DataFrame, features: FeatureSet) -> dict[str, list[Row]]:
+    """Per feature, each value's ``rows`` and their ``total`` log price. A number counts as its band."""
+    bands = {name: log_band(F.col(name), _BANDS_PER_LOG_UNIT).cast("string") for name in features.numbers}
+    log_price = F.log(F.greatest("price", F.lit(MIN_REAL_PRICE)))
+    commonest = (
+        training.withColumns(bands)
+        .unpivot("price", list(features.names), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("rows"), stable_sum(log_price).alias("total"))
+        .orderBy(F.desc("rows"), "feature", "value")
+        .limit(MAX_VALUES)
+    )
+    counts = defaultdict(list)
+    for entry in commonest.collect():
+        counts[entry.feature].append(entry)
+    return counts
+
+
+def _by_typical_price(entries: Sequence[Row]) -> list[tuple[float, Row]]:
+    """A category's values with their premium over the mean, cheapest first. Rare ones are drawn to the middle."""
+    mean = sum(entry.total for entry in entries) / sum(entry.rows for entry in entries)
+    return sorted(((entry.total - mean * entry.rows) / (entry.rows + _PRIOR_ROWS), entry) for entry in entries)
+
+
+def _neutral_place(ranked: Sequence[tuple[float, Row]]) -> int:
+    """Where a value goes that was never seen: to the one with the smallest premium either way."""
+    return min(range(len(ranked)), key=lambda place: abs(ranked[place][0]))
+
+
+def _number_borders(entries: Sequence[Row]) -> list[float]:
+    bands, rows = zip(*sorted((int(entry.value), entry.rows) for entry in entries))
+    between = [(bands[start - 1] + 1 + bands[start]) / 2 / _BANDS_PER_LOG_UNIT for start in _bin_starts(rows)]
+    return [math.copysign(math.expm1(abs(logarithm)), logarithm) for logarithm in between]
+
+
+def _bin_starts(rows: Sequence[int]) -> list[int]:
+    """Given the rows of ordered values, the places at which the bins after the first begin."""
+    if len(rows) <= BINS:
+        return list(range(1, len(rows)))
+    running = list(accumulate(rows))
+    starts = {bisect_left(running, running[-1] * share / BINS) + 1 for share in range(1, BINS)}
+    return sorted(starts - {len(rows)})

@@ -1,14 +1,13 @@
 """Price models as MLlib pipelines, which can be saved, loaded and applied to streams.
 
-A pipeline holds its own feature preparation and consists of built-in stages only. A category is
-encoded by the rank of its typical training price rather than by indicators: one split can then
-part cheap models from dear ones, where indicators need a level of the tree for each.
+A pipeline holds its own feature preparation and consists of built-in stages only. Listings that
+fall into the same bins are merged before the trees are grown, so every listing counts, yet the many
+passes of MLlib run over a table that stops growing with the data.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -17,26 +16,24 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Predictor, Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import stable_sum
-from forecourt.ml.features import MIN_REAL_PRICE, PREDICTOR, SEED, FeatureSet, predictor_rows
+from forecourt.ml.binning import BINS, adding, bin_columns, fit_bins
+from forecourt.ml.features import PREDICTOR, SEED, FeatureSet, predictor_rows
 from forecourt.ml.learners import Forest, Learner
-from forecourt.sources.storage import is_finished, mark_finished
+from forecourt.sources.storage import is_finished, mark_finished, materialize
 
 # Every scoring task holds the whole forest, and the depth is what bounds its size.
 PREDICTOR_FOREST = Forest(trees=200, max_depth=8, min_leaf_rows=5)
 
-# The most category values that a model remembers. Rarer ones are priced like values never seen.
-MAX_VOCABULARY = 200_000
-
 _DEEPEST_MLLIB_TREE = 30
-_PRIOR_ROWS = 10
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
+_LARGEST_MLLIB_LEAF_SHARE = 0.499
+_MIN_CELLS_PER_TASK = 2_000
+_MAX_CELLS_PER_TASK = 500_000
 _CONCURRENT_FITS = 6
 
 Item = TypeVar("Item")
@@ -51,29 +48,22 @@ def fit_price_model(
 ) -> PipelineModel:
     """Fit a learner on ``price`` or on ``ln(1 + price)``; either way the model gives prices.
 
-    No feature may be null. Rows are dealt out and sorted by their content, so the model does not
-    depend on their stored order.
+    No feature may be null. The model does not depend on the order in which the rows are stored.
     """
-    rows = training.select(*features.names, F.col("price").cast("double"))
-    count, low, high = rows.agg(F.count("*"), F.min("price"), F.max("price")).first()
+    price = F.col("price").cast("double")
+    count, low, high = training.agg(F.count("*"), F.min(price), F.max(price)).first()
     if not count:
-        return PipelineModel([_select("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
-
-    inputs = [*features.numbers, *(f"{name}_rank" for name in features.categories)]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    preparation = [*_fit_category_ranks(rows, features.categories), assembler]
-    label = F.log1p("price") if log_target else F.col("price").cast("double")
-    prepared = PipelineModel(preparation).transform(_dealt_out(training, rows.columns, count))
-    vectors = prepared.select("features", label.alias("label")).persist()
-    try:
-        fitted = _regressor(learner).fit(vectors)
-    finally:
-        vectors.unpersist()
+        return PipelineModel([adding("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
+
+    binning = fit_bins(training, features)
+    binned = PipelineModel(binning).transform(training.select(*features.names, "price"))
+    assembler = VectorAssembler(inputCols=bin_columns(features), outputCol="features", handleInvalid="keep")
+    trees = _fit_on_cells(binned, F.log1p(price) if log_target else price, assembler, _regressor(learner, count))
 
     complete = " AND ".join(f"abs(double({name})) < double('inf')" for name in features.numbers)
-    price = f"greatest({low!r}D, least({high!r}D, {'expm1(prediction)' if log_target else 'prediction'}))"
-    finish = _select(f"CASE WHEN {complete} THEN {price} END AS estimate", f"{count}L AS training_rows")
-    return PipelineModel([*preparation, fitted, finish])
+    estimate = f"greatest({low!r}D, least({high!r}D, {'expm1(prediction)' if log_target else 'prediction'}))"
+    finish = adding(f"CASE WHEN {complete} THEN {estimate} END AS estimate", f"{count}L AS training_rows")
+    return PipelineModel([*binning, assembler, trees, finish])
 
 
 def score_listings(model: PipelineModel, cars: DataFrame, into: str = "fair_price") -> DataFrame:
@@ -123,56 +113,33 @@ def fit_and_estimate(
     return union_of_fits(training.sparkSession, estimate, product(key_values, range(len(learners))))
 
 
-def _regressor(learner: Learner) -> Predictor:
+def _regressor(learner: Learner, rows: int) -> Predictor:
     depth = _DEEPEST_MLLIB_TREE if learner.max_depth is None else learner.max_depth
-    shared = {"maxDepth": depth, "minInstancesPerNode": learner.min_leaf_rows, "seed": SEED}
+    shared = {
+        "maxDepth": depth,
+        "maxBins": BINS,
+        "minWeightFractionPerNode": min((learner.min_leaf_rows - 0.5) / rows, _LARGEST_MLLIB_LEAF_SHARE),
+        "weightCol": "weight",
+        "seed": SEED,
+    }
     if isinstance(learner, Forest):
         strategy = "0.5" if learner.split_features == "half" else learner.split_features
         return RandomForestRegressor(numTrees=learner.trees, featureSubsetStrategy=strategy, **shared)
     return GBTRegressor(maxIter=learner.rounds, stepSize=learner.learning_rate, **shared)
 
 
-def _fit_category_ranks(rows: DataFrame, categories: Sequence[str]) -> list[Transformer]:
-    """Stages that add ``<category>_rank``. Rare values are drawn to the middle, and unseen ones lie there."""
-    log_price = F.log(F.greatest("price", F.lit(MIN_REAL_PRICE)))
-    vocabulary = (
-        rows.unpivot("price", list(categories), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("rows"), stable_sum(log_price).alias("total"))
-        .orderBy(F.desc("rows"), "feature", "value")
-        .limit(MAX_VOCABULARY)
-        .collect()
-    )
-    mean = sum(entry.total for entry in vocabulary) / sum(entry.rows for entry in vocabulary)
-    ranked: dict[str, list[tuple[float, str]]] = {name: [] for name in categories}
-    for entry in vocabulary:
-        ranked[entry.feature].append(((entry.total - mean * entry.rows) / (entry.rows + _PRIOR_ROWS), entry.value))
-    for premiums in ranked.values():
-        premiums.sort()
-
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [[value for _, value in premiums] for premiums in ranked.values()],
-        inputCols=list(categories),
-        outputCols=[f"{name}_index" for name in categories],
-        handleInvalid="keep",
-    )
-    ranks = [
-        f"IF({name}_index = {len(premiums)}, {bisect_left(premiums, (0.0,)) - 0.5}D, {name}_index) AS {name}_rank"
-        for name, premiums in ranked.items()
-    ]
-    return [indexer, _select(*ranks)]
-
-
-def _dealt_out(training: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """Spread the rows evenly; their ids keep equal cars from piling up in one task.
-
-    Every task sends a histogram per tree node, so a small input is better off with few tasks.
-    """
-    busy_cores = min(training.sparkSession.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
-    tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK))
-    ids = [name for name in training.columns if name.endswith("_id")]
-    return training.repartition(tasks, *columns, *ids).select(*columns).sortWithinPartitions(*columns)
-
-
-def _select(*added: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(added)} FROM __THIS__")
+def _fit_on_cells(binned: DataFrame, label: Column, assembler: VectorAssembler, regressor: Predictor) -> Transformer:
+    """Fit on one weighted row per combination of bins. A tree cannot tell apart the rows behind it anyway."""
+    bins, spark = assembler.getInputCols(), binned.sparkSession
+    weight = F.count("*")
+    cells = materialize(binned.groupBy(*bins).agg(weight.alias("weight"), (stable_sum(label) / weight).alias("label")))
+    # Every task sends a histogram per tree node, so a small input is better off with few tasks.
+    size = cells.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_CELLS_PER_TASK)
+    dealt = cells.repartition(max(busy_cores, math.ceil(size / _MAX_CELLS_PER_TASK)), *bins).sortWithinPartitions(*bins)
+    # Without the assembler's metadata, MLlib takes the bins as ordered numbers and not as categories.
+    vectors = assembler.transform(dealt).withMetadata("features", {}).drop(*bins).persist()
+    try:
+        return regressor.fit(vectors)
+    finally:
+        vectors.unpersist()

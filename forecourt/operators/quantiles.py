@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from forecourt.functions.numbers import log_band
+
 # Bands per unit of the logarithm. A coarse band is 0.4% wide, so it holds few whole numbers.
 _COARSE = 1 << 8
 _FINE = 1 << 22
@@ -32,17 +34,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantile
     part = list(keys)
     for resolution in (_COARSE,) if isinstance(rows.schema[value].dataType, IntegralType) else (_COARSE, _FINE):
         band = f"_band_{resolution}"
-        values = _in_wanted_bands(values.withColumn(band, _band_of_value(resolution)), part, band, positions.values())
-        part = [*part, band]
+        banded = values.withColumn(band, log_band(F.col("_value"), resolution))
+        values, part = _in_wanted_bands(banded, part, band, positions.values()), [*part, band]
     placed = values.withColumn("_start", _start_within(part, "_value"))
     return placed.groupBy(*keys, "count").agg(*(_interpolated(at).alias(name) for name, at in positions.items()))
 
 
-def _band_of_value(resolution: int) -> Column:
-    # Declaring the band never null keeps Spark from adding a filter that would compute the values twice.
-    return F.zeroifnull(F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * resolution))
-
-
 def _start_within(part: Sequence[str], order: str) -> Column:
     """The position in its group of a row's first copy, given in ``_start`` that of its part."""
     return F.col("_start") + F.sum("_copies").over(Window.partitionBy(*part).orderBy(order)) - F.col("_copies")

@@ -1,19 +1,28 @@
-"""Compare results as unordered rows."""
+"""Collect results and compare them as unordered rows."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.support.tables import Tables
 
 
 def rows_of(result: DataFrame | Iterable[dict]) -> list[dict]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
 
+def run_side_by_side(spark: SparkSession, tables: Tables, jobs: Iterable[Callable]) -> dict[Callable, Future]:
+    """Each job's rows or its error. On small tables a job mostly waits, so several run at once."""
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: rows_of(job(spark, tables.path)), job) for job in jobs}
+
+
 def grouped(rows: Iterable[dict], *columns: str) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

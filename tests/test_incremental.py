@@ -161,9 +161,8 @@ def test_keyed_table_replaces_removes_and_takes_snapshots(spark, tmp_path):
         table.update(version, changes, remove_where=F.col("value") == 0)
         assert sorted(map(tuple, table.read().collect())) == expected
     assert table.latest_version() == 10
-    assert {
-        path.split("/")[-2] for path in table.read().inputFiles()
-    } == {"000000000003-snapshot", "000000000010-changes"}
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"000000000003-snapshot", "000000000010-changes"}
 
 
 def test_append_table_ignores_a_replay(spark, tmp_path):

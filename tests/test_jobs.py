@@ -1,14 +1,17 @@
 """Properties of all jobs, and the command line."""
 
 import inspect
+from types import SimpleNamespace
 
 import pytest
 
 from forecourt import cli
 from forecourt.jobs import JOBS
-from forecourt.plans import cards, crawl, features, merge
 from forecourt.operators.dedupe import merge_typed_listings
+from forecourt.plans import cards, crawl, features, merge
+from forecourt.sources.storage import materialize, scratch_path
 from forecourt.sources.tables import read_table, spread
+from tests.support.compare import run_side_by_side
 from tests.support.tables import Tables
 
 SELF_CONTAINED = [name for name, job in JOBS.items() if "model_dir" not in inspect.signature(job).parameters]
@@ -24,8 +27,8 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return Tables.create(tmp_path_factory.mktemp("empty"))
+def results_without_data(spark, tmp_path_factory):
+    return run_side_by_side(spark, Tables.create(tmp_path_factory.mktemp("empty")), map(JOBS.get, SELF_CONTAINED))
 
 
 def plan_of(frame, capsys):
@@ -34,8 +37,8 @@ def plan_of(frame, capsys):
 
 
 @pytest.mark.parametrize("name", SELF_CONTAINED)
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty.path).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_runs_on_empty_tables(results_without_data, name):
+    assert len(results_without_data[JOBS[name]].result()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_merge_takes_two_shuffles_and_trims_hot_keys_before_each(spark, sample, capsys):
@@ -66,8 +69,20 @@ def test_scans_read_only_the_columns_they_need(spark, sample, capsys, job, colum
     assert f"ReadSchema: struct<{columns}>" in plan_of(job(spark, sample.path), capsys)
 
 
+def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(shared.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "table")
+
+
 def test_only_small_scans_are_spread(spark, tmp_path):
-    tables, cores = Tables.create(tmp_path), spark.sparkContext.defaultParallelism
+    tables, cores = Tables.create(tmp_path, searches=[{"search_id": 1}]), spark.sparkContext.defaultParallelism
+    assert spread(read_table(spark, tables.path, "searches")).rdd.getNumPartitions() == cores
     for _ in range(cores):
         tables.add_file("searches", [{"search_id": 1}])
     many_files = read_table(spark, tables.path, "searches")

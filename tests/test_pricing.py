@@ -1,11 +1,12 @@
 """The price models obey their laws and beat simple baselines on listings they have not seen."""
 
 import math
-from statistics import mean, median
+from statistics import mean, median, quantiles
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from forecourt.ml.features import PREDICTOR, cars_to_price, predictor_rows
 from forecourt.ml.learners import Forest
@@ -31,6 +32,13 @@ def is_answerable(request):
     return all(request[name] is not None and math.isfinite(request[name]) for name in ("year", "mileage"))
 
 
+def assert_priced_within(request, training_prices):
+    if training_prices and is_answerable(request):
+        assert min(training_prices) <= request["fair_price"] <= max(training_prices)
+    else:
+        assert request["fair_price"] is None
+
+
 def joined(result, rows, key):
     """Each result row together with its input row; there must be exactly one per input row."""
     inputs, result = {row[key]: row for row in rows}, rows_of(result)
@@ -57,7 +65,7 @@ def test_odd_requests_are_priced_within_the_training_range(spark, awkward):
     prices = [row["price"] for row in awkward.sql(f"FROM market_listings WHERE {COMPLETE}")]
     answers = joined(pricing.estimate_fair_prices(spark, awkward.path), awkward.records("price_requests"), "request_id")
     for row in answers:
-        assert min(prices) <= row["fair_price"] <= max(prices) if is_answerable(row) else row["fair_price"] is None
+        assert_priced_within(row, prices)
 
 
 def test_absent_request_columns_get_defaults_but_null_ones_do_not(spark, tmp_path):
@@ -76,6 +84,15 @@ def test_a_model_ignores_row_order_and_survives_saving(spark, awkward, tmp_path)
     assert_same_rows(*(score_listings(model, cars).select("request_id", "fair_price") for model in models), tolerance=0)
 
 
+def test_merged_copies_keep_their_weight(spark):
+    cars = [(2020, "Arlo", 30_000)] * 90 + [(2020, "Lo", 20_000)] * 10 + [(2010, "Lo", 6_000), (2010, "Lo", 3_000)] * 5
+    listings = spark.createDataFrame(cars, "year int, model string, price long")
+    listings = predictor_rows(listings.withColumn("mileage_km", F.lit(1)))
+    stump = Forest(trees=1, max_depth=1, min_leaf_rows=10)
+    priced = score_listings(fit_price_model(listings, stump), listings)
+    assert dict(priced.select("year", "fair_price").distinct().collect()) == pytest.approx({2020: 29_000, 2010: 4_500})
+
+
 def test_saved_model_prices_crawled_listings_without_training_data(spark, sample, tmp_path):
     result = rows_of(pricing.score_with_saved_model(spark, sample.path, tmp_path / "out"))
     scored = joined(result, sample.records("feed_listings"), "record_id")
@@ -130,9 +147,8 @@ def test_whole_chain_counts_its_stages_and_resumes(spark, sample, tmp_path, monk
     without_pages = Tables.create(tmp_path / "in", price_requests=requests)
     answers = joined(pricing.pages_to_fair_prices(spark, without_pages.path, tmp_path / "out"), requests, "request_id")
 
-    assert set(
-        grouped(answers, "crawled_rows", "merged_rows", "training_rows")
-    ) == {(len(crawled), len(merged), len(complete))}
+    [counts] = grouped(answers, "crawled_rows", "merged_rows", "training_rows")
+    assert counts == (len(crawled), len(merged), len(complete))
     assert len({(abs(row["request_id"]), row["fair_price"]) for row in answers}) == len(requests) // 2
     assert rank_correlation(answers, "fair_price", "year") > 0 > rank_correlation(answers, "fair_price", "mileage")
 
@@ -146,9 +162,7 @@ def test_each_brand_is_priced_from_its_own_listings(spark, tables, tmp_path):
     for row in answers:
         prices = [listing["price"] for listing in by_brand.get((row["brand"],), [])]
         assert row["training_rows"] == len(prices)
-        assert min(prices) <= row["fair_price"] <= max(prices) if prices and is_answerable(row) else row[
-            "fair_price"
-        ] is None
+        assert_priced_within(row, prices)
 
     one_brand = [row for row in tables.rows("market_listings") if (row["brand"] or "").lower() == "velmora"]
     alone = Tables.create(tmp_path, market_listings=one_brand, price_requests=tables.records("price_requests")[::2])
@@ -159,9 +173,8 @@ def test_each_brand_is_priced_from_its_own_listings(spark, tables, tmp_path):
 
 def test_brand_forests_price_newer_and_less_driven_cars_higher(spark, sample):
     answers = joined(pricing.per_brand_fair_prices(spark, sample.path), sample.records("price_requests"), "request_id")
-    assert rank_correlation(answers, "fair_price", "year") > 0.5 and rank_correlation(
-        answers, "fair_price", "mileage"
-    ) < -0.5
+    assert rank_correlation(answers, "fair_price", "year") > 0.5
+    assert rank_correlation(answers, "fair_price", "mileage") < -0.5
 
 
 def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
@@ -172,9 +185,8 @@ def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
     ranking = sorted(
         rows_of(validation.price_drivers(spark, sample.path)), key=lambda row: (-row["importance"], row["feature"])
     )
-    assert [row["rank"] for row in ranking] == list(range(1, 9)) and {
-        row["feature"] for row in ranking
-    } == set(PREDICTOR.names)
+    assert [row["rank"] for row in ranking] == list(range(1, 9))
+    assert {row["feature"] for row in ranking} == set(PREDICTOR.names)
     assert any(row["feature"] in PREDICTOR.numbers and row["importance"] > 0 for row in ranking[:3])
     for row in ranking:
         assert (row["test_rows"], row["base_error"]) == (len(test), pytest.approx(median_error(scored, "predicted")))
@@ -183,9 +195,8 @@ def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
 def test_boosted_trees_rank_prices_and_ignore_test_prices(spark, sample, tmp_path):
     _, test = split_listings(sample, "price >= 0")
     scored = joined(validation.boosted_holdout_prices(spark, sample.path), test, "listing_id")
-    assert all(
-        math.isfinite(row["predicted"]) for row in scored
-    ) and rank_correlation(scored, "predicted", "price") >= 0.65
+    assert all(math.isfinite(row["predicted"]) for row in scored)
+    assert rank_correlation(scored, "predicted", "price") >= 0.65
 
     held_out = {row["listing_id"] for row in test}
     altered = [row | {"price": 7} if row["listing_id"] in held_out else row for row in sample.rows("market_listings")]
@@ -200,9 +211,8 @@ def test_price_per_km_flatters_the_forest(spark, sample):
     errors = [variants[name]["test_mae"] for name in ("with_price_per_km", "without_price_per_km")]
     assert errors[0] < errors[1] < mean(abs(row["price"] - typical) for row in test)
     for row in variants.values():
-        assert (
-            row["train_rows"], row["test_rows"]
-        ) == (len(training), len(test)) and row["test_mae"] <= row["test_rmse"]
+        assert (row["train_rows"], row["test_rows"]) == (len(training), len(test))
+        assert row["test_mae"] <= row["test_rmse"]
 
 
 def test_backtest_learns_from_earlier_months_only(spark, sample):
@@ -238,22 +248,18 @@ def test_deals_are_ranked_by_a_price_that_the_listing_cannot_move(spark, sample,
     altered = [listings[0] | {"price": 900_000, "deal_tag": "Great"}, *listings[1:]]
     again = pricing.underpriced_listings(spark, Tables.create(tmp_path, market_listings=altered).path)
     [before] = grouped(deals, "listing_id")[listings[0]["listing_id"],]
-    assert again.where(
-        again.listing_id == before["listing_id"]
-    ).first().fair_price == pytest.approx(before["fair_price"])
+    after = again.where(again.listing_id == before["listing_id"]).first()
+    assert after.fair_price == pytest.approx(before["fair_price"])
 
 
 def test_ranges_cover_four_prices_in_five(spark, tables):
     training, test = split_listings(tables, f"{COMPLETE} AND price > 0")
     ranges = joined(pricing.fair_price_ranges(spark, tables.path), test, "listing_id")
     assert all(row["low"] <= row["fair_price"] <= row["high"] for row in ranges)
-    assert abs(
-        mean(row["low"] <= row["price"] <= row["high"] for row in ranges) - 0.8
-    ) <= 0.03 + 2 / math.sqrt(len(test))
-    prices = sorted(row["price"] for row in training)
-    assert median(
-        row["high"] - row["low"] for row in ranges
-    ) < prices[len(prices) * 9 // 10] - prices[len(prices) // 10]
+    covered = mean(row["low"] <= row["price"] <= row["high"] for row in ranges)
+    assert abs(covered - 0.8) <= 0.03 + 2 / math.sqrt(len(test))
+    deciles = quantiles([row["price"] for row in training], n=10)
+    assert median(row["high"] - row["low"] for row in ranges) < deciles[-1] - deciles[0]
 
 
 def test_stored_vectors_hold_the_listed_entries(spark, awkward, tmp_path):
