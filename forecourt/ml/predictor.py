@@ -32,8 +32,9 @@ PREDICTOR_FOREST = Forest(trees=200, max_depth=8, min_leaf_rows=5)
 
 _DEEPEST_MLLIB_TREE = 30
 _LARGEST_MLLIB_LEAF_SHARE = 0.499
-_MIN_CELLS_PER_TASK = 2_000
-_MAX_CELLS_PER_TASK = 500_000
+_ROWS_PER_COMBINATION = 5
+_MIN_ROWS_PER_TASK = 2_000
+_MAX_ROWS_PER_TASK = 500_000
 _CONCURRENT_FITS = 6
 
 Item = TypeVar("Item")
@@ -58,7 +59,8 @@ def fit_price_model(
     binning = fit_bins(training, features)
     binned = PipelineModel(binning).transform(training.select(*features.names, "price"))
     assembler = VectorAssembler(inputCols=bin_columns(features), outputCol="features", handleInvalid="keep")
-    trees = _fit_on_cells(binned, F.log1p(price) if log_target else price, assembler, _regressor(learner, count))
+    merged = _merged_rows(binned, bin_columns(features), F.log1p(price) if log_target else price)
+    trees = _grow_trees(merged, assembler, _regressor(learner, count))
 
     complete = " AND ".join(f"abs(double({name})) < double('inf')" for name in features.numbers)
     estimate = f"greatest({low!r}D, least({high!r}D, {'expm1(prediction)' if log_target else 'prediction'}))"
@@ -128,15 +130,25 @@ def _regressor(learner: Learner, rows: int) -> Predictor:
     return GBTRegressor(maxIter=learner.rounds, stepSize=learner.learning_rate, **shared)
 
 
-def _fit_on_cells(binned: DataFrame, label: Column, assembler: VectorAssembler, regressor: Predictor) -> Transformer:
-    """Fit on one weighted row per combination of bins. A tree cannot tell apart the rows behind it anyway."""
-    bins, spark = assembler.getInputCols(), binned.sparkSession
-    weight = F.count("*")
-    cells = materialize(binned.groupBy(*bins).agg(weight.alias("weight"), (stable_sum(label) / weight).alias("label")))
+def _merged_rows(binned: DataFrame, bins: Sequence[str], label: Column) -> DataFrame:
+    """A few weighted rows per combination of bins. A tree cannot tell apart the listings behind them anyway.
+
+    A forest resamples rows, and would leave a single one out of a third of its trees, whatever its weight.
+    """
+    listings = F.count("*")
+    parts = F.least(listings, F.lit(_ROWS_PER_COMBINATION))
+    combinations = binned.groupBy(*bins).agg(
+        (stable_sum(label) / listings).alias("label"), (listings / parts).alias("weight"), parts.alias("parts")
+    )
+    return combinations.withColumn("part", F.explode(F.sequence(F.lit(1), "parts"))).select(*bins, "label", "weight")
+
+
+def _grow_trees(merged: DataFrame, assembler: VectorAssembler, regressor: Predictor) -> Transformer:
+    rows, bins = materialize(merged), assembler.getInputCols()
     # Every task sends a histogram per tree node, so a small input is better off with few tasks.
-    size = cells.count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_CELLS_PER_TASK)
-    dealt = cells.repartition(max(busy_cores, math.ceil(size / _MAX_CELLS_PER_TASK)), *bins).sortWithinPartitions(*bins)
+    size = rows.count()
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_TASK)
+    dealt = rows.repartition(max(busy_cores, math.ceil(size / _MAX_ROWS_PER_TASK)), *bins).sortWithinPartitions(*bins)
     # Without the assembler's metadata, MLlib takes the bins as ordered numbers and not as categories.
     vectors = assembler.transform(dealt).withMetadata("features", {}).drop(*bins).persist()
     try:

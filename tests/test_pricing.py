@@ -85,12 +85,14 @@ def test_a_model_ignores_row_order_and_survives_saving(spark, awkward, tmp_path)
 
 
 def test_merged_copies_keep_their_weight(spark):
-    cars = [(2020, "Arlo", 30_000)] * 90 + [(2020, "Lo", 20_000)] * 10 + [(2010, "Lo", 6_000), (2010, "Lo", 3_000)] * 5
+    cars = [(2020, "Arlo", 30_000)] * 90 + [(2020, "Lo", 20_000)] * 10
+    cars += [(2010, "Arlo", 6_000), (2010, "Arlo", 3_000)] * 20
     listings = spark.createDataFrame(cars, "year int, model string, price long")
     listings = predictor_rows(listings.withColumn("mileage_km", F.lit(1)))
-    stump = Forest(trees=1, max_depth=1, min_leaf_rows=10)
-    priced = score_listings(fit_price_model(listings, stump), listings)
-    assert dict(priced.select("year", "fair_price").distinct().collect()) == pytest.approx({2020: 29_000, 2010: 4_500})
+    stumps = Forest(trees=200, max_depth=1)
+    priced = score_listings(fit_price_model(listings, stumps), listings).groupBy("year").avg("fair_price")
+    # Resampling blurs the means a little. Without weights, the first would be 25,000.
+    assert dict(priced.collect()) == pytest.approx({2020: 29_000, 2010: 4_500}, abs=500)
 
 
 def test_saved_model_prices_crawled_listings_without_training_data(spark, sample, tmp_path):
