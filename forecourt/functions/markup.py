@@ -16,8 +16,8 @@ from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from forecourt.functions.documents import parse_each
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 # Splitting by this alternates text and tags; comments, scripts, styles and declarations give None.
@@ -34,6 +34,8 @@ _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
 # HTML elements that never have an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Most tags recur on every card, so each is taken apart once and then remembered.
+_MAX_KNOWN_TAGS = 5000
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,16 +75,15 @@ class Field:
 
 def extract_fields(html: Column, fields: Mapping[str, Field]) -> Column:
     """A struct of the fields of a page. Null, cut-off and malformed pages give what can be found."""
-    result_type = _struct_type(fields)
-    elements = set(_elements(fields))
+    elements, known_tags = set(_elements(fields)), {}
 
-    @F.arrow_udf(from_arrow_type(result_type))
-    def scan_pages(pages: pa.Array) -> pa.Array:
-        known_tags: dict[str, tuple] = {}
-        scanned = (_Page(page.as_py() or "", elements, known_tags) for page in pages)
-        return pa.array([page.read(fields, 0, len(page.tokens)) for page in scanned], result_type)
+    def read_page(markup: str | None) -> dict:
+        if len(known_tags) > _MAX_KNOWN_TAGS:
+            known_tags.clear()
+        page = _Page(markup or "", elements, known_tags)
+        return page.read(fields, 0, len(page.tokens))
 
-    return scan_pages(html)
+    return parse_each(html, read_page, _struct_type(fields))
 
 
 def _struct_type(fields: Mapping[str, Field]) -> pa.StructType:

@@ -98,6 +98,6 @@ def nearest_twins(merged: DataFrame, tolerance_percent: int = 5) -> DataFrame:
         )
         return F.when(close & (other["record_id"] != F.col("record_id")), twin)
 
-    nearest = F.least(*(as_twin(F.col(name)) for name in ("first", "second", "below", "above")))
+    nearest = F.array_min(F.transform(F.array("first", "second", "below", "above"), as_twin))
     twinned = lookup(cars, neighbours, level, "inner").withColumn("twin", nearest).where(F.col("twin").isNotNull())
     return twinned.select("record_id", "twin.twin_id", "twin.price_gap", "twin.same_source")

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_values import is_blank, scalar_text
+from forecourt.functions.json_values import text_under
 from forecourt.functions.listing import canonical_location
 from forecourt.functions.numbers import clean_integers
 from forecourt.functions.text import normalize_text
@@ -41,9 +41,9 @@ def harmonize_listings(envelopes: DataFrame) -> DataFrame:
     carried = ["batch_id", "source_rank", "file_id", "written_at"]
     items = unnest_listings(envelopes, *carried, envelope_source().alias("source"), header_text("brand").alias("brand"))
     listing = F.col("listing")
-    texts = {field: _first_given(listing, keys) for field, (keys, _) in CANONICAL_FIELDS.items()}
+    texts = {field: text_under(listing, *keys) for field, (keys, _) in CANONICAL_FIELDS.items()}
     cleaned = {field: clean(F.col(field)) for field, (_, clean) in CANONICAL_FIELDS.items()}
-    return items.withColumns(texts).withColumns({**cleaned, "extra": collect_extras(listing)}).drop("listing")
+    return items.withColumns({**texts, "extra": collect_extras(listing)}).drop("listing").withColumns(cleaned)
 
 
 def collect_extras(listing: Column) -> Column:
@@ -66,11 +66,3 @@ def union_sources(feeds: Sequence[DataFrame]) -> DataFrame:
     """Put feeds in one table; ``source_rank`` keeps their order, and a column that a feed lacks is null."""
     ranked = (feed.withColumn("source_rank", F.lit(rank)) for rank, feed in enumerate(feeds))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
-
-
-def _first_given(listing: Column, keys: Sequence[str]) -> Column:
-    """The text under the first key whose value is not blank; the last key counts whatever it holds."""
-    value = listing[keys[0]]
-    if len(keys) == 1:
-        return scalar_text(value)
-    return F.when(is_blank(value), _first_given(listing, keys[1:])).otherwise(scalar_text(value))

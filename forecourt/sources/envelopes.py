@@ -41,7 +41,7 @@ def read_feed_folders(spark: SparkSession, feeds: Sequence[str]) -> DataFrame:
 
 def read_envelopes(files: DataFrame) -> DataFrame:
     """Parse each file's ``body`` into the columns ``problem``, ``header`` and ``listings``."""
-    envelope = parse_envelope(F.make_valid_utf8("body"))
+    envelope = parse_envelope(F.col("body"))
     return files.select("*", envelope.alias("_envelope")).select(*files.columns, "_envelope.*")
 
 
