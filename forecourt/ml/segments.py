@@ -55,37 +55,24 @@ def fit_and_estimate(
     vector, categorical = _feature_vector(features)
     label = F.log1p("price") if log_target else F.col("price")
     # Rows with equal features become one weighted row, so even a flood of copies can be cut up.
-    known = materialize(
-        training.groupBy(*keys, vector.alias("vector")).agg(
-            F.count("*").cast("double").alias("weight"),
-            (stable_sum(label) / F.count("*")).alias("label"),
-            F.lit(0).cast("bigint").alias("segment"),
-        )
+    known = training.groupBy(*keys, vector.alias("vector")).agg(
+        F.count("*").cast("double").alias("weight"), (stable_sum(label) / F.count("*")).alias("label")
     )
     carried = asked.drop(*features.names)
-    asked = asked.select(*carried.columns, vector.alias("vector"), F.lit(0).cast("bigint").alias("segment"))
-
-    segment = [*keys, "segment"]
-    while not (oversized := known.groupBy(*segment).count().where(F.col("count") > MAX_SEGMENT_ROWS)).isEmpty():
-        pivots = materialize(_pivots(known, oversized, segment))
-        known, asked = materialize(_descend(known, pivots, segment)), _descend(asked, pivots, segment)
-
-    # A segment with very many rows to price is fitted several times over, to the same trees.
-    demand = materialize(asked.groupBy(*segment).agg(F.ceil(F.count("*") / MAX_ASKED_ROWS).alias("copies")))
-    known = known.join(demand, segment).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    asked = lookup(asked, demand, segment).withColumn("copy", F.pmod(F.xxhash64(*carried.columns), "copies"))
+    known, asked = _cut_into_segments(known, asked.select(*carried.columns, vector.alias("vector")), keys)
+    known, asked = _copy_busy_segments(known, asked, keys)
+    result_columns = [*carried.columns, "learner"]
 
-    def estimate(unit: tuple, known_rows: pa.Table, asked_rows: pa.Table) -> pa.Table:
+    def estimate(known_rows: pa.Table, asked_rows: pa.Table) -> pa.Table:
         result = asked_rows.select(result_columns)
         if not known_rows.num_rows or not asked_rows.num_rows:
             return result.slice(0, 0).append_column("estimate", pa.array([], pa.float64()))
-        rows = _to_segment(known_rows, asked_rows, categorical)
-        estimates = rows.estimate(learners[unit[-1].as_py()], SEED)
-        return result.append_column("estimate", pa.array(estimates.clip(rows.labels.min(), rows.labels.max())))
+        segment = _to_segment(known_rows, asked_rows, categorical)
+        estimates = segment.estimate(learners[result["learner"][0].as_py()], SEED)
+        return result.append_column("estimate", pa.array(estimates.clip(segment.labels.min(), segment.labels.max())))
 
-    result_columns = [*carried.columns, "learner"]
     schema = StructType(list(carried.schema)).add("learner", "integer").add("estimate", "double")
-    known_units, asked_units = (_by_unit(rows, [*segment, "copy"], len(learners)) for rows in (known, asked))
+    known_units, asked_units = (_by_unit(rows, keys, len(learners)) for rows in (known, asked))
     estimates = known_units.cogroup(asked_units).applyInArrow(estimate, schema)
     return estimates.withColumn("estimate", F.expm1("estimate")) if log_target else estimates
 
@@ -100,6 +87,28 @@ def _feature_vector(features: FeatureSet) -> tuple[Column, list[bool]]:
     return F.array(*(value.cast("double") for value in values)), categorical
 
 
+def _cut_into_segments(known: DataFrame, asked: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``segment`` to both sides. Each pass cuts every segment that is still too large."""
+    segment, whole = [*keys, "segment"], F.lit(0).cast("bigint")
+    known, asked = materialize(known.withColumn("segment", whole)), asked.withColumn("segment", whole)
+    while not (oversized := known.groupBy(*segment).count().where(F.col("count") > MAX_SEGMENT_ROWS)).isEmpty():
+        pivots = materialize(_pivots(known, oversized, segment))
+        known, asked = materialize(_descend(known, pivots, segment)), _descend(asked, pivots, segment)
+    return known, asked
+
+
+def _copy_busy_segments(known: DataFrame, asked: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``copy``. A segment with very many rows to price is fitted several times over, to the same trees."""
+    segment = [*keys, "segment"]
+    demand = materialize(asked.groupBy(*segment).agg(F.ceil(F.count("*") / MAX_ASKED_ROWS).alias("copies")))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    one_copy = F.pmod(F.xxhash64(*asked.columns), "copies")
+    return (
+        known.join(demand, segment).withColumn("copy", every_copy).drop("copies"),
+        lookup(asked, demand, segment, stored=True).withColumn("copy", one_copy).drop("copies"),
+    )
+
+
 def _pivots(known: DataFrame, oversized: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Vectors that cut each oversized segment into even parts, picked by hash so that reruns agree."""
     parts = F.least(F.ceil(F.col("count") / (MAX_SEGMENT_ROWS * _SEGMENT_FILL)), F.lit(_MAX_PARTS))
@@ -116,12 +125,13 @@ def _pivots(known: DataFrame, oversized: DataFrame, segment: Sequence[str]) -> D
 
 def _descend(rows: DataFrame, pivots: DataFrame, segment: Sequence[str]) -> DataFrame:
     part = F.zeroifnull(F.array_size(F.filter("pivots", lambda pivot: pivot <= F.col("vector"))))
-    return lookup(rows, pivots, segment).withColumn("segment", F.col("segment") * _MAX_PARTS + part).drop("pivots")
+    with_pivots = lookup(rows, pivots, segment, stored=True)
+    return with_pivots.withColumn("segment", F.col("segment") * _MAX_PARTS + part).drop("pivots")
 
 
 def _by_unit(rows: DataFrame, keys: Sequence[str], learners: int) -> GroupedData:
     """Group rows into units of work. Units differ in cost, so there are several tasks per core."""
-    unit = [*keys, "learner"]
+    unit = [*keys, "segment", "copy", "learner"]
     per_learner = rows.withColumn("learner", F.explode(F.sequence(F.lit(0), F.lit(learners - 1))))
     return per_learner.repartition(task_count(rows.sparkSession, _TASKS_PER_CORE), *unit).groupBy(*unit)
 

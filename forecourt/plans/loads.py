@@ -1,8 +1,8 @@
 """Jobs that apply monthly loads of listings to stored tables.
 
 A load is a UTC calendar month of ``loaded_at``. The stored table's version names the last load
-that was applied, so a rerun with the same ``out_dir`` reads only the later ones. Run these jobs
-once a month is complete.
+that was applied, so a rerun with the same ``out_dir`` reads only the later ones. A load is applied
+only once, so while a month is still open, pass the one before it as ``last_month``, like ``2025-06``.
 """
 
 from __future__ import annotations
@@ -25,19 +25,23 @@ from forecourt.sources.storage import output_folder, scratch_path, subfolders
 from forecourt.sources.tables import read_table, spread
 
 
-def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Keep the merged table up to date load by load, with the result of merging everything again.
 
-    Maintains the keyed tables ``merged`` and ``link_winners``.
+    Maintains the keyed table ``merged``, and appends to ``link_winners``.
     """
     listings = read_table(spark, data_dir, "feed_listings")
     merge = IncrementalMerge(_load_winners(listings).drop("load"), output_folder(spark, out_dir), FEED_ORDER)
-    for number, load in _each_load(_load_winners(spread(_not_yet_in(merge.merged, listings)))):
+    for number, load in _each_load(_load_winners(spread(_pending(listings, merge.merged, last_month)))):
         merge.apply(number, load)
     return merge.merged.read().select("record_id", "load_month", "source", "brand", *CANONICAL_FIELDS)
 
 
-def upsert_current_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_current_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Keep every ad's latest state, and when it was first and last seen, load by load.
 
     Maintains the keyed table ``current``. Rows without a link go to ``without_link``.
@@ -45,7 +49,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str, out_dir: str | N
     folder = output_folder(spark, out_dir)
     listings = _with_load(read_table(spark, data_dir, "feed_listings"))
     current = KeyedTable(spark, f"{folder}/current", ["link"], summarize_ads(listings).schema)
-    pending = _not_yet_in(current, listings)
+    pending = _pending(listings, current, last_month)
 
     without_link = pending.where(ad_link(F.col("link")).isNull()).distinct()
     replace_loads = without_link.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,13 +72,18 @@ def _load_winners(listings: DataFrame) -> DataFrame:
     return cleaned.select("load", "load_month", *FEED_ORDER, "source", "brand", *CANONICAL_FIELDS, "fingerprint")
 
 
-def _not_yet_in(table: KeyedTable, listings: DataFrame) -> DataFrame:
-    """The rows of the loads after the table's last. The filter reaches the Parquet scan."""
-    applied = table.latest_version()
-    if applied < 0:
-        return listings
-    year, month = divmod(applied, 100)
-    return listings.where(F.col("loaded_at") >= datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC))
+def _pending(listings: DataFrame, table: KeyedTable, last_month: str | None) -> DataFrame:
+    """The rows of the loads after the table's last, up to ``last_month``. The filters reach the Parquet scan."""
+    if (applied := table.latest_version()) >= 0:
+        listings = listings.where(F.col("loaded_at") >= _end_of_month(*divmod(applied, 100)))
+    if last_month:
+        last = datetime.strptime(last_month, "%Y-%m")
+        listings = listings.where(F.col("loaded_at") < _end_of_month(last.year, last.month))
+    return listings
+
+
+def _end_of_month(year: int, month: int) -> datetime:
+    return datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
 
 
 def _each_load(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:

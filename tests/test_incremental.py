@@ -127,7 +127,7 @@ def test_loads_resume_without_their_earlier_input(spark, awkward, tmp_path, monk
         return Tables.create(tmp_path / "-".join(map(str, numbers)), feed_listings=rows)
 
     january, out_dir = months(1), tmp_path / "out"
-    assert_same_rows(job(spark, january.path, out_dir), expected(january))
+    assert_same_rows(job(spark, awkward.path, out_dir, last_month="2025-01"), expected(january))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_finishing(patch, lambda folder: f"/{table}/" in folder and "202503" in folder)
         job(spark, months(2, 3, 4).path, out_dir)

@@ -15,7 +15,8 @@ from forecourt.plans import features, features_sql, pricing, validation
 from forecourt.sources.tables import read_requests, read_table
 from forecourt.streaming.prices import stream_price_requests
 from tests.support import brute_cards, brute_merge
-from tests.support.compare import assert_same_rows, grouped, rank_correlation, rows_of
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_rows, grouped, rank_correlation, rows_of, run_side_by_side
 from tests.support.tables import Tables
 
 COMPLETE = "price IS NOT NULL AND year IS NOT NULL AND mileage_km IS NOT NULL"
@@ -50,9 +51,11 @@ def median_error(rows, estimate):
     return median(abs(row["price"] - row.get(estimate, estimate)) for row in rows)
 
 
-def test_requests_get_prices_that_follow_the_market(spark, sample):
+@pytest.mark.parametrize("full_depth", [False, True])
+def test_requests_get_prices_that_follow_the_market(spark, sample, full_depth):
     training = sample.sql(f"FROM market_listings WHERE {COMPLETE}")
-    answers = joined(pricing.estimate_fair_prices(spark, sample.path), sample.records("price_requests"), "request_id")
+    result = pricing.estimate_fair_prices(spark, sample.path, full_depth=full_depth)
+    answers = joined(result, sample.records("price_requests"), "request_id")
 
     assert {row["training_rows"] for row in answers} == {len(training)}
     assert all((row["fair_price"] is not None) == is_answerable(row) for row in answers)
@@ -61,11 +64,69 @@ def test_requests_get_prices_that_follow_the_market(spark, sample):
     assert rank_correlation(compared, "fair_price", "typical") >= 0.7
 
 
-def test_odd_requests_are_priced_within_the_training_range(spark, awkward):
-    prices = [row["price"] for row in awkward.sql(f"FROM market_listings WHERE {COMPLETE}")]
-    answers = joined(pricing.estimate_fair_prices(spark, awkward.path), awkward.records("price_requests"), "request_id")
-    for row in answers:
-        assert_priced_within(row, prices)
+@pytest.fixture(scope="module")
+def learnable(tmp_path_factory):
+    """The awkward tables with one false price in a hundred. At one in ten, no mean of log prices is near the truth."""
+    rows = awkward_tables()
+    rows["market_listings"] = [
+        row for row in rows["market_listings"] if 500 < (row["price"] or 0) < 1_000_000 or row["listing_id"] % 10 == 0
+    ]
+    return Tables.create(tmp_path_factory.mktemp("learnable"), **rows)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, learnable):
+    jobs = [
+        pricing.estimate_fair_prices,
+        pricing.pages_to_fair_prices,
+        pricing.score_with_saved_model,
+        pricing.underpriced_listings,
+        validation.forest_holdout_prices,
+        validation.boosted_holdout_prices,
+        validation.price_leak_audit,
+        validation.price_drivers,
+        validation.monthly_backtest,
+    ]
+    results = run_side_by_side(spark, learnable, jobs)
+    return lambda job: results[job].result()
+
+
+def test_awkward_requests_are_priced_within_the_training_range(learnable, on_awkward_rows):
+    crawled = brute_cards.crawled_listings(learnable, "a") + brute_cards.crawled_listings(learnable, "b")
+    learnt_from = {
+        pricing.estimate_fair_prices: learnable.rows("market_listings"),
+        pricing.pages_to_fair_prices: brute_merge.survivors(map(brute_merge.cleaned, crawled)),
+    }
+    for job, listings in learnt_from.items():
+        prices = [float(row["price"]) for row in listings if None not in (row["price"], row["year"], row["mileage_km"])]
+        for row in joined(on_awkward_rows(job), learnable.records("price_requests"), "request_id"):
+            assert row["training_rows"] == len(prices) > 0
+            assert_priced_within(row, prices)
+
+
+def test_awkward_listings_are_priced_unless_a_number_is_missing(learnable, on_awkward_rows):
+    scored = joined(on_awkward_rows(pricing.score_with_saved_model), learnable.records("feed_listings"), "record_id")
+    assert all((row["fair_price"] is None) == (None in (row["year"], row["mileage_km"])) for row in scored)
+
+
+def test_log_price_models_beat_the_median_on_awkward_rows(learnable, on_awkward_rows):
+    training, test = split_listings(learnable, "price >= 0")
+    baseline = median_error(test, median(row["price"] for row in training))
+    boosted = joined(on_awkward_rows(validation.boosted_holdout_prices), test, "listing_id")
+    real = learnable.sql(f"FROM market_listings WHERE {COMPLETE} AND price >= 500")
+    deals = joined(on_awkward_rows(pricing.underpriced_listings), real, "listing_id")
+
+    assert median_error(boosted, "predicted") < baseline
+    assert median_error(deals, "fair_price") < baseline
+    assert all(row["test_median_error"] < baseline for row in on_awkward_rows(validation.price_leak_audit))
+    months = on_awkward_rows(validation.monthly_backtest)
+    assert mean(row["model_error"] - row["baseline_error"] for row in months) < 0
+
+
+def test_importances_of_awkward_rows_start_from_the_holdout_error(learnable, on_awkward_rows):
+    scored = joined(on_awkward_rows(validation.forest_holdout_prices), split_listings(learnable)[1], "listing_id")
+    base_errors = [row["base_error"] for row in on_awkward_rows(validation.price_drivers)]
+    assert base_errors == [pytest.approx(median_error(scored, "predicted"))] * len(PREDICTOR.names)
 
 
 def test_absent_request_columns_get_defaults_but_null_ones_do_not(spark, tmp_path):
