@@ -80,7 +80,8 @@ def _value_counts(training: DataFrame, features: FeatureSet) -> dict[str, list[R
     counts = defaultdict(list)
     for entry in commonest.collect():
         counts[entry.feature].append(entry)
-    return counts
+    # A feature whose values are all too rare to be listed becomes a constant.
+    return {name: counts[name] or [Row(feature=name, value="0", rows=1, total=0.0)] for name in features.names}
 
 
 def _by_typical_price(entries: Sequence[Row]) -> list[tuple[float, Row]]:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from forecourt.ml import binning
 from forecourt.ml.features import PREDICTOR, cars_to_price, predictor_rows
-from forecourt.ml.learners import Forest
+from forecourt.ml.learners import Boosting, Forest
 from forecourt.ml.predictor import fit_price_model, save_model, score_listings
 from forecourt.plans import features, features_sql, pricing, validation
 from forecourt.sources.tables import read_requests, read_table
@@ -156,6 +157,15 @@ def test_merged_copies_keep_their_weight(spark):
     assert dict(priced.collect()) == pytest.approx({2020: 29_000, 2010: 4_500}, abs=500)
 
 
+def test_a_feature_with_only_rare_values_is_ignored(spark, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_VALUES", 8)
+    year = 2010 + F.col("id") % 2 * 10
+    columns = {"year": year, "price": year * 10, "mileage_km": F.lit(1), "province_city": F.col("id").cast("string")}
+    listings = predictor_rows(spark.range(100).withColumns(columns))
+    priced = score_listings(fit_price_model(listings, Boosting(rounds=1)), listings).groupBy("year").avg("fair_price")
+    assert dict(priced.collect()) == pytest.approx({2010: 20_100, 2020: 20_200})
+
+
 def test_saved_model_prices_crawled_listings_without_training_data(spark, sample, tmp_path):
     result = rows_of(pricing.score_with_saved_model(spark, sample.path, tmp_path / "out"))
     scored = joined(result, sample.records("feed_listings"), "record_id")
