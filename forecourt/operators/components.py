@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, release, releases_scratch
 
 _ENDS = ("left", "right")
+# Under one order a star of any size collapses in two steps; a new order at every step only halves it.
+_STEPS_PER_ORDER = 3
 
 
+@releases_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(left, right)`` a ``component``: one node that all connected to it share.
 
@@ -21,9 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = materialize(_simple(edges))
     while not renamings or not edges.isEmpty():
-        renaming = materialize(_least_neighbours(edges, step=len(renamings)))
+        renaming = materialize(_least_neighbours(edges, seed=len(renamings) // _STEPS_PER_ORDER))
         renamings.append(renaming)
-        edges = materialize(_simple(_renamed(_renamed(edges, "left", renaming), "right", renaming)))
+        contracted = materialize(_simple(_renamed(_renamed(edges, "left", renaming), "right", renaming)))
+        release(edges)
+        edges = contracted
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
@@ -37,8 +42,8 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
-def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    left, right = (F.xxhash64(end, F.lit(step)) for end in _ENDS)
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    left, right = (F.xxhash64(end, F.lit(seed)) for end in _ENDS)
     lesser_end = F.when(left < right, F.col("left")).otherwise(F.col("right"))
     ends = edges.withColumn("node", F.explode(F.array(*_ENDS)))
     return ends.groupBy("node").agg(F.min_by(lesser_end, F.least(left, right)).alias("component"))

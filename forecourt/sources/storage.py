@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.session import setting
+
 _FINISHED_MARKER = "_FINISHED"
 _BRAND_FOLDER = "brand_folder"
 _FOLDER_NAME_CHARACTERS = 48
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders that ``materialize`` made in this run. No others are ever deleted.
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_call: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -46,8 +57,45 @@ def write_by_brand(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. The copy outlives any executor."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    """Compute rows once and cut their lineage. The copy outlives any executor, so its shuffle files are freed."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "table")
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
+        table = write_table(rows, folder)
+    _scratch_folders[table] = folder
+    _made_in_call.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def releases_scratch(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
+    """Decorate a function to release the scratch tables made during its call, except those that its result reads."""
+
+    @functools.wraps(function)
+    def call(*arguments, **options):
+        made: list[DataFrame] = []
+        outer = _made_in_call.set(made)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _made_in_call.reset(outer)
+        read = {file.split("/")[-2] for file in result.inputFiles()} if made and result is not None else set()
+        for table in made:
+            if _scratch_folders.get(table, "").rpartition("/")[2] in read:
+                _made_in_call.get([]).append(table)
+            else:
+                release(table)
+        return result
+
+    return call
 
 
 def stored_bytes(table: DataFrame) -> int:
