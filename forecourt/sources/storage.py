@@ -6,6 +6,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 from contextvars import ContextVar
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
@@ -34,6 +35,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder."""
+    folder = _shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: the given one, or a scratch folder."""
     return str(out_dir) if out_dir else scratch_path(spark, "output")
@@ -42,7 +50,8 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def write_by_brand(rows: DataFrame, path: str) -> DataFrame:
@@ -56,12 +65,16 @@ def write_by_brand(rows: DataFrame, path: str) -> DataFrame:
     return write_table(foldered.hint("rebalance", _BRAND_FOLDER), path, (_BRAND_FOLDER,)).drop(_BRAND_FOLDER)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. The copy outlives any executor, so its shuffle files are freed."""
+def materialize(rows: DataFrame, partition_by: tuple[str, ...] = (), *, free_shuffles: bool = False) -> DataFrame:
+    """Compute rows once and cut their lineage. The copy outlives any executor.
+
+    With ``free_shuffles``, the shuffle files behind it are deleted at once and not when the driver next collects
+    its garbage. That is a setting of the session, so it is not for code that runs queries side by side.
+    """
     spark = rows.sparkSession
     folder = scratch_path(spark, "table")
-    with setting(spark, _SHUFFLE_CLEANUP, "true"):
-        table = write_table(rows, folder)
+    with setting(spark, _SHUFFLE_CLEANUP, "true") if free_shuffles else nullcontext():
+        table = write_table(rows, folder, partition_by)
     _scratch_folders[table] = folder
     _made_in_call.get([]).append(table)
     return table
@@ -87,7 +100,8 @@ def releases_scratch(function: Callable[..., DataFrame | None]) -> Callable[...,
             result = function(*arguments, **options)
         finally:
             _made_in_call.reset(outer)
-        read = {file.split("/")[-2] for file in result.inputFiles()} if made and result is not None else set()
+        files = result.inputFiles() if made and result is not None else []
+        read = {name for file in files for name in file.split("/")[:-1]}
         for table in made:
             if _scratch_folders.get(table, "").rpartition("/")[2] in read:
                 _made_in_call.get([]).append(table)
@@ -101,8 +115,12 @@ def releases_scratch(function: Callable[..., DataFrame | None]) -> Callable[...,
 def stored_bytes(table: DataFrame) -> int:
     """The size of the folders that a stored table is read from."""
     folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
-    located = (_locate(table.sparkSession, folder) for folder in folders)
-    return sum(file_system.getContentSummary(location).getLength() for file_system, location in located)
+    return sum(folder_bytes(table.sparkSession, folder) for folder in folders)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
