@@ -43,9 +43,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, pack_s
     share = exact_share(threshold)
     blocks = Blocks(id_and_text(docs).where(F.col("doc_id").isNotNull()))
     frequencies = blocks.totals(lambda block: _document_frequencies(block, width))
-    prefixes = materialize(
-        blocks.apply(lambda block, totals: _prefixes(block, totals, width, share), _PREFIXES, frequencies)
-    )
+    prefixes = blocks.apply(lambda block, totals: _prefixes(block, totals, width, share), _PREFIXES, frequencies)
+    prefixes = materialize(prefixes, free_shuffles=True)
     sets = prefixes.where(F.col("digest").isNotNull()).withColumnRenamed("doc_id", "member")
     groups = link_sets(sets, threshold, pack_sets)
     return lookup(prefixes.select("doc_id", "n_shingles", "digest"), groups, ["digest"]).select(

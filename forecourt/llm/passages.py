@@ -85,14 +85,13 @@ def remove_repeated_passages(
     versioned = id_and_text(docs).withColumn("version", F.xxhash64("text"))
     blocks = Blocks(versioned.where(F.col("doc_id").isNotNull()))
     counts = blocks.totals(lambda block: np.unique(_Paragraphs(block, width, *shape).keys, return_counts=True))
-    colliding = materialize(
-        blocks.apply(lambda block, totals: _Paragraphs(block, width, *shape).colliding(totals), _COLLIDING, counts)
-    )
+    colliding = blocks.apply(lambda block, totals: _Paragraphs(block, width, *shape).colliding(totals), _COLLIDING, counts)
+    colliding = materialize(colliding, free_shuffles=True)
     clusters = link_sets(colliding.withColumnRenamed("doc_id", "member"), threshold, pack_sets).drop("n_links")
     clustered = lookup(colliding.select(*_PLACE_FIELDS, "digest"), clusters, ["digest"], "inner")
     passages = materialize(_passages(clustered.where(F.col("doc_id") != F.col("first_member")), min_words))
     if inside_paragraphs:
-        passages = passages.unionByName(materialize(verbatim_repeats(blocks, min_words)))
+        passages = passages.unionByName(materialize(verbatim_repeats(blocks, min_words), free_shuffles=True))
 
     spans = passages.groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id"))).alias("spans")

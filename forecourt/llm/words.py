@@ -67,7 +67,7 @@ def split_words(text: Column) -> Column:
 def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``SEGMENT_BYTES`` of text, to bound the working arrays."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SEGMENT_BYTES
+        filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // SEGMENT_BYTES
         starts = run_starts(filled)
         for start, end in zip(starts, [*starts[1:], len(filled)]):
             yield batch.slice(start, end - start)
