@@ -36,7 +36,7 @@ _SCORES = pa.schema(
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, order: int = 2, min_count: int = 2, prior: float = 100.0
+    docs: DataFrame, target_ids: DataFrame, order: int = 2, min_count: int = 2, prior: float = 2000.0
 ) -> DataFrame:
     """Say how much each document resembles those named in ``target_ids``; a lower ``score`` is closer.
 
@@ -94,8 +94,8 @@ class _Ngrams:
         self._tokens = Ragged.of_sizes(np.insert(words, texts.words.offsets[1:], _END), texts.words.sizes() + 1)
         self._owners, self._firsts = self._tokens.owners(), self._tokens.offsets[:-1]
         hashes = [self._tokens.values]
-        for _ in range(1, order):
-            hashes.append(scramble(combine(self._previous(hashes[-1], _START), hashes[0])))
+        for context in range(1, order):
+            hashes.append(scramble(combine(self._previous(hashes[-1], _START + context), hashes[0])))
         self._keys, codes = np.unique(np.concatenate([*hashes, [_ANY_TOKEN]]), return_inverse=True)
         self._codes, self._any_token = np.split(codes[:-1].astype(np.int32), order), codes[-1]
 
