@@ -60,7 +60,8 @@ def _homes(records: DataFrame) -> DataFrame:
     links = records.select("record_id", "record_type", F.explode("concurrent_to").alias("named"))
     captures = records.where(is_capture).select(F.col("record_id").alias("named"), F.lit(True).alias("found"))
     outward = materialize(links.where(~is_capture).drop("record_type").join(captures.distinct(), "named", "left"))
-    direct = outward.where("found").select("record_id", "named").union(links.where(is_capture).select("named", "record_id"))
+    named_by_captures = links.where(is_capture).select("named", "record_id")
+    direct = outward.where("found").select("record_id", "named").union(named_by_captures)
     direct = direct.groupBy("record_id").agg(F.min("named").alias("capture_id"))
     indirect = outward.where(F.col("found").isNull()).join(direct.toDF("named", "capture_id"), "named")
     ranked = direct.withColumn("steps", F.lit(1)).union(indirect.select("record_id", "capture_id", F.lit(2)))

@@ -169,7 +169,8 @@ class _ItemIndex:
         values = minhashes(texts.values, starts, partition.hashes).ravel()
         probes = np.flatnonzero(self._may_be_indexed[_slots(values)])
         first, last = (np.searchsorted(partition.values, values[probes], side) for side in ("left", "right"))
-        agreeing = sorted_set(np.repeat(rows.take(probes, mode="wrap"), last - first) << 32 | ranges(first, last - first))
+        hit_rows = np.repeat(rows[probes % max(len(rows), 1)], last - first)
+        agreeing = sorted_set(hit_rows << 32 | ranges(first, last - first))
         pairs, agreed = np.unique(agreeing >> 32 << 32 | partition.items[agreeing & 0xFFFFFFFF], return_counts=True)
         return (divmod(pair, 1 << 32) for pair in pairs[agreed >= partition.needed].tolist())
 

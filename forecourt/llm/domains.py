@@ -32,10 +32,11 @@ class DomainClassifier:
         Tokens are words between ASCII white space. A text without known words has the priors.
         """
         domains = range(len(self.priors))
-        tokens = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("version"), "text")
-        tokens = tokens.select("doc_id", "version", F.posexplode_outer(split_words(F.col("text"))).alias("place", "word"))
         sums = (
-            tokens.withColumn("word", F.xxhash64(F.lower("word")))
+            id_and_text(docs)
+            .withColumn("version", F.xxhash64("text"))
+            .select("doc_id", "version", F.posexplode_outer(split_words(F.col("text"))).alias("place", "word"))
+            .withColumn("word", F.xxhash64(F.lower("word")))
             .join(F.broadcast(self.words), "word", "left")
             .groupBy("doc_id", "version")
             .agg(
@@ -48,12 +49,11 @@ class DomainClassifier:
             F.col(f"log_{domain}") / F.col("rows") + math.log(prior) if prior else F.lit(None).cast("double")
             for domain, prior in enumerate(self.priors)
         ]
-        scored = sums.withColumn("best", F.array_max(F.array(*logits)))
-        odds = [F.zeroifnull(F.exp(logit - F.col("best"))).alias(f"odds_{domain}") for domain, logit in enumerate(logits)]
-        weighed = scored.select("doc_id", "version", "rows", F.expr("tokens div rows").alias("n_tokens"), *odds)
-        total = F.greatest(sum(F.col(f"odds_{domain}") for domain in domains), F.lit(1.0))
-        shares = F.array(*(F.col(f"odds_{domain}") / total for domain in domains))
-        return weighed.select("doc_id", "version", "rows", "n_tokens", shares.alias("posteriors"))
+        odds = {f"odds_{domain}": F.zeroifnull(F.exp(logit - F.col("best"))) for domain, logit in enumerate(logits)}
+        weighed = sums.withColumn("best", F.array_max(F.array(*logits))).withColumns(odds)
+        total = F.greatest(sum(map(F.col, odds)), F.lit(1.0))
+        shares = F.array(*(F.col(name) / total for name in odds)).alias("posteriors")
+        return weighed.select("doc_id", "version", "rows", F.expr("tokens div rows").alias("n_tokens"), shares)
 
 
 def fit_domain_classifier(

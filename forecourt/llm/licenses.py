@@ -60,7 +60,8 @@ def scan_licenses(
         F.col("doc_id").alias("license_doc_id"),
         best["similarity"].alias("similarity"),
     )
-    placed = scanned.withColumns({"own": F.when(is_license_file | best.isNotNull(), own), "directory": _directory(path)})
+    own = F.when(is_license_file | best.isNotNull(), own)
+    placed = scanned.withColumns({"own": own, "directory": _directory(path)})
     inherited = _inherited(placed.where(F.col("own").isNull()), placed.where(is_license_file))
     decided = lookup(placed, inherited, ["directory"]).withColumn("decision", F.coalesce("own", "inherited"))
     return decided.select("doc_id", "path", "decision.*", "notices")

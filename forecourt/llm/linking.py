@@ -50,9 +50,9 @@ def describe_set(
     """
     data = shingles.tobytes()
     fields = {"digest": hashlib.blake2b(data, digest_size=16).digest()}
-    if signature is None:
-        return fields
-    return fields | {"shingles": data, "signature": signature.view(np.int64), "matches": matches, "home": int(home) >> 1}
+    if signature is not None:
+        fields.update(shingles=data, signature=signature.view(np.int64), matches=matches, home=home.view(np.int64))
+    return fields
 
 
 def exact_share(threshold: float) -> Fraction:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +81,12 @@ def remove_repeated_passages(
     A null text stays null. Rows without an id are returned unchanged, and rows with one id take nothing from
     each other. Texts are read whole, no rows give no rows, and other columns are ignored.
     """
-    shape = tune_bands(threshold, recall)
+    bands, rows = tune_bands(threshold, recall)
+    paragraphs = partial(_Paragraphs, width=width, bands=bands, rows=rows)
     versioned = id_and_text(docs).withColumn("version", F.xxhash64("text"))
     blocks = Blocks(versioned.where(F.col("doc_id").isNotNull()))
-    counts = blocks.totals(lambda block: np.unique(_Paragraphs(block, width, *shape).keys, return_counts=True))
-    colliding = blocks.apply(lambda block, totals: _Paragraphs(block, width, *shape).colliding(totals), _COLLIDING, counts)
+    counts = blocks.totals(lambda block: np.unique(paragraphs(block).keys, return_counts=True))
+    colliding = blocks.apply(lambda block, totals: paragraphs(block).colliding(totals), _COLLIDING, counts)
     colliding = materialize(colliding, free_shuffles=True)
     clusters = link_sets(colliding.withColumnRenamed("doc_id", "member"), threshold, pack_sets).drop("n_links")
     clustered = lookup(colliding.select(*_PLACE_FIELDS, "digest"), clusters, ["digest"], "inner")

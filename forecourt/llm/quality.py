@@ -135,8 +135,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(_WINDOW_WORDS)))
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1), window))
     return _let(_let(windows, repeated_starts), covered)

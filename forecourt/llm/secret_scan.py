@@ -49,7 +49,7 @@ RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)\bbearer ([\w.~+/-]+=*)", group=1, min_length=32),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", group=1, min_length=3),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:[^-]|-(?!----))*+-----END \1-----"),
 )
 
 _POSITIONS = ("start", "end", "secret_start", "secret_end")

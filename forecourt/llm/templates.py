@@ -98,8 +98,8 @@ class ChatTemplate:
         total = len(messages) if total is None else total
         names, out = {}, Rendering()
         self._header(names, Rendering() if first else out)
-        for index, message in enumerate(messages, first):
-            loop = {"index0": index, "index": index + 1, "first": not index, "last": index + 1 == total, "length": total}
+        for index, message in enumerate(messages, first + 1):
+            loop = {"index0": index - 1, "index": index, "first": index == 1, "last": index == total, "length": total}
             turn = {"role": message["role"], "content": message["content"]}
             self._turn(names | {self._variable: turn, "loop": loop}, out)
         if first + len(messages) == total:

@@ -71,12 +71,12 @@ class _Windows:
         rows = self.rows[repeated[firsts]]
         first_words = self._starts[repeated[firsts]] - self._words.offsets[rows]
         last_words = first_words + np.diff(firsts, append=len(repeated)) + self._size - 2
-        found = []
-        for row, runs in groupby(zip(rows, first_words, last_words, np.minimum.reduceat(holders, firsts)), itemgetter(0)):
+        runs, found = zip(rows, first_words, last_words, np.minimum.reduceat(holders, firsts)), []
+        for row, of_document in groupby(runs, itemgetter(0)):
             document = self._block.slice(row, 1).to_pylist()[0]
-            words = list(_WORD_AND_SPACES.finditer(document["text"]))
-            for _, first, last, holder in runs:
-                found.append(document | {"start": words[first].start(), "end": words[last].end(), "first_doc_id": holder})
+            words = [word.span() for word in _WORD_AND_SPACES.finditer(document["text"])]
+            for _, first, last, holder in of_document:
+                found.append(document | {"start": words[first][0], "end": words[last][1], "first_doc_id": holder})
         return pa.Table.from_pylist(found, _REPEATS)
 
 
