@@ -99,16 +99,21 @@ def top_categories(rows: DataFrame, column: str, limit: int) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("listings")).orderBy(F.desc("listings"), column).limit(limit)
 
 
-def bucket_rare_categories(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """Add ``<column>_reduced``, which is ``Other`` for all but the ``limit`` most frequent values."""
-    kept = [row[column] for row in top_categories(rows, column, limit).collect()]
+def frequent_models(listings: DataFrame, limit: int = TOP_MODELS) -> list[str]:
+    """The most frequent models among priced listings."""
+    priced = fill_categoricals(drop_incomplete(listings, ["price"]), ["model"])
+    return [row.model for row in top_categories(priced, "model", limit).collect()]
+
+
+def bucket_rare_categories(rows: DataFrame, column: str, kept: Sequence[str]) -> DataFrame:
+    """Add ``<column>_reduced``, which is ``Other`` for all but the ``kept`` values."""
     return rows.withColumn(f"{column}_reduced", F.when(F.col(column).isin(kept), F.col(column)).otherwise(OTHER))
 
 
 def comparison_rows(listings: DataFrame, as_of_year: int = AS_OF_YEAR, top_models: int = TOP_MODELS) -> DataFrame:
     """Every priced listing with its id, the ``COMPARISON`` features, its title and its price."""
     filled = fill_categoricals(drop_incomplete(listings, ["price"]), [*PREDICTOR.categories, "title"])
-    derived = bucket_rare_categories(filled, "model", top_models).withColumns(
+    derived = bucket_rare_categories(filled, "model", frequent_models(listings, top_models)).withColumns(
         {
             "age": derive_age(F.col("year"), as_of_year),
             "mileage": F.col("mileage_km").cast("double"),

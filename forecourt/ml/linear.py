@@ -14,6 +14,8 @@ from forecourt.sources.storage import materialize
 
 # MLlib solves the normal equations up to this many unknowns.
 MAX_DIRECT_UNKNOWNS = 4096
+MAX_STEPS = 5000
+
 _ROUNDING_ERROR = 1e-14
 
 
@@ -56,7 +58,9 @@ def fit_level_effects(rows: DataFrame, factors: Sequence[str], target: str) -> D
     """Explain the target as its ``mean`` plus one ``effect`` per ``factor`` and ``level``.
 
     Minimises the squared errors plus the squared effects. Rows with equal levels are first merged
-    into one weighted row, which leaves the solution unchanged.
+    into one weighted row, which leaves the solution unchanged. That solution is unique, so it is the same
+    whether MLlib solves for it directly or, with many levels, by iteration. Raises ``ArithmeticError`` if
+    the iteration does not converge.
     """
     weight = F.col("weight")
     cells = materialize(rows.groupBy(*factors).agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
@@ -99,7 +103,10 @@ def _ridge_predictions(design: DataFrame, asked: DataFrame) -> DataFrame:
         standardization=False,
         weightCol="weight",
         predictionCol="effect",
-        maxIter=5000,
+        maxIter=MAX_STEPS,
         tol=1e-15,
     )
-    return ridge.fit(design.union(anchor)).transform(asked)
+    model = ridge.fit(design.union(anchor))
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise ArithmeticError(f"The effects of {unknowns} levels did not converge in {MAX_STEPS} steps.")
+    return model.transform(asked)

@@ -1,71 +1,104 @@
 """Price models as MLlib pipelines, which can be saved, loaded and applied to streams.
 
-A pipeline holds its own feature preparation and consists of built-in stages only. Listings that
-fall into the same bins are merged before the trees are grown, so every listing counts, yet the many
-passes of MLlib run over a table that stops growing with the data.
+A pipeline holds its own feature preparation and consists of built-in stages only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
-from itertools import product
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel, Predictor, Transformer
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import stable_sum
-from forecourt.ml.binning import BINS, adding, bin_columns, fit_bins
-from forecourt.ml.features import PREDICTOR, SEED, FeatureSet, predictor_rows
-from forecourt.ml.learners import Forest, Learner
-from forecourt.sources.storage import is_finished, mark_finished, materialize
+from forecourt.ml.encoding import adding, fit_encoding
+from forecourt.ml.features import PREDICTOR, FeatureSet, fit_medians, predictor_rows
+from forecourt.ml.learners import DEEPEST_TREE, Forest, Learner
+from forecourt.sources.storage import enable_checkpoints, is_finished, mark_finished
 
-# Every scoring task holds the whole forest, and the depth is what bounds its size.
-PREDICTOR_FOREST = Forest(trees=200, max_depth=8, min_leaf_rows=5)
+PREDICTOR_TREES = 200
 
-_DEEPEST_MLLIB_TREE = 30
-_LARGEST_MLLIB_LEAF_SHARE = 0.499
-_ROWS_PER_COMBINATION = 5
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 100_000
 _CONCURRENT_FITS = 6
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def fit_predictor(
+    training: DataFrame, max_depth: int = DEEPEST_TREE, features: FeatureSet = PREDICTOR
+) -> PipelineModel:
+    """The forest that gives fair prices.
+
+    At full depth it has about 250 nodes per training row, and the driver and every executor hold all of them.
+    ``max_depth`` bounds that size.
+    """
+    return fit_price_model(training, Forest(PREDICTOR_TREES, max_depth), features)
 
 
 def fit_price_model(
     training: DataFrame,
-    learner: Learner = PREDICTOR_FOREST,
+    learner: Learner,
     features: FeatureSet = PREDICTOR,
     *,
     log_target: bool = False,
+    impute: bool = False,
 ) -> PipelineModel:
-    """Fit a learner on ``price`` or on ``ln(1 + price)``; either way the model gives prices.
+    """Fit one learner; see ``prepared``."""
+    with prepared(training, features, log_target=log_target, impute=impute) as fit:
+        return fit(learner)
+
 
-    No feature may be null. The model does not depend on the order in which the rows are stored.
+@contextmanager
+def prepared(
+    training: DataFrame, features: FeatureSet, *, log_target: bool, impute: bool
+) -> Iterator[Callable[[Learner], PipelineModel]]:
+    """Encode and cache training rows once, and yield a function that fits any learner on all of them.
+
+    The label is ``price`` or ``ln(1 + price)``; either way a model gives prices. With ``impute`` it fills missing
+    numbers with their training medians, and without it no training number may be missing. No category may be
+    null. A model does not depend on the order in which the rows are stored.
     """
-    price = F.col("price").cast("double")
-    count, low, high = training.agg(F.count("*"), F.min(price), F.max(price)).first()
+    training = training.select(*features.names, F.col("price").cast("double"))
+    count, low, high = training.agg(F.count("*"), F.min("price"), F.max("price")).first()
     if not count:
-        return PipelineModel([adding("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
-
-    binning = fit_bins(training, features)
-    binned = PipelineModel(binning).transform(training.select(*features.names, "price"))
-    assembler = VectorAssembler(inputCols=bin_columns(features), outputCol="features", handleInvalid="keep")
-    merged = _merged_rows(binned, bin_columns(features), F.log1p(price) if log_target else price)
-    trees = _grow_trees(merged, assembler, _regressor(learner, count))
+        yield lambda learner: PipelineModel([adding("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
+        return
 
-    complete = " AND ".join(f"abs(double({name})) < double('inf')" for name in features.numbers)
+    fills = dict.fromkeys(features.numbers, 0.0) | fit_medians(training, features.numbers) if impute else {}
+    encoding = fit_encoding(training, features, fills)
+    complete = " AND ".join(f"{name}_input IS NOT NULL" for name in features.numbers)
     estimate = f"greatest({low!r}D, least({high!r}D, {'expm1(prediction)' if log_target else 'prediction'}))"
     finish = adding(f"CASE WHEN {complete} THEN {estimate} END AS estimate", f"{count}L AS training_rows")
-    return PipelineModel([*binning, assembler, trees, finish])
+
+    enable_checkpoints(training.sparkSession)
+    dealt = training.repartition(_task_count(training.sparkSession, count), *training.columns)
+    encoded = PipelineModel(list(encoding.stages)).transform(dealt.sortWithinPartitions(*training.columns))
+    label = F.log1p("price") if log_target else F.col("price")
+    vectors = encoded.select(F.col("features").alias("features", metadata=encoding.metadata), label.alias("label"))
+    vectors.persist()
+    try:
+        yield lambda learner: PipelineModel([*encoding.stages, learner.regressor().fit(vectors), finish])
+    finally:
+        vectors.unpersist()
+
+
+def first_rounds(spark: SparkSession, model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model that boosting had built after fewer rounds."""
+    *preparation, boosted, finish = model.stages
+    whole, head = boosted._java_obj, spark._jvm.java.util.Arrays.copyOf
+    trees, weights = head(whole.trees(), rounds), head(whole.treeWeights(), rounds)
+    shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights)
+    return PipelineModel([*preparation, GBTRegressionModel(shorter), finish])
 
 
 def score_listings(model: PipelineModel, cars: DataFrame, into: str = "fair_price") -> DataFrame:
@@ -79,79 +112,30 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     mark_finished(spark, path)
 
 
-def trained_once(spark: SparkSession, model_dir: str, listings: DataFrame) -> PipelineModel:
+def trained_once(spark: SparkSession, model_dir: str, listings: DataFrame, max_depth: int) -> PipelineModel:
     """Load the predictor from ``model_dir``, after training and saving it if it is not there yet."""
     if not is_finished(spark, model_dir):
-        save_model(spark, fit_price_model(predictor_rows(listings)), model_dir)
+        save_model(spark, fit_predictor(predictor_rows(listings), max_depth), model_dir)
     return PipelineModel.load(model_dir)
 
 
-def union_of_fits(spark: SparkSession, fit_and_score: Callable[[Item], DataFrame], items: Iterable[Item]) -> DataFrame:
-    """Fit and apply one model per item, several at a time, since one fit leaves cores idle between its passes."""
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """Work on a few items at a time, since one fit leaves cores idle between its passes. Results keep their order."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit_and_score), item) for item in items]
-        return reduce(DataFrame.unionByName, (fit.result() for fit in fits))
+        pending = deque()
+        for item in items:
+            pending.append(pool.submit(inheritable_thread_target(spark)(work), item))
+            if len(pending) > 4 * _CONCURRENT_FITS:
+                yield pending.popleft().result()
+        yield from (future.result() for future in pending)
 
 
-def fit_and_estimate(
-    training: DataFrame,
-    asked: DataFrame,
-    keys: Sequence[str],
-    features: FeatureSet,
-    learners: Sequence[Learner],
-    *,
-    log_target: bool,
-) -> DataFrame:
-    """Like ``segments.fit_and_estimate``, with one MLlib fit per learner and key. Meant for a few keys, as of folds."""
-
-    def estimate(unit: tuple[Row, int]) -> DataFrame:
-        key, index = unit
-        of_key = reduce(lambda test, name: test & (F.col(name) == key[name]), keys, F.lit(True))
-        model = fit_price_model(training.where(of_key), learners[index], features, log_target=log_target)
-        scored = score_listings(model, asked.where(of_key).withColumn("learner", F.lit(index)), "estimate")
-        return scored.where(F.col("training_rows") > 0).drop("training_rows", *features.names)
-
-    key_values = training.select(*keys).distinct().collect() or [Row(**dict.fromkeys(keys))]
-    return union_of_fits(training.sparkSession, estimate, product(key_values, range(len(learners))))
-
-
-def _regressor(learner: Learner, rows: int) -> Predictor:
-    depth = _DEEPEST_MLLIB_TREE if learner.max_depth is None else learner.max_depth
-    shared = {
-        "maxDepth": depth,
-        "maxBins": BINS,
-        "minWeightFractionPerNode": min((learner.min_leaf_rows - 0.5) / rows, _LARGEST_MLLIB_LEAF_SHARE),
-        "weightCol": "weight",
-        "seed": SEED,
-    }
-    if isinstance(learner, Forest):
-        strategy = "0.5" if learner.split_features == "half" else learner.split_features
-        return RandomForestRegressor(numTrees=learner.trees, featureSubsetStrategy=strategy, **shared)
-    return GBTRegressor(maxIter=learner.rounds, stepSize=learner.learning_rate, **shared)
-
-
-def _merged_rows(binned: DataFrame, bins: Sequence[str], label: Column) -> DataFrame:
-    """A few weighted rows per combination of bins. A tree cannot tell apart the listings behind them anyway.
-
-    A forest resamples rows, and would leave a single one out of a third of its trees, whatever its weight.
-    """
-    listings = F.count("*")
-    parts = F.least(listings, F.lit(_ROWS_PER_COMBINATION))
-    combinations = binned.groupBy(*bins).agg(
-        (stable_sum(label) / listings).alias("label"), (listings / parts).alias("weight"), parts.alias("parts")
-    )
-    return combinations.withColumn("part", F.explode(F.sequence(F.lit(1), "parts"))).select(*bins, "label", "weight")
-
-
-def _grow_trees(merged: DataFrame, assembler: VectorAssembler, regressor: Predictor) -> Transformer:
-    rows, bins = materialize(merged), assembler.getInputCols()
-    # Every task sends a histogram per tree node, so a small input is better off with few tasks.
-    size = rows.count()
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_TASK)
-    dealt = rows.repartition(max(busy_cores, math.ceil(size / _MAX_ROWS_PER_TASK)), *bins).sortWithinPartitions(*bins)
-    # Without the assembler's metadata, MLlib takes the bins as ordered numbers and not as categories.
-    vectors = assembler.transform(dealt).withMetadata("features", {}).drop(*bins).persist()
-    try:
-        return regressor.fit(vectors)
-    finally:
-        vectors.unpersist()
+def union_of_fits(spark: SparkSession, fit_and_score: Callable[[Item], DataFrame], items: Iterable[Item]) -> DataFrame:
+    """Fit and apply one model per item, side by side."""
+    return reduce(DataFrame.unionByName, side_by_side(spark, fit_and_score, items))
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """Every task sends a histogram per tree node, so a small input is better off with few tasks."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
+    return max(busy_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))

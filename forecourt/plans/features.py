@@ -9,7 +9,7 @@ from forecourt.ml import features
 from forecourt.ml.evaluation import regression_metrics
 from forecourt.ml.features import AS_OF_YEAR, COMPARISON, PREDICTOR, SEED, TOP_MODELS, is_training
 from forecourt.operators.joins import lookup
-from forecourt.sources.storage import output_folder, write_table
+from forecourt.sources.storage import output_folder, releases_scratch, write_table
 from forecourt.sources.tables import read_requests, read_table
 
 
@@ -52,16 +52,17 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _stored_vocabulary(_split_rows(spark, data_dir), output_folder(spark, out_dir))
 
 
+@releases_scratch
 def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each listing's vector of scaled numbers and category indicators, and list its entries.
 
-    Writes ``vectors``, with price and split, and the ``scales`` and ``vocabulary`` behind them.
+    Writes ``vectors``, with price, split and named entries, and the ``scales`` and ``vocabulary`` behind them.
     """
     folder = output_folder(spark, out_dir)
     rows = _split_rows(spark, data_dir)
     assembled = features.assemble_features(_standardized(rows, folder), _stored_vocabulary(rows, folder), COMPARISON)
-    write_table(assembled.select("listing_id", "split", "price", "features"), f"{folder}/vectors")
-    return assembled.select("listing_id", F.inline_outer("entries"))
+    vectors = write_table(assembled.select("listing_id", "split", "price", "features", "entries"), f"{folder}/vectors")
+    return vectors.select("listing_id", F.inline_outer("entries"))
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The price models obey their laws and beat simple baselines on listings they have not seen."""
 
+import json
 import math
+from datetime import UTC, datetime
 from statistics import mean, median, quantiles
 
 import pyarrow.parquet as pq
@@ -8,11 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from forecourt.ml import binning
+from forecourt.ml import predictor
 from forecourt.ml.features import PREDICTOR, cars_to_price, predictor_rows
-from forecourt.ml.learners import Boosting, Forest
-from forecourt.ml.predictor import fit_price_model, save_model, score_listings
-from forecourt.plans import features, features_sql, pricing, validation
+from forecourt.ml.learners import Forest
+from forecourt.ml.predictor import fit_predictor, fit_price_model, save_model, score_listings
+from forecourt.plans import features, features_sql, feeds, pricing, validation
 from forecourt.sources.tables import read_requests, read_table
 from forecourt.streaming.prices import stream_price_requests
 from tests.support import brute_cards, brute_merge
@@ -23,6 +25,14 @@ from tests.support.tables import Tables
 COMPLETE = "price IS NOT NULL AND year IS NOT NULL AND mileage_km IS NOT NULL"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def fewer_trees():
+    """The predictor at its full depth, with a tenth of its trees."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(predictor, "PREDICTOR_TREES", predictor.PREDICTOR_TREES // 10)
+        yield
+
+
 def split_listings(tables, condition=COMPLETE):
     rows = tables.sql(
         f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE {condition}"
@@ -52,11 +62,12 @@ def median_error(rows, estimate):
     return median(abs(row["price"] - row.get(estimate, estimate)) for row in rows)
 
 
-@pytest.mark.parametrize("full_depth", [False, True])
-def test_requests_get_prices_that_follow_the_market(spark, sample, full_depth):
+@pytest.mark.parametrize("job", [pricing.estimate_fair_prices, pricing.envelopes_to_fair_prices])
+def test_requests_get_prices_that_follow_the_market(spark, sample, job):
     training = sample.sql(f"FROM market_listings WHERE {COMPLETE}")
-    result = pricing.estimate_fair_prices(spark, sample.path, full_depth=full_depth)
-    answers = joined(result, sample.records("price_requests"), "request_id")
+    if job is pricing.envelopes_to_fair_prices:
+        training = rows_of(feeds.predictor_frame(spark, sample.path))
+    answers = joined(job(spark, sample.path), sample.records("price_requests"), "request_id")
 
     assert {row["training_rows"] for row in answers} == {len(training)}
     assert all((row["fair_price"] is not None) == is_answerable(row) for row in answers)
@@ -146,24 +157,38 @@ def test_a_model_ignores_row_order_and_survives_saving(spark, awkward, tmp_path)
     assert_same_rows(*(score_listings(model, cars).select("request_id", "fair_price") for model in models), tolerance=0)
 
 
-def test_merged_copies_keep_their_weight(spark):
+def test_every_copy_of_a_listing_counts(spark):
     cars = [(2020, "Arlo", 30_000)] * 90 + [(2020, "Lo", 20_000)] * 10
     cars += [(2010, "Arlo", 6_000), (2010, "Arlo", 3_000)] * 20
     listings = spark.createDataFrame(cars, "year int, model string, price long")
     listings = predictor_rows(listings.withColumn("mileage_km", F.lit(1)))
     stumps = Forest(trees=200, max_depth=1)
     priced = score_listings(fit_price_model(listings, stumps), listings).groupBy("year").avg("fair_price")
-    # Resampling blurs the means a little. Without weights, the first would be 25,000.
+    # Resampling blurs the means a little. If copies counted once, the first would be 25,000.
     assert dict(priced.collect()) == pytest.approx({2020: 29_000, 2010: 4_500}, abs=500)
 
 
-def test_a_feature_with_only_rare_values_is_ignored(spark, monkeypatch):
-    monkeypatch.setattr(binning, "MAX_VALUES", 8)
-    year = 2010 + F.col("id") % 2 * 10
-    columns = {"year": year, "price": year * 10, "mileage_km": F.lit(1), "province_city": F.col("id").cast("string")}
-    listings = predictor_rows(spark.range(100).withColumns(columns))
-    priced = score_listings(fit_price_model(listings, Boosting(rounds=1)), listings).groupBy("year").avg("fair_price")
-    assert dict(priced.collect()) == pytest.approx({2010: 20_100, 2020: 20_200})
+def test_a_rare_model_among_hundreds_gets_its_own_price(spark):
+    number = F.when(F.col("id") < 12, 700).otherwise(F.col("id") % 1500 * 2 + 1)
+    columns = {"model": number.cast("string"), "price": 5000 + 10 * number, "year": F.lit(2020), "mileage_km": F.lit(1)}
+    listings = predictor_rows(spark.range(24_000).withColumns(columns))
+    priced = score_listings(fit_predictor(listings), listings.drop("id").distinct()).collect()
+    assert len(priced) == 1501 and [row.fair_price for row in priced] == pytest.approx([row.price for row in priced])
+
+
+def test_a_single_listing_prices_every_car(spark, awkward):
+    listing = predictor_rows(spark.sql("SELECT 900 AS price, 2020 AS year, 1 AS mileage_km"))
+    priced = score_listings(fit_predictor(listing), cars_to_price(read_requests(spark, awkward.path)))
+    assert {row.fair_price for row in priced.collect()} == {900, None}
+
+
+def test_envelope_files_train_the_predictor_without_their_huge_numbers(spark, awkward, tmp_path):
+    cars = [{"price": price, "year": 2020, "mileage_km": "10"} for price in (700, 700, 900, 1e19, "-1e999", None)]
+    (tmp_path / "merged.json").write_text(json.dumps({"brand": "velmora", "listings": cars}, indent=2))
+    answers = pricing.envelopes_to_fair_prices(spark, awkward.path, feeds=[tmp_path / "merged.json"])
+    for row in joined(answers, awkward.records("price_requests"), "request_id"):
+        assert (row["training_rows"], row["rejected_rows"]) == (3, 2)
+        assert_priced_within(row, [700, 900])
 
 
 def test_saved_model_prices_crawled_listings_without_training_data(spark, sample, tmp_path):
@@ -277,6 +302,25 @@ def test_boosted_trees_rank_prices_and_ignore_test_prices(spark, sample, tmp_pat
     assert_same_rows(again.drop("price"), scored)
 
 
+@pytest.mark.parametrize("job", [validation.forest_holdout_prices, pricing.fair_price_ranges])
+def test_forests_ignore_test_prices(spark, small_sample, tmp_path, job):
+    held_out = {row["listing_id"] for row in split_listings(small_sample, "price > 0")[1]}
+    listings = small_sample.rows("market_listings")
+    altered = [row | {"price": 900_000} if row["listing_id"] in held_out else row for row in listings]
+    again = job(spark, Tables.create(tmp_path, market_listings=altered).path)
+    assert_same_rows(again.drop("price"), job(spark, small_sample.path))
+
+
+def test_backtest_cannot_foresee_a_jump_in_prices(spark, tmp_path):
+    listings = [
+        {"listing_id": number, "listed_at": datetime(2025, month, 9, tzinfo=UTC), "price": 10**month * 100}
+        | {"year": 2020 + month, "mileage_km": 1}
+        for number, month in enumerate([1, 2] * 30)
+    ]
+    [february] = validation.monthly_backtest(spark, Tables.create(tmp_path, market_listings=listings).path).collect()
+    assert (february.train_rows, february.model_error) == (30, pytest.approx(9000))
+
+
 def test_price_per_km_flatters_the_forest(spark, sample):
     training, test = split_listings(sample, "price >= 0")
     typical = median(row["price"] for row in training)

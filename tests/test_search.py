@@ -1,4 +1,4 @@
-"""The segment learners, the search over their settings, and the comparison built on both."""
+"""The search over tree settings, and the comparison and the saved models that are built on it."""
 
 import json
 import math
@@ -7,99 +7,47 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml import PipelineModel
 
-from forecourt.ml import segments
-from forecourt.ml.features import COMPARISON, FeatureSet, log_price_rows
+from forecourt.ml.features import COMPARISON, cars_to_price, log_price_rows
 from forecourt.ml.learners import Boosting, Forest
-from forecourt.ml.search import BOOSTING_SPACE, ENGINES, FOREST_SPACE, Experiment, SearchSpace
-from forecourt.ml.trees import Segment
+from forecourt.ml.predictor import first_rounds, prepared, score_listings
+from forecourt.ml.search import BOOSTING_SPACE, FOREST_SPACE, SearchSpace, cross_validate
 from forecourt.plans import comparison, features_sql
 from forecourt.sources.tables import read_table
-from tests.support.compare import assert_same_rows, grouped, rows_of
+from tests.support.compare import assert_same_rows, grouped, rank_correlation, rows_of
 from tests.support.tables import Tables
 
+ONLY_THE_MEAN = {"leaves": 1, "rounds": 1}
+SMALL_SPACES = {
+    "random_forest": SearchSpace(Forest, {"trees": (6, 9), "max_depth": (5, 7), "split_features": ("sqrt", "half")}, 2),
+    "boosted_trees": SearchSpace(Boosting, {"leaves": (15, 31), "rounds": (3, 6), "min_leaf_rows": (5,)}, 2),
+}
 
-def labelled_rows(tables):
-    return tables.sql(
-        f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE price >= 0"
-    )
 
+@pytest.fixture(autouse=True)
+def small_searches(monkeypatch):
+    monkeypatch.setattr(comparison, "LEARNERS", SMALL_SPACES)
 
-def exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows):
-    """The training rows' estimates from a tree that tries every possible split."""
 
-    def squared_error(side):
-        return np.sum(weights[side] * (labels[side] - np.average(labels[side], weights=weights[side])) ** 2)
-
-    sides = [
-        column == value if is_category else column <= value
-        for column, is_category in zip(vectors.T, categorical)
-        for value in np.unique(column)
-    ]
-    allowed = [side for side in sides if min(weights[side].sum(), weights[~side].sum()) >= min_leaf_rows]
-    estimates = np.full(len(labels), np.average(labels, weights=weights))
-    if depth and allowed:
-        best = min(allowed, key=lambda side: squared_error(side) + squared_error(~side))
-        for side in (best, ~best):
-            estimates[side] = exhaustive_tree(
-                vectors[side], labels[side], weights[side], categorical, depth - 1, min_leaf_rows
-            )
-    return estimates
-
-
-class NoResampling(np.random.Generator):
-    def poisson(self, lam, size):
-        return np.broadcast_to(lam, size)
-
-
-@pytest.mark.parametrize(("depth", "min_leaf_rows"), [(1, 1), (3, 20), (8, 1), (8, 5)])
-def test_a_tree_makes_the_best_split_at_every_node(depth, min_leaf_rows):
-    random = np.random.default_rng(depth)
-    vectors, categorical = random.integers(0, [100, 6, 12], (220, 3)).astype(float), [False, True, False]
-    labels = vectors[:, 0] / 50 + (vectors[:, 1] == 2) + random.normal(size=len(vectors))
-    weights = random.integers(1, 4, len(vectors)).astype(float)
-    segment = Segment(vectors, labels, weights, vectors, categorical)
-    expected = exhaustive_tree(vectors, labels, weights, categorical, depth, min_leaf_rows)
-    for one_tree in (Boosting(2**depth, 1.0, 1, min_leaf_rows), Forest(3, depth, min_leaf_rows)):
-        np.testing.assert_allclose(segment.estimate(one_tree, NoResampling(np.random.PCG64())), expected)
-
-
-@pytest.mark.parametrize("learner", [Forest(trees=50), Forest(50, 10, 3, "half"), Boosting(rounds=60, min_leaf_rows=5)])
-def test_ensembles_learn_an_interaction(learner):
-    random = np.random.default_rng(0)
-    vectors = np.column_stack([random.random((3000, 3)), random.integers(0, 5, 3000)])
-    truth = np.sin(6 * vectors[:, 0]) + 2 * vectors[:, 1] * (vectors[:, 3] == 1)
-    segment = Segment(
-        vectors[500:], truth[500:] + random.normal(0, 0.1, 2500), np.ones(2500), vectors[:500], [False] * 3 + [True]
+def labelled_rows(tables):
+    return tables.sql(
+        f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE price >= 0"
     )
-    assert np.mean((segment.estimate(learner, seed=1) - truth[:500]) ** 2) < 0.05 * truth.var()
-
 
-def test_a_flood_of_copies_is_cut_into_bounded_segments(spark, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_SEGMENT_ROWS", 100)
-    monkeypatch.setattr(segments, "MAX_ASKED_ROWS", 500)
-    mileage = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(9000).select("id", F.lit("one").alias("brand"), mileage.alias("mileage"), mileage.alias("price"))
-    inputs, segment_mean = FeatureSet(("mileage",), ("brand",)), Boosting(rounds=0)
 
-    result = segments.fit_and_estimate(rows, rows, [], inputs, [segment_mean, Forest(trees=5)], log_target=False)
+@pytest.mark.parametrize(("space", "draws"), [(FOREST_SPACE, 6), (BOOSTING_SPACE, 8)])
+def test_full_searches_draw_distinct_points_of_their_grids_repeatably(space, draws):
+    drawn = space.candidates()
+    assert len(set(drawn)) == draws and drawn == space.candidates() != space.candidates(seed=1)
+    assert all(getattr(candidate, name) in values for candidate in drawn for name, values in space.values.items())
 
-    by_learner = grouped(rows_of(result.withColumn("task", F.spark_partition_id())), "learner")
-    means, estimates = by_learner[0,], by_learner[1,]
-    assert sorted(row["id"] for row in means) == sorted(row["id"] for row in estimates) == list(range(9000))
-    assert max(len(grouped(segment, "price")) for segment in grouped(means, "estimate").values()) <= 100
-    assert max(abs(row["estimate"] - row["price"]) for row in estimates) < 10
-    copies = grouped(estimates, "price")[0,]
-    assert len(grouped(copies, "estimate")) == 1 < len(grouped(copies, "task"))
 
-
-def test_both_engines_agree_on_what_settings_are_worth(spark, sample):
-    rows = log_price_rows(read_table(spark, sample.path, "market_listings").where("price BETWEEN 500 AND 100000"))
-    candidates = [Forest(trees=10, max_depth=1), Forest(trees=10, max_depth=6, min_leaf_rows=5)]
-    by_segments, by_mllib = (Experiment(rows, COMPARISON, engine).cross_validate(candidates) for engine in ENGINES)
-    assert by_segments == pytest.approx(by_mllib, rel=0.25)
-    assert by_segments[1] < by_segments[0] / 2
+def test_the_first_rounds_of_a_long_fit_equal_a_short_fit(spark, small_sample):
+    rows = log_price_rows(read_table(spark, small_sample.path, "market_listings"))
+    with prepared(rows, COMPARISON, log_target=True, impute=True) as fit:
+        models = first_rounds(spark, fit(Boosting(rounds=12)), 3), fit(Boosting(rounds=3))
+    assert_same_rows(*(score_listings(model, rows) for model in models))
 
 
 def test_cross_validation_scores_each_fold_with_a_fit_on_the_others(spark, awkward):
@@ -109,12 +57,13 @@ def test_cross_validation_scores_each_fold_with_a_fit_on_the_others(spark, awkwa
         estimate = math.expm1(mean(math.log1p(row["price"]) for row in training if row["fold"] != fold))
         return mean((row["price"] - estimate) ** 2 for row in training if row["fold"] == fold)
 
-    experiment = Experiment(log_price_rows(read_table(spark, awkward.path, "market_listings")), COMPARISON)
-    assert experiment.cross_validate([Boosting(rounds=0)]) == [pytest.approx(mean(map(fold_error, range(3))))]
+    rows = log_price_rows(read_table(spark, awkward.path, "market_listings")).where("split = 'train'")
+    [error] = cross_validate(rows, COMPARISON, [Boosting(**ONLY_THE_MEAN)]).values()
+    assert error == pytest.approx(mean(map(fold_error, range(3))))
 
 
 @pytest.mark.parametrize(
-    ("job", "space"), [(comparison.tune_random_forest, FOREST_SPACE), (comparison.tune_boosted_trees, BOOSTING_SPACE)]
+    ("job", "space"), list(zip([comparison.tune_random_forest, comparison.tune_boosted_trees], SMALL_SPACES.values()))
 )
 def test_search_reports_every_candidate_and_refits_the_best(spark, awkward, tmp_path, job, space):
     report = sorted(rows_of(job(spark, awkward.path, tmp_path)), key=lambda row: row["candidate"])
@@ -135,7 +84,7 @@ def test_both_tuned_learners_beat_the_median_price(spark, sample, tmp_path):
 
     assert [row["learner"] for row in summary] == ["random_forest", "boosted_trees"]
     assert [row.learner for row in spark.read.parquet(str(tmp_path / "summary")).collect()] == list(comparison.LEARNERS)
-    for row, space in zip(summary, (FOREST_SPACE, BOOSTING_SPACE)):
+    for row, space in zip(summary, SMALL_SPACES.values()):
         assert (row["train_rows"], row["test_rows"]) == (len(splits["train",]), len(splits["test",]))
         assert json.loads(row["best_params"]) in map(asdict, space.candidates())
         assert row["test_mae"] <= row["test_rmse"]
@@ -143,7 +92,7 @@ def test_both_tuned_learners_beat_the_median_price(spark, sample, tmp_path):
 
 
 def test_metrics_and_worst_errors_of_a_known_estimate(spark, awkward, tmp_path, monkeypatch):
-    only_the_mean = SearchSpace(Boosting, {"rounds": (0,)}, draws=1)
+    only_the_mean = SearchSpace(Boosting, {name: [value] for name, value in ONLY_THE_MEAN.items()}, draws=1)
     monkeypatch.setattr(comparison, "LEARNERS", {"mean": only_the_mean})
     splits = grouped(labelled_rows(awkward), "split")
     estimate = math.expm1(mean(math.log1p(row["price"]) for row in splits["train",]))
@@ -176,3 +125,36 @@ def test_test_prices_reach_neither_search_nor_fit(spark, awkward, tmp_path, monk
         for tables in (awkward, Tables.create(tmp_path, market_listings=altered[::-1]))
     )
     assert_same_rows(*(report.drop("test_mae", "test_rmse") for report in reports))
+
+
+def test_saved_winners_have_their_stated_size_and_price_as_when_fitted(spark, sample, tmp_path, monkeypatch):
+    fitted, refit = [], comparison.refit
+    monkeypatch.setattr(comparison, "refit", lambda *arguments: fitted.extend(refit(*arguments)) or fitted)
+    answers = grouped(rows_of(comparison.score_with_tuned_model(spark, sample.path, tmp_path / "out")), "learner")
+
+    listings = read_table(spark, sample.path, "market_listings")
+    training = [row for row in labelled_rows(sample) if row["split"] == "train"]
+    typical = {key: median(row["price"] for row in rows) for key, rows in grouped(training, "brand", "year").items()}
+    requests = {row["request_id"]: row for row in sample.rows("price_requests")}
+    for name, model in zip(SMALL_SPACES, fitted):
+        loaded = PipelineModel.load(str(tmp_path / "out" / "models" / name))
+        [(settings, train_rows)] = grouped(answers[name,], "best_params", "train_rows")
+        stated, trees = SMALL_SPACES[name].learner(**json.loads(settings)), loaded.stages[-3].trees
+        assert len(trees) == (stated.trees if name == "random_forest" else stated.rounds)
+        assert max(tree.depth for tree in trees) == stated.max_depth and train_rows == len(training)
+
+        cars = cars_to_price(listings).drop("price").join(log_price_rows(listings).select("listing_id"), "listing_id")
+        derived = cars.join(
+            log_price_rows(listings).select("listing_id", "age", "mileage", "model_reduced"), "listing_id"
+        )
+        assert_same_rows(score_listings(loaded, cars), score_listings(model, derived), tolerance=0)
+
+        assert sorted(row["request_id"] for row in answers[name,]) == sorted(requests)
+        assert all(math.isfinite(row["fair_price"]) for row in answers[name,])
+        asked = [row | requests[row["request_id"]] for row in answers[name,]]
+        compared = [row | {"typical": typical.get((row["brand"], row["year"]))} for row in asked if row["year"]]
+        assert rank_correlation(compared, "fair_price", "typical") >= 0.7
+
+    requests_only = Tables.create(tmp_path / "in", price_requests=requests.values())
+    again = comparison.price_with_tuned_models(spark, requests_only.path, tmp_path / "out" / "models")
+    assert_same_rows(again, [row for rows in answers.values() for row in rows], tolerance=0)
