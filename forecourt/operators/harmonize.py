@@ -8,20 +8,21 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_values import text_under
+from forecourt.functions.json_values import chosen_text
 from forecourt.functions.listing import canonical_location
 from forecourt.functions.numbers import clean_integers
 from forecourt.functions.text import normalize_text
 from forecourt.sources.envelopes import envelope_source, header_text, unnest_listings
 
 # Canonical field: the feed keys that may hold it, in order of preference, and how it is cleaned.
+# The last choice counts even if it is blank, so a price can be 0; after None, a title of 0 is missing.
 CANONICAL_FIELDS = {
-    "title": (("title", "name"), normalize_text),
+    "title": (("title", "name", None), normalize_text),
     "price": (("price",), clean_integers),
     "mileage_km": (("mileage_km", "mileage"), clean_integers),
     "year": (("year",), clean_integers),
-    "model": (("model",), normalize_text),
-    "province_city": (("province_city", "location", "city"), canonical_location),
+    "model": (("model", None), normalize_text),
+    "province_city": (("province_city", "location", "city", None), canonical_location),
     "link": (("link", "url"), normalize_text),
 }
 
@@ -41,7 +42,7 @@ def harmonize_listings(envelopes: DataFrame) -> DataFrame:
     carried = ["batch_id", "source_rank", "file_id", "written_at"]
     items = unnest_listings(envelopes, *carried, envelope_source().alias("source"), header_text("brand").alias("brand"))
     listing = F.col("listing")
-    texts = {field: text_under(listing, *keys) for field, (keys, _) in CANONICAL_FIELDS.items()}
+    texts = {field: chosen_text(listing, *keys) for field, (keys, _) in CANONICAL_FIELDS.items()}
     cleaned = {field: clean(F.col(field)) for field, (_, clean) in CANONICAL_FIELDS.items()}
     return items.withColumns({**texts, "extra": collect_extras(listing)}).drop("listing").withColumns(cleaned)
 

@@ -130,18 +130,19 @@ def file_listings(tables: Tables) -> list[dict]:
 
 
 def _canonical(item: dict) -> dict:
-    def text(*keys: str) -> str | None:
-        return scalar(next(filter(None, map(item.get, keys)), item.get(keys[-1])))
+    def text(*keys: str | None) -> str | None:
+        value = next(filter(None, map(item.get, keys)), item.get(keys[-1]))
+        return str(json.loads(value.text)) if isinstance(value, Number) else scalar(value)
 
     signed = string.digits + "-"
     consumed = "title price mileage_km mileage year model province_city location link url".split()
     return {
-        "title": tidy_text(text("title", "name")),
+        "title": tidy_text(text("title", "name", None)),
         "price": whole_number(text("price"), signed),
         "mileage_km": whole_number(text("mileage_km", "mileage"), signed),
         "year": whole_number(text("year"), signed),
-        "model": tidy_text(text("model")),
-        "province_city": tidy_place(text("province_city", "location", "city")),
+        "model": tidy_text(text("model", None)),
+        "province_city": tidy_place(text("province_city", "location", "city", None)),
         "link": tidy_text(text("link", "url")),
         "extra": {key: value for key, value in item.items() if key not in consumed},
     }
