@@ -152,7 +152,7 @@ def _fields_a(card: dict, title: str, year: int | None, models: list[str]) -> di
     steps = (card["href"] or "").split("/")
     return {
         "mileage_km": whole_number(card["mileage"]),
-        "year": year,
+        "year": year or None,
         "model": next((model for model in models if model.lower() in title.lower()), None),
         "province_city": card["proximity"] or (", ".join(map(unquote, steps[-4:-2])) if steps[5:] else None),
         "link": None if card["href"] is None else f"https://lot-a.example{card['href']}",

@@ -1,6 +1,8 @@
 """The skew-safe building blocks agree with their plain counterparts."""
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.grouping import count_before, max_before, min_after, min_before, sum_before, with_running
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.plans import features, feeds, market, merge
+from forecourt.sources.storage import materialize, release, releases_scratch
 from tests.support import brute_merge
 from tests.support.compare import assert_same_rows, grouped, rows_of
 
@@ -115,13 +118,19 @@ def test_jobs_give_the_same_rows_by_their_large_scale_plans(spark, awkward, requ
     assert_same_rows(job(spark, awkward.path), expected)
 
 
-@pytest.fixture
-def like_a_large_table(spark, monkeypatch):
-    """Nothing is broadcast for being small, and no partitions are merged."""
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def test_scratch_tables_are_released_unless_the_result_reads_them(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, files = spark.read.parquet(str(tmp_path / "given")), []
+
+    @releases_scratch
+    def two_steps(rows):
+        first = materialize(rows)
+        second = materialize(first.withColumn("odd", F.col("id") % 2), partition_by=("odd",))
+        files.extend(Path(urlparse(table.inputFiles()[0]).path) for table in (first, second))
+        release(rows)
+        return second.select("id")
+
+    result = releases_scratch(lambda: two_steps(two_steps(given)))()
+
+    assert [file.exists() for file in files] == [False, False, False, True]
+    assert result.count() == given.count() == 3
