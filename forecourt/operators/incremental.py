@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.listing import ad_link
 from forecourt.operators.dedupe import dedupe_by_fingerprint, link_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.history import sightings_of_ads
 from forecourt.sources.state import AppendTable, KeyedTable
+from forecourt.sources.storage import materialize, releases_scratch
 
 _AD_STATE = ("record_id", "source", "title", "price", "mileage_km")
 
@@ -17,64 +19,92 @@ _AD_STATE = ("record_id", "source", "title", "price", "mileage_km")
 class IncrementalMerge:
     """Keeps the result of both deduplication passes current as listings arrive in any order.
 
-    A row that loses its link can never matter again. One that loses its fingerprint can, when the
-    row ahead of it loses its link. So every row that has ever won its link is logged, with the row
-    it ``displaced``, and a load settles again only the fingerprints that its winners bring or free.
+    A row that loses its link can never matter again. One that loses its fingerprint can, when the row ahead of
+    it loses its link. So the rows that hold their link are kept, by link in ``link_holders`` and by fingerprint
+    in ``contenders``. A load reads only its own links and fingerprints, and the contenders for those it frees.
     """
 
     def __init__(self, like: DataFrame, folder: str, order: Sequence[str], scope: Sequence[str] = ()):
         """``like`` gives the columns of the loads: cleaned listings with their ``fingerprint``."""
         spark = like.sparkSession
         self._order, self._scope = list(order), list(scope)
-        self._identity = F.struct(*order, "fingerprint")
-        logged = like.withColumn("displaced", self._identity)
-        self._winners = AppendTable(spark, f"{folder}/link_winners", logged.schema)
+        holder = like.select(*scope, "link", *order, "fingerprint").schema
+        self._holders = KeyedTable(spark, f"{folder}/link_holders", [*scope, "link"], holder)
+        self._contenders = KeyedTable(spark, f"{folder}/contenders", [*scope, "fingerprint", *order], like.schema)
         self.merged = KeyedTable(spark, f"{folder}/merged", [*scope, "fingerprint"], like.schema)
 
+    @releases_scratch
     def apply(self, version: int, listings: DataFrame) -> None:
         """Add a load. It shows in ``merged`` only when it is complete, and a replay changes nothing."""
-        self._winners.append(version, self._new_link_winners(listings))
-        log, added = self._winners.read(), self._winners.read(version)
-        freed = self._displaced_by(added).select(*self.merged.keys)
-        touched = freed.unionByName(added.select(*self.merged.keys)).distinct()
-        contenders = lookup(log, touched, self.merged.keys, "inner").join(
-            self._displaced_by(log), [*self._scope, *self._order], "left_anti"
-        )
-        survivors = dedupe_by_fingerprint(contenders, self._order, self._scope)
-        changes = survivors.unionByName(freed.distinct(), allowMissingColumns=True)
-        self.merged.update(version, changes, remove_where=F.col(self._order[0]).isNull())
-
-    def _new_link_winners(self, listings: DataFrame) -> DataFrame:
-        link, place = [*self._scope, "link"], F.struct(*self._order)
-        holders = self._winners.read().join(listings.select(*link).distinct(), link, "left_semi")
-        rivals = listings.unionByName(holders.withColumn("displaced", self._identity), allowMissingColumns=True)
+        if version <= self.merged.latest_version():
+            return
+        place, keys = [*self._scope, *self._order], self.merged.keys
+        winners = materialize(self._new_link_winners(listings, version))
+        added = winners.drop("displaced")
+        displaced = winners.where(F.col("displaced").isNotNull()).select(*self._scope, "displaced.*")
+        leaders = materialize(self.merged.read(added.select(*keys).union(displaced.select(*keys))))
+        freed = leaders.join(displaced, place, "left_semi").select(*keys)
+        stored = leaders.unionByName(self._contenders.read(freed, before=version)).join(displaced, place, "left_anti")
+        survivors = dedupe_by_fingerprint(stored.unionByName(added), self._order, self._scope)
+
+        self._holders.redo(version, added.where(F.col("link").isNotNull()))
+        self._contenders.redo(version, _with_removals(added, displaced), F.col("removed"))
+        self.merged.update(version, _with_removals(survivors, freed), F.col("removed"))
+
+    def _new_link_winners(self, listings: DataFrame, version: int) -> DataFrame:
+        """The listings that now hold their link, each with the stored row that it ``displaced``."""
+        place, identity = F.struct(*self._order), F.struct(*self._order, "fingerprint")
+        holders = self._holders.read(listings, before=version).withColumn("displaced", identity)
         return (
-            rivals.groupBy(*link_key(self._order), *self._scope)
+            listings.unionByName(holders, allowMissingColumns=True)
+            .groupBy(*link_key(self._order), *self._scope)
             .agg(F.min_by(F.struct(*listings.columns), place).alias("first"), F.min("displaced").alias("displaced"))
             .select("first.*", "displaced")
-            .where(~F.col("displaced").eqNullSafe(self._identity))
+            .where(~F.col("displaced").eqNullSafe(identity))
         )
 
-    def _displaced_by(self, winners: DataFrame) -> DataFrame:
-        return winners.where(F.col("displaced").isNotNull()).select(*self._scope, "displaced.*")
 
+class CurrentAds:
+    """Keeps one summary per ad. The ids of all records are kept too, so that none is ever counted twice."""
+
+    def __init__(self, like: DataFrame, folder: str):
+        spark = like.sparkSession
+        self._seen = KeyedTable(spark, f"{folder}/seen_records", ["record_id"], like.select("record_id").schema)
+        self._without_link = AppendTable(spark, f"{folder}/without_link", like.schema)
+        self.current = KeyedTable(spark, f"{folder}/current", ["link"], summarize_ads(like).schema)
+
+    @releases_scratch
+    def apply(self, version: int, records: DataFrame) -> None:
+        """Add a load of distinct records. It shows in ``current`` only when it is complete."""
+        if version <= self.current.latest_version():
+            return
+        fresh = materialize(records.join(self._seen.read(records, before=version), "record_id", "left_anti"))
+        self._seen.redo(version, fresh)
+        self._without_link.redo(version, fresh.where(ad_link(F.col("link")).isNull()))
+        sightings = sightings_of_ads(fresh)
+        self.current.update(version, combine_ads(self.current.read(sightings).unionByName(summarize_ads(sightings))))
 
-def summarize_ads(sightings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per scope and link: its latest state, when it was first and last seen, and how often."""
-    records = sightings.select(*scope, "link", "seen_at", *_AD_STATE).distinct()
-    single = records.withColumns({"first_seen": F.col("seen_at"), "last_seen": F.col("seen_at"), "sightings": F.lit(1)})
-    return combine_ads(single, scope)
 
+def summarize_ads(sightings: DataFrame) -> DataFrame:
+    """Each sighting as a summary of its link: the state, when it was first and last seen, and how often."""
+    seen = [F.col("seen_at").alias(name) for name in ("first_seen", "last_seen")]
+    return sightings.select("link", *_AD_STATE, *seen, F.lit(1).cast("bigint").alias("sightings"))
 
-def combine_ads(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+
+def combine_ads(summaries: DataFrame) -> DataFrame:
     """Merge summaries of the same link. The result does not depend on their order or grouping."""
     return (
-        summaries.groupBy(*scope, "link")
+        summaries.groupBy("link")
         .agg(
             F.max_by(F.struct(*_AD_STATE), F.struct("last_seen", "record_id")).alias("latest"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("sightings").alias("sightings"),
         )
-        .select(*scope, "link", "latest.*", "first_seen", "last_seen", "sightings")
+        .select("link", "latest.*", "first_seen", "last_seen", "sightings")
     )
+
+
+def _with_removals(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    marked = removed.withColumn("removed", F.lit(True))
+    return rows.withColumn("removed", F.lit(False)).unionByName(marked, allowMissingColumns=True)

@@ -1,95 +1,56 @@
 """Jobs that apply monthly loads of listings to stored tables.
 
-A load is a UTC calendar month of ``loaded_at``. The stored table's version names the last load
-that was applied, so a rerun with the same ``out_dir`` reads only the later ones. A load is applied
-only once, so while a month is still open, pass the one before it as ``last_month``, like ``2025-06``.
+A load is a UTC calendar month of ``loaded_at``. A rerun with the same ``out_dir`` reads only the files that
+are new or not yet fully applied, and rows that come late for a month become a further load. ``last_month``,
+like ``2025-06``, leaves the later months for another run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forecourt.functions.dates import utc_month
-from forecourt.functions.listing import ad_link
 from forecourt.operators import dedupe
 from forecourt.operators.dedupe import FEED_ORDER
 from forecourt.operators.harmonize import CANONICAL_FIELDS
-from forecourt.operators.history import sightings_of_ads
-from forecourt.operators.incremental import IncrementalMerge, combine_ads, summarize_ads
-from forecourt.sources.state import KeyedTable
-from forecourt.sources.storage import output_folder, scratch_path, subfolders
+from forecourt.operators.incremental import CurrentAds, IncrementalMerge
+from forecourt.sources.loads import pending_loads, with_load
+from forecourt.sources.storage import output_folder, releases_scratch
 from forecourt.sources.tables import read_table, spread
 
 
+@releases_scratch
 def incremental_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_month: str | None = None
 ) -> DataFrame:
     """Keep the merged table up to date load by load, with the result of merging everything again.
 
-    Maintains the keyed table ``merged``, and appends to ``link_winners``.
+    Maintains the keyed tables ``merged``, ``link_holders`` and ``contenders``, and appends to ``loads``.
     """
-    listings = read_table(spark, data_dir, "feed_listings")
-    merge = IncrementalMerge(_load_winners(listings).drop("load"), output_folder(spark, out_dir), FEED_ORDER)
-    for number, load in _each_load(_load_winners(spread(_pending(listings, merge.merged, last_month)))):
-        merge.apply(number, load)
+    folder = output_folder(spark, out_dir)
+    like = _load_winners(with_load(read_table(spark, data_dir, "feed_listings"))).drop("load")
+    merge = IncrementalMerge(like, folder, FEED_ORDER)
+    for version, load in pending_loads(data_dir, folder, merge.merged, _load_winners, last_month):
+        merge.apply(version, load)
     return merge.merged.read().select("record_id", "load_month", "source", "brand", *CANONICAL_FIELDS)
 
 
+@releases_scratch
 def upsert_current_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_month: str | None = None
 ) -> DataFrame:
     """Keep every ad's latest state, and when it was first and last seen, load by load.
 
-    Maintains the keyed table ``current``. Rows without a link go to ``without_link``.
+    Maintains the keyed tables ``current`` and ``seen_records``, and appends to ``loads``. Rows without a link
+    go to ``without_link``.
     """
     folder = output_folder(spark, out_dir)
-    listings = _with_load(read_table(spark, data_dir, "feed_listings"))
-    current = KeyedTable(spark, f"{folder}/current", ["link"], summarize_ads(listings).schema)
-    pending = _pending(listings, current, last_month)
-
-    without_link = pending.where(ad_link(F.col("link")).isNull()).distinct()
-    replace_loads = without_link.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    replace_loads.partitionBy("load").parquet(f"{folder}/without_link")
-
-    for number, ads in _each_load(summarize_ads(sightings_of_ads(pending), ["load"])):
-        current.update(number, combine_ads(current.read(keys_of=ads).unionByName(ads)))
-    return current.read()
-
-
-def _with_load(listings: DataFrame) -> DataFrame:
-    """Add ``load_month`` and the same month as a number, ``load``, like 202501."""
-    dated = listings.withColumn("load_month", utc_month("loaded_at"))
-    return dated.withColumn("load", F.year("load_month") * 100 + F.month("load_month"))
+    ads = CurrentAds(read_table(spark, data_dir, "feed_listings"), folder)
+    for version, load in pending_loads(data_dir, folder, ads.current, DataFrame.distinct, last_month):
+        ads.apply(version, load)
+    return ads.current.read()
 
 
 def _load_winners(listings: DataFrame) -> DataFrame:
     """Each load's first row per link, cleaned and fingerprinted. No other row can be merged."""
-    cleaned = dedupe.clean_descriptions(dedupe.link_winners(_with_load(listings), scope=["load"]))
+    cleaned = dedupe.clean_descriptions(dedupe.link_winners(spread(listings), scope=["load"]))
     return cleaned.select("load", "load_month", *FEED_ORDER, "source", "brand", *CANONICAL_FIELDS, "fingerprint")
-
-
-def _pending(listings: DataFrame, table: KeyedTable, last_month: str | None) -> DataFrame:
-    """The rows of the loads after the table's last, up to ``last_month``. The filters reach the Parquet scan."""
-    if (applied := table.latest_version()) >= 0:
-        listings = listings.where(F.col("loaded_at") >= _end_of_month(*divmod(applied, 100)))
-    if last_month:
-        last = datetime.strptime(last_month, "%Y-%m")
-        listings = listings.where(F.col("loaded_at") < _end_of_month(last.year, last.month))
-    return listings
-
-
-def _end_of_month(year: int, month: int) -> datetime:
-    return datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
-
-
-def _each_load(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Split rows by ``load`` in one pass over the input, and yield the loads from the oldest."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "loads")
-    rows.write.mode("overwrite").partitionBy("load").parquet(path)
-    for number in sorted(int(name.removeprefix("load=")) for name in subfolders(spark, path)):
-        yield number, spark.read.schema(rows.drop("load").schema).parquet(f"{path}/load={number}")

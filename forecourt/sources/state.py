@@ -8,12 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from forecourt.sources.storage import finished_subfolders, is_finished, mark_finished
+from forecourt.sources.storage import finished_subfolders, folder_bytes, is_finished, mark_finished
+
+# Small row groups and pages, so that looking up one key reads little else.
+FILE_LAYOUT = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 2_000}
+
+_PUSHED_RANGES = 32
+_SIZE_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -24,71 +32,114 @@ class AppendTable:
     path: str
     schema: StructType
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows, or those of one update."""
-        folders = finished_subfolders(self.spark, self.path) if version is None else [f"version={version}"]
-        return _scan(self.spark, self.path, folders, self.schema)
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all updates, or of those up to a number."""
+        folders = finished_subfolders(self.spark, self.path)
+        wanted = [name for name in folders if through is None or int(name.removeprefix("version=")) <= through]
+        return _scan(self.spark, self.path, wanted, self.schema)
 
     def append(self, version: int, rows: DataFrame) -> None:
-        folder = f"{self.path}/version={version}"
-        if not is_finished(self.spark, folder):
-            _commit(self.spark, rows.select(*self.schema.names), folder)
+        if not is_finished(self.spark, f"{self.path}/version={version}"):
+            self.redo(version, rows)
+
+    def redo(self, version: int, rows: DataFrame) -> None:
+        """Append in place of any earlier attempt with this number."""
+        _commit(self.spark, rows.select(*self.schema.names), f"{self.path}/version={version}")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which each update replaces or removes the rows of some keys, and writes only those.
 
-    Readers take a key's rows from the latest update that has it. After ``snapshot_every`` updates the
-    whole table is written as a snapshot; older folders are not read again and may be archived.
+    Readers take a key's rows from the latest update that has it. Files are sorted by the first key, or by its
+    hash if it is no integer, so a read of a few keys skips the rest by Parquet's statistics. When more than
+    ``compact_after`` folders are live, the newest are merged, together with any older ones of like size; a row
+    is thus rewritten a logarithmic number of times. Merged folders are not read again and may be archived.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
-    snapshot_every: int = 16
+    compact_after: int = 16
 
     def latest_version(self) -> int:
         """The number of the last update, or -1."""
         return max(map(_version, self._live_folders()), default=-1)
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only for the keys that occur in ``keys_of``."""
-        folders = self._live_folders()
+    def read(self, keys_of: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows now or ``before`` an update; optionally only those that match ``keys_of`` in the keys it has."""
+        folders = self._live_folders(before)
         rows = self._stored(folders)
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col("_removed")).select(*self.schema.names)
+        if keys_of is not None and folders:
+            wanted = keys_of.select(*(key for key in self.keys if key in keys_of.columns))
+            rows = rows.where(self._near(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
+        return self._newest(rows, folders).where(~F.col("_removed")).select(*self.schema.names)
 
     def update(self, version: int, rows: DataFrame, remove_where: Column | None = None) -> None:
         """Replace the rows of every key in ``rows``. A row that meets ``remove_where`` only clears its key."""
         if version > self.latest_version():
-            self._write(version, "changes", rows, F.lit(False) if remove_where is None else remove_where)
-            if len(self._live_folders()) > self.snapshot_every:
-                self._write(version, "snapshot", self.read(), F.lit(False))
+            self.redo(version, rows, remove_where)
 
-    def _write(self, version: int, kind: str, rows: DataFrame, removed: Column) -> None:
+    def redo(self, version: int, rows: DataFrame, remove_where: Column | None = None) -> None:
+        """Update in place of any earlier attempt with this number, for a table that commits together with another."""
+        self._compact(self._live_folders(before=version))
+        removed = F.lit(False) if remove_where is None else remove_where
         stamp = F.lit(version).cast("long")
-        marked = rows.select(*self.schema.names, removed.alias("_removed"), stamp.alias("_version"))
-        _commit(self.spark, marked, f"{self.path}/{_folder_name(version, kind)}")
+        marked = rows.select(
+            *self.schema.names, self._place().alias("_place"), removed.alias("_removed"), stamp.alias("_version")
+        )
+        _commit(self.spark, marked.sortWithinPartitions("_place"), f"{self.path}/{version:012d}-changes")
+
+    def _compact(self, folders: Sequence[str]) -> None:
+        if len(folders) <= self.compact_after:
+            return
+        sizes = [folder_bytes(self.spark, f"{self.path}/{name}") for name in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= _SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        rows = self._newest(self._stored(folders[first:]), folders[first:])
+        kind = f"over-{_version(folders[first - 1]):012d}" if first else "snapshot"
+        ranged = (rows if first else rows.where(~F.col("_removed"))).repartitionByRange("_place", *self.keys)
+        _commit(self.spark, ranged.sortWithinPartitions("_place"), f"{self.path}/{_version(folders[-1]):012d}-{kind}")
+
+    def _place(self) -> Column:
+        key = self.keys[0]
+        return F.col(key).cast("long") if isinstance(self.schema[key].dataType, IntegralType) else F.xxhash64(key)
+
+    def _near(self, wanted: DataFrame) -> Column:
+        """A filter that the scan can use: a bounded number of ranges which cover the places of the wanted keys."""
+        places, place = wanted.select(self._place().alias("_place")).dropna(), F.col("_place")
+        low, high = places.agg(F.min(place), F.max(place)).first()
+        if low == high:
+            return place == F.lit(low)
+        cell = F.floor((place.cast("double") - float(low)) * (_PUSHED_RANGES / (high - low)))
+        cells = places.groupBy(cell).agg(F.min(place), F.max(place)).collect()
+        return reduce(or_, (place.between(least, greatest) for _, least, greatest in cells))
+
+    def _newest(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        if len(folders) < 2:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
+        schema = StructType(list(self.schema)).add("_place", "long").add("_removed", "boolean").add("_version", "long")
         return _scan(self.spark, self.path, folders, schema)
 
-    def _live_folders(self) -> list[str]:
-        """The latest snapshot and the updates after it."""
-        folders = finished_subfolders(self.spark, self.path)
-        start = max((index for index, name in enumerate(folders) if name.endswith("snapshot")), default=0)
-        return folders[start:]
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        """From the oldest, the folders that no later one has merged."""
+        live = []
+        for name in finished_subfolders(self.spark, self.path):
+            if before is None or _version(name) < before:
+                _, kind, *base = name.split("-")
+                last_kept = _version(name) if kind == "changes" else int(base[0]) if base else -1
+                live = [*(older for older in live if _version(older) <= last_kept), name]
+        return live
 
 
 def _commit(spark: SparkSession, rows: DataFrame, folder: str) -> None:
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").options(**FILE_LAYOUT).parquet(folder)
     mark_finished(spark, folder)
 
 
@@ -98,9 +149,5 @@ def _scan(spark: SparkSession, path: str, folders: Sequence[str], schema: Struct
     return spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in folders))
 
 
-def _folder_name(version: int, kind: str) -> str:
-    return f"{version:012d}-{kind}"
-
-
 def _version(folder_name: str) -> int:
     return int(folder_name.split("-")[0])

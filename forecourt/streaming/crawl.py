@@ -29,10 +29,10 @@ def stream_pages_to_listings(
     """
     folder = output_folder(spark, out_dir)
     catalog = read_table(spark, data_dir, "model_catalog")
-    captures = stream_table(spark, data_dir, "result_pages", files_per_batch).dropDuplicates(["capture_id"])
+    captures = stream_table(spark, data_dir, "result_pages", files_per_batch)
     succeeded, html = F.col("status").eqNullSafe(HTTP_OK), F.col("html")
     routed = captures.withColumns({"html": F.when(succeeded, html), "response": F.when(~succeeded, html)})
-    parsed = pages.parse_pages(routed, SITES)
+    parsed = pages.parse_pages(routed, SITES).dropDuplicates(["capture_id"])
 
     def typed(batch: DataFrame) -> DataFrame:
         place = ["capture_id", "pos", "layout", "brand"]
@@ -80,8 +80,8 @@ def stream_search_progress(
 ) -> DataFrame:
     """Follow each search's first hour, and flag the searches that got no good page in it.
 
-    A capture may arrive before its search, so both are logged in ``arrivals`` and a search is
-    recounted whenever either arrives. Maintains the keyed table ``search_progress``.
+    A capture may arrive before its search, so both are kept in ``arrivals``, and a search is recounted from
+    its own rows there whenever either arrives. Maintains that keyed table and ``search_progress``.
     """
     folder = output_folder(spark, out_dir)
     searches = stream_table(spark, data_dir, "searches", files_per_batch).select("search_id", "started_at")
@@ -89,15 +89,14 @@ def stream_search_progress(
     events = searches.unionByName(
         captures.select("search_id", "capture_id", "page_no", "status", "fetched_at"), allowMissingColumns=True
     )
-    arrivals = AppendTable(spark, f"{folder}/arrivals", events.schema)
+    arrivals = KeyedTable(spark, f"{folder}/arrivals", ["search_id", "capture_id"], events.schema)
     progress = KeyedTable(spark, f"{folder}/search_progress", ["search_id"], _first_hour(events).schema)
 
     def recount(batch: DataFrame, number: int) -> None:
-        arrivals.append(number, batch)
-        history = arrivals.read()
+        arrivals.update(number, batch)
+        history = arrivals.read(batch.select("search_id"))
         starts = history.where(F.col("started_at").isNotNull()).select("search_id", "started_at")
-        touched = starts.join(batch.select("search_id").distinct(), "search_id", "left_semi")
-        progress.update(number, _first_hour(lookup(history.drop("started_at"), touched, ["search_id"], "inner")))
+        progress.update(number, _first_hour(lookup(history.drop("started_at"), starts, ["search_id"], "inner")))
 
     run_batches(events, folder, recount)
     return progress.read()

@@ -22,7 +22,7 @@ def stream_merge_feed_files(
 ) -> DataFrame:
     """Update a batch's merged listings whenever another of its feed files arrives.
 
-    Maintains the keyed table ``merged``, and appends to ``link_winners`` and ``quarantine``.
+    Maintains the keyed tables ``merged``, ``link_holders`` and ``contenders``, and appends to ``quarantine``.
     """
     folder = output_folder(spark, out_dir)
     files = without_parsed_bodies(read_envelopes(stream_table(spark, data_dir, "feed_files", files_per_batch)))

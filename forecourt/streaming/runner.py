@@ -2,20 +2,25 @@
 
 Spark replays an interrupted micro-batch under the same number, and the tables here ignore a
 number that they have seen. No job sets a watermark: rows may be arbitrarily late, so
-state is kept for every key. Use the RocksDB state store where that outgrows the executors' memory.
+state is kept for every key, in RocksDB and not on the executors' heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from forecourt.session import setting
 from forecourt.sources.state import KeyedTable
-from forecourt.sources.storage import scratch_path
+from forecourt.sources.storage import releases_scratch, scratch_path
 
 FILES_PER_BATCH = 10_000
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_batches(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass each pending micro-batch and its number to ``apply``, then stop.
@@ -52,11 +57,15 @@ def upsert_aggregates(
 
 def append_rows(stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Append a stream to the table ``name`` through Spark's file sink, and return the table."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/{name}").awaitTermination()
+    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{folder}/{name}"), folder)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/{name}")
 
 
 def _run(stream: DataFrame, folder: str, mode: str, apply: Callable[[DataFrame, int], None]) -> None:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
+    _drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(releases_scratch(apply)), folder)
+
+
+def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    with setting(spark, _STATE_STORE, _ROCKSDB):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
