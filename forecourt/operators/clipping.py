@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, releases_scratch
 
 
+@releases_scratch
 def clip_prices(listings: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     """Per group, summarize the positive prices that are left when no log price is an outlier.
 
@@ -40,7 +41,7 @@ def clip_prices(listings: DataFrame, keys: Sequence[str], deviations: float) ->
         remaining = lookup(counts, groups.where(has_outlier), keys, "inner", stored=True).where(stays)
         groups = remaining.groupBy(*keys, "listings").agg(*_price_summary(F.col("copies")), *_moved_centre())
     summary = ["listings", "kept", "rounds", "mean_price", "min_price", "max_price"]
-    return reduce(DataFrame.unionByName, settled).select(*keys, *summary)
+    return materialize(reduce(DataFrame.unionByName, settled).select(*keys, *summary))
 
 
 def _price_summary(copies: Column) -> list[Column]:

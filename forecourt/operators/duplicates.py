@@ -10,7 +10,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.dedupe import FEED_ORDER, clean_links, fingerprint_listings, link_winners
 from forecourt.operators.grouping import max_before, min_after, top_per_key, with_running
 from forecourt.operators.joins import lookup
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, releases_scratch
 
 _SAME_CAR = ("brand", "model", "year", "mileage_km")
 
@@ -37,6 +37,7 @@ def audit_duplicates(listings: DataFrame) -> DataFrame:
     return records.select(record, verdict.otherwise("kept").alias("verdict"), lost_to.alias("lost_to"), survivor)
 
 
+@releases_scratch
 def cluster_duplicates(listings: DataFrame) -> DataFrame:
     """Chain records that share a link or a titled fingerprint, and describe each record's cluster.
 
