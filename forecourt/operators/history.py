@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import HOUR_SECONDS, period_number, utc_week
 from forecourt.functions.listing import ad_link
+from forecourt.functions.text import or_unknown
 from forecourt.sources.storage import materialize
 
 _RUN_PERIOD_SECONDS = 600
@@ -144,3 +145,30 @@ def join_spells(spells: DataFrame, max_gap_hours: int) -> DataFrame:
     after_gap = F.unix_micros("first_seen") - F.unix_micros(reached) > gap_seconds * _MICROSECONDS
     numbered = pieces.withColumn("after_gap", after_gap).withColumn("spell", F.count_if("after_gap").over(in_order))
     return numbered.groupBy("link", "spell").agg(*merged).drop("spell")
+
+
+def survival_curves(listings: DataFrame, max_gap_hours: int) -> DataFrame:
+    """Per brand, model and ``weeks`` on sale, the Kaplan-Meier estimate of the share of ads that last longer.
+
+    An ad has ended if it was last seen more than ``max_gap_hours`` before the latest row of all. The others
+    count as at risk for as long as they have been seen.
+    """
+    ads = (
+        sightings_of_ads(listings)
+        .groupBy("link")
+        .agg(F.min(F.struct("seen_at", "record_id", "brand", "model")).alias("first"), F.max("seen_at").alias("last"))
+    )
+    unseen_for = F.unix_micros(listings.agg(F.max("seen_at")).scalar()) - F.unix_micros("last")
+    spans = ads.select(
+        *(or_unknown(F.col("first")[name]).alias(name) for name in ("brand", "model")),
+        (F.date_diff(utc_week("last"), utc_week("first.seen_at")) / 7 + 1).cast("int").alias("weeks"),
+        (unseen_for > max_gap_hours * HOUR_SECONDS * _MICROSECONDS).alias("over"),
+    )
+    ended, still_open = F.col("ended"), F.col("still_open")
+    counts = spans.groupBy("brand", "model", "weeks").agg(
+        F.count_if("over").alias("ended"), F.count_if(~F.col("over")).alias("still_open")
+    )
+    of_model = Window.partitionBy("brand", "model")
+    at_risk = F.sum(ended + still_open).over(of_model.orderBy(F.desc("weeks"))).alias("at_risk")
+    remaining = F.product(1 - ended / F.col("at_risk")).over(of_model.orderBy("weeks"))
+    return counts.select("brand", "model", "weeks", at_risk, ended, still_open).withColumn("remaining_share", remaining)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedupe import fingerprint_listings
-from forecourt.operators.history import price_periods, sightings_of_ads, stock_turnover
+from forecourt.operators.history import price_periods, sightings_of_ads, stock_turnover, survival_curves
 from forecourt.sources.storage import output_folder, write_table
 from forecourt.sources.tables import read_table, spread
 
@@ -25,6 +25,11 @@ def weekly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_turnover(sightings_of_ads(read_table(spark, data_dir, "feed_listings")))
 
 
+def time_on_market(spark: SparkSession, data_dir: str, max_gap_hours: int = 240) -> DataFrame:
+    """Tell a buyer how long they can wait: the share of each model's ads that outlast each number of weeks."""
+    return survival_curves(read_table(spark, data_dir, "feed_listings"), max_gap_hours)
+
+
 def cross_source_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cars that several sources offer, and where each is cheapest."""
     car = ["title_key", "year", "mileage_km"]

@@ -29,3 +29,24 @@ SELECT source, week, count(now.link) AS ads,
 FROM stock now FULL JOIN (SELECT * REPLACE (week + 7 AS week) FROM stock) earlier USING (source, week, link)
 GROUP BY ALL HAVING ads > 0
 """
+
+TIME_ON_MARKET = f"""
+WITH ads AS (
+    SELECT coalesce(first(brand ORDER BY seen_at, record_id), 'Unknown') AS brand,
+           coalesce(first(model ORDER BY seen_at, record_id), 'Unknown') AS model,
+           date_trunc('week', max(seen_at) AT TIME ZONE 'UTC')::DATE
+               - date_trunc('week', min(seen_at) AT TIME ZONE 'UTC')::DATE AS days,
+           max(seen_at) + INTERVAL 240 HOUR < (SELECT max(seen_at) FROM feed_listings) AS has_ended
+    FROM ({AD_SIGHTINGS}) GROUP BY link
+), counts AS (
+    SELECT brand, model, (days // 7 + 1)::INT AS weeks,
+           count(*) FILTER (has_ended) AS ended, count(*) FILTER (NOT has_ended) AS still_open
+    FROM ads GROUP BY ALL
+), risks AS (
+    SELECT *, sum(ended + still_open) OVER (PARTITION BY brand, model ORDER BY weeks DESC)::BIGINT AS at_risk
+    FROM counts
+)
+SELECT brand, model, weeks, at_risk, ended, still_open,
+       product(1 - ended / at_risk) OVER (PARTITION BY brand, model ORDER BY weeks) AS remaining_share
+FROM risks
+"""
