@@ -39,7 +39,7 @@ def fit_predictor(
 ) -> PipelineModel:
     """The forest that gives fair prices.
 
-    At full depth it has about 250 nodes per training row, and the driver and every executor hold all of them.
+    At full depth it has about 240 nodes per training row, and the driver and every executor hold all of them.
     ``max_depth`` bounds that size.
     """
     return fit_price_model(training, Forest(PREDICTOR_TREES, max_depth), features)
@@ -95,8 +95,8 @@ def prepared(
 def first_rounds(spark: SparkSession, model: PipelineModel, rounds: int) -> PipelineModel:
     """The model that boosting had built after fewer rounds."""
     *preparation, boosted, finish = model.stages
-    whole, head = boosted._java_obj, spark._jvm.java.util.Arrays.copyOf
-    trees, weights = head(whole.trees(), rounds), head(whole.treeWeights(), rounds)
+    whole = boosted._java_obj
+    trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
     shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights)
     return PipelineModel([*preparation, GBTRegressionModel(shorter), finish])
 
