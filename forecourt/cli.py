@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +12,9 @@ from forecourt.jobs import JOBS
 from forecourt.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, shown, result_path = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, shown, result_path = jobs[options.pop("job")], options.pop("show"), options.pop("save")
     spark = build_session()
     result = job(spark, **options)
     if result_path:
@@ -25,10 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(f"{result.count():,} rows")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Used-car listing analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

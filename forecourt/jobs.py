@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,13 +31,19 @@ _MODULES = (
     *(crawl_streams, listing_streams, price_streams),
 )
 
-# A job is a public function of one of those modules that returns a DataFrame.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and member.__annotations__.get("return") == "DataFrame"
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's jobs are its public functions that take a session first and return a DataFrame."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(member.__annotations__)[:1] == ["spark"]
+        and member.__annotations__.get("return") == "DataFrame"
+    }
+
+
+JOBS = jobs_in(*_MODULES)
