@@ -20,7 +20,7 @@ from forecourt.llm.words import segments, text_or_empty
 
 
 class SecretRule(NamedTuple):
-    """A match of ``pattern`` is a finding if its ``group``, the secret itself, has ``min_length`` characters."""
+    """The secret is that ``group`` of a match of ``pattern``, if it has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -52,12 +52,11 @@ RULES = (
     SecretRule("private_key", r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:[^-]|-(?!----))*+-----END \1-----"),
 )
 
-_POSITIONS = ("start", "end", "secret_start", "secret_end")
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), **dict.fromkeys(_POSITIONS, pa.int64())}))
+_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 def scan_secrets(docs: DataFrame, rules: Iterable[SecretRule] = RULES) -> DataFrame:
-    """Give each row's ``doc_id`` and ``findings``: the ``kind``, and the spans of the match and of the secret in it.
+    """Give each row's ``doc_id`` and ``findings``: the ``kind``, ``start`` and ``end`` of each secret.
 
     Each rule's matches are leftmost and do not overlap, but those of different rules may. Positions are code
     points with exclusive ends, and findings are sorted by start and then in the order of the rules. Patterns
@@ -108,7 +107,7 @@ class _Scanner:
             for rule, pattern, query in self._rules:
                 for row in index.candidates(query).tolist():
                     findings[row] += [
-                        (rule.kind, *match.span(), *match.span(rule.group))
+                        (rule.kind, *match.span(rule.group))
                         for match in pattern.finditer(texts[row])
                         if len(match[rule.group] or "") >= rule.min_length
                     ]
@@ -117,7 +116,7 @@ class _Scanner:
 
 def _redact(text: str, findings: list[tuple], mark: str) -> str:
     pieces, done = [], 0
-    for start, end in sorted(finding[-2:] for finding in findings):
+    for _, start, end in findings:
         if start >= done:
             pieces += [text[done:start], mark]
         done = max(done, end)

@@ -43,7 +43,7 @@ PATTERNS = st.recursive(
 
 def full_scan(text, rules=RULES):
     found = [
-        (match.start(), place, rule.kind, match.end())
+        (match.start(rule.group), place, rule.kind, match.end(rule.group))
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -99,9 +99,9 @@ def test_findings_equal_those_of_a_full_scan(spark):
 
 def test_positions_count_code_points_and_short_matches_use_up_their_text(spark):
     cases = {
-        f"é😀 token='{'ab' * 16}'": [("assign", 3, 42), ("hex", 10, 42)],
+        f"é😀 token='{'ab' * 16}'": [("assign", 10, 42), ("hex", 10, 42)],
         "token=token: abcdefghij": [],
-        "passwd=1234567 passwd=12345678": [("assign", 15, 30)],
+        "passwd=1234567 passwd=12345678": [("assign", 22, 30)],
         f"AKIA{'Z' * 11} {'a' * 31} toKen=12345678": [],
     }
     found = by_id(scan_secrets(documents(spark, enumerate(cases))))
