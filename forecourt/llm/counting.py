@@ -27,8 +27,10 @@ BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
 # A key's high bits choose its shard, so only its low bytes have to be sent.
 _SENT_KEY_BYTES = 6
-_RUNS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-_ANSWERS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "totals": pa.binary()})
+# Nearly all counts fit one byte. The others are marked with this one, and sent in full in a second column.
+_LARGE = 255
+_ANSWERS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "small": pa.binary(), "large": pa.binary()})
+_RUNS = _ANSWERS.append(pa.field("keys", pa.binary()))
 
 
 class Blocks:
@@ -67,8 +69,8 @@ class Blocks:
 
         def with_totals(block: pa.Table, answers: pa.Table) -> pa.Table:
             ordered = answers.sort_by("shard")
-            packed = (ordered["totals"].filter(pc.equal(ordered["tally"], tally)) for tally in tallies)
-            return function(block, *(_unpack(column).view(np.int64) for column in packed))
+            by_tally = (ordered.filter(pc.equal(ordered["tally"], tally)) for tally in tallies)
+            return function(block, *(_unpack_counts(answered) for answered in by_tally))
 
         answers = reduce(DataFrame.union, (totals[tally].withColumn("tally", F.lit(tally)) for tally in tallies))
         return self._blocks.cogroup(answers.groupBy("block")).applyInArrow(with_totals, from_arrow_schema(schema))
@@ -81,26 +83,39 @@ def _runs(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.T
     starts = run_starts(shard)
     bounds = np.append(starts, len(keys))
     low_bytes = keys.view(np.uint8).reshape(-1, 8)[:, :_SENT_KEY_BYTES]
-    packed = [_pack(low_bytes, bounds), _pack(counts.astype(np.int64), bounds)]
+    packed = [*_pack_counts(counts, bounds), _pack(low_bytes, bounds * _SENT_KEY_BYTES)]
     return pa.table([np.full(len(starts), block), shard[starts], *packed], schema=_RUNS)
 
 
 def _answer(runs: pa.Table, merge: np.ufunc) -> pa.Table:
     low_bytes = _unpack(runs["keys"]).reshape(-1, _SENT_KEY_BYTES)
     keys = np.pad(low_bytes, ((0, 0), (0, 8 - _SENT_KEY_BYTES))).view(np.uint64).ravel()
-    counts = _unpack(runs["counts"]).view(np.int64).reshape(len(keys), -1)
+    counts = _unpack_counts(runs).reshape(len(keys), -1)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     totals = np.empty_like(counts)
     totals[order] = np.repeat(merge.reduceat(counts[order], starts), np.diff(starts, append=len(keys)), axis=0)
     bounds = np.append(0, np.cumsum(pc.binary_length(runs["keys"]).to_numpy() // _SENT_KEY_BYTES))
-    return pa.table([runs["block"], runs["shard"], _pack(totals, bounds)], schema=_ANSWERS)
+    return pa.table([runs["block"], runs["shard"], *_pack_counts(totals, bounds)], schema=_ANSWERS)
 
 
-def _pack(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value for the rows between each two bounds."""
-    offsets = pa.array(bounds * (rows.nbytes // len(rows)), pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [*offsets.buffers(), pa.py_buffer(rows.tobytes())])
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    flat, bounds = counts.astype(np.int64, copy=False).ravel(), bounds * (counts.size // len(counts))
+    small = np.minimum(flat.view(np.uint64), _LARGE).astype(np.uint8)
+    large = np.flatnonzero(small == _LARGE)
+    return [_pack(small, bounds), _pack(flat[large], flat.itemsize * np.searchsorted(large, bounds))]
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = _unpack(rows["small"]).astype(np.int64)
+    counts[counts == _LARGE] = _unpack(rows["large"]).view(np.int64)
+    return counts
+
+
+def _pack(values: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
+    """One binary value for the bytes between each two bounds."""
+    offsets = pa.array(byte_bounds, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [*offsets.buffers(), pa.py_buffer(values.tobytes())])
 
 
 def _unpack(column: pa.ChunkedArray) -> np.ndarray:
