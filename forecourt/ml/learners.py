@@ -27,6 +27,7 @@ class Forest:
             maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="0.5" if self.split_features == "half" else self.split_features,
+            maxMemoryInMB=64,
             cacheNodeIds=True,
             checkpointInterval=2,
             seed=SEED,

@@ -9,7 +9,6 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -28,7 +27,7 @@ PREDICTOR_TREES = 200
 
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 100_000
-_CONCURRENT_FITS = 6
+_CONCURRENT_FITS = 9
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -53,16 +52,14 @@ def fit_price_model(
     log_target: bool = False,
     impute: bool = False,
 ) -> PipelineModel:
-    """Fit one learner; see ``prepared``."""
-    with prepared(training, features, log_target=log_target, impute=impute) as fit:
-        return fit(learner)
+    """Fit one learner; see ``prepare_fits``."""
+    return prepare_fits(training, features, log_target=log_target, impute=impute)(learner)
 
 
-@contextmanager
-def prepared(
+def prepare_fits(
     training: DataFrame, features: FeatureSet, *, log_target: bool, impute: bool
-) -> Iterator[Callable[[Learner], PipelineModel]]:
-    """Encode and cache training rows once, and yield a function that fits any learner on all of them.
+) -> Callable[[Learner], PipelineModel]:
+    """Encode and checkpoint training rows once, and return a function that fits any learner on all of them.
 
     The label is ``price`` or ``ln(1 + price)``; either way a model gives prices. With ``impute`` it fills missing
     numbers with their training medians, and without it no training number may be missing. No category may be
@@ -71,8 +68,7 @@ def prepared(
     training = training.select(*features.names, F.col("price").cast("double"))
     count, low, high = training.agg(F.count("*"), F.min("price"), F.max("price")).first()
     if not count:
-        yield lambda learner: PipelineModel([adding("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
-        return
+        return lambda learner: PipelineModel([adding("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
 
     fills = dict.fromkeys(features.numbers, 0.0) | fit_medians(training, features.numbers) if impute else {}
     encoding = fit_encoding(training, features, fills)
@@ -85,11 +81,9 @@ def prepared(
     encoded = PipelineModel(list(encoding.stages)).transform(dealt.sortWithinPartitions(*training.columns))
     label = F.log1p("price") if log_target else F.col("price")
     vectors = encoded.select(F.col("features").alias("features", metadata=encoding.metadata), label.alias("label"))
-    vectors.persist()
-    try:
-        yield lambda learner: PipelineModel([*encoding.stages, learner.regressor().fit(vectors), finish])
-    finally:
-        vectors.unpersist()
+    # MLlib sends the lineage of its input with each of its many jobs, so a short one halves their overhead.
+    vectors = vectors.checkpoint()
+    return lambda learner: PipelineModel([*encoding.stages, learner.regressor().fit(vectors), finish])
 
 
 def first_rounds(spark: SparkSession, model: PipelineModel, rounds: int) -> PipelineModel:

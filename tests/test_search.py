@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 
 from forecourt.ml.features import COMPARISON, cars_to_price, log_price_rows
 from forecourt.ml.learners import Boosting, Forest
-from forecourt.ml.predictor import first_rounds, prepared, score_listings
+from forecourt.ml.predictor import first_rounds, prepare_fits, score_listings
 from forecourt.ml.search import BOOSTING_SPACE, FOREST_SPACE, SearchSpace, cross_validate
 from forecourt.plans import comparison, features_sql
 from forecourt.sources.tables import read_table
@@ -45,8 +45,8 @@ def test_full_searches_draw_distinct_points_of_their_grids_repeatably(space, dra
 
 def test_the_first_rounds_of_a_long_fit_equal_a_short_fit(spark, small_sample):
     rows = log_price_rows(read_table(spark, small_sample.path, "market_listings"))
-    with prepared(rows, COMPARISON, log_target=True, impute=True) as fit:
-        models = first_rounds(spark, fit(Boosting(rounds=12)), 3), fit(Boosting(rounds=3))
+    fit = prepare_fits(rows, COMPARISON, log_target=True, impute=True)
+    models = first_rounds(spark, fit(Boosting(rounds=12)), 3), fit(Boosting(rounds=3))
     assert_same_rows(*(score_listings(model, rows) for model in models))
 
 
