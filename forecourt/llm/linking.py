@@ -1,8 +1,8 @@
 """Verify which shingle sets are similar, and group them, without a row per pair.
 
 Sets that are probably alike are put into packs of bounded size. Two packs whose signatures share enough tokens
-form a tile, which one task checks pair by pair. It reports only each set's number of links and one set that
-it is connected to. A crowd of near copies thus becomes many equal tasks with small results.
+form a tile, and one task checks those of their sets that have such a token. It reports only each set's number
+of links and one set that it is connected to. A crowd of near copies thus becomes many equal tasks with small results.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def _with_packs(sets: DataFrame, pack_sets: int) -> DataFrame:
 
 
 def _tiles(packed: DataFrame) -> DataFrame:
-    """The pairs of packs ``low <= high`` that share as many signature tokens as any two of their sets need."""
+    """The pairs of packs ``low <= high`` that share as many signature ``tokens`` as any two of their sets need."""
     postings = (
         packed.select("pack", "matches", F.explode("signature").alias("token"))
         .groupBy("token", "pack")
@@ -113,9 +113,9 @@ def _tiles(packed: DataFrame) -> DataFrame:
         low.join(high, "token")
         .where(two_sets)
         .groupBy("low", "high")
-        .agg((F.count("*") >= F.min(F.least("low_matches", "high_matches"))).alias("enough"))
-        .where("enough")
-        .drop("enough")
+        .agg(F.collect_list("token").alias("tokens"), F.min(F.least("low_matches", "high_matches")).alias("needed"))
+        .where(F.size("tokens") >= F.col("needed"))
+        .drop("needed")
     )
 
 
@@ -127,8 +127,9 @@ def _verify_tiles(packed: DataFrame, tiles: DataFrame, threshold: Fraction) -> D
         while chunk := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, _LINKS)
 
-    sides = tiles.withColumn("pack", F.explode(F.array_distinct(F.array("low", "high"))))
-    dealt = sides.join(packed, "pack").repartition(task_count(packed.sparkSession), "low", "high")
+    sides = tiles.withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
+    involved = sides.join(packed, (F.col("side") == F.col("pack")) & F.arrays_overlap("signature", "tokens"))
+    dealt = involved.drop("side", "tokens").repartition(task_count(packed.sparkSession), "low", "high")
     return dealt.sortWithinPartitions("low", "high", "pack").mapInArrow(verify, from_arrow_schema(_LINKS))
 
 
