@@ -6,14 +6,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.words import id_and_text, split_words
 from forecourt.sources.storage import materialize
 
 SAMPLE_ROWS = 20_000
-VOCABULARY_WORDS = 4096
+MIN_WORD_SHARE = 2e-5
 
 # Kept small, because it is added for every word and would otherwise handicap the domains with few examples.
 _PSEUDO_COUNT = 0.05
@@ -61,17 +61,19 @@ def fit_domain_classifier(
     labelled: DataFrame,
     domains: Sequence[str],
     sample_rows: int = SAMPLE_ROWS,
-    vocabulary_words: int = VOCABULARY_WORDS,
+    min_word_share: float = MIN_WORD_SHARE,
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents that ``labelled`` names by ``doc_id`` and ``domain``.
 
-    At most ``sample_rows`` labels are used, picked by a hash of the id, and their ``vocabulary_words`` most
-    frequent lower-cased words. These two bounds make the broadcasts safe. Labels that are null, repeated, of
-    another domain or of no document are ignored. A domain without examples has a prior of zero.
+    At most ``sample_rows`` labels are used, picked by a hash of the id, and the lower-cased words that
+    make up ``min_word_share`` of their documents. Those two bound what is broadcast. Labels that are null,
+    repeated, of another domain or of no document are ignored. A domain without examples has a prior of zero.
     """
     known = labelled.select(F.col("doc_id").cast("bigint"), "domain").where(F.col("domain").isin(*domains)).distinct()
-    present = known.join(id_and_text(docs).select("doc_id"), "doc_id", "left_semi")
-    sample = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows))
+    present = materialize(known.join(id_and_text(docs).select("doc_id"), "doc_id", "left_semi"))
+    draw = uniform_hash("doc_id")
+    shortlist = present.where(draw * present.count() < 2 * sample_rows)
+    sample = materialize(shortlist.orderBy(draw, "doc_id", "domain").limit(sample_rows))
     in_domain = [F.count_if(F.col("domain") == name).alias(f"count_{place}") for place, name in enumerate(domains)]
     counts = materialize(
         id_and_text(docs)
@@ -79,10 +81,15 @@ def fit_domain_classifier(
         .select("domain", F.explode(split_words(F.col("text"))).alias("word"))
         .groupBy(F.xxhash64(F.lower("word")).alias("word"))
         .agg(F.count("*").alias("count"), *in_domain)
-        .orderBy(F.desc("count"), "word")
-        .limit(vocabulary_words)
     )
+    tokens = counts.agg(F.sum("count")).first()[0] or 0
+    counts = counts.where(F.col("count") >= min_word_share * tokens)
     smoothed = [F.col(f"count_{place}") + _PSEUDO_COUNT for place in range(len(domains))]
     totals, examples = counts.agg(*map(F.sum, smoothed)).first(), sample.agg(*in_domain).first()
     logs = (F.log(count / F.lit(totals[place])).alias(f"log_{place}") for place, count in enumerate(smoothed))
     return DomainClassifier(counts.select("word", *logs), [count / max(sum(examples), 1) for count in examples])
+
+
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that depends only on the values, so a retried task draws it again."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.domains import SAMPLE_ROWS, fit_domain_classifier
+from forecourt.llm.domains import SAMPLE_ROWS, fit_domain_classifier, uniform_hash
 from forecourt.llm.words import text_or_empty
 from forecourt.sources.storage import materialize, release, releases_scratch
 
@@ -52,7 +52,7 @@ def mixing_plan(
     members = materialize(fit_domain_classifier(docs, labelled, domains, sample_rows).posteriors(docs))
     rated = fit_rates(members, list(targets.values()), token_budget, max_rate, tolerance)
     names, best = F.array(*map(F.lit, domains)), F.array_max("posteriors")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "version"), 11) / float(1 << 53)
+    draw = uniform_hash(F.lit(seed), "doc_id", "version")
     return rated.select(
         "doc_id",
         "version",
