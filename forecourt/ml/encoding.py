@@ -1,16 +1,18 @@
 """Turn features into the vector that the trees read, with built-in MLlib stages.
 
 Every category of the training rows gets a rank of its own, in the order of its typical price, and the trees
-see the digits of that rank as categorical features. The first digit parts cheap from dear, and all digits
-together single out any one category. MLlib keeps a sum per tree node and feature value, so its work grows
-with the number of digits and not with the number of categories.
+see the digits of that rank. The first digit parts cheap from dear, and all digits together single out any one
+category. MLlib keeps a sum per tree node and feature value, so its work grows with the number of digits and
+not with the number of categories.
+
+The digits are ordered numbers. As categorical features, the values that a node lacks would all be sent to its
+dearer side, and one false price would spread to many cars.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import count
 
 from pyspark.ml import Transformer
@@ -21,21 +23,14 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import stable_sum
 from forecourt.ml.features import MIN_REAL_PRICE, OTHER, FeatureSet
 
+# MLlib can split between any two values of a feature that has at most this many.
 LARGEST_BASE = 32
 
 _PRIOR_ROWS = 10
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """Stages that add ``features``, and the column metadata that tells MLlib which of them are categorical."""
-
-    stages: Sequence[Transformer]
-    metadata: dict
-
-
-def fit_encoding(training: DataFrame, features: FeatureSet, fills: Mapping[str, float]) -> Encoding:
-    """Fit the stages on at least one row. They do not depend on row order.
+def fit_encoding(training: DataFrame, features: FeatureSet, fills: Mapping[str, float]) -> list[Transformer]:
+    """Fit stages that add ``features``, on at least one row. They do not depend on row order.
 
     A number that is missing or not finite takes its value in ``fills``, and else stays null in ``<name>_input``.
     A category that was never seen is read as the one whose price is the most ordinary.
@@ -47,7 +42,7 @@ def fit_encoding(training: DataFrame, features: FeatureSet, fills: Mapping[str,
         outputCols=[f"{name}_rank" for name in premiums],
         handleInvalid="keep",
     )
-    inputs, nominal = {}, []
+    inputs = {}
     for name in features.numbers:
         fill = f"{fills[name]!r}D" if name in fills else "NULL"
         inputs[f"{name}_input"] = f"IF(abs(double({name})) < double('inf'), double({name}), {fill})"
@@ -56,14 +51,9 @@ def fit_encoding(training: DataFrame, features: FeatureSet, fills: Mapping[str,
         rank = f"IF({name}_rank = {len(ranked)}, {ordinary}, bigint({name}_rank))"
         digits, base = _numeral_system(len(ranked))
         for digit in reversed(range(digits)):
-            nominal.append({"idx": len(inputs), "num_vals": base})
             inputs[f"{name}_digit{digit}"] = f"{rank} div {base**digit} % {base}"
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
-    attributes = {"numeric": [{"idx": place} for place in range(len(features.numbers))], "nominal": nominal}
-    return Encoding(
-        [indexer, adding(*(f"{value} AS {name}" for name, value in inputs.items())), assembler],
-        {"ml_attr": {"attrs": attributes, "num_attrs": len(inputs)}},
-    )
+    return [indexer, adding(*(f"{value} AS {name}" for name, value in inputs.items())), assembler]
 
 
 def comparison_inputs(as_of_year: int, models: Sequence[str]) -> SQLTransformer:

@@ -78,12 +78,11 @@ def prepare_fits(
 
     enable_checkpoints(training.sparkSession)
     dealt = training.repartition(_task_count(training.sparkSession, count), *training.columns)
-    encoded = PipelineModel(list(encoding.stages)).transform(dealt.sortWithinPartitions(*training.columns))
+    encoded = PipelineModel(encoding).transform(dealt.sortWithinPartitions(*training.columns))
     label = F.log1p("price") if log_target else F.col("price")
-    vectors = encoded.select(F.col("features").alias("features", metadata=encoding.metadata), label.alias("label"))
     # MLlib sends the lineage of its input with each of its many jobs, so a short one halves their overhead.
-    vectors = vectors.checkpoint()
-    return lambda learner: PipelineModel([*encoding.stages, learner.regressor().fit(vectors), finish])
+    vectors = encoded.select("features", label.alias("label")).checkpoint()
+    return lambda learner: PipelineModel([*encoding, learner.regressor().fit(vectors), finish])
 
 
 def first_rounds(spark: SparkSession, model: PipelineModel, rounds: int) -> PipelineModel:
