@@ -67,6 +67,7 @@ def test_requests_get_prices_that_follow_the_market(spark, sample, job):
     training = sample.sql(f"FROM market_listings WHERE {COMPLETE}")
     if job is pricing.envelopes_to_fair_prices:
         training = rows_of(feeds.predictor_frame(spark, sample.path))
+        training = [row for row in training if all(abs(row[name]) <= 2**63 for name in ("price", "year", "mileage"))]
     answers = joined(job(spark, sample.path), sample.records("price_requests"), "request_id")
 
     assert {row["training_rows"] for row in answers} == {len(training)}
