@@ -1,5 +1,5 @@
 """Follow ads over time. One promoted ad can hold a large share of all sightings, so each ad's
-sightings are first reduced within short periods, and only the reduced rows are sorted per ad.
+sightings are first reduced piece by piece, and only the reduced rows are sorted per ad.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from forecourt.functions.listing import ad_link
 from forecourt.functions.text import or_unknown
 from forecourt.sources.storage import materialize
 
-_RUN_PERIOD_SECONDS = 600
 _MICROSECONDS = 1_000_000
 
 
@@ -24,14 +23,15 @@ def sightings_of_ads(listings: DataFrame) -> DataFrame:
 def price_periods(sightings: DataFrame) -> DataFrame:
     """One row per link and unbroken run of sightings at one price.
 
-    Runs are found within each period. Only a period's first and last run can continue in another
-    period, so only those are stitched per link; the runs between them just need their number.
+    The sorted sightings are cut into ranges of even size, which also splits a burst on one link. Only a
+    link's first and last run in a range can continue in another, so only those are stitched per link; the
+    runs between them just need their number.
     """
-    runs = materialize(_runs_within_periods(sightings))
+    runs = materialize(_runs_within_ranges(sightings))
     price, number = F.col("price"), F.col("number")
     at_edge = (number == 1) | F.col("valid_to").isNull()
 
-    along_link = Window.partitionBy("link").orderBy("period", "number")
+    along_link = Window.partitionBy("link").orderBy("range", "number")
     previous = F.coalesce("previous", F.lag(price).over(along_link))
     new_runs = F.when(number == 1, (~price.eqNullSafe(F.col("previous"))).cast("int")).otherwise(number - 1)
     edges = (
@@ -39,7 +39,7 @@ def price_periods(sightings: DataFrame) -> DataFrame:
         .withColumns({"previous": previous, "valid_to": F.coalesce("valid_to", F.lead("seen_at").over(along_link))})
         .withColumn("version", F.sum(new_runs).over(along_link))
     )
-    piece = F.struct("period", "number")
+    piece = F.struct("range", "number")
     stitched = edges.groupBy("link", "version", "price").agg(
         F.min("seen_at").alias("seen_at"),
         F.max_by("valid_to", piece).alias("valid_to"),
@@ -47,9 +47,9 @@ def price_periods(sightings: DataFrame) -> DataFrame:
         F.min_by("previous", piece).alias("previous"),
     )
 
-    openers = edges.where((number == 1) & (F.col("runs") > 2)).select("link", "period", "version")
+    openers = edges.where((number == 1) & (F.col("runs") > 2)).select("link", "range", "version")
     version = F.col("version") + number - 1
-    between = runs.where(~at_edge).join(openers, ["link", "period"]).withColumn("version", version)
+    between = runs.where(~at_edge).join(openers, ["link", "range"]).withColumn("version", version)
     return stitched.unionByName(between.select(*stitched.columns)).select(
         "link",
         F.col("version").cast("int"),
@@ -61,26 +61,28 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _runs_within_periods(sightings: DataFrame) -> DataFrame:
-    """The first sighting of each run in a period, with the run's number, length and neighbours there."""
+def _runs_within_ranges(sightings: DataFrame) -> DataFrame:
+    """The first sighting of each run in a range, with the run's number, length and neighbours there."""
     records = (
         sightings.where(F.col("price").isNotNull())
-        .select("link", period_number("seen_at", _RUN_PERIOD_SECONDS).alias("period"), "seen_at", "record_id", "price")
+        .select("link", "seen_at", "record_id", "price")
         .distinct()
+        .repartitionByRange("link", "seen_at", "record_id")
+        .withColumn("range", F.spark_partition_id())
     )
-    period = Window.partitionBy("link", "period")
-    in_order = period.orderBy("seen_at", "record_id")
+    in_range = Window.partitionBy("link", "range")
+    in_order = in_range.orderBy("seen_at", "record_id")
     starts = records.withColumns(
         {
             "previous": F.lag("price").over(in_order),
             "place": F.row_number().over(in_order),
-            "records": F.count("*").over(period),
+            "records": F.count("*").over(in_range),
         }
     ).where(~F.col("price").eqNullSafe(F.col("previous")))
     return starts.withColumns(
         {
             "number": F.row_number().over(in_order),
-            "runs": F.count("*").over(period),
+            "runs": F.count("*").over(in_range),
             "valid_to": F.lead("seen_at").over(in_order),
             "sightings": F.coalesce(F.lead("place").over(in_order), F.col("records") + 1) - F.col("place"),
         }
