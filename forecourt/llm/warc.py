@@ -23,6 +23,7 @@ from forecourt.sources.storage import releases_scratch
 
 PAGE_ID_FIELD = "page-id"
 DAMAGED = "damaged"
+PAGES_PER_FILE = 10_000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
@@ -54,7 +55,11 @@ _RECORDS = pa.schema(
 
 @releases_scratch
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 1000
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = 1000,
+    pages_per_file: int = PAGES_PER_FILE,
 ) -> None:
     """Write each row of ``page_id``, ``url`` and ``html`` to a new folder as request, response and metadata.
 
@@ -62,7 +67,8 @@ def write_archives(
     least ``min_revisit_bytes``, the largest id is the response and the others are revisits of it. The metadata
     names the page's id, unless it is null. A null address becomes ``about:blank``, and characters that a URI
     cannot hold are percent-encoded. Record ids follow from the page, so a repeated row or a retried task
-    repeats them. Each record is one gzip member. No rows give no records, and other columns are ignored.
+    repeats them. Each record is one gzip member. A file is read whole, so a task starts a new one after
+    ``pages_per_file`` pages. No rows give no records, and other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = text_or_empty("html")
@@ -86,7 +92,8 @@ def write_archives(
 
     # Spark's text writer copies a value's bytes and then the line separator, which restores the last byte.
     encoded = lookup(keyed, originals, ["content"]).mapInArrow(encode, "capture binary")
-    encoded.select(F.col("capture").cast("string")).write.text(folder, lineSep="\0")
+    writer = encoded.select(F.col("capture").cast("string")).write.option("maxRecordsPerFile", pages_per_file)
+    writer.text(folder, lineSep="\0")
 
 
 def read_archives(spark: SparkSession, *paths: str, payloads: bool = True) -> DataFrame:

@@ -67,6 +67,13 @@ def test_files_are_standard_gzip_with_one_member_per_record(spark, tmp_path):
     assert [row["payload"].decode() for row in rows_of(responses.select("payload"))] == [html for _, _, html in pages]
 
 
+def test_a_large_partition_is_cut_into_files_of_whole_captures(spark, tmp_path):
+    pages = spark.createDataFrame([(number, None, "page") for number in range(10)], SCHEMAS["pages"]).coalesce(1)
+    write_archives(pages, f"{tmp_path}/out", pages_per_file=4)
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/part-*")]
+    assert sorted(content.count(b"WARC/1.1") for content in files) == [2 * 3, 4 * 3, 4 * 3]
+
+
 def test_captures_are_joined_across_files_whichever_record_names_the_other(spark, tmp_path):
     http = {
         "block": b"HTTP/1.1 404 Gone\r\nX-A: 1\r\nx-a: 2,\r\n 3\r\n\r\nbody\r\n\r\n",
