@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.counting import Blocks
-from forecourt.llm.linking import PACK_SETS, SET_FIELDS, describe_set, exact_share, link_sets
+from forecourt.llm.linking import PACK_SETS, SET_FIELDS, describe_set, exact_share, group_sets, link_sets
 from forecourt.llm.words import Ragged, id_and_text, shingles, sorted_set, spaced_words
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize, releases_scratch
@@ -29,13 +29,16 @@ _PREFIXES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), **SET_FIE
 
 
 @releases_scratch
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, pack_sets: int = PACK_SETS) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, pack_sets: int = PACK_SETS, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that its links reach, its
     own included) and ``n_links``. Words lie between ASCII white space, with A-Z lower-cased. A text with fewer
     words than ``width`` is one shingle; a null or blank one has none and links to nothing. A similarity equal
-    to the threshold links. Texts of any length are read whole.
+    to the threshold links. Texts of any length are read whole. Without ``count_links`` there is no ``n_links``,
+    and the same components are found without comparing all near copies of a large group with each other.
 
     Rows without an id are left out. Rows with one id count once if their shingles are equal, and else each
     gives a row. No rows give no rows, and other columns are ignored.
@@ -46,12 +49,12 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, pack_s
     prefixes = blocks.apply(lambda block, totals: _prefixes(block, totals, width, share), _PREFIXES, frequencies)
     prefixes = materialize(prefixes, free_shuffles=True)
     sets = prefixes.where(F.col("digest").isNotNull()).withColumnRenamed("doc_id", "member")
-    groups = link_sets(sets, threshold, pack_sets)
+    groups = (link_sets if count_links else group_sets)(sets, threshold, pack_sets)
     return lookup(prefixes.select("doc_id", "n_shingles", "digest"), groups, ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("first_member", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -61,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows without an id or without words belong to no group and stay. Of rows equal in id and text, one stays.
     """
-    groups = jaccard_join(docs, width, threshold)
+    groups = jaccard_join(docs, width, threshold, count_links=False)
     later = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -69,57 +70,104 @@ def link_sets(sets: DataFrame, threshold: float, pack_sets: int = PACK_SETS) ->
     Returns a row for each ``digest`` whose members link to any other: ``first_member``, the least of its
     component, and ``n_links``, the number of members that each of its own links to.
     """
-    described = [F.first(name).alias(name) for name in SET_FIELDS if name != "digest"]
-    distinct = materialize(
-        sets.groupBy("digest").agg(F.count("*").alias("copies"), F.min("member").alias("member"), *described)
-    )
-    packed = _with_packs(distinct.where(F.col("home").isNotNull()), pack_sets)
-    links = materialize(_verify_tiles(packed, materialize(_tiles(packed)), exact_share(threshold)))
-    components = connected_components(links.select(F.col("digest").alias("left"), F.col("root").alias("right")))
+    distinct = _distinct(sets)
+    packed = _with_packs(distinct, pack_sets)
+    links = _verify_tiles(packed, _tiles(packed), exact_share(threshold))
     counted = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+    groups = _first_members(distinct, links.select("digest", "root")).join(counted, "digest", "left")
+    return groups.select("digest", "first_member", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
+
+
+@releases_scratch
+def group_sets(sets: DataFrame, threshold: float, pack_sets: int = PACK_SETS) -> DataFrame:
+    """The same ``digest`` and ``first_member`` as ``link_sets`` gives, without the number of links.
+
+    A link within a component changes nothing. So a first pass connects each crowd of near copies with one tile
+    per pack, and the second checks all candidates but those within one crowd, whose work is thus linear in its size.
+    """
+    distinct, share = _distinct(sets), exact_share(threshold)
+    packed, edges = _with_packs(distinct, pack_sets), []
+    crowded = packed.where(F.col("packs") > 1)
+    if not crowded.isEmpty():
+        crowds = _crowds(crowded, share, pack_sets)
+        home = F.when(F.col("crowd").isNull(), F.col("home")).otherwise(F.xxhash64("crowd"))
+        packed = _with_packs(distinct.drop("crowd").join(crowds, "digest", "left").withColumn("home", home), pack_sets)
+        edges.append(crowds)
+    edges.append(_verify_tiles(packed, _tiles(packed), share).select("digest", "root"))
+    return _first_members(distinct, reduce(DataFrame.union, edges)).select("digest", "first_member")
+
+
+def _distinct(sets: DataFrame) -> DataFrame:
+    """One row per ``digest``, with the ``places`` that it takes in a pack. It is in no known ``crowd`` yet."""
+    described = [F.first(name).alias(name) for name in SET_FIELDS if name != "digest"]
+    merged = sets.groupBy("digest").agg(F.count("*").alias("copies"), F.min("member").alias("member"), *described)
+    places = F.ceil(F.octet_length("shingles") / (8 * _SHINGLES_PER_PLACE))
+    return materialize(merged.withColumn("places", places)).withColumn("crowd", F.lit(None).cast("binary"))
+
+
+def _first_members(distinct: DataFrame, edges: DataFrame) -> DataFrame:
+    """The sets that have an edge or several ``copies``, each with the ``first_member`` of its component."""
+    components = connected_components(edges.toDF("left", "right")).withColumnRenamed("node", "digest")
     linked = materialize(
-        distinct.join(counted, "digest", "left")
-        .join(components.withColumnRenamed("node", "digest"), "digest", "left")
-        .select(
-            "digest",
-            "member",
-            F.coalesce("component", "digest").alias("component"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        .where(F.col("n_links") > 0)
+        distinct.join(components, "digest", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "member", "copies", F.coalesce("component", "digest").alias("component"))
     )
-    firsts = linked.groupBy("component").agg(F.min("member").alias("first_member"))
-    return lookup(linked, firsts, ["component"]).select("digest", "first_member", "n_links")
+    return lookup(linked, linked.groupBy("component").agg(F.min("member").alias("first_member")), ["component"])
 
 
 def _with_packs(sets: DataFrame, pack_sets: int) -> DataFrame:
-    places = F.ceil(F.octet_length("shingles") / (8 * _SHINGLES_PER_PLACE))
-    crowded = sets.groupBy("home").agg(F.ceil(F.sum(places) / pack_sets).alias("packs")).where(F.col("packs") > 1)
+    """Give the sets that have a home a ``pack``. A home that needs several ``packs`` numbers them in ``part``."""
+    homed = sets.where(F.col("home").isNotNull())
+    sizes = homed.groupBy("home").agg(F.ceil(F.sum("places") / pack_sets).alias("packs"))
     part = F.pmod(F.xxhash64("digest"), F.coalesce("packs", F.lit(1)))
-    return lookup(sets, crowded, ["home"]).withColumn("pack", F.xxhash64("home", part)).drop("home", "packs")
+    parted = lookup(homed, sizes.where(F.col("packs") > 1), ["home"]).withColumn("part", part)
+    return parted.withColumn("pack", F.xxhash64("home", "part"))
+
+
+@releases_scratch
+def _crowds(crowded: DataFrame, threshold: Fraction, min_sets: int) -> DataFrame:
+    """Each ``digest`` that a few tiles connect to a ``crowd`` of ``min_sets`` or more.
+
+    The packs of a home are compared along a binary tree, and the first packs of all homes with each other.
+    """
+    ends = F.col("pack"), F.xxhash64("home", F.shiftright("part", 1))
+    branches = crowded.where(F.col("part") > 0).select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    tiles = _tiles(crowded.where(F.col("part") == 0)).unionByName(branches.distinct(), allowMissingColumns=True)
+    links = _verify_tiles(crowded, tiles, threshold)
+    components = connected_components(links.select("digest", "root").toDF("left", "right"))
+    large = components.groupBy("component").count().where(F.col("count") >= min_sets)
+    members = lookup(components, large, ["component"], "inner")
+    return materialize(members.select(F.col("node").alias("digest"), F.col("component").alias("crowd")))
 
 
 def _tiles(packed: DataFrame) -> DataFrame:
-    """The pairs of packs ``low <= high`` that share as many signature ``tokens`` as any two of their sets need."""
-    postings = (
-        packed.select("pack", "matches", F.explode("signature").alias("token"))
-        .groupBy("token", "pack")
+    """The pairs of packs ``low <= high`` that share as many signature ``tokens`` as any two of their sets need.
+
+    Packs of one crowd never meet, not even in the join: each first looks up the other crowds that have its token.
+    """
+    postings = materialize(
+        packed.select("pack", "crowd", "matches", F.explode("signature").alias("token"))
+        .groupBy("token", "pack", "crowd")
         .agg(F.min("matches").alias("matches"), F.count("*").alias("sets"))
     )
-    postings = materialize(postings)
-    low, high = (postings.toDF("token", side, f"{side}_matches", f"{side}_sets") for side in ("low", "high"))
-    two_sets = (F.col("low") < F.col("high")) | (F.col("low") == F.col("high")) & (F.least("low_sets", "high_sets") > 1)
+    others = postings.toDF("token", "other_pack", "other_crowd", "other_matches", "other_sets")
+    pack, other_pack, crowd, other_crowd = map(F.col, ("pack", "other_pack", "crowd", "other_crowd"))
+    two_sets = other_crowd.isNotNull() | (pack < other_pack) | (pack == other_pack) & (F.col("sets") > 1)
+    loose = postings.where(crowd.isNull()).join(others, "token").where(two_sets)
+    rivals = postings.join(others.select("token", "other_crowd").distinct(), "token").where(crowd < other_crowd)
     return (
-        low.join(high, "token")
-        .where(two_sets)
-        .groupBy("low", "high")
-        .agg(F.collect_list("token").alias("tokens"), F.min(F.least("low_matches", "high_matches")).alias("needed"))
+        loose.unionByName(rivals.join(others, ["token", "other_crowd"]))
+        .groupBy(F.least(pack, other_pack).alias("low"), F.greatest(pack, other_pack).alias("high"))
+        .agg(F.collect_list("token").alias("tokens"), F.min(F.least("matches", "other_matches")).alias("needed"))
         .where(F.size("tokens") >= F.col("needed"))
         .drop("needed")
     )
 
 
 def _verify_tiles(packed: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored ``_LINKS`` of each tile's sets that have one of its ``tokens``, or of all if it names none."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         tiles = (list(members) for _, members in groupby(rows, itemgetter("low", "high")))
@@ -127,10 +175,12 @@ def _verify_tiles(packed: DataFrame, tiles: DataFrame, threshold: Fraction) -> D
         while chunk := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, _LINKS)
 
-    sides = tiles.withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
-    involved = sides.join(packed, (F.col("side") == F.col("pack")) & F.arrays_overlap("signature", "tokens"))
+    sets = packed.select("pack", "digest", "copies", "shingles", "signature", "matches")
+    sides = materialize(tiles).withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
+    has_token = F.col("tokens").isNull() | F.arrays_overlap("signature", "tokens")
+    involved = sides.join(sets, (F.col("side") == F.col("pack")) & has_token)
     dealt = involved.drop("side", "tokens").repartition(task_count(packed.sparkSession), "low", "high")
-    return dealt.sortWithinPartitions("low", "high", "pack").mapInArrow(verify, from_arrow_schema(_LINKS))
+    return materialize(dealt.sortWithinPartitions("low", "high", "pack").mapInArrow(verify, from_arrow_schema(_LINKS)))
 
 
 def _tile_links(members: list[dict], threshold: Fraction) -> Iterator[dict]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.counting import Blocks
-from forecourt.llm.linking import PACK_SETS, SET_FIELDS, describe_set, exact_share, link_sets
+from forecourt.llm.linking import PACK_SETS, SET_FIELDS, describe_set, exact_share, group_sets
 from forecourt.llm.verbatim import verbatim_repeats
 from forecourt.llm.words import (
     Ragged,
@@ -88,7 +88,7 @@ def remove_repeated_passages(
     counts = blocks.totals(lambda block: np.unique(paragraphs(block).keys, return_counts=True))
     colliding = blocks.apply(lambda block, totals: paragraphs(block).colliding(totals), _COLLIDING, counts)
     colliding = materialize(colliding, free_shuffles=True)
-    clusters = link_sets(colliding.withColumnRenamed("doc_id", "member"), threshold, pack_sets).drop("n_links")
+    clusters = group_sets(colliding.withColumnRenamed("doc_id", "member"), threshold, pack_sets)
     clustered = lookup(colliding.select(*_PLACE_FIELDS, "digest"), clusters, ["digest"], "inner")
     passages = materialize(_passages(clustered.where(F.col("doc_id") != F.col("first_member")), min_words))
     if inside_paragraphs:
