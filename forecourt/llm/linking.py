@@ -37,6 +37,8 @@ PACK_SETS = 512
 
 # A set with more shingles than this takes the room of several in a pack.
 _SHINGLES_PER_PLACE = 1024
+# Up to this many packs of one home, comparing all pairs costs less than a pass that connects them first.
+_FEW_PACKS = 8
 _LINKS = pa.schema({"digest": pa.binary(), "root": pa.binary(), "n_links": pa.int64()})
 _LINKS_PER_BATCH = 10_000
 
@@ -87,9 +89,8 @@ def group_sets(sets: DataFrame, threshold: float, pack_sets: int = PACK_SETS) ->
     """
     distinct, share = _distinct(sets), exact_share(threshold)
     packed, edges = _with_packs(distinct, pack_sets), []
-    crowded = packed.where(F.col("packs") > 1)
-    if not crowded.isEmpty():
-        crowds = _crowds(crowded, share, pack_sets)
+    if not packed.where(F.col("packs") > _FEW_PACKS).isEmpty():
+        crowds = _crowds(packed.where(F.col("packs") > 1), share, pack_sets)
         home = F.when(F.col("crowd").isNull(), F.col("home")).otherwise(F.xxhash64("crowd"))
         packed = _with_packs(distinct.drop("crowd").join(crowds, "digest", "left").withColumn("home", home), pack_sets)
         edges.append(crowds)

@@ -48,6 +48,12 @@ def test_a_crowd_takes_one_tile_per_pack(spark, verified_tiles):
     assert sum(verified_tiles) == 100
 
 
+def test_a_few_packs_are_compared_in_one_pass(spark, verified_tiles):
+    texts = signed_copies(prose("few", 60), 3 * PACK_SETS)
+    assert set(components_of(spark, texts).values()) == {0}
+    assert verified_tiles == [6]
+
+
 def test_no_link_between_crowds_or_to_a_straggler_is_lost(spark, verified_tiles):
     words = prose("drift", 140).split()
 
@@ -55,7 +61,7 @@ def test_no_link_between_crowds_or_to_a_straggler_is_lost(spark, verified_tiles)
         return " ".join(words[start : start + 100])
 
     # Windows link up to ten words apart, so those at 0 and 24 are joined only by the link between 7 and 17.
-    texts = [*signed_copies(window(0), 40), *signed_copies(window(24), 40), window(7), window(17), window(31)]
+    texts = [*signed_copies(window(0), 90), *signed_copies(window(24), 40), window(7), window(17), window(31)]
     texts += [edited(prose("loose", 100), seed, seed % 4) for seed in range(150)]
     texts += [*signed_copies(prose("apart", 100), 30), *[window(0)] * 3, *(text and text.lower() for text in ODD_TEXTS)]
     sets = {doc_id: shingle_set(words_of(text), 5) for doc_id, text in enumerate(texts)}
@@ -63,7 +69,7 @@ def test_no_link_between_crowds_or_to_a_straggler_is_lost(spark, verified_tiles)
     components = components_of(spark, texts)
 
     assert components == least_connected(sets, similar_pairs(sets, "0.8"))
-    assert components[79] == 0 and len(verified_tiles) == 2
+    assert components[129] == 0 and len(verified_tiles) == 2
 
 
 def test_packs_meet_unless_they_are_of_one_crowd(spark):
