@@ -32,7 +32,7 @@ from forecourt.sources.storage import materialize, releases_scratch
 
 MAX_HASHES = 96
 
-_PARAGRAPHS_AT_ONCE = 2048
+_PARAGRAPHS_AT_ONCE = 512
 _PLACE_FIELDS = ("doc_id", "version", "number", "start", "end", "n_words")
 _COLLIDING = pa.schema({**dict.fromkeys(_PLACE_FIELDS, pa.int64()), **SET_FIELDS})
 _SPANS = pa.list_(pa.struct(dict.fromkeys(("start", "end", "first_doc_id"), pa.int64())))
@@ -135,14 +135,18 @@ class _Paragraphs:
     def colliding(self, totals: np.ndarray) -> pa.Table:
         """The paragraphs that share a band. Their signature has the bands that they share with more than equals."""
         counts = totals[np.unique(self.keys.ravel(), return_inverse=True)[1]].reshape(self.keys.shape)
-        found = {}
-        for row in np.flatnonzero(counts.max(axis=1) > 1):
-            place, tokens = self._places[row].tolist(), sorted_set(self._shingles[row])
-            signature = self.keys[row, counts[row] > counts[row, 0]]
-            busiest = self.keys[row, counts[row].argmax()]
-            fields = describe_set(tokens, signature, home=busiest) if len(signature) else describe_set(tokens)
-            found[tuple(place)] = dict(zip(_PLACE_FIELDS, place)) | fields
-        return pa.Table.from_pylist(list(found.values()), _COLLIDING)
+        rows = np.flatnonzero(counts.max(axis=1) > 1)
+        places, once = np.unique(self._places[rows], axis=0, return_index=True)
+        _, firsts, codes = np.unique(self.keys[rows[once], 0], return_index=True, return_inverse=True)
+        distinct = rows[once[firsts]]
+        keys, counts = self.keys[distinct], counts[distinct]
+        homes, shared = keys[np.arange(len(keys)), counts.argmax(axis=1)], counts > counts[:, :1]
+        sets = [
+            describe_set(sorted_set(self._shingles[row]), own[wanted] if wanted.any() else None, home=home)
+            for row, own, wanted, home in zip(distinct, keys, shared, homes)
+        ]
+        described = pa.Table.from_pylist(sets, pa.schema(SET_FIELDS)).take(codes)
+        return pa.table([*places.T, *described.columns], schema=_COLLIDING)
 
 
 def _passages(repeats: DataFrame, min_words: int) -> DataFrame:

@@ -9,18 +9,27 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import groupby
-from operator import itemgetter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forecourt.llm.counting import Blocks
-from forecourt.llm.words import WORD_PATTERN, combine, ranges, run_starts, scramble, spaced_words
+from forecourt.llm.words import (
+    PIECE_VALUES,
+    WORD_PATTERN,
+    combine,
+    ranges,
+    run_starts,
+    scramble,
+    spaced_words,
+    text_bytes,
+    word_bounds,
+)
 
 _PHRASE_WORDS = 16
-_WORD_AND_SPACES = re.compile(WORD_PATTERN + " *")
+_WORD_AND_SPACES = re.compile(f"{WORD_PATTERN} *".encode())
 _REPEATS = pa.schema(dict.fromkeys(("doc_id", "version", "start", "end", "first_doc_id"), pa.int64()))
 
 
@@ -48,13 +57,14 @@ class _Windows:
     """All windows of a block's texts. ``phrases`` has the least phrase of each run of windows that share one."""
 
     def __init__(self, block: pa.Table, size: int) -> None:
-        self._block, self._size, self._words = block, size, spaced_words(block["text"])
-        counts = np.maximum(self._words.sizes() - size + 1, 0)
-        self._starts = ranges(self._words.offsets[:-1], counts)
+        self._block, self._size, words = block, size, spaced_words(block["text"])
+        counts = np.maximum(words.sizes() - size + 1, 0)
+        self._starts = ranges(words.offsets[:-1], counts)
         self.doc_ids, self.rows = block["doc_id"].to_numpy(), np.repeat(np.arange(len(counts)), counts)
         phrase_words = min(size, _PHRASE_WORDS)
-        least = _slide(_slide(self._words.values, phrase_words, _hash_pair), size - phrase_words + 1, np.minimum)
-        least = least[self._starts]
+        self._phrase_at = _slide(words.values, phrase_words, _hash_pair)
+        self._covering_phrases = [*range(0, size - phrase_words, phrase_words), size - phrase_words]
+        least = _slide(self._phrase_at, size - phrase_words + 1, np.minimum)[self._starts]
         self._runs = run_starts(least + self.rows.astype(np.uint64))
         self.phrases = least[self._runs]
 
@@ -62,31 +72,40 @@ class _Windows:
         """The windows whose phrase recurs, their sorted distinct hashes, and each one's position among those."""
         recurs = phrase_counts[np.unique(self.phrases, return_inverse=True)[1]] > 1
         chosen = ranges(self._runs[recurs], np.diff(self._runs, append=len(self._starts))[recurs])
-        hashes = _slide(self._words.values, self._size, _hash_pair)[self._starts[chosen]]
+        hashes = reduce(_hash_pair, (self._phrase_at[self._starts[chosen] + step] for step in self._covering_phrases))
         return chosen, *np.unique(hashes, return_inverse=True)
 
     def spans(self, repeated: np.ndarray, holders: np.ndarray) -> pa.Table:
         """Join windows that follow each other, and measure them in code points."""
         firsts = run_starts(repeated + self.rows[repeated] - np.arange(len(repeated)))
         rows = self.rows[repeated[firsts]]
-        first_words = self._starts[repeated[firsts]] - self._words.offsets[rows]
+        first_words = self._starts[repeated[firsts]]
         last_words = first_words + np.diff(firsts, append=len(repeated)) + self._size - 2
-        runs, found = zip(rows, first_words, last_words, np.minimum.reduceat(holders, firsts)), []
-        for row, of_document in groupby(runs, itemgetter(0)):
-            document = self._block.slice(row, 1).to_pylist()[0]
-            words = [word.span() for word in _WORD_AND_SPACES.finditer(document["text"])]
-            for _, first, last, holder in of_document:
-                found.append(document | {"start": words[first][0], "end": words[last][1], "first_doc_id": holder})
-        return pa.Table.from_pylist(found, _REPEATS)
+        data, offsets = text_bytes(self._block["text"])
+        word_starts, _ = word_bounds(data)
+        ends = np.array([_WORD_AND_SPACES.match(data, start).end() for start in word_starts[last_words]], np.int64)
+        origins, starts, ends = _code_points(data, np.stack([offsets[rows], word_starts[first_words], ends]))
+        owners = self._block.select(["doc_id", "version"]).take(rows).columns
+        first_holders = np.minimum.reduceat(holders, firsts)
+        return pa.table([*owners, starts - origins, ends - origins, first_holders], schema=_REPEATS)
+
+
+def _code_points(data: bytes, positions: np.ndarray) -> np.ndarray:
+    """How many code points of UTF-8 lie before each byte position."""
+    continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 0b10)
+    return positions - np.searchsorted(continuations, positions)
 
 
 def _slide(values: np.ndarray, width: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Merge every ``width`` consecutive values, doubling the reach with each pass."""
-    reach = 1
-    while step := min(reach, width - reach):
-        values = merge(values[:-step], values[step:])
-        reach += step
-    return values
+    """Merge every ``width`` consecutive values, doubling the reach with each pass over a piece of them."""
+    merged = np.empty(max(len(values) - width + 1, 0), values.dtype)
+    for first in range(0, len(merged), PIECE_VALUES):
+        piece, reach = values[first : first + PIECE_VALUES + width - 1], 1
+        while step := min(reach, width - reach):
+            piece = merge(piece[:-step], piece[step:])
+            reach += step
+        merged[first : first + PIECE_VALUES] = piece
+    return merged
 
 
 def _hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ Words and shingles are represented by 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SEGMENT_BYTES = 1 << 20
+# A few arrays of this many hashes fit a core's cache.
+PIECE_VALUES = 1 << 14
 
 _NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
 _NOT_PUNCTUATION = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
@@ -79,12 +82,18 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
     return b"\n".join([*encoded, b""]), np.cumsum([0, *(len(text) + 1 for text in encoded)])
 
 
-def words_between(data: bytes, offsets: np.ndarray, word_bytes: bytes = _NOT_SPACE) -> Ragged:
-    """Hash the words of ``data``, which must end in a separator, with one row between each two offsets."""
+def word_bounds(data: bytes, word_bytes: bytes = _NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and the length of each word of ``data``, which must end in a separator."""
     inside = np.frombuffer(data.translate(word_bytes), np.bool_)
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts = edges[::2].copy()
-    return Ragged(_hash_slices(data, starts, edges[1::2] - starts), np.searchsorted(starts, offsets))
+    return starts, edges[1::2] - starts
+
+
+def words_between(data: bytes, offsets: np.ndarray, word_bytes: bytes = _NOT_SPACE) -> Ragged:
+    """Hash the words that ``word_bounds`` finds, with one row between each two offsets."""
+    starts, lengths = word_bounds(data, word_bytes)
+    return Ragged(_in_pieces(partial(_hash_slices, data + bytes(8)), starts, lengths), np.searchsorted(starts, offsets))
 
 
 def spaced_words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
@@ -102,14 +111,16 @@ def shingles(words: Ragged, width: int) -> Ragged:
     """Each run of ``width`` words, in order and with repeats. A shorter row that has words is one shingle."""
     if width < 1:
         raise ValueError("A shingle has at least one word.")
+
+    def hash_runs(starts: np.ndarray, row_sizes: np.ndarray) -> np.ndarray:
+        hashes = words.values[starts]
+        for step in range(1, width):
+            np.copyto(hashes, combine(hashes, words.values.take(starts + step, mode="clip")), where=row_sizes > step)
+        return scramble(hashes)
+
     sizes = words.sizes()
-    words_left = np.repeat(words.offsets[1:], sizes) - np.arange(len(words.values))
-    hashes = words.values.copy()
-    for step in range(1, width):
-        np.copyto(hashes[:-step], combine(hashes[:-step], words.values[step:]), where=words_left[:-step] > step)
-    whole = words_left >= width
-    whole[words.offsets[:-1][sizes > 0]] = True
-    return Ragged.of_sizes(scramble(hashes[whole]), np.maximum(sizes - width + 1, sizes > 0))
+    counts = np.maximum(sizes - width + 1, sizes > 0)
+    return Ragged.of_sizes(_in_pieces(hash_runs, ranges(words.offsets[:-1], counts), np.repeat(sizes, counts)), counts)
 
 
 def minhashes(values: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
@@ -153,13 +164,19 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
+def _in_pieces(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """Apply a function of equally long arrays to ``PIECE_VALUES`` of their elements at a time."""
+    cuts = range(PIECE_VALUES, len(columns[0]), PIECE_VALUES)
+    return np.concatenate(list(map(function, *(np.split(column, cuts) for column in columns))))
+
+
 def _hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash all slices together, eight bytes at a time; the rare long ones are hashed singly."""
-    eight_bytes = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    """Hash slices of data that ends in eight spare bytes, eight at a time; the rare long ones are hashed singly."""
+    eight_bytes = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))
     first_bytes = eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = scramble(combine(lengths.astype(np.uint64), first_bytes))
     longer = np.flatnonzero(lengths > 8)
-    for done in range(8, _LONG_WORD_BYTES, 8):
+    for done in range(8, min(lengths.max(initial=0), _LONG_WORD_BYTES), 8):
         left = lengths[longer] - done
         next_bytes = eight_bytes[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
         hashes[longer] = scramble(hashes[longer] ^ next_bytes)

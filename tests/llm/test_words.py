@@ -35,6 +35,13 @@ def test_shingles_never_cross_texts_and_short_texts_are_one(texts, width):
     assert_one_to_one(expected, words.shingles(words.spaced_words(pa.array(texts, pa.string())), width))
 
 
+def test_hashes_do_not_depend_on_where_the_pieces_are_cut(monkeypatch):
+    texts = pa.array([prose(1, 40), "", "one two", f"{'x' * 70} {'y' * 20} {prose(2, 25)}"])
+    whole = words.shingles(words.spaced_words(texts), 5)
+    monkeypatch.setattr(words, "PIECE_VALUES", 3)
+    assert words.shingles(words.spaced_words(texts), 5).values.tolist() == whole.values.tolist()
+
+
 def test_bare_words_ignore_case_and_punctuation():
     hashed = words.bare_words(pa.array(["“ÉTÉ”—it's\xa0fine!", "été it s fine"]))
     assert hashed[0].tolist() == hashed[1].tolist()
