@@ -2,9 +2,13 @@ import re
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm import jobs
+from forecourt.llm.counting import Blocks
 from forecourt.llm.passages import MAX_HASHES, remove_repeated_passages, tune_bands
+from forecourt.llm.verbatim import verbatim_repeats
+from forecourt.llm.words import PIECE_VALUES, id_and_text
 from tests.llm.support import (
     ODD_TEXTS,
     bare_words_of,
@@ -57,6 +61,14 @@ def test_bands_reach_the_recall_at_the_threshold(threshold, recall):
     assert 1 - (1 - threshold**rows) ** bands >= recall and rows > 1 and bands * rows <= MAX_HASHES
 
 
+@pytest.mark.parametrize("min_words", [9, 50])
+def test_a_verbatim_span_is_in_code_points_and_may_cross_pieces(spark, min_words):
+    passage, lead = f"{prose('passage', 60)} Été  ", f"😀 é {prose('lead', PIECE_VALUES - 30)} ß "
+    docs = id_and_text(documents(spark, [(1, f"{passage}first"), (2, f"{lead}{passage}second")]))
+    spans = verbatim_repeats(Blocks(docs.withColumn("version", F.xxhash64("text"))), min_words).drop("version")
+    assert_same_rows(spans, [{"doc_id": 2, "start": len(lead), "end": len(lead + passage), "first_doc_id": 1}])
+
+
 def test_banding_alone_removes_exact_near_and_many_line_passages(spark):
     passage, poem = prose("passage", 120), "\n\n".join(prose(line, 9) for line in range(6))
     texts = {
