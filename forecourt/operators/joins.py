@@ -1,12 +1,13 @@
-"""A many-to-one join that is safe for any table size and any key distribution."""
+"""Joins that are safe for any table size and any key distribution."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from forecourt.session import task_count
 from forecourt.sources.storage import materialize, stored_bytes
 
 BROADCAST_LIMIT_BYTES = 10 << 20
@@ -31,3 +32,27 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(SALTS)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def cogroup_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> PandasCogroupedOps:
+    """Cogroup the keys that both sides have, so that no call gets much more than ``tile_rows`` rows of either.
+
+    A side with more rows of a key is dealt into parts by their content, and each part meets each part of the other
+    side once. Both sides are read twice, so they should be stored or cheap.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    grid = materialize(parts(left, "_left").join(parts(right, "_right"), key))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            lookup(rows, grid, [key], "inner", stored=True)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(task_count(rows.sparkSession), *grid.columns)
+            .groupBy(*grid.columns)
+        )
+
+    return dealt(left, "_left", "_right").cogroup(dealt(right, "_right", "_left"))
