@@ -20,6 +20,7 @@ CLASHING_NAMES = (
     *("block", "marker", "version", "digest", "start", "end", "kept", "n_words", "component_id", "leaks", "leaky_id"),
     *("findings", "notices", "directory", "own", "content", "original", "word", "rate", "row", "copies", "domain"),
     *("total", "before", "part", "planned_id", "_salt", "a.b"),
+    *("vector", "bucket", "form", "root", "term", "terms", "member_of", "key0", "fingerprint", "phrase", "range"),
 )
 
 ODD_TEXTS = [
@@ -69,6 +70,10 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict[int | None, dict]:
     return {row[key]: row for row in rows}
 
 
+def ascii_lower(text: str) -> str:
+    return text.encode().lower().decode()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 
