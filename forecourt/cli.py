@@ -50,6 +50,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         elif isinstance(default, tuple):
             command.add_argument(flag, nargs="+", default=default)
         elif default is None:
-            command.add_argument(flag)
+            command.add_argument(flag, type=int if parameter.annotation == "int | None" else str)
         else:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")

@@ -1,101 +1,204 @@
-"""Turn features into the vector that the trees read, with built-in MLlib stages.
+"""Turn listings into the integer codes that trees read.
 
-Every category of the training rows gets a rank of its own, in the order of its typical price, and the trees
-see the digits of that rank. The first digit parts cheap from dear, and all digits together single out any one
-category. MLlib keeps a sum per tree node and feature value, so its work grows with the number of digits and
-not with the number of categories.
+A number's code is its quantile bin, cut from counts over all training rows. A category's code is a 64-bit hash of its
+text, and a tree can only ask whether a code equals a given one. So every value has an indicator of its own however
+rare it is, a value that training never saw sets none, and there is no vocabulary to collect or broadcast.
 
-The digits are ordered numbers. As categorical features, the values that a node lacks would all be sent to its
-dearer side, and one false price would spread to many cars.
+A table can hold several samples, such as folds, brands or months. Each is prepared and learnt from its own rows
+alone, but they share every pass over the table.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import count
-
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Row
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import stable_sum
-from forecourt.ml.features import MIN_REAL_PRICE, OTHER, FeatureSet
+from forecourt.functions.numbers import is_finite, log_band, stable_sum, widened
+from forecourt.ml.features import PREDICTOR, FeatureSet
+from forecourt.ml.histograms import Block, number_codes, on_grid
+from forecourt.operators.joins import lookup
+from forecourt.operators.quantiles import exact_quantiles
+from forecourt.sources.journal import Journal, entry_name
+from forecourt.sources.storage import enable_checkpoints
 
-# MLlib can split between any two values of a feature that has at most this many.
-LARGEST_BASE = 32
+MAX_BINS = 255
+ONLY_SAMPLE = ""
 
-_PRIOR_ROWS = 10
+# Narrow enough to tell model years apart. Bins are unions of such bands.
+_BANDS_PER_LOG_UNIT = 1 << 13
+_MAX_BLOCK_ROWS = 100_000
 
 
-def fit_encoding(training: DataFrame, features: FeatureSet, fills: Mapping[str, float]) -> list[Transformer]:
-    """Fit stages that add ``features``, on at least one row. They do not depend on row order.
+@dataclass(frozen=True)
+class Preparation:
+    """What a model reads and learns.
 
-    A number that is missing or not finite takes its value in ``fills``, and else stays null in ``<name>_input``.
-    A category that was never seen is read as the one whose price is the most ordinary.
+    The label is ``price``, or ``ln(1 + price)`` with ``log_target``. With ``impute``, a number that is missing or not
+    finite takes its training median, or 0 if there is none; without it, such a row can be neither learnt nor priced.
     """
-    premiums = _premiums(training, features.categories)
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [[value for _, value in ranked] for ranked in premiums.values()],
-        inputCols=list(premiums),
-        outputCols=[f"{name}_rank" for name in premiums],
-        handleInvalid="keep",
-    )
-    inputs = {}
-    for name in features.numbers:
-        fill = f"{fills[name]!r}D" if name in fills else "NULL"
-        inputs[f"{name}_input"] = f"IF(abs(double({name})) < double('inf'), double({name}), {fill})"
-    for name, ranked in premiums.items():
-        ordinary = min(range(len(ranked)), key=lambda place: abs(ranked[place][0]))
-        rank = f"IF({name}_rank = {len(ranked)}, {ordinary}, bigint({name}_rank))"
-        digits, base = _numeral_system(len(ranked))
-        for digit in reversed(range(digits)):
-            inputs[f"{name}_digit{digit}"] = f"{rank} div {base**digit} % {base}"
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
-    return [indexer, adding(*(f"{value} AS {name}" for name, value in inputs.items())), assembler]
-
-
-def comparison_inputs(as_of_year: int, models: Sequence[str]) -> SQLTransformer:
-    """A stage that derives ``age``, ``mileage`` and ``model_reduced`` for cars, as ``comparison_rows`` does."""
-    return adding(
-        f"IF(abs(double(year)) < double('inf'), greatest({as_of_year} - double(year), 0), NULL) AS age",
-        "double(mileage_km) AS mileage",
-        f"IF(model IN ({', '.join(map(sql_text, [*models, OTHER]))}), model, {sql_text(OTHER)}) AS model_reduced",
-    )
 
+    features: FeatureSet = PREDICTOR
+    log_target: bool = False
+    impute: bool = False
+    max_bins: int = MAX_BINS
 
-def sql_text(text: str) -> str:
-    """Any text as a SQL value. Hexadecimal keeps it safe from quoting and from a stage's own substitutions."""
-    return f"string(X'{text.encode().hex()}')"
+    def encode(self, rows: DataFrame, by: str | None, profiles: DataFrame) -> DataFrame:
+        """Add the ``_profile`` of each row's sample and its ``_codes``; null if either cannot be had."""
+        named = rows.withColumn("_sample", _sample_name(by))
 
+        def bin_of(name: str) -> Column:
+            value = F.when(is_finite(F.col(name)), F.col(name).cast("double"))
+            scale = F.try_element_at("_profile.scales", F.lit(name))
+            value = F.coalesce(value, scale["median"], F.lit(0.0)) if self.impute else value
+            below = F.array_size(F.filter(scale["edges"], lambda edge: edge < value))
+            return F.when(value.isNotNull(), F.zeroifnull(below).cast("bigint"))
 
-def adding(*expressions: str) -> SQLTransformer:
-    """A stage that adds columns given as SQL."""
-    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
+        codes = F.array(*map(bin_of, self.features.numbers), *map(F.xxhash64, self.features.categories))
+        usable = F.col("_profile").isNotNull() & self.can_read()
+        encoded = lookup(named, profiles, ["_sample"], stored=True).withColumn("_codes", F.when(usable, codes))
+        return encoded.drop("_sample")
 
+    def can_read(self) -> Column:
+        return F.lit(self.impute) | F.least(F.lit(True), *(is_finite(F.col(name)) for name in self.features.numbers))
+
+    def label(self) -> Column:
+        return F.log1p("price") if self.log_target else F.col("price")
+
+    def price(self, label: Column) -> Column:
+        """A label as a price within the range of the sample that ``encode`` found."""
+        price, low, high = F.expm1(label) if self.log_target else label, F.col("_profile.low"), F.col("_profile.high")
+        return F.when(label.isNotNull(), F.greatest(low, F.least(high, price)))
 
-def _premiums(training: DataFrame, categories: Sequence[str]) -> dict[str, list[tuple[float, str]]]:
-    log_price = F.log(F.greatest("price", F.lit(MIN_REAL_PRICE)))
-    values = (
-        training.unpivot("price", list(categories), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("rows"), stable_sum(log_price).alias("total"))
-    )
-    entries = defaultdict(list)
-    for entry in values.collect():
-        entries[entry.feature].append(entry)
-    return {name: _by_typical_price(entries[name]) for name in categories}
 
+class Sample(NamedTuple):
+    """The ``digest`` stands for the rows, in any order. ``mean`` is that of the label, and the range of the price."""
 
-def _by_typical_price(entries: Sequence[Row]) -> list[tuple[float, str]]:
-    """A category's values with their premium over the mean, cheapest first. Rare ones are drawn to the middle."""
-    entries = sorted(entries)
-    mean = sum(entry.total for entry in entries) / sum(entry.rows for entry in entries)
-    return sorted(((entry.total - mean * entry.rows) / (entry.rows + _PRIOR_ROWS), entry.value) for entry in entries)
+    name: str
+    rows: int
+    mean: float
+    low: float
+    high: float
+    digest: str
+
+
+class TrainingSet:
+    """Priced rows, with one sample per value of the column ``by``. Samples are numbered in the order of their names.
+
+    The driver holds one summary row per sample. Their medians and bins are a table in the journal.
+    """
+
+    def __init__(self, rows: DataFrame, preparation: Preparation, by: str | None, journal: Journal) -> None:
+        features = preparation.features
+        self.preparation, self.by, self.journal = preparation, by, journal
+        self._rows = rows.where(F.col("price").isNotNull() & preparation.can_read()).select(
+            _sample_name(by).alias("name"),
+            *(F.col(name).cast("double") for name in ("price", *features.numbers)),
+            *features.categories,
+        )
+        summaries = self._rows.dropna(subset="name").groupBy("name").agg(
+            F.count("*"),
+            stable_sum(preparation.label()) / F.count("*"),
+            F.min("price"),
+            F.max("price"),
+            F.sum(widened(F.xxhash64(F.to_json(F.struct("price", *features.names))))).cast("string"),
+        )
+        self.samples = sorted(Sample(*summary) for summary in summaries.collect())
+        self.profiles = entry_name("profiles", preparation, self.samples)
+        journal.record_table(self.profiles, self._profiles)
+
+    def identity(self, sample: int) -> tuple:
+        """All that a fit on a sample depends on, apart from its learner."""
+        return self.preparation, self.samples[sample].rows, self.samples[sample].digest
+
+    @contextmanager
+    def blocks(self, samples: Sequence[int], min_block_rows: int) -> Iterator[tuple[RDD[tuple], int]]:
+        """The samples' rows as cached and checkpointed blocks, and the greatest number of blocks of one sample.
+
+        Equal rows are counted before they are dealt out by their hash, so no content makes a block too large.
+        """
+        spark = self.journal.spark
+        sizes = np.array([self.samples[sample].rows for sample in samples])
+        cores = spark.sparkContext.defaultParallelism
+        block_rows = min(max(math.ceil(sizes.sum() / cores), min_block_rows), _MAX_BLOCK_ROWS)
+        shards = -(-sizes // block_rows)
+        partitions = int(min(shards.sum(), max(2 * cores, 2 * sizes.sum() // block_rows)))
+        layout = pa.table({"sample": list(samples), "shards": shards, "first": np.cumsum(shards) - shards})
+        distinct = (
+            self.preparation.encode(self._rows, "name", self.journal.table(self.profiles))
+            .groupBy(F.col("_profile.sample").alias("sample"), "_codes", self.preparation.label().alias("label"))
+            .agg(F.count("*").alias("copies"))
+            .withColumn("key", F.xxhash64("_codes", "label"))
+        )
+        dealt = (
+            distinct.join(spark.createDataFrame(layout), "sample")
+            .withColumn("shard", F.pmod("key", "shards"))
+            .repartitionById(partitions, (F.col("first") + F.col("shard")).cast("int"))
+            .sortWithinPartitions("sample", "shard", "key")
+            .select("sample", "shard", "_codes", "label", "copies", "key")
+        )
+        enable_checkpoints(spark)
+        blocks = dealt.rdd.mapPartitions(_as_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.checkpoint()
+        try:
+            yield blocks, int(shards.max())
+        finally:
+            blocks.unpersist()
+
+    def _profiles(self) -> DataFrame:
+        """Per sample: its number, size and range of prices, and the median and bin edges of each number."""
+        numbers = list(self.preparation.features.numbers)
+        values = self._rows.unpivot("name", numbers, "feature", "value").where(is_finite(F.col("value")))
+        scales = _bin_edges(values, self.preparation.max_bins)
+        if self.preparation.impute:
+            scales = scales.join(exact_quantiles(values, ["name", "feature"], "value", median=0.5), ["name", "feature"])
+        else:
+            scales = scales.withColumn("median", F.lit(None).cast("double"))
+        entries = F.collect_list(F.struct("feature", F.struct("median", "edges")))
+        summaries = pa.Table.from_pylist(
+            [{"sample": number, **sample._asdict()} for number, sample in enumerate(self.samples)],
+            pa.schema({"name": "string", "sample": "int64", "rows": "int64", "low": "double", "high": "double"}),
+        )
+        return (
+            self.journal.spark.createDataFrame(summaries)
+            .join(scales.groupBy("name").agg(F.map_from_entries(entries).alias("scales")), "name", "left")
+            .select("name", F.struct("sample", "rows", "low", "high", "scales"))
+            .toDF("_sample", "_profile")
+            .hint("rebalance")
+        )
+
+
+def _sample_name(by: str | None) -> Column:
+    return F.col(by).cast("string") if by else F.lit(ONLY_SAMPLE)
+
+
+def _bin_edges(values: DataFrame, max_bins: int) -> DataFrame:
+    """The ``edges`` between bins of about equally many rows. Few distinct values get a bin each."""
+    scale = Window.partitionBy("name", "feature")
+    upwards, rows = scale.orderBy("band"), F.col("rows")
+    by_share = F.floor((F.sum(rows).over(upwards) - rows / 2) * max_bins / F.sum(rows).over(scale))
+    between = F.lag("high").over(upwards) / 2 + F.col("low") / 2
+    return (
+        values.groupBy("name", "feature", log_band(F.col("value"), _BANDS_PER_LOG_UNIT).alias("band"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("bin", F.when(F.count("*").over(scale) <= max_bins, F.col("band")).otherwise(by_share))
+        .withColumn("edge", F.when(F.lag("bin").over(upwards) != F.col("bin"), between))
+        .groupBy("name", "feature")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    )
 
 
-def _numeral_system(values: int) -> tuple[int, int]:
-    """The fewest digits that can tell so many values apart, and the smallest base in which they can."""
-    digits = next(digits for digits in count(1) if LARGEST_BASE**digits >= values)
-    return digits, next(base for base in count(1) if base**digits >= values)
+def _as_blocks(rows: Iterable[Row]) -> Iterator[tuple]:
+    for (sample, shard), members in groupby(rows, lambda row: row[:2]):
+        codes, labels, copies, keys = (np.array(column) for column in list(zip(*members))[2:])
+        codes = np.ascontiguousarray(codes.T)
+        yield tuple(Block(sample, shard, codes, *number_codes(codes), on_grid(labels), copies, keys.view(np.uint64)))

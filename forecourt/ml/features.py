@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.numbers import is_finite
 from forecourt.functions.text import UNKNOWN, null_if_empty, or_unknown
 from forecourt.operators.grouping import sum_before, summarize_columns, with_running
 from forecourt.operators.joins import lookup
@@ -41,7 +42,7 @@ class FeatureSet:
     def names(self) -> tuple[str, ...]:
         return self.numbers + self.categories
 
-    def without(self, feature: str) -> FeatureSet:
+    def without(self, feature: str | None) -> FeatureSet:
         return FeatureSet(
             numbers=tuple(name for name in self.numbers if name != feature),
             categories=tuple(name for name in self.categories if name != feature),
@@ -70,8 +71,8 @@ def drop_incomplete(listings: DataFrame, required: Sequence[str] = ("price", "ye
 
 
 def derive_age(year: Column, as_of_year: int) -> Column:
-    """Whole years since the model year, and 0 for a later one. A missing year stays missing."""
-    return F.when(year > as_of_year, 0.0).otherwise(as_of_year - year.cast("double"))
+    """Whole years since the model year, and 0 for a later one. Null if the year is missing or not finite."""
+    return F.when(is_finite(year), F.greatest(as_of_year - year.cast("double"), F.lit(0.0)))
 
 
 def derive_price_per_km(price: Column, mileage: Column) -> Column:
@@ -110,16 +111,17 @@ def bucket_rare_categories(rows: DataFrame, column: str, kept: Sequence[str]) ->
     return rows.withColumn(f"{column}_reduced", F.when(F.col(column).isin(kept), F.col(column)).otherwise(OTHER))
 
 
+def comparison_inputs(cars: DataFrame, as_of_year: int, models: Sequence[str]) -> DataFrame:
+    """Add ``age``, ``mileage`` and ``model_reduced``, the derived features that need no price."""
+    derived = {"age": derive_age(F.col("year"), as_of_year), "mileage": F.col("mileage_km").cast("double")}
+    return bucket_rare_categories(cars, "model", models).withColumns(derived)
+
+
 def comparison_rows(listings: DataFrame, as_of_year: int = AS_OF_YEAR, top_models: int = TOP_MODELS) -> DataFrame:
     """Every priced listing with its id, the ``COMPARISON`` features, its title and its price."""
     filled = fill_categoricals(drop_incomplete(listings, ["price"]), [*PREDICTOR.categories, "title"])
-    derived = bucket_rare_categories(filled, "model", frequent_models(listings, top_models)).withColumns(
-        {
-            "age": derive_age(F.col("year"), as_of_year),
-            "mileage": F.col("mileage_km").cast("double"),
-            "price_per_km": derive_price_per_km(F.col("price"), F.col("mileage_km")),
-        }
-    )
+    derived = comparison_inputs(filled, as_of_year, frequent_models(listings, top_models))
+    derived = derived.withColumn("price_per_km", derive_price_per_km(F.col("price"), F.col("mileage_km")))
     return derived.select("listing_id", *COMPARISON.names, "title", "price")
 
 
@@ -127,6 +129,11 @@ def fold_of_listing(seed: int = SEED) -> Column:
     return (_listing_hash(f"fold:{seed}:") % FOLDS).cast("int")
 
 
+def in_other_folds(listings: DataFrame) -> DataFrame:
+    """Each listing once under every ``fold`` but its own: the rows from which that fold may be priced."""
+    return listings.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))))
+
+
 def split_train_test(listings: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``split``, and ``fold`` for training rows.
 

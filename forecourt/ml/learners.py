@@ -1,37 +1,23 @@
-"""Settings of the two kinds of tree ensemble, and the MLlib estimators that they stand for."""
+"""Settings of the two kinds of tree ensemble."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
-from forecourt.ml.features import SEED
-
-DEEPEST_TREE = 30
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. With a ``max_depth`` of None, trees grow as deep as MLlib can number their nodes."""
+    """A random forest. With a ``max_depth`` of None, trees grow until no split lowers their error."""
 
     trees: int = 200
     max_depth: int | None = None
     min_leaf_rows: int = 1
     split_features: Literal["all", "half", "sqrt"] = "all"
 
-    def regressor(self) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="0.5" if self.split_features == "half" else self.split_features,
-            maxMemoryInMB=64,
-            cacheNodeIds=True,
-            checkpointInterval=2,
-            seed=SEED,
-        )
+    def features_per_split(self, features: int) -> int:
+        return max({"all": features, "half": features // 2, "sqrt": math.isqrt(features)}[self.split_features], 1)
 
 
 @dataclass(frozen=True)
@@ -48,14 +34,5 @@ class Boosting:
         """Trees grow level by level, to the depth that holds ``leaves`` leaves."""
         return (self.leaves - 1).bit_length()
 
-    def regressor(self) -> GBTRegressor:
-        return GBTRegressor(
-            maxIter=self.rounds,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=SEED,
-        )
-
 
 Learner = Forest | Boosting

@@ -1,134 +1,140 @@
-"""Price models as MLlib pipelines, which can be saved, loaded and applied to streams.
+"""Price models: fit them, apply them to tables of cars, save them and load them.
 
-A pipeline holds its own feature preparation and consists of built-in stages only.
+A model is a handle on entries of a journal, so the driver does not hold its trees. It includes its own feature
+preparation, and depends neither on the order of its training rows nor on the size of the cluster.
 """
 
 from __future__ import annotations
 
-import math
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.ml.encoding import adding, fit_encoding
-from forecourt.ml.features import PREDICTOR, FeatureSet, fit_medians, predictor_rows
-from forecourt.ml.learners import DEEPEST_TREE, Forest, Learner
-from forecourt.sources.storage import enable_checkpoints, is_finished, mark_finished
+from forecourt.ml import boosting, forest
+from forecourt.ml.encoding import MAX_BINS, Preparation, TrainingSet
+from forecourt.ml.features import PREDICTOR, FeatureSet, predictor_rows
+from forecourt.ml.learners import Boosting, Forest, Learner
+from forecourt.sources.journal import Journal
+from forecourt.sources.storage import is_finished, mark_finished, read_bytes, write_bytes
 
 PREDICTOR_TREES = 200
 
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 100_000
-_CONCURRENT_FITS = 9
+_MANIFEST = "model.json"
+_METHODS = {Forest: forest, Boosting: boosting}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def fit_predictor(
-    training: DataFrame, max_depth: int = DEEPEST_TREE, features: FeatureSet = PREDICTOR
-) -> PipelineModel:
-    """The forest that gives fair prices.
+@dataclass(frozen=True)
+class PriceModel:
+    """Learners of one kind, each fitted on the samples that the column ``by`` tells apart. ``notes`` are saved too."""
 
-    At full depth it has about 240 nodes per training row, and the driver and every executor hold all of them.
-    ``max_depth`` bounds that size.
-    """
-    return fit_price_model(training, Forest(PREDICTOR_TREES, max_depth), features)
+    journal: Journal
+    preparation: Preparation
+    by: str | None
+    learners: Sequence[Learner]
+    profiles: str
+    entries: Sequence[Sequence[str]]
+    notes: Mapping[str, object] = field(default_factory=dict)
 
+    def prices(self, cars: DataFrame) -> DataFrame:
+        """Add ``prices``, one per learner, and the ``training_rows`` of each car's sample."""
+        priced = self.preparation.encode(cars, self.by, self.journal.table(self.profiles))
+        if self.entries:
+            method, numbers = _METHODS[type(self.learners[0])], len(self.preparation.features.numbers)
+            priced = method.estimate(priced, self.journal, self.entries, self.learners, numbers)
+        else:
+            priced = priced.withColumn("_labels", F.lit(None).cast("array<double>"))
+        prices = F.transform("_labels", self.preparation.price).alias("prices")
+        return priced.select(*cars.columns, prices, F.zeroifnull("_profile.rows").alias("training_rows"))
 
-def fit_price_model(
+
+def fit_predictor(
     training: DataFrame,
-    learner: Learner,
-    features: FeatureSet = PREDICTOR,
+    max_depth: int | None = None,
+    max_bins: int = MAX_BINS,
     *,
-    log_target: bool = False,
-    impute: bool = False,
-) -> PipelineModel:
-    """Fit one learner; see ``prepare_fits``."""
-    return prepare_fits(training, features, log_target=log_target, impute=impute)(learner)
+    by: str | None = None,
+    journal_dir: str | None = None,
+) -> PriceModel:
+    """The forest that gives fair prices; see ``fit_price_model``."""
+    preparation = Preparation(PREDICTOR.without(by), max_bins=max_bins)
+    return fit_price_model(training, Forest(PREDICTOR_TREES, max_depth), preparation, by=by, journal_dir=journal_dir)
 
 
-def prepare_fits(
-    training: DataFrame, features: FeatureSet, *, log_target: bool, impute: bool
-) -> Callable[[Learner], PipelineModel]:
-    """Encode and checkpoint training rows once, and return a function that fits any learner on all of them.
+def fit_price_model(
+    training: DataFrame,
+    learner: Learner,
+    preparation: Preparation = Preparation(),
+    *,
+    by: str | None = None,
+    journal_dir: str | None = None,
+) -> PriceModel:
+    """Fit a learner on all priced rows, or once per value of the column ``by``; cars then need that column too.
 
-    The label is ``price`` or ``ln(1 + price)``; either way a model gives prices. With ``impute`` it fills missing
-    numbers with their training medians, and without it no training number may be missing. No category may be
-    null. A model does not depend on the order in which the rows are stored.
+    Trees are stored in ``journal_dir`` as they are finished, and a later fit on the same rows goes on from there.
     """
-    training = training.select(*features.names, F.col("price").cast("double"))
-    count, low, high = training.agg(F.count("*"), F.min("price"), F.max("price")).first()
-    if not count:
-        return lambda learner: PipelineModel([adding("CAST(NULL AS DOUBLE) AS estimate", "0L AS training_rows")])
-
-    fills = dict.fromkeys(features.numbers, 0.0) | fit_medians(training, features.numbers) if impute else {}
-    encoding = fit_encoding(training, features, fills)
-    complete = " AND ".join(f"{name}_input IS NOT NULL" for name in features.numbers)
-    estimate = f"greatest({low!r}D, least({high!r}D, {'expm1(prediction)' if log_target else 'prediction'}))"
-    finish = adding(f"CASE WHEN {complete} THEN {estimate} END AS estimate", f"{count}L AS training_rows")
-
-    enable_checkpoints(training.sparkSession)
-    dealt = training.repartition(_task_count(training.sparkSession, count), *training.columns)
-    encoded = PipelineModel(encoding).transform(dealt.sortWithinPartitions(*training.columns))
-    label = F.log1p("price") if log_target else F.col("price")
-    # MLlib sends the lineage of its input with each of its many jobs, so a short one halves their overhead.
-    vectors = encoded.select("features", label.alias("label")).checkpoint()
-    return lambda learner: PipelineModel([*encoding, learner.regressor().fit(vectors), finish])
+    journal = Journal.at(training.sparkSession, journal_dir)
+    return fit_learners(TrainingSet(training, preparation, by, journal), [learner])
 
 
-def first_rounds(spark: SparkSession, model: PipelineModel, rounds: int) -> PipelineModel:
-    """The model that boosting had built after fewer rounds."""
-    *preparation, boosted, finish = model.stages
-    whole = boosted._java_obj
-    trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
-    shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights)
-    return PipelineModel([*preparation, GBTRegressionModel(shorter), finish])
+def fit_learners(training: TrainingSet, learners: Sequence[Learner], names: Sequence[str] | None = None) -> PriceModel:
+    """Fit learners of one kind in shared passes, on all samples or on those with the given ``names``."""
+    [kind] = set(map(type, learners))
+    samples = [number for number, sample in enumerate(training.samples) if names is None or sample.name in names]
+    entries = _METHODS[kind].fit(training, samples, learners) if samples else []
+    return PriceModel(training.journal, training.preparation, training.by, learners, training.profiles, entries)
 
 
-def score_listings(model: PipelineModel, cars: DataFrame, into: str = "fair_price") -> DataFrame:
-    """Add the model's price and ``training_rows``. The price is null if a number is missing or nothing was learnt."""
-    return model.transform(cars).select(*cars.columns, F.col("estimate").alias(into), "training_rows")
+def score_listings(model: PriceModel, cars: DataFrame, into: str = "fair_price") -> DataFrame:
+    """Add the model's price and ``training_rows``. The price is null if a number is missing or nothing was learnt.
 
+    A category that the model never saw, or a null one, passes none of its tests for a value.
+    """
+    return model.prices(cars).select(*cars.columns, F.get("prices", 0).alias(into), "training_rows")
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a model in place of any earlier one; ``PipelineModel.load`` reads it back."""
-    model.write().overwrite().save(path)
-    mark_finished(spark, path)
 
+def save_model(model: PriceModel, path: str) -> None:
+    """Make a folder hold this model in place of any earlier one, whose trees are left there unused.
 
-def trained_once(spark: SparkSession, model_dir: str, listings: DataFrame, max_depth: int) -> PipelineModel:
+    A model that was fitted with that folder as its journal is not copied.
+    """
+    target = Journal.at(model.journal.spark, path)
+    for entry in (model.profiles, *chain(*model.entries)):
+        model.journal.copy(entry, target)
+    manifest = {name: getattr(model, name) for name in ("by", "profiles", "entries", "notes")} | {
+        "preparation": asdict(model.preparation),
+        "learners": [[type(learner).__name__, asdict(learner)] for learner in model.learners],
+    }
+    write_bytes(target.spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2).encode())
+    mark_finished(target.spark, target.folder)
+
+
+def load_model(spark: SparkSession, path: str) -> PriceModel:
+    manifest = json.loads(read_bytes(spark, f"{path}/{_MANIFEST}"))
+    kinds, settings = {kind.__name__: kind for kind in _METHODS}, manifest.pop("preparation")
+    features = FeatureSet(**{name: tuple(columns) for name, columns in settings.pop("features").items()})
+    learners = [kinds[kind](**values) for kind, values in manifest.pop("learners")]
+    return PriceModel(Journal.at(spark, path), Preparation(features, **settings), learners=learners, **manifest)
+
+
+def trained_once(spark: SparkSession, model_dir: str, listings: DataFrame, max_depth: int | None) -> PriceModel:
     """Load the predictor from ``model_dir``, after training and saving it if it is not there yet."""
     if not is_finished(spark, model_dir):
-        save_model(spark, fit_predictor(predictor_rows(listings), max_depth), model_dir)
-    return PipelineModel.load(model_dir)
-
-
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
-    """Work on a few items at a time, since one fit leaves cores idle between its passes. Results keep their order."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        pending = deque()
-        for item in items:
-            pending.append(pool.submit(inheritable_thread_target(spark)(work), item))
-            if len(pending) > 4 * _CONCURRENT_FITS:
-                yield pending.popleft().result()
-        yield from (future.result() for future in pending)
-
-
-def union_of_fits(spark: SparkSession, fit_and_score: Callable[[Item], DataFrame], items: Iterable[Item]) -> DataFrame:
-    """Fit and apply one model per item, side by side."""
-    return reduce(DataFrame.unionByName, side_by_side(spark, fit_and_score, items))
+        save_model(fit_predictor(predictor_rows(listings), max_depth, journal_dir=model_dir), model_dir)
+    return load_model(spark, model_dir)
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    """Every task sends a histogram per tree node, so a small input is better off with few tasks."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
-    return max(busy_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Work on a few items at once, since one fit leaves cores idle between its passes. Results keep their order."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

@@ -34,17 +34,20 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def cogroup_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> PandasCogroupedOps:
+def cogroup_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int, left_size: str | None = None
+) -> PandasCogroupedOps:
     """Cogroup the keys that both sides have, so that no call gets much more than ``tile_rows`` rows of either.
 
     A side with more rows of a key is dealt into parts by their content, and each part meets each part of the other
-    side once. Both sides are read twice, so they should be stored or cheap.
+    side once. A row on the left counts as many as its column ``left_size`` says; a part of a few such rows may be
+    empty. Both sides are read twice, so they should be stored or cheap.
     """
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+    def parts(rows: DataFrame, name: str, size: str | None = None) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.sum(size or F.lit(1)) / tile_rows).alias(name))
 
-    grid = materialize(parts(left, "_left").join(parts(right, "_right"), key))
+    grid = materialize(parts(left, "_left", left_size).join(parts(right, "_right"), key))
 
     def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (

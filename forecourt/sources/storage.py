@@ -5,8 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, nullcontext
 from contextvars import ContextVar
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
@@ -19,9 +19,10 @@ from forecourt.session import setting
 _FINISHED_MARKER = "_FINISHED"
 _BRAND_FOLDER = "brand_folder"
 _FOLDER_NAME_CHARACTERS = 48
+_CAN_CONCAT = "fs.capability.paths.concat"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folders that ``materialize`` made in this run. No others are ever deleted.
+# The folders that ``materialize`` made in this run. ``release`` deletes no others.
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_call: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
 
@@ -35,8 +36,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``scratch_path`` that is removed at the end of a block."""
+    folder = scratch_path(spark, label)
+    try:
+        yield folder
+    finally:
+        _remove_scratch(spark, folder)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut its lineage in the shared folder."""
+    """Let ``checkpoint`` cut lineage in the shared folder."""
     folder = _shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
@@ -84,9 +95,7 @@ def release(*tables: DataFrame) -> None:
     """Delete tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
     for table in tables:
         if folder := _scratch_folders.pop(table, None):
-            file_system, location = _locate(table.sparkSession, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_scratch(table.sparkSession, folder)
 
 
 def releases_scratch(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
@@ -130,10 +139,27 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    file_system, location = _locate(spark, f"{folder}/{_FINISHED_MARKER}")
+    return exists(spark, f"{folder}/{_FINISHED_MARKER}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from the driver, in place of any earlier one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in subfolders(spark, folder) if is_finished(spark, f"{folder}/{name}")]
 
@@ -145,6 +171,35 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Join the part files of a scratch folder, in the order of their partitions, into a file that appears at once.
+
+    A file system that can, such as HDFS, just relinks their blocks. On others the bytes are copied through a buffer.
+    """
+    parts_system, pattern = _locate(spark, f"{folder}/part-*")
+    file_system, location = _locate(spark, path)
+    parts = [entry.getPath() for entry in parts_system.globStatus(pattern)]
+    parts.sort(key=lambda part: int(part.getName().split("-")[1]))
+    relinks = parts_system.getUri() == file_system.getUri() and file_system.hasPathCapability(location, _CAN_CONCAT)
+    _, joined = _locate(spark, f"{folder if relinks else location.getParent().toString()}/_joining")
+    with closing(file_system.create(joined, True)) as file:
+        for part in [] if relinks else parts:
+            with closing(parts_system.open(part)) as content:
+                content.transferTo(file)
+    if relinks:
+        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        sources[:] = parts
+        file_system.concat(joined, sources)
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(joined, location)):
+        raise OSError(f"Could not create {path}.")
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.session import setting
 from forecourt.sources.state import KeyedTable
-from forecourt.sources.storage import releases_scratch, scratch_path
+from forecourt.sources.storage import finished_subfolders, is_finished, mark_finished, releases_scratch, scratch_path
 
 FILES_PER_BATCH = 10_000
 
@@ -61,6 +61,21 @@ def append_rows(stream: DataFrame, folder: str, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/{name}")
 
 
+def append_batches(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], schema: str, folder: str, name: str
+) -> DataFrame:
+    """Append what a batch job makes of each micro-batch to the table ``name``, a subfolder each, and return it."""
+    spark, table = stream.sparkSession, f"{folder}/{name}"
+
+    def append(batch: DataFrame, number: int) -> None:
+        if not is_finished(spark, part := f"{table}/batch={number}"):
+            transform(batch).write.mode("overwrite").parquet(part)
+            mark_finished(spark, part)
+
+    run_batches(stream, folder, append)
+    return spark.read.schema(schema).parquet(*(f"{table}/{part}" for part in finished_subfolders(spark, table)))
+
+
 def _run(stream: DataFrame, folder: str, mode: str, apply: Callable[[DataFrame, int], None]) -> None:
     _drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(releases_scratch(apply)), folder)
 

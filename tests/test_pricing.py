@@ -2,18 +2,19 @@
 
 import json
 import math
+from collections import Counter
 from datetime import UTC, datetime
+from functools import reduce
 from statistics import mean, median, quantiles
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.ml import predictor
-from forecourt.ml.features import PREDICTOR, cars_to_price, predictor_rows
+from forecourt.ml.features import PREDICTOR, cars_to_price, predictor_rows, split_train_test
 from forecourt.ml.learners import Forest
-from forecourt.ml.predictor import fit_predictor, fit_price_model, save_model, score_listings
+from forecourt.ml.predictor import fit_predictor, fit_price_model, load_model, save_model, score_listings
 from forecourt.plans import features, features_sql, feeds, pricing, validation
 from forecourt.sources.tables import read_requests, read_table
 from forecourt.streaming.prices import stream_price_requests
@@ -25,14 +26,6 @@ from tests.support.tables import Tables
 COMPLETE = "price IS NOT NULL AND year IS NOT NULL AND mileage_km IS NOT NULL"
 
 
-@pytest.fixture(scope="module", autouse=True)
-def fewer_trees():
-    """The predictor at its full depth, with a tenth of its trees."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(predictor, "PREDICTOR_TREES", predictor.PREDICTOR_TREES // 10)
-        yield
-
-
 def split_listings(tables, condition=COMPLETE):
     rows = tables.sql(
         f"FROM market_listings JOIN ({features_sql.SPLIT_TRAIN_TEST}) USING (listing_id) WHERE {condition}"
@@ -153,8 +146,8 @@ def test_absent_request_columns_get_defaults_but_null_ones_do_not(spark, tmp_pat
 def test_a_model_ignores_row_order_and_survives_saving(spark, awkward, tmp_path):
     training = predictor_rows(read_table(spark, awkward.path, "market_listings"))
     cars = cars_to_price(read_requests(spark, awkward.path))
-    save_model(spark, fit_price_model(training.repartition(5), Forest(5, 6)), str(tmp_path))
-    models = PipelineModel.load(str(tmp_path)), fit_price_model(training, Forest(5, 6))
+    save_model(fit_price_model(training.repartition(5), Forest(5, 6)), str(tmp_path))
+    models = load_model(spark, tmp_path), fit_price_model(training, Forest(5, 6))
     assert_same_rows(*(score_listings(model, cars).select("request_id", "fair_price") for model in models), tolerance=0)
 
 
@@ -218,7 +211,7 @@ def test_streamed_requests_are_answered_once_by_one_model(spark, awkward, tmp_pa
     for row in joined(answers, awkward.records("price_requests"), "request_id"):
         assert row["status"] == ("priced" if is_answerable(row) else "incomplete")
     outside = score_listings(
-        PipelineModel.load(str(tmp_path / "out" / "model")), cars_to_price(read_requests(spark, awkward.path))
+        load_model(spark, tmp_path / "out" / "model"), cars_to_price(read_requests(spark, awkward.path))
     )
     assert_same_rows(answers.drop("status"), outside, tolerance=0)
 
@@ -291,6 +284,50 @@ def test_forest_beats_the_median_and_depends_on_year_or_mileage(spark, sample):
         assert (row["test_rows"], row["base_error"]) == (len(test), pytest.approx(median_error(scored, "predicted")))
 
 
+def test_effects_are_measured_against_a_neutral_fact(spark, sample, tmp_path):
+    training = predictor_rows(read_table(spark, sample.path, "market_listings"))
+    listings, requests = rows_of(training), cars_to_price(read_requests(spark, sample.path))
+    cars = joined(pricing.estimate_fair_prices(spark, sample.path, tmp_path), rows_of(requests), "request_id")
+    neutral = {name: mean(row[name] for row in listings) for name in PREDICTOR.numbers}
+    neutral |= dict.fromkeys(PREDICTOR.without("deal_tag").categories, "made up for the test")
+    variants = (requests.withColumns({name: F.lit(value), "name": F.lit(name)}) for name, value in neutral.items())
+    repriced = score_listings(load_model(spark, tmp_path / "model"), reduce(DataFrame.unionByName, variants))
+    neutral_prices = {(row.request_id, row.name): row.fair_price for row in repriced.collect()}
+    seen = Counter((name, row[name]) for row in listings for name in PREDICTOR.categories)
+    expected = [
+        car
+        | {"feature": name.removesuffix("_km"), "seen_in": None if name in PREDICTOR.numbers else seen[name, car[name]]}
+        | {"neutral_price": (price := neutral_prices[car["request_id"], name]), "effect": car["fair_price"] - price}
+        for car in cars
+        for name in neutral
+        if car["fair_price"] is not None
+    ]
+    assert_same_rows(pricing.explain_fair_prices(spark, sample.path), expected)
+    assert {row["effect"] for row in expected if row["seen_in"] == 0} == {0}
+    effects = grouped(expected, "feature")
+    assert rank_correlation(effects["year",], "effect", "year") >= 0.6
+    assert rank_correlation(effects["mileage",], "effect", "mileage_km") <= -0.6
+
+
+def test_errors_are_broken_down_by_every_category_value(spark, sample):
+    rows = split_train_test(predictor_rows(read_table(spark, sample.path, "market_listings")))
+    scored = rows_of(score_listings(fit_predictor(rows.where("split = 'train'")), rows, "predicted"))
+    expected = []
+    for feature in PREDICTOR.categories:
+        groups = grouped(scored, "split", feature)
+        expected += [
+            {"split": split, "feature": feature, "value": value, "listings": len(members)}
+            | {"seen_in": len(groups.get(("train", value), [])), "median_error": median_error(members, "predicted")}
+            | {f"median_{name}": median(row[name] for row in members) for name in ("price", "predicted")}
+            for (split, value), members in groups.items()
+        ]
+    assert_same_rows(validation.errors_by_category(spark, sample.path), expected)
+    known = grouped((row for row in expected if row["seen_in"] >= 8), "split")
+    assert all(row["median_predicted"] >= row["median_price"] / 2 for row in known["train",])
+    models = [row for row in known["test",] if row["feature"] == "model" and row["listings"] >= 3]
+    assert mean(abs(row["median_predicted"] / row["median_price"] - 1) <= 0.25 for row in models) >= 0.6
+
+
 def test_boosted_trees_rank_prices_and_ignore_test_prices(spark, sample, tmp_path):
     _, test = split_listings(sample, "price >= 0")
     scored = joined(validation.boosted_holdout_prices(spark, sample.path), test, "listing_id")

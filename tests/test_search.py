@@ -7,13 +7,16 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
+from forecourt.ml import boosting, forest, search
+from forecourt.ml.encoding import Preparation, TrainingSet
 from forecourt.ml.features import COMPARISON, cars_to_price, log_price_rows
+from forecourt.ml.histograms import LEAF
 from forecourt.ml.learners import Boosting, Forest
-from forecourt.ml.predictor import first_rounds, prepare_fits, score_listings
-from forecourt.ml.search import BOOSTING_SPACE, FOREST_SPACE, SearchSpace, cross_validate
+from forecourt.ml.predictor import fit_learners, fit_price_model, load_model, score_listings
+from forecourt.ml.search import BOOSTING_SPACE, FOREST_SPACE, CrossValidation, SearchSpace
 from forecourt.plans import comparison, features_sql
+from forecourt.sources.journal import Journal
 from forecourt.sources.tables import read_table
 from tests.support.compare import assert_same_rows, grouped, rank_correlation, rows_of
 from tests.support.tables import Tables
@@ -36,6 +39,31 @@ def labelled_rows(tables):
     )
 
 
+def stored_trees_and_depth(model):
+    """Read from the model's nodes, which a forest keeps level by level in its trunks and again in each bundle."""
+    if isinstance(model.learners[0], Boosting):
+        _, features, _, _ = model.journal.arrays(model.entries[0][0])
+        return len(features), int(np.flatnonzero((features != LEAF).any(axis=0)).max()).bit_length()
+
+    def depths(of_roots, features):
+        found = list(of_roots)
+        for node in np.flatnonzero(np.array(features) != LEAF):
+            found += [found[node] + 1] * 2
+        return np.array(found)
+
+    [(trunks, branches)] = model.entries
+    nodes, bundles = model.journal.arrays(trunks)
+    trees = len(set(nodes["tree"]))
+    in_trunks = depths([0] * trees, nodes["feature"])
+    stored = model.journal.table(branches).collect()
+    return trees, max(depths(in_trunks[bundles == row.bundle], row.features).max() for row in stored)
+
+
+def forbid_fits(monkeypatch, *methods):
+    for method, name in methods:
+        monkeypatch.setattr(method, name, lambda *_: 1 / 0)
+
+
 @pytest.mark.parametrize(("space", "draws"), [(FOREST_SPACE, 6), (BOOSTING_SPACE, 8)])
 def test_full_searches_draw_distinct_points_of_their_grids_repeatably(space, draws):
     drawn = space.candidates()
@@ -45,8 +73,9 @@ def test_full_searches_draw_distinct_points_of_their_grids_repeatably(space, dra
 
 def test_the_first_rounds_of_a_long_fit_equal_a_short_fit(spark, small_sample):
     rows = log_price_rows(read_table(spark, small_sample.path, "market_listings"))
-    fit = prepare_fits(rows, COMPARISON, log_target=True, impute=True)
-    models = first_rounds(spark, fit(Boosting(rounds=12)), 3), fit(Boosting(rounds=3))
+    preparation, short = Preparation(COMPARISON, log_target=True, impute=True), Boosting(rounds=3)
+    shared = fit_learners(TrainingSet(rows, preparation, None, Journal.at(spark)), [short, Boosting(rounds=12)])
+    models = shared, fit_price_model(rows, short, preparation)
     assert_same_rows(*(score_listings(model, rows) for model in models))
 
 
@@ -58,7 +87,7 @@ def test_cross_validation_scores_each_fold_with_a_fit_on_the_others(spark, awkwa
         return mean((row["price"] - estimate) ** 2 for row in training if row["fold"] == fold)
 
     rows = log_price_rows(read_table(spark, awkward.path, "market_listings")).where("split = 'train'")
-    [error] = cross_validate(rows, COMPARISON, [Boosting(**ONLY_THE_MEAN)]).values()
+    [error] = CrossValidation(rows, COMPARISON).errors([Boosting(**ONLY_THE_MEAN)]).values()
     assert error == pytest.approx(mean(map(fold_error, range(3))))
 
 
@@ -127,9 +156,49 @@ def test_test_prices_reach_neither_search_nor_fit(spark, awkward, tmp_path, monk
     assert_same_rows(*(report.drop("test_mae", "test_rmse") for report in reports))
 
 
+def test_a_stopped_comparison_resumes_and_a_finished_one_fits_nothing(spark, small_sample, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        forbid_fits(patch, (boosting, "_grow"))
+        comparison.compare_models(spark, small_sample.path, tmp_path / "out")
+    forbid_fits(monkeypatch, (forest, "_grow_trunks"), (forest, "_grow_bundles"))
+    report = rows_of(comparison.compare_models(spark, small_sample.path, tmp_path / "out"))
+    worst = rows_of(spark.read.parquet(str(tmp_path / "out" / "top_errors")))
+
+    forbid_fits(monkeypatch, (boosting, "_grow"))
+    [best] = comparison.tune_boosted_trees(spark, small_sample.path, tmp_path / "out").where("is_best").collect()
+    assert json.loads(report[1]["best_params"]).items() <= best.asDict().items()
+    ranked = comparison.top_errors(spark, "", comparison_dir=tmp_path / "out", limit=3)
+    assert_same_rows(ranked, [row for row in worst if row["rank"] <= 3])
+
+    dearer = [row | {"price": row["price"] and row["price"] + 1} for row in small_sample.rows("market_listings")]
+    changed = Tables.create(tmp_path / "in", market_listings=dearer)
+    with pytest.raises(ZeroDivisionError):
+        comparison.tune_boosted_trees(spark, changed.path, tmp_path / "out")
+
+
+def test_the_winner_is_the_same_whether_refitted_alongside_the_folds_or_after_them(spark, small_sample, monkeypatch):
+    rows = log_price_rows(read_table(spark, small_sample.path, "market_listings")).where("split = 'train'")
+    alongside = CrossValidation(rows, COMPARISON).search(SMALL_SPACES["boosted_trees"])
+    monkeypatch.setattr(search, "EAGER_REFIT_ROWS", 0)
+    after = CrossValidation(rows, COMPARISON).search(SMALL_SPACES["boosted_trees"])
+    assert alongside.errors == pytest.approx(after.errors)
+    assert_same_rows(*(score_listings(result.model, rows) for result in (alongside, after)), tolerance=0)
+
+
+def test_the_comparison_finishes_at_its_full_size_in_one_chain_of_passes(spark, small_sample, monkeypatch):
+    monkeypatch.undo()
+    passes, choose_splits = [], boosting.choose_splits
+    monkeypatch.setattr(boosting, "choose_splits", lambda *arguments: passes.append(1) or choose_splits(*arguments))
+    report = rows_of(comparison.compare_models(spark, small_sample.path))
+    assert len(passes) == max(map(boosting.passes_needed, BOOSTING_SPACE.candidates())) == 1006
+    for row, space in zip(report, (FOREST_SPACE, BOOSTING_SPACE), strict=True):
+        assert json.loads(row["best_params"]) in map(asdict, space.candidates())
+        assert 0 < row["test_mae"] <= row["test_rmse"]
+
+
 def test_saved_winners_have_their_stated_size_and_price_as_when_fitted(spark, sample, tmp_path, monkeypatch):
-    fitted, refit = [], comparison.refit
-    monkeypatch.setattr(comparison, "refit", lambda *arguments: fitted.extend(refit(*arguments)) or fitted)
+    fitted, save_model = [], comparison.save_model
+    monkeypatch.setattr(comparison, "save_model", lambda model, path: fitted.append(model) or save_model(model, path))
     answers = grouped(rows_of(comparison.score_with_tuned_model(spark, sample.path, tmp_path / "out")), "learner")
 
     listings = read_table(spark, sample.path, "market_listings")
@@ -137,11 +206,11 @@ def test_saved_winners_have_their_stated_size_and_price_as_when_fitted(spark, sa
     typical = {key: median(row["price"] for row in rows) for key, rows in grouped(training, "brand", "year").items()}
     requests = {row["request_id"]: row for row in sample.rows("price_requests")}
     for name, model in zip(SMALL_SPACES, fitted):
-        loaded = PipelineModel.load(str(tmp_path / "out" / "models" / name))
+        loaded = load_model(spark, tmp_path / "out" / "models" / name)
         [(settings, train_rows)] = grouped(answers[name,], "best_params", "train_rows")
-        stated, trees = SMALL_SPACES[name].learner(**json.loads(settings)), loaded.stages[-3].trees
-        assert len(trees) == (stated.trees if name == "random_forest" else stated.rounds)
-        assert max(tree.depth for tree in trees) == stated.max_depth and train_rows == len(training)
+        stated = SMALL_SPACES[name].learner(**json.loads(settings))
+        size = stated.trees if name == "random_forest" else stated.rounds
+        assert stored_trees_and_depth(loaded) == (size, stated.max_depth) and train_rows == len(training)
 
         cars = cars_to_price(listings).drop("price").join(log_price_rows(listings).select("listing_id"), "listing_id")
         derived = cars.join(
