@@ -11,7 +11,8 @@ The rows stay on the executors with their residuals. A pass sends out the latest
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
 from itertools import chain, product
@@ -19,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ from forecourt.ml.histograms import (
     on_grid,
 )
 from forecourt.ml.learners import Boosting
+from forecourt.session import sent_once
 from forecourt.sources.journal import Journal, entry_name
 
 # A smaller block takes less time to count than its histogram takes to send.
@@ -51,6 +53,9 @@ _PAIRS_AT_A_TIME = 1 << 16
 
 _log = logging.getLogger(__name__)
 
+# A block, and its residuals by the number of their fit.
+_Row = tuple[tuple, dict[int, np.ndarray]]
+
 
 class Ensemble(NamedTuple):
     """A row per tree. Node 1 is the root and ``n`` has the children ``2n`` and ``2n + 1``; ``values`` are by leaf."""
@@ -136,92 +141,94 @@ def _grow(training: TrainingSet, wanted: Sequence[tuple[int, Boosting]]) -> list
     fits = [_Fit(*pair, Ensemble(*trees)) for pair, trees in zip(wanted, zip(arrays, arrays, arrays))]
 
     with training.blocks(sorted({fit.sample for fit in fits}), MIN_BLOCK_ROWS) as (blocks, shards):
-        residuals = _Residuals(blocks, fits, [sample.mean for sample in training.samples], numbers)
-        try:
+        with closing(_Residuals(blocks, shards, fits, [sample.mean for sample in training.samples], numbers)) as rows:
             for done in range(start, passes):
                 if done in snapshots:
                     journal.record_arrays(snapshots[done], lambda: chain(*(fit.trees for fit in fits)))
                     _log.info("%d of %d passes over %d fits are done.", done, passes, len(fits))
                 if done % _PASSES_PER_UPDATE == 0 or done == start:
-                    residuals.update(done, restart=done % _PASSES_PER_RESTART == 0)
-                for number, splits in _next_levels(residuals, shards, done):
+                    rows.update(done, restart=done % _PASSES_PER_RESTART == 0)
+                for number, splits in rows.next_levels(done):
                     _extend(fits[number], splits, done)
-        finally:
-            residuals.release()
     return [fit.trees for fit in fits]
 
 
 class _Residuals:
-    """Each block with its residuals by fit, after that fit's first ``applied`` trees.
+    """Each block with its residuals by fit, as they are after that fit's first few trees.
 
     An update subtracts the newly finished trees from the cached residuals. A restart subtracts all of them from the
     labels of the checkpointed blocks. So the lineage stays short, and a lost executor's share is soon rebuilt.
     """
 
-    def __init__(self, blocks: RDD[tuple], fits: Sequence[_Fit], means: Sequence[float], numbers: int) -> None:
-        samples = [fit.sample for fit in fits]
-
-        def centred(data: tuple) -> tuple[tuple, dict[int, np.ndarray]]:
-            block = Block(*data)
-            residuals = on_grid(block.labels - means[block.sample])
-            return data, {number: residuals for number, sample in enumerate(samples) if sample == block.sample}
-
-        self.fits, self.numbers, self._initial, self._cached = fits, numbers, blocks.map(centred), []
-        self.rows, self.applied = self._initial, [0] * len(fits)
-
-    def update(self, passes_done: int, restart: bool) -> None:
-        source, applied = (self._initial, [0] * len(self.fits)) if restart else (self.rows, self.applied)
-        self.applied, numbers = [_finished_trees(fit.learner, passes_done) for fit in self.fits], self.numbers
-        news = source.context.broadcast(
-            {
-                number: tuple(_some(fit.trees, applied[number], self.applied[number]))
-                for number, fit in enumerate(self.fits)
-                if passes_done < passes_needed(fit.learner)
-            }
+    def __init__(self, blocks: RDD, shards: int, fits: Sequence[_Fit], means: Sequence[float], numbers: int) -> None:
+        self._shards, self._fits, self._numbers = shards, fits, numbers
+        centre, self._subtract, self._count, self._choose = (
+            sent_once(blocks.context, step) for step in (_centre, _subtract, _count, _choose)
         )
+        self._rows = self._initial = blocks.map(partial(centre, [fit.sample for fit in fits], means))
+        self._applied, self._cached = [0] * len(fits), []
 
-        def subtract(row: tuple[tuple, dict[int, np.ndarray]]) -> tuple[tuple, dict[int, np.ndarray]]:
-            (data, residuals), codes = row, Block(*row[0]).codes
-            going_on = residuals.keys() & news.value.keys()
-            return data, {n: residuals[n] - _sum_of_trees(Ensemble(*news.value[n]), codes, numbers) for n in going_on}
-
+    def update(self, passes_done: int, restart: bool) -> None:
+        source, applied = (self._initial, [0] * len(self._fits)) if restart else (self._rows, self._applied)
+        self._applied = [_finished_trees(fit.learner, passes_done) for fit in self._fits]
+        finished = {
+            number: tuple(_some(fit.trees, applied[number], self._applied[number]))
+            for number, fit in self._unfinished(passes_done)
+        }
         # The latest residuals stay cached until the next pass has derived the new ones from them.
-        self.release(keep=1)
-        self.rows = source.map(subtract).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(self.rows)
+        self.close(keep=1)
+        self._rows = source.map(partial(self._subtract, source.context.broadcast(finished), self._numbers))
+        self._cached.append(self._rows.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def next_levels(self, passes_done: int) -> list[tuple[int, Splits]]:
+        """One pass. Tree ``t`` is at level ``passes_done - t``, so a node's number tells to which tree it belongs."""
+        recent, rules = {}, {}
+        for number, (_, learner, trees) in self._unfinished(passes_done):
+            growing = np.arange(_finished_trees(learner, passes_done), min(passes_done + 1, learner.rounds))
+            recent[number] = passes_done - growing, *_some(trees, self._applied[number], passes_done + 1)
+            rules[number] = 1 << learner.max_depth, learner.min_leaf_rows
+        parts = self._rows.flatMap(partial(self._count, recent, self._numbers))
+        return choose_splits(parts, self._shards, partial(self._choose, rules, passes_done, self._numbers))
 
-    def release(self, keep: int = 0) -> None:
+    def close(self, keep: int = 0) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
+    def _unfinished(self, passes_done: int) -> Iterator[tuple[int, _Fit]]:
+        return ((number, fit) for number, fit in enumerate(self._fits) if passes_done < passes_needed(fit.learner))
 
-def _next_levels(residuals: _Residuals, shards: int, passes_done: int) -> list[tuple[int, Splits]]:
-    """One pass. Tree ``t`` is at level ``passes_done - t``, so a node's number tells to which tree it belongs."""
-    numbers, recent, min_leaf_rows = residuals.numbers, {}, [fit.learner.min_leaf_rows for fit in residuals.fits]
-    for number, (_, learner, trees) in enumerate(residuals.fits):
-        if passes_done < passes_needed(learner):
-            growing = np.arange(_finished_trees(learner, passes_done), min(passes_done + 1, learner.rounds))
-            recent[number] = passes_done - growing, *_some(trees, residuals.applied[number], passes_done + 1)
-
-    def count(row: tuple[tuple, dict[int, np.ndarray]]) -> Iterator[tuple[tuple[int, int], tuple]]:
-        block, by_fit = Block(*row[0]), row[1]
-        for number in by_fit.keys() & recent.keys():
-            levels, trees = recent[number][0], Ensemble(*recent[number][1:])
-            leaves, width = leaves_of(trees, block.codes, numbers), trees.values.shape[1]
-            steps = np.take_along_axis(trees.values, leaves, axis=1)
-            left_over = by_fit[number] - (np.cumsum(steps, axis=0) - steps)[-len(levels) :]
-            nodes = (leaves[-len(levels) :] + width) >> (width.bit_length() - 1 - levels[:, None])
-            slots, weights = np.tile(block.slots, len(levels)), np.tile(block.copies.astype(np.float64), len(levels))
-            sums = histogram(block.alphabets, slots, nodes.ravel(), weights, left_over.ravel())
-            yield (number, block.shard), tuple(sums)
-
-    def choose(number: int, sums: Histogram) -> Splits:
-        nodes = recent[number][1].shape[1]
-        seeds = mixed(np.arange(nodes, dtype=np.uint64) + np.uint64(SEED + passes_done * nodes))
-        every_feature = np.full(nodes, len(sums.alphabets))
-        return best_splits(sums, numbers, np.full(nodes, min_leaf_rows[number]), every_feature, seeds)
-
-    return choose_splits(residuals.rows.flatMap(count), shards, choose)
+
+def _centre(samples: Sequence[int], means: Sequence[float], data: tuple) -> _Row:
+    block = Block(*data)
+    residuals = on_grid(block.labels - means[block.sample])
+    return data, {number: residuals for number, sample in enumerate(samples) if sample == block.sample}
+
+
+def _subtract(trees: Broadcast[Mapping[int, tuple]], numbers: int, row: _Row) -> _Row:
+    (data, by_fit), codes = row, Block(*row[0]).codes
+    return data, {
+        number: by_fit[number] - _sum_of_trees(Ensemble(*trees.value[number]), codes, numbers)
+        for number in by_fit.keys() & trees.value.keys()
+    }
+
+
+def _count(recent: Mapping[int, tuple], numbers: int, row: _Row) -> Iterator[tuple[tuple[int, int], tuple]]:
+    """A block's histogram for each fit, of the current level of each of its growing trees."""
+    block, by_fit = Block(*row[0]), row[1]
+    for number in by_fit.keys() & recent.keys():
+        levels, trees = recent[number][0], Ensemble(*recent[number][1:])
+        leaves, width = leaves_of(trees, block.codes, numbers), trees.values.shape[1]
+        steps = np.take_along_axis(trees.values, leaves, axis=1)
+        residuals = by_fit[number] - (np.cumsum(steps, axis=0) - steps)[-len(levels) :]
+        nodes = (leaves[-len(levels) :] + width) >> (width.bit_length() - 1 - levels[:, None])
+        slots, weights = np.tile(block.slots, len(levels)), np.tile(block.copies, len(levels))
+        yield (number, block.shard), tuple(histogram(block.alphabets, slots, nodes.ravel(), weights, residuals.ravel()))
+
+
+def _choose(rules: Mapping[int, tuple[int, int]], passes_done: int, numbers: int, number: int, sums: tuple) -> Splits:
+    (nodes, min_leaf_rows), sums = rules[number], Histogram(*sums)
+    seeds = mixed(np.arange(nodes, dtype=np.uint64) + np.uint64(SEED + passes_done * nodes))
+    return best_splits(sums, numbers, np.full(nodes, min_leaf_rows), np.full(nodes, len(sums.alphabets)), seeds)
 
 
 def _extend(fit: _Fit, splits: Splits, passes_done: int) -> None:

@@ -197,8 +197,8 @@ def _count_block(tests: _Tests, roots: np.ndarray, crowded: np.ndarray, numbers:
             yield (key, block.shard), (sums.alphabets, sums.cells[run], sums.weights[run], sums.totals[run])
 
 
-def _choose(nodes: np.ndarray, numbers: int, _: int, sums: Histogram) -> Splits:
-    return best_splits(sums, numbers, nodes["min_leaf"], nodes["draws"], nodes["seed"])
+def _choose(nodes: np.ndarray, numbers: int, _: int, sums: tuple) -> Splits:
+    return best_splits(Histogram(*sums), numbers, nodes["min_leaf"], nodes["draws"], nodes["seed"])
 
 
 def _grow_bundles(journal: Journal, blocks: RDD, trunks_entry: str, numbers: int) -> DataFrame:

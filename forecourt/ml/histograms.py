@@ -55,7 +55,7 @@ class Splits(NamedTuple):
     totals: np.ndarray
 
 
-def choose_splits(parts: RDD, shards: int, choose: Callable[[int, Histogram], Splits]) -> list[tuple[int, Splits]]:
+def choose_splits(parts: RDD, shards: int, choose: Callable[[int, tuple], Splits]) -> list[tuple[int, Splits]]:
     """Add up the histograms of each key, and choose their splits on the executors. One Spark job.
 
     ``parts`` holds ``((key, shard), histogram)``. Shards are added ``_FAN_IN`` at a time until one is left, so no task
@@ -65,7 +65,7 @@ def choose_splits(parts: RDD, shards: int, choose: Callable[[int, Histogram], Sp
         shards = math.ceil(shards / _FAN_IN)
         parts = parts.map(lambda part: ((part[0][0], part[0][1] // _FAN_IN), part[1]))
         parts = parts.reduceByKey(_added, parts.getNumPartitions())
-    chosen = parts.map(lambda part: (part[0][0], tuple(choose(part[0][0], Histogram(*part[1])))))
+    chosen = parts.map(lambda part: (part[0][0], tuple(choose(part[0][0], part[1]))))
     return [(key, Splits(*splits)) for key, splits in chosen.collect()]
 
 
@@ -79,7 +79,7 @@ def histogram(
     alphabets: Sequence[np.ndarray], slots: np.ndarray, nodes: np.ndarray, weights: np.ndarray, labels: np.ndarray
 ) -> Histogram:
     """Count each row in its node, once per feature."""
-    return _tally(alphabets, slots + nodes * sum(map(len, alphabets)), weights, weights * labels)
+    return _tally(alphabets, slots, nodes, weights, weights * labels)
 
 
 def best_splits(
@@ -173,28 +173,36 @@ def _added(*parts: tuple) -> tuple:
         places = zip(first_slots, alphabets, part.alphabets)
         new_slots = np.concatenate([first + np.searchsorted(joint, own) for first, joint, own in places])
         nodes = part.cells // len(new_slots)
-        return nodes * first_slots[-1] + new_slots[part.cells - nodes * len(new_slots)], part.weights, part.totals
-
-    cells, weights, totals = map(np.concatenate, zip(*map(renumbered, parts)))
-    return tuple(_tally(alphabets, cells[None], weights, totals))
-
-
-def _tally(alphabets: Sequence[np.ndarray], cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Histogram:
-    """Add each weight and total to the cells in its column: by address where they lie close, else by sorting."""
-    first = cells.min()
-    if cells.max() - first < 4 * cells.size:
-        bins = (cells - first).ravel()
-        weights, totals = (np.bincount(bins, np.tile(amounts, len(cells))) for amounts in (weights, totals))
-        occupied = np.flatnonzero(weights > 0)
-        return Histogram(alphabets, occupied + first, weights[occupied], totals[occupied])
-    bits = len(weights).bit_length()
-    ordered = (cells << bits | np.arange(len(weights))).ravel()
-    ordered.sort()
-    cells, columns = ordered >> bits, ordered & (1 << bits) - 1
-    is_new = _changes(cells)
-    bins = np.cumsum(is_new)
-    sums = (np.bincount(bins, amounts[columns])[1:] for amounts in (weights, totals))
-    return Histogram(alphabets, cells[np.flatnonzero(is_new)], *sums)
+        return new_slots[part.cells - nodes * len(new_slots)], nodes, part.weights, part.totals
+
+    slots, *columns = map(np.concatenate, zip(*map(renumbered, parts)))
+    return tuple(_tally(alphabets, slots[None], *columns))
+
+
+def _tally(
+    alphabets: Sequence[np.ndarray], slots: np.ndarray, nodes: np.ndarray, weights: np.ndarray, totals: np.ndarray
+) -> Histogram:
+    """Add each weight and total to the slots in its column: by address if the nodes are few, else by sorting.
+
+    The two are added in one go, as the parts of a complex number.
+    """
+    width, first_node, amounts = sum(map(len, alphabets)), nodes.min(), weights + 1j * totals
+    starts, size = (nodes - first_node) * width, (nodes.max() - first_node + 1) * width
+    if size < 2 * slots.size:
+        sums = np.zeros(size, np.complex128)
+        for of_feature in slots:
+            np.add.at(sums, starts + of_feature, amounts)
+        cells = np.flatnonzero(sums.real > 0)
+        sums = sums[cells]
+    else:
+        bits = len(nodes).bit_length()
+        ordered = ((slots.astype(np.int64) << bits) + (starts << bits | np.arange(len(nodes)))).ravel()
+        ordered.sort()
+        is_new = _changes(ordered >> bits)
+        cells = ordered[np.flatnonzero(is_new)] >> bits
+        sums = np.zeros(len(cells), np.complex128)
+        np.add.at(sums, np.cumsum(is_new) - 1, amounts[ordered & (1 << bits) - 1])
+    return Histogram(alphabets, cells + first_node * width, sums.real.copy(), sums.imag.copy())
 
 
 def _changes(values: np.ndarray) -> np.ndarray:

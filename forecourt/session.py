@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import pickle
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -47,4 +49,20 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
+def sent_once(context: SparkContext, function: Callable) -> Callable:
+    """A stand-in for a function that many jobs use, whose code is broadcast instead of pickled for each of them."""
+    code = context.broadcast(_Pickled(cloudpickle.dumps(function)))
+    return lambda *arguments: code.value(*arguments)
+
+
+class _Pickled(bytes):
+    """Unpickles as the object whose pickle it holds. A broadcast would pickle a function by its name only."""
+
+    def __reduce__(self) -> tuple[Callable, tuple[bytes]]:
+        return pickle.loads, (bytes(self),)

@@ -217,21 +217,21 @@ def test_boosted_fits_that_share_passes_and_shards_equal_fits_on_their_own(cars,
 
 
 def test_boosting_survives_lost_caches_and_resumes_from_its_snapshot(spark, cars, tmp_path, monkeypatch, passes):
-    learner, next_levels = Boosting(leaves=8, rounds=28), boosting._next_levels
+    learner, next_levels = Boosting(leaves=8, rounds=28), boosting._Residuals.next_levels
     expected = prices_of(fit_price_model(cars, learner, TOY), cars)
 
-    def unreliable(residuals, shards, passes_done):
+    def unreliable(residuals, passes_done):
         if passes_done == 17:
             for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
                 cached.unpersist(True)
         if passes_done == 23:
             raise InterruptedError
-        return next_levels(residuals, shards, passes_done)
+        return next_levels(residuals, passes_done)
 
     monkeypatch.setattr(boosting, "PASSES_PER_SNAPSHOT", 10)
     monkeypatch.setattr(boosting, "_PASSES_PER_RESTART", 24)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(boosting, "_next_levels", unreliable)
+        patch.setattr(boosting._Residuals, "next_levels", unreliable)
         fit_price_model(cars, learner, TOY, journal_dir=tmp_path)
     passes.clear()
     assert np.array_equal(prices_of(fit_price_model(cars, learner, TOY, journal_dir=tmp_path), cars), expected)
