@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from pathlib import PurePosixPath
@@ -11,38 +12,62 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.json_values import parse_envelope, string_value
 from forecourt.functions.text import null_if_empty
+from forecourt.operators.joins import lookup
 from forecourt.session import setting, task_count
+from forecourt.sources.large_envelopes import SPLIT_AT, parse_in_splits
+from forecourt.sources.storage import join_parts, materialize, scratch_folder, subfolders
+
+# One task reads, or writes, an envelope up to this size. A larger one is shared among many.
+WHOLE_FILE_BYTES = 4 << 20
+PART_BYTES = 64 << 20
+
+_ENVELOPE_COLUMNS = ["file", "body", "problem", "header", "listings", "first_pos"]
 
 
 def read_feed_folders(spark: SparkSession, feeds: Sequence[str]) -> DataFrame:
-    """Present envelope files as one batch of the ``feed_files`` table.
+    """Read envelope files as one batch, with the columns that ``read_envelopes`` gives for the ``feed_files`` table.
 
     Each feed is a file or a folder of files. Earlier feeds rank first, a feed's files are numbered
-    in the order of their paths, and its name labels those that name no source.
+    in the order of their paths, and its name labels those that name no source. A file beyond
+    ``WHOLE_FILE_BYTES`` is read in splits; it comes as many rows and without its ``body``.
     """
-    scans = [spark.read.text(str(feed), wholetext=True, recursiveFileLookup=True) for feed in feeds]
-    paths = [(rank, path) for rank, scan in enumerate(scans) for path in sorted(scan.inputFiles())]
+
+    def scans(**options: object) -> list[DataFrame]:
+        return [spark.read.text(str(feed), recursiveFileLookup=True, **options) for feed in feeds]
+
+    def contents(scans: Sequence[DataFrame]) -> DataFrame:
+        file_size, split = F.col("_metadata.file_size"), F.col("_metadata.file_block_start").alias("split")
+        keyed = (
+            scan.select(_file_key(F.lit(rank), F.col("_metadata.file_path")), file_size, split, "value")
+            for rank, scan in enumerate(scans)
+        )
+        return reduce(DataFrame.unionByName, keyed)
+
+    wholes, is_large = scans(wholetext=True), F.col("file_size") > WHOLE_FILE_BYTES
+    paths = [(rank, path) for rank, scan in enumerate(wholes) for path in sorted(scan.inputFiles())]
     files = spark.createDataFrame(
         [(number, 0, rank, PurePosixPath(feeds[rank]).stem, path) for number, (rank, path) in enumerate(paths)],
         "file_id bigint, batch_id bigint, source_rank int, feed string, path string",
     )
-    contents = (
-        scan.select(
-            F.lit(rank).alias("source_rank"),
-            F.input_file_name().alias("path"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.col("value").alias("body"),
-        )
-        for rank, scan in enumerate(scans)
-    )
-    # A scan skips empty files, so the list of files decides which rows there are.
-    return files.join(reduce(DataFrame.unionByName, contents), ["source_rank", "path"], "left").drop("path")
+    listed = spark.read.load(list(map(str, feeds)), "binaryFile", recursiveFileLookup=True)
+    listed = listed.select(F.input_file_name(), "length", "modificationTime").toDF("path", "file_size", "written_at")
+    files = materialize(files.join(listed.distinct(), "path", "left").select("*", _file_key("source_rank", "path")))
+
+    envelopes = read_envelopes(contents(wholes).where(~is_large).withColumnRenamed("value", "body"))
+    # A scan skips empty files, so the list of files has to supply them.
+    empty = files.where(F.zeroifnull("file_size") == 0).withColumn("body", F.lit(None).cast("string"))
+    parts = [envelopes, read_envelopes(empty)]
+    if not files.where(is_large).isEmpty():
+        parts.append(parse_in_splits(contents(scans(lineSep=SPLIT_AT)).where(is_large)).withColumn("body", F.lit(None)))
+    parsed = reduce(DataFrame.union, (part.select(_ENVELOPE_COLUMNS) for part in parts))
+    return lookup(parsed, files.drop("path", "file_size"), ["file"], stored=True).drop("file")
 
 
 def read_envelopes(files: DataFrame) -> DataFrame:
-    """Parse each file's ``body`` into the columns ``problem``, ``header`` and ``listings``."""
+    """Parse each file's ``body`` into ``problem``, ``header`` and ``listings``, whose first has the ``first_pos``."""
     envelope = parse_envelope(F.col("body"))
-    return files.select("*", envelope.alias("_envelope")).select(*files.columns, "_envelope.*")
+    parsed = files.select("*", envelope.alias("_envelope")).select(*files.columns, "_envelope.*")
+    return parsed.withColumn("first_pos", F.lit(0))
 
 
 def without_parsed_bodies(envelopes: DataFrame) -> DataFrame:
@@ -68,9 +93,10 @@ def envelope_source() -> Column:
 
 def unnest_listings(envelopes: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per object in ``listings``: the carried columns, its index ``pos`` and ``listing``."""
-    kept = envelopes.select(*carried, "listings")
+    kept = envelopes.select(*carried, "first_pos", "listings")
     items = kept.select(*kept.columns[:-1], F.posexplode_outer("listings").alias("pos", "listing"))
-    return items.where(F.col("listing").isNotNull())
+    placed = items.withColumn("pos", (F.col("first_pos") + F.col("pos")).cast("int")).drop("first_pos")
+    return placed.where(F.col("listing").isNotNull())
 
 
 def json_object(columns: Sequence[str], **json_texts: Column) -> Column:
@@ -85,29 +111,43 @@ def json_object(columns: Sequence[str], **json_texts: Column) -> Column:
 def write_envelopes(headers: DataFrame, listings: DataFrame, key: str, order: Sequence[str], path: str) -> None:
     """Write one envelope per row of ``headers`` into ``<path>/<key>=<value>/``, replacing earlier ones.
 
-    ``listings`` holds the key, the order columns and each listing's text as ``json``. An envelope is
-    never built as one value: its lines are sorted, on disk if need be, and streamed to the file::
+    ``listings`` holds the key, the order columns, which must tell a key's rows apart, and each listing's text as
+    ``json``. An envelope is never built as one value. Its lines are streamed to the file; beyond ``PART_BYTES``, many
+    tasks sort and write a range of them each, and those parts are then joined::
 
         {"brand":"velmora","total_number":2,"listings":
         [{"title":"first"}
         ,{"title":"last"}]
         }
     """
+    spark, is_listing, place = headers.sparkSession, F.col("is_listing"), F.struct(*order)
     opening = F.concat(_left_open(json_object(headers.drop(key).columns)), F.lit(',"listings":'))
-    parts = headers.select(key, opening.alias("json"), F.lit(False).alias("is_listing")).unionByName(
+    rows = headers.select(key, opening.alias("json"), F.lit(False).alias("is_listing")).unionByName(
         listings.select(key, "json", F.lit(True).alias("is_listing"), *order), allowMissingColumns=True
     )
-    in_file = Window.partitionBy(key).orderBy("is_listing", *order)
-    is_listing = F.col("is_listing")
-    before = F.when(~is_listing, "").when(F.lag(is_listing).over(in_file), ",").otherwise("[")
-    after = F.when(F.lead(is_listing).over(in_file), "").when(is_listing, "]\n}").otherwise("\n[]\n}")
-    lines = (
-        parts.repartition(task_count(headers.sparkSession), key)
-        .withColumn("line", F.concat(before, "json", after))
-        .sortWithinPartitions(key, "is_listing", *order)
-        .select(key, "line")
-    )
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(key).text(path)
+
+    def write(dealt: DataFrame, follows_listing: Column, precedes_listing: Column, folder: str) -> None:
+        before = F.when(~is_listing, "").when(follows_listing, ",").otherwise("[")
+        after = F.when(precedes_listing, "").when(is_listing, "]\n}").otherwise("\n[]\n}")
+        lines = dealt.withColumn("line", F.concat(before, "json", after)).sortWithinPartitions(key, is_listing, *order)
+        lines.select(key, "line").write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(key).text(folder)
+
+    sizes = listings.groupBy(key).agg(F.sum(F.octet_length("json")).alias("bytes")).where(F.col("bytes") > PART_BYTES)
+    large_bytes = sizes.agg(F.sum("bytes")).first()[0]
+    small = lookup(rows, sizes, [key]).where(F.col("bytes").isNull()) if large_bytes else rows
+    in_file = Window.partitionBy(key).orderBy(is_listing, *order)
+    neighbours = F.lag(is_listing).over(in_file), F.lead(is_listing).over(in_file)
+    write(small.repartition(task_count(spark), key), *neighbours, path)
+    if not large_bytes:
+        return
+
+    ends = lookup(listings, sizes, [key], "inner").groupBy(key).agg(F.min(place), F.max(place))
+    large = lookup(rows, ends.toDF(key, "first", "last"), [key], "inner")
+    ranges = large.repartitionByRange(math.ceil(large_bytes / PART_BYTES), key, is_listing, *order)
+    with scratch_folder(spark, "envelope-parts") as parts:
+        write(ranges, place != F.col("first"), ~is_listing | (place != F.col("last")), parts)
+        for name in subfolders(spark, parts):
+            join_parts(spark, f"{parts}/{name}", f"{path}/{name}/envelope.txt")
 
 
 def summarize_envelopes(headers: DataFrame, key: str, path: str, listing_schema: str, measure: Column) -> DataFrame:
@@ -138,3 +178,8 @@ def summarize_envelopes(headers: DataFrame, key: str, path: str, listing_schema:
 
 def _left_open(json_text: Column) -> Column:
     return F.regexp_replace(json_text, r"\}\z", "")
+
+
+def _file_key(source_rank: Column | str, path: Column | str) -> Column:
+    """Spark writes a local path with one slash after its scheme in some places, and with three in others."""
+    return F.xxhash64(source_rank, F.regexp_replace(path, r"^(\w+):/+", "$1:/")).alias("file")

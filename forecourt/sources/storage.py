@@ -19,6 +19,7 @@ from forecourt.session import setting
 _FINISHED_MARKER = "_FINISHED"
 _BRAND_FOLDER = "brand_folder"
 _FOLDER_NAME_CHARACTERS = 48
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 _CAN_CONCAT = "fs.capability.paths.concat"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -187,7 +188,7 @@ def join_parts(spark: SparkSession, folder: str, path: str) -> None:
             with closing(parts_system.open(part)) as content:
                 content.transferTo(file)
     if relinks:
-        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH_CLASS), len(parts))
         sources[:] = parts
         file_system.concat(joined, sources)
     if not (file_system.mkdirs(location.getParent()) and file_system.rename(joined, location)):
@@ -213,5 +214,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path for any location that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
