@@ -5,6 +5,8 @@ typing errors of one. A text's first signature is the hash of its sorted distinc
 order, case, punctuation, and all other words. Each further signature does the same for a random subset of the lexicon,
 and so survives any edit that misses that subset. The subsets get ever thinner, which makes the share of agreeing
 signatures fall gradually with the size of an edit, for short texts and long ones alike.
+
+A lexicon of ordinary size goes to every task as a hash table, so texts are fingerprinted where they are read.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from forecourt.llm.words import text_or_empty
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
 
-TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
+TERM_PATTERN = r"[a-z\p{L}\p{M}\p{N}]++"
+# The hash table takes about 100 bytes a term. A larger lexicon is joined with the texts' terms instead.
+MAX_TABLE_TERMS = 500_000
 
+_TERMS_PER_BUCKET = 4
 _SEPARATOR = "-"
 _DRAWS = 1 << 40
 
@@ -56,7 +61,7 @@ class IMatch:
         member_of = F.aggregate(F.sequence(F.lit(self.lexicons - 1), F.lit(0)), F.lit(0).cast("bigint"), joining)
         return materialize(
             docs.select(F.explode(_terms(text_or_empty())).alias("term"))
-            .groupBy("term")
+            .groupBy(F.xxhash64("term").alias("term"))
             .agg(F.log(docs.count() / F.count("*")).alias("idf"))
             .where(F.col("idf").between(self.min_idf, self.max_idf))
             .withColumn("member_of", member_of)
@@ -69,31 +74,36 @@ class IMatch:
         A text with no term in the whole lexicon has one signature, of its exact content, so such texts are not all
         alike. The lexicon may come from other documents.
 
-        A null text is empty, a null key is a key, and rows that repeat both keys and text give one row. Texts of any
-        length are read whole, no rows give no rows, and other columns are ignored.
+        A null text is empty, a null key is a key, and repeated rows come back repeated. Texts of any length are read
+        whole, no rows give no rows, and other columns are ignored.
         """
         carried = {f"key{place}": key for place, key in enumerate(keys)}
-        texts = docs.select(*keys, text_or_empty()).toDF(*carried, "text")
-        digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        terms = digested.select(*carried, "digest", F.explode_outer(_terms(F.col("text"))).alias("term"))
-        kept = F.when(F.col("member_of").isNotNull(), F.struct("term", "member_of"))
-        gathered = (
-            lookup(terms, lexicon.select("term", "member_of"), ["term"], stored=True)
-            .groupBy(*carried, "digest")
-            .agg(F.sort_array(F.collect_set(kept)).alias("terms"))
-        )
-
-        def subset(number: Column) -> Column:
-            return F.filter("terms", lambda entry: F.getbit(entry["member_of"], number) == 1)["term"]
+        texts = docs.select(*keys, text_or_empty()).toDF(*carried, "text").withColumn("digest", F.sha2("text", 256))
+
+        # A term has an entry for each of its lexicons. Sorted, a text's entries fall into one run per lexicon.
+        numbers = F.sequence(F.lit(0), F.lit(self.lexicons - 1))
+        own_numbers = F.filter(numbers, lambda number: F.getbit("member_of", number) == 1)
+        entries = F.transform(own_numbers, lambda number: _run_marker(number) + F.shiftrightunsigned("term", 9) + 1)
+        found = _with_entries(texts, lexicon.select("term", entries.alias("entries")))
+        markers = [_run_marker(number) for number in range(-1, self.lexicons)]
+        bounds = F.array(*(F.array_position("entries", marker).cast("int") for marker in markers))
+        in_order = F.sort_array(F.concat(F.flatten("entries"), F.lit(markers)))
+        gathered = found.withColumn("entries", in_order).withColumn("bounds", bounds)
+
+        def size(number: Column) -> Column:
+            return F.get("bounds", number) - F.get("bounds", number + 1) - 1
+
+        def signature(number: Column) -> Column:
+            hashed = F.xxhash64(F.slice("entries", F.get("bounds", number + 1) + 1, size(number)))
+            whole = F.when(size(number) > 0, hashed).otherwise(F.xxhash64("digest"))
+            thinned = F.when(size(number) > 0, F.hex(F.shiftrightunsigned(hashed, 32))).otherwise("")
+            return F.when(number == 0, F.hex(whole)).otherwise(thinned)
 
-        whole = F.hex(F.when(F.size("terms") > 0, F.xxhash64("terms.term")).otherwise(F.xxhash64("digest")))
-        subsets = F.transform(F.lit(list(range(1, self.lexicons))).cast("array<int>"), subset)
-        thinned = F.transform(subsets, lambda terms: F.when(F.size(terms) > 0, _short_hash(terms)).otherwise(""))
         return gathered.select(
             *(F.col(name).alias(key) for name, key in carried.items()),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-            F.size("terms").cast("bigint").alias("n_terms"),
-            F.lower(F.concat_ws(_SEPARATOR, whole, thinned)).alias("fingerprint"),
+            F.col("digest").alias("text_sha256"),
+            size(F.lit(0)).cast("bigint").alias("n_terms"),
+            F.lower(F.concat_ws(_SEPARATOR, F.transform(numbers, signature))).alias("fingerprint"),
         )
 
 
@@ -107,11 +117,43 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(votes, False)), F.array_size(votes))
 
 
+def _with_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``text`` with the array of the ``entries`` of its distinct terms in the lexicon."""
+    size = lexicon.count()
+    if size > MAX_TABLE_TERMS:
+        return _with_joined_entries(texts, lexicon)
+    buckets = size // _TERMS_PER_BUCKET + 1
+
+    def entries_of(term: Column) -> Column:
+        return F.try_element_at(F.get("table", F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")), F.xxhash64(term))
+
+    hash_table = (
+        lexicon.groupBy(F.pmod("term", F.lit(buckets)).alias("id"))
+        .agg(F.collect_list(F.struct("term", "entries")).alias("pairs"))
+        .join(texts.sparkSession.range(buckets), "id", "right")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("id", "pairs")))["pairs"], F.map_from_entries))
+    )
+    # A subquery cannot be written inside a lambda. As a column that is used once it is inlined, not copied to each row.
+    entries = F.array_compact(F.transform(_terms(F.col("text")), entries_of))
+    return texts.withColumn("table", hash_table.scalar()).withColumn("entries", entries).drop("text", "table")
+
+
+def _with_joined_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    others, is_first = texts.drop("text").columns, F.zeroifnull("place") == 0
+    terms = texts.select(*others, F.posexplode_outer(_terms(F.col("text"))).alias("place", "term"))
+    return (
+        lookup(terms.withColumn("term", F.xxhash64("term")), lexicon, ["term"])
+        .where(F.col("entries").isNotNull() | is_first)
+        .groupBy(*others)
+        .agg(F.collect_set("entries").alias("entries"), F.count_if(is_first).alias("rows"))
+        .withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
+    )
+
+
 def _terms(text: Column) -> Column:
-    """The 64-bit hashes of a text's distinct terms."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))
-    return F.transform(terms, lambda term: F.xxhash64(term))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))
 
 
-def _short_hash(terms: Column) -> Column:
-    return F.hex(F.shiftrightunsigned(F.xxhash64(terms), 32))
+def _run_marker(lexicon: Column | int) -> Column | int:
+    """The value just below a lexicon's entries. Thin lexicons sort first, so that most markers are soon found."""
+    return (63 - lexicon) * (1 << 56)
