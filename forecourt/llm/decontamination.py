@@ -4,6 +4,7 @@ A short item and a long document have a tiny Jaccard similarity even if the one
 are partitioned by size, and for each partition documents are cut into windows as long as its largest item.
 Within a partition, containment gives a lower bound on the chance that a MinHash of the item is also one of a
 window, and that bound sets how many MinHashes must agree. Candidates are checked against the whole document.
+An item that is shorter than a shingle is a single value, and so its own MinHash: it is looked up directly.
 """
 
 from __future__ import annotations
@@ -49,9 +50,9 @@ def find_leaks(
     missed with about the probability ``miss_rate``. Items are indexed and broadcast in blocks of about
     ``item_block_bytes``, with one scan of the documents per block.
 
-    A null text is empty, and an item of fewer than ``width`` words is too short to be evidence and matches
-    nothing. Null ids are reported as null. Repeated rows give one pair, with the greatest containment. If
-    either table is empty, so is the result. Other columns are ignored.
+    A null text is empty. An item of fewer than ``width`` words is one shingle of its own length, and one without
+    words matches nothing. Null ids are reported as null. Repeated rows give one pair, with the greatest
+    containment. If either table is empty, so is the result. Other columns are ignored.
     """
     share = exact_share(threshold)
     if not 0 < miss_rate < 1:
@@ -126,6 +127,11 @@ class _ItemIndex:
         usable = np.flatnonzero(words.sizes() >= width)
         runs = shingles(words, width)
         self._width, self._threshold = width, threshold
+        self._short: dict[int, dict[int, list[int | None]]] = {}
+        for row, length in enumerate(words.sizes().tolist()):
+            if 0 < length < width:
+                by_hash = self._short.setdefault(length, {})
+                by_hash.setdefault(int(runs[row][0]), []).append(items["item_id"][row].as_py())
         self._ids = items["item_id"].take(usable).to_pylist()
         self._sets = [sorted_set(runs[row]) for row in usable]
         windows = np.array([max(_SMALLEST_WINDOW, 1 << (len(tokens) - 1).bit_length()) for tokens in self._sets])
@@ -135,10 +141,13 @@ class _ItemIndex:
         self._may_be_indexed = np.zeros(_FILTER_SLOTS, np.bool_)
         for partition in self._partitions:
             self._may_be_indexed[_slots(partition.values)] = True
+        for by_hash in self._short.values():
+            self._may_be_indexed[_slots(np.array(list(by_hash), np.uint64))] = True
 
     def leaks(self, segment: pa.RecordBatch) -> pa.RecordBatch:
-        texts = shingles(bare_words(segment["text"]), self._width)
-        ids, found, sets = segment["doc_id"].to_pylist(), [], {}
+        words, ids = bare_words(segment["text"]), segment["doc_id"].to_pylist()
+        texts, sets = shingles(words, self._width), {}
+        found = [{"doc_id": ids[row], "item_id": item, "containment": 1.0} for row, item in self._short_items(words)]
         for partition in self._partitions:
             for row, item in self._candidates(texts, partition):
                 if row not in sets:
@@ -149,6 +158,13 @@ class _ItemIndex:
                     found.append({"doc_id": ids[row], "item_id": self._ids[item], "containment": shared / len(tokens)})
         return pa.RecordBatch.from_pylist(found, _LEAKS)
 
+    def _short_items(self, words: Ragged) -> Iterator[tuple[int, int | None]]:
+        for length, by_hash in self._short.items():
+            runs = shingles(words, length)
+            probes = np.flatnonzero(self._may_be_indexed[_slots(runs.values)])
+            for row, value in set(zip(runs.owners()[probes].tolist(), runs.values[probes].tolist())):
+                yield from ((row, item_id) for item_id in by_hash.get(value, ()))
+
     def _partition(self, window: int, items: np.ndarray, miss_rate: float) -> _Partition:
         members = [self._sets[item] for item in items]
         sets = Ragged.of_sizes(np.concatenate(members), [len(tokens) for tokens in members])
