@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.words import id_and_text, split_words
+from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
 
 SAMPLE_ROWS = 20_000
-MIN_WORD_SHARE = 2e-5
 
 # Kept small, because it is added for every word and would otherwise handicap the domains with few examples.
 _PSEUDO_COUNT = 0.05
@@ -32,12 +32,14 @@ class DomainClassifier:
         Tokens are words between ASCII white space. A text without known words has the priors.
         """
         domains = range(len(self.priors))
-        sums = (
+        tokens = (
             id_and_text(docs)
             .withColumn("version", F.xxhash64("text"))
             .select("doc_id", "version", F.posexplode_outer(split_words(F.col("text"))).alias("place", "word"))
             .withColumn("word", F.xxhash64(F.lower("word")))
-            .join(F.broadcast(self.words), "word", "left")
+        )
+        sums = (
+            lookup(tokens, self.words, ["word"], stored=True)
             .groupBy("doc_id", "version")
             .agg(
                 F.count_if(F.zeroifnull("place") == 0).alias("rows"),
@@ -57,17 +59,13 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(
-    docs: DataFrame,
-    labelled: DataFrame,
-    domains: Sequence[str],
-    sample_rows: int = SAMPLE_ROWS,
-    min_word_share: float = MIN_WORD_SHARE,
+    docs: DataFrame, labelled: DataFrame, domains: Sequence[str], sample_rows: int = SAMPLE_ROWS
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents that ``labelled`` names by ``doc_id`` and ``domain``.
 
-    At most ``sample_rows`` labels are used, picked by a hash of the id, and the lower-cased words that
-    make up ``min_word_share`` of their documents. Those two bound what is broadcast. Labels that are null,
-    repeated, of another domain or of no document are ignored. A domain without examples has a prior of zero.
+    At most ``sample_rows`` labels are used, picked by a hash of the id, and every lower-cased word of their
+    documents. Labels that are null, repeated, of another domain or of no document are ignored. A domain without
+    examples has a prior of zero.
     """
     known = labelled.select(F.col("doc_id").cast("bigint"), "domain").where(F.col("domain").isin(*domains)).distinct()
     present = materialize(known.join(id_and_text(docs).select("doc_id"), "doc_id", "left_semi"))
@@ -80,10 +78,8 @@ def fit_domain_classifier(
         .join(F.broadcast(sample), "doc_id")
         .select("domain", F.explode(split_words(F.col("text"))).alias("word"))
         .groupBy(F.xxhash64(F.lower("word")).alias("word"))
-        .agg(F.count("*").alias("count"), *in_domain)
+        .agg(*in_domain)
     )
-    tokens = counts.agg(F.sum("count")).first()[0] or 0
-    counts = counts.where(F.col("count") >= min_word_share * tokens)
     smoothed = [F.col(f"count_{place}") + _PSEUDO_COUNT for place in range(len(domains))]
     totals, examples = counts.agg(*map(F.sum, smoothed)).first(), sample.agg(*in_domain).first()
     logs = (F.log(count / F.lit(totals[place])).alias(f"log_{place}") for place, count in enumerate(smoothed))

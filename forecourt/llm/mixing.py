@@ -27,7 +27,7 @@ def mixing_plan(
     labelled: DataFrame,
     targets: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
     sample_rows: int = SAMPLE_ROWS,
     seed: int = 0,
@@ -35,10 +35,10 @@ def mixing_plan(
     """Decide how often each document is used, so that the domains share ``token_budget`` as ``targets`` says.
 
     ``labelled`` has ``doc_id`` and ``domain`` for some documents, and at most ``sample_rows`` of them train the
-    classifier. The budget defaults to the corpus's tokens. Rates start equal and stay between 0 and
-    ``max_rate``; descent ends when a step moves no domain by more than ``tolerance`` of the budget. A target
-    that such rates cannot reach is missed by as little as possible, and one for a domain without examples is
-    shared among the others.
+    classifier. The budget defaults to the corpus's tokens. Rates start equal, never fall below 0 and have no
+    ceiling unless ``max_rate`` sets one; descent ends when a step moves no domain by more than ``tolerance`` of the
+    budget. A target that such rates cannot reach is missed by as little as possible, and one for a domain without
+    examples is shared among the others.
 
     Returns ``doc_id``, ``version``, ``n_tokens``, the likeliest ``domain`` (on ties the first of ``targets``),
     all ``posteriors``, the ``rate``, and ``copies``: the rate rounded up or down by a hash of ``seed``, id and

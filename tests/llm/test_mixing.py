@@ -12,6 +12,8 @@ from forecourt.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
+EVEN = {"rare": 1, "common": 1}
+
 
 def labels(spark, rows):
     return with_clashing_columns(spark.createDataFrame(list(rows), "doc_id bigint, domain string"))
@@ -80,6 +82,19 @@ def test_the_drawn_mix_meets_the_targets_whatever_the_partitioning(spark):
     assert_same_rows(mixed, again)
 
 
+def test_a_small_domain_is_repeated_as_often_as_its_target_needs(spark):
+    domains = ["rare"] * 5 + ["common"] * 95
+    docs = documents(spark, enumerate(f"{name} " * 9 for name in domains))
+    plan = mixing_plan(docs, labels(spark, enumerate(domains)), EVEN)
+    assert dict(plan.groupBy("domain").sum("rate").collect()) == pytest.approx({"rare": 50, "common": 50})
+
+
+def test_a_word_that_a_large_sample_has_once_still_counts(spark):
+    docs = documents(spark, enumerate(["word " * 100_000 + "once", "word " * 100_000, "once"]))
+    classifier = fit_domain_classifier(docs, labels(spark, enumerate(EVEN)), list(EVEN))
+    assert by_id(classifier.posteriors(docs))[2]["posteriors"][0] > 0.9
+
+
 def test_without_labels_every_row_stays_once(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (3, "other"), (None, "no id")])
     plan = mixing_plan(docs, labels(spark, []), {"any": 1})
