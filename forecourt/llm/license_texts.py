@@ -1,5 +1,13 @@
-"""Templates of well-known licences: their published texts and standard notices, by SPDX identifier."""
+"""Templates of well-known licences: their published texts, titles and standard notices, by SPDX identifier."""
 
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
@@ -9,20 +17,50 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "Unlicense": ["the Unlicense"],
+} | {
+    f"CC-{code}-4.0": [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
+    for code, terms in _CREATIVE_COMMONS.items()
+}
+_SUBJECTS = ("work", "file", "project", "software", "program", "library", "package", "code")
+_OPENINGS = (
+    *("Licensed under", "Released under", "Distributed under"),
+    *(f"This {subject} is {verb} under" for subject in _SUBJECTS for verb in ("licensed", "released")),
+)
+
+# The first paragraphs of licences that are too long to include. ``licenses.read_templates`` can add their whole texts.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+
+# Words that deny the next one, and words and word pairs that tell a licence from its near relatives.
+DENIALS = ("not", "no", "never", "neither", "formerly")
+VARIANTS = (
+    "advertising",
+    *("lesser general", "library general", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"),
+    *(f"version {major}" for major in range(1, 5)),
+    *(f"{major} {minor}" for major in range(1, 5) for minor in (0, 1, 2, 3, 5, "clause")),
+)
 
 _GNU_LICENCES = {
     "GPL-2.0": ("General", 2),
     "GPL-3.0": ("General", 3),
+    "LGPL-2.1": ("Lesser General", 2.1),
     "LGPL-3.0": ("Lesser General", 3),
     "AGPL-3.0": ("Affero General", 3),
 }
@@ -83,6 +121,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MPL-2.0", _MOZILLA_NOTICE),
     ("BSD-2-Clause", _BSD_TEXT.format("")),
     ("BSD-3-Clause", _BSD_TEXT.format(_BSD_THIRD_CLAUSE)),
+    *_TITLES.items(),
     *((spdx, _GNU_NOTICE.format(*details)) for spdx, details in _GNU_LICENCES.items()),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, f"{opening} {name}") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from forecourt.llm.license_texts import TEMPLATES
+from forecourt.llm.license_texts import DENIALS, TEMPLATES, VARIANTS
 from forecourt.llm.words import Ragged, bare_words, combine, ranges, segments, shingles, sorted_set, text_or_empty
 from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize, releases_scratch
@@ -22,6 +23,10 @@ _ANCHOR_WORDS = 3
 # Passages are tried unbroken, and with room for a name or a date between their known phrases.
 _GAPS = (0, 12)
 _FILTER_SLOTS = 1 << 18
+# A sentence may end with any line. It begins after a full stop or a line without words, or with a capitalised line.
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
+_SENTENCE_START = re.compile(r"(?<=[.!?])\s|\n(?=[^\w\n]*+(?:\n|[A-Z][a-z]))|(?<![A-Z\r])\r?\n(?=\W*+[A-Z])")
+_PARAGRAPH_END = re.compile(r"\n[^\w\n]*+\n")
 _NOTICES = pa.list_(pa.struct({"license": pa.string(), "similarity": pa.float64()}))
 
 
@@ -31,9 +36,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each row of ``doc_id``, ``path`` and ``text`` a ``license``, from pairs of licence and template text.
 
-    Passages that share phrases with the templates are taken from anywhere in a text, and compared with each
-    template by the cosine of their TF-IDF vectors of words and word pairs. ``notices`` lists the licences that
-    are nearest to some passage and reach the ``threshold``, best first and on ties by name.
+    Runs of whole sentences that share phrases with the templates are taken from anywhere in a text, and compared
+    with each template by the cosine of their TF-IDF vectors of words and word pairs. A template fits if it reaches
+    the ``threshold``, and if the passage has that share of its ``VARIANTS`` and denied words and no others.
+    ``notices`` lists the licences that fit some passage best, the most similar first and on ties by name.
+
+    A licence file is compared as a whole, and failing that by its title. Its passages count only if all of them fit,
+    since the text of one licence often quotes or names others.
 
     ``origin`` says where the licence comes from. It is ``header`` for a file's best notice and ``license_file``
     for a file named like LICENSE or COPYING, which is ``NOASSERTION`` if no template fits. Other files have
@@ -48,12 +57,12 @@ def scan_licenses(
     matcher = _Matcher(templates, threshold)
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
-    def notices(texts: pa.Array) -> pa.Array:
-        return pa.array(list(matcher.notices(texts)), _NOTICES)
+    def notices(texts: pa.Array, are_license_files: pa.Array) -> pa.Array:
+        return pa.array(list(matcher.notices(texts, are_license_files.fill_null(False))), _NOTICES)
 
     path = F.col("path").cast("string")
-    scanned = materialize(files.select("doc_id", path, notices(text_or_empty()).alias("notices")))
     best, is_license_file = F.get("notices", 0), path.rlike(LICENSE_FILE_PATTERN)
+    scanned = materialize(files.select("doc_id", path, notices(text_or_empty(), is_license_file).alias("notices")))
     own = F.struct(
         F.coalesce(best["license"], F.lit(UNRECOGNISED)).alias("license"),
         F.when(is_license_file, "license_file").otherwise("header").alias("origin"),
@@ -67,6 +76,12 @@ def scan_licenses(
     return decided.select("doc_id", "path", "decision.*", "notices")
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The files of a folder of licence texts as templates, each under its file's name without ``.txt``."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return [tuple(row) for row in spark.read.text(str(folder), wholetext=True).select(name, "value").collect()]
+
+
 def _directory(path: Column) -> Column:
     parts = F.filter(F.split(path, "/"), lambda part: ~part.isin("", "."))
     return F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
@@ -101,48 +116,84 @@ class _Matcher:
         by_term = np.argsort(codes)
         self._starts = np.cumsum(self._uses) - self._uses
         self._owners, self._weights = owners[by_term], weights[by_term]
-
-    def notices(self, column: pa.Array) -> Iterator[list[tuple[str, float]]]:
-        for segment in segments([pa.record_batch({"text": column})]):
+        self._may_be_anchor = np.zeros(_FILTER_SLOTS, np.bool_)
+        self._may_be_anchor[_slots(self._anchors)] = True
+        variants = bare_words(pa.array(VARIANTS))
+        self._variants = frozenset(int(_terms(variants[row])[-1]) for row in range(len(variants)))
+        self._denials = bare_words(pa.array(DENIALS)).values
+        self._stances = [self._stance(words[row]) for row in range(len(words))]
+
+    def notices(self, texts: pa.Array, are_license_files: pa.Array) -> Iterator[list[tuple[str, float]]]:
+        for segment in segments([pa.record_batch({"text": texts, "is_license_file": are_license_files})]):
             words = bare_words(segment["text"])
-            found = [{} for _ in range(len(words))]
-            for row, start, end in self._passages(words):
-                cosines = self._cosines(words.values[start:end])
-                name, similarity = self._licenses[cosines.argmax()], cosines.max()
-                if similarity >= found[row].get(name, self._threshold):
-                    found[row][name] = similarity
-            yield from (sorted(best.items(), key=lambda notice: (-notice[1], notice[0])) for best in found)
-
-    def _passages(self, words: Ragged) -> set[tuple[int, int, int]]:
-        """The row and word range of each run of phrases that occur in a template."""
-        phrases = shingles(words, _ANCHOR_WORDS)
-        may_be_anchor = np.zeros(_FILTER_SLOTS, np.bool_)
-        may_be_anchor[self._anchors.view(np.int64) % _FILTER_SLOTS] = True
-        places = np.flatnonzero(may_be_anchor[phrases.values.view(np.int64) & (_FILTER_SLOTS - 1)])
-        places = places[np.isin(phrases.values[places], self._anchors)]
-        rows = np.searchsorted(phrases.offsets, places, "right") - 1
-        starts = places - phrases.offsets[rows] + words.offsets[rows]
-        ends = np.minimum(starts + _ANCHOR_WORDS, words.offsets[rows + 1])
-        passages = set()
-        for gap in _GAPS:
-            firsts = np.flatnonzero((np.diff(rows, prepend=-1) > 0) | (starts - np.roll(ends, 1) > gap))
-            lasts = np.roll(firsts, -1) - 1
-            passages.update(zip(rows[firsts].tolist(), starts[firsts].tolist(), ends[lasts].tolist()))
-        return passages
-
-    def _cosines(self, words: np.ndarray) -> np.ndarray:
+            phrases = shingles(words, _ANCHOR_WORDS)
+            places = np.flatnonzero(self._may_be_anchor[_slots(phrases.values)])
+            places = places[np.isin(phrases.values[places], self._anchors)]
+            anchors = Ragged(places, np.searchsorted(places, phrases.offsets))
+            found = [[]] * len(words)
+            for row in np.flatnonzero(anchors.sizes()):
+                text = segment["text"][row].as_buffer().to_pybytes().decode(errors="replace")
+                is_license_file = segment["is_license_file"][row].as_py()
+                found[row] = self._notices_of(text, words[row], anchors[row] - phrases.offsets[row], is_license_file)
+            yield from found
+
+    def _notices_of(
+        self, text: str, words: np.ndarray, anchors: np.ndarray, is_license_file: bool
+    ) -> list[tuple[str, float]]:
+        if is_license_file:
+            title_end = next(end for end in _cuts(_PARAGRAPH_END, text) if end)
+            if notice := self._fit(words) or self._fit(words[:title_end]):
+                return [notice]
+        fits = {(start, end): fit for start, end in _passages(text, anchors) if (fit := self._fit(words[start:end]))}
+        if is_license_file and not all(any(start <= anchor < end for start, end in fits) for anchor in anchors):
+            return []
+        return sorted(dict(sorted(fits.values())).items(), key=lambda notice: (-notice[1], notice[0]))
+
+    def _fit(self, words: np.ndarray) -> tuple[str, float] | None:
         terms, frequencies = _term_frequencies(words)
         codes = np.minimum(np.searchsorted(self._terms, terms), len(self._terms) - 1)
         uses = self._uses[codes] * (self._terms[codes] == terms)
         weights = frequencies * self._idf(uses)
         postings = ranges(self._starts[codes], uses)
         products = np.repeat(weights, uses) * self._weights[postings]
-        return (np.bincount(self._owners[postings], products, len(self._licenses)) / np.linalg.norm(weights)).round(9)
+        cosines = np.bincount(self._owners[postings], products, len(self._licenses)) / np.linalg.norm(weights)
+        own, cosines = self._stance(words), cosines.round(9)
+        for template in np.argsort(-cosines, kind="stable")[: np.count_nonzero(cosines >= self._threshold)]:
+            if own <= self._stances[template] and len(own) >= self._threshold * len(self._stances[template]):
+                return self._licenses[template], cosines[template]
+        return None
+
+    def _stance(self, words: np.ndarray) -> frozenset[int]:
+        """The few terms that change what a text grants, however alike the rest may be."""
+        denied = combine(words[:-1], words[1:])[np.isin(words[:-1], self._denials)]
+        return self._variants.intersection(_terms(words).tolist()).union(denied.tolist())
 
     def _idf(self, uses: np.ndarray) -> np.ndarray:
         return 1 + np.log((1 + len(self._licenses)) / (1 + uses))
 
 
+def _passages(text: str, anchors: np.ndarray) -> set[tuple[int, int]]:
+    """The word range of the sentences around each run of phrases that occur in a template."""
+    starts, ends = _cuts(_SENTENCE_START, text), _cuts(_SENTENCE_END, text)
+    first = starts[np.searchsorted(starts, anchors, "right") - 1]
+    last = ends[np.searchsorted(ends[:-1], anchors + _ANCHOR_WORDS)]
+    breaks = (np.flatnonzero(np.diff(anchors) > _ANCHOR_WORDS + gap) for gap in _GAPS)
+    return {passage for at in breaks for passage in zip(first[np.append(0, at + 1)], last[np.append(at, -1)])}
+
+
+def _cuts(pattern: re.Pattern, text: str) -> np.ndarray:
+    """The number of words before each match, between 0 and the number of all words."""
+    return bare_words(pa.array(pattern.split(text))).offsets
+
+
+def _terms(words: np.ndarray) -> np.ndarray:
+    return np.concatenate([words, combine(words[:-1], words[1:])])
+
+
 def _term_frequencies(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms, counts = np.unique(np.concatenate([words, combine(words[:-1], words[1:])]), return_counts=True)
+    terms, counts = np.unique(_terms(words), return_counts=True)
     return terms, 1 + np.log(counts)
+
+
+def _slots(values: np.ndarray) -> np.ndarray:
+    return values.view(np.int64) & (_FILTER_SLOTS - 1)
