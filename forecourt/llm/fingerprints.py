@@ -60,7 +60,8 @@ class IMatch:
 
         member_of = F.aggregate(F.sequence(F.lit(self.lexicons - 1), F.lit(0)), F.lit(0).cast("bigint"), joining)
         return materialize(
-            docs.select(F.explode(_terms(text_or_empty())).alias("term"))
+            docs.select(F.explode_outer(_terms(text_or_empty())).alias("term"))
+            .dropna()
             .groupBy(F.xxhash64("term").alias("term"))
             .agg(F.log(docs.count() / F.count("*")).alias("idf"))
             .where(F.col("idf").between(self.min_idf, self.max_idf))
@@ -83,11 +84,11 @@ class IMatch:
         # A term has an entry for each of its lexicons. Sorted, a text's entries fall into one run per lexicon.
         numbers = F.sequence(F.lit(0), F.lit(self.lexicons - 1))
         own_numbers = F.filter(numbers, lambda number: F.getbit("member_of", number) == 1)
-        entries = F.transform(own_numbers, lambda number: _run_marker(number) + F.shiftrightunsigned("term", 9) + 1)
+        entries = F.transform(own_numbers, _entry)
         found = _with_entries(texts, lexicon.select("term", entries.alias("entries")))
         markers = [_run_marker(number) for number in range(-1, self.lexicons)]
         bounds = F.array(*(F.array_position("entries", marker).cast("int") for marker in markers))
-        in_order = F.sort_array(F.concat(F.flatten("entries"), F.lit(markers)))
+        in_order = F.sort_array(F.flatten(F.concat("entries", F.lit([markers]))))
         gathered = found.withColumn("entries", in_order).withColumn("bounds", bounds)
 
         def size(number: Column) -> Column:
@@ -154,6 +155,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))
 
 
+def _entry(lexicon: Column) -> Column:
+    """A ``term`` under a lexicon's number. Spark sorts arrays much faster if it can tell that they hold no nulls."""
+    return F.coalesce(_run_marker(lexicon) + F.shiftrightunsigned("term", 9) + 1, F.lit(0))
+
+
 def _run_marker(lexicon: Column | int) -> Column | int:
     """The value just below a lexicon's entries. Thin lexicons sort first, so that most markers are soon found."""
     return (63 - lexicon) * (1 << 56)
