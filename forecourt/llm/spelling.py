@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -23,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.llm.words import id_and_text
+from forecourt.llm.words import id_and_text, ranges, run_starts, sorted_set
 from forecourt.operators.joins import cogroup_in_tiles, lookup
 from forecourt.sources.storage import materialize, releases_scratch
 
-LETTERS = r"A-Za-zÀ-ÿ"
+LETTERS = r"a-zA-ZÀ-ÿ"
 LETTER_GROUPS = 16
 BUCKET_WORDS = 50_000
 
@@ -41,9 +40,11 @@ def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
 
     Null and empty texts have none. Rows that are repeated or lack an id are read like any other.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_length},}}+"), 0)
-    found = id_and_text(docs).select("doc_id", F.explode(runs).alias("word"))
-    return found.withColumn("word", F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
+    runs, word = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_length},}}"), 0), F.col("word")
+    # ``lower`` is much faster than ``translate``, but would also change accented capitals.
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(translated)
+    return id_and_text(docs).select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
 def count_words(occurrences: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
@@ -66,7 +67,8 @@ def group_spellings(counts: DataFrame, dominance: int = 5, bucket_words: int = B
     if dominance <= 1:
         raise ValueError("A form has to be more frequent than its variants, or forms could lead in a circle.")
     totals = counts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-    words = materialize(totals.where(F.col("n") > 0).withColumn("vector", _frequency_vector(F.col("word"))))
+    described = {"vector": _frequency_vector(F.col("word")), "halves": _halves(F.col("word"))}
+    words = materialize(totals.where(F.col("n") > 0).withColumns(described))
     near = _near_words(words, bucket_words)
     is_form = -F.col("best.rarity") / dominance >= F.col("n")
     formed = materialize(
@@ -93,15 +95,16 @@ class FrequencyTrie:
             self._levels.append(level)
         self.leaf_of_word = nodes
 
-    def search(self, vectors: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each vector's number with each leaf within its budget. Vectors that spend alike descend together."""
-        stack = [(0, _SURPLUS | _DEFICIT, np.arange(len(vectors)), np.zeros(len(vectors), np.int64))]
+    def search(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of vectors, each beside a leaf within its budget. Those that spend alike descend together."""
+        counts = np.ascontiguousarray(vectors.T)
+        stack = [(0, _SURPLUS | _DEFICIT, np.lexsort(counts[::-1]), np.zeros(len(vectors), np.int64))]
         while stack:
             depth, budget, seekers, nodes = stack.pop()
             if depth == len(self._levels):
-                yield from zip(seekers.tolist(), nodes.tolist())
+                yield seekers, nodes
                 continue
-            level, same_count = self._levels[depth], (nodes << 32) + vectors[seekers, depth]
+            level, same_count = self._levels[depth], (nodes << 32) + counts[depth][seekers]
             for step, cost in ((0, 0), (1, _SURPLUS), (-1, _DEFICIT)):
                 if budget & cost == cost:
                     children = np.searchsorted(level, same_count + step)
@@ -123,6 +126,14 @@ def _frequency_vector(word: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(word, F.lit("(?s)."), 0), F.array_repeat(F.lit(0), LETTER_GROUPS), add)
 
 
+def _halves(word: Column) -> Column:
+    """Hashes of a word's two ends, cut like the halves of a word that is one shorter, as long, and one longer."""
+    ends = []
+    for length in (F.length(word) + more for more in (-1, 0, 1)):
+        ends += F.left(word, F.shiftright(length, 1)), F.right(word, F.shiftright(length + 1, 1))
+    return F.array(*map(F.hash, ends))
+
+
 def _near_words(words: DataFrame, bucket_words: int) -> DataFrame:
     """For each ``word`` that has near words, their number ``n_near`` and the ``best`` of them."""
     total = words.count()
@@ -140,7 +151,7 @@ def _near_words(words: DataFrame, bucket_words: int) -> DataFrame:
     groups = F.sequence(F.lit(-1), F.lit(depth - 1))
     filled = F.filter(groups, lambda group: (group < 0) | (F.get("vector", group) > 0))
     reachable = F.flatten(F.transform(filled, lambda fewer: F.transform(groups, lambda more: bucket(more, fewer))))
-    seekers = materialize(words.select("word", "vector", F.array_distinct(reachable).alias("bucket")))
+    seekers = materialize(words.select("word", "vector", "halves", F.array_distinct(reachable).alias("bucket")))
     tiles = cogroup_in_tiles(
         seekers.withColumn("bucket", F.explode("bucket")),
         words.withColumn("bucket", bucket(-1, -1)),
@@ -161,31 +172,28 @@ def _shuffled_levels(words: DataFrame, bucket_words: float) -> int:
 
 def _search_tile(seekers: pa.Table, residents: pa.Table) -> pa.Table:
     """An edit spares one half of a word, so a leaf's words are filed under their halves and not all compared."""
-    residents = residents.sort_by([("n", "descending"), ("word", "ascending")])
-    sought, known = seekers["word"].to_pylist(), residents["word"].to_pylist()
-    trie = FrequencyTrie(_vectors(residents))
-    lengths, filed = {}, defaultdict(list)
-    for number, (word, leaf) in enumerate(zip(known, trie.leaf_of_word.tolist())):
-        lengths[leaf] = len(word)
-        for half in _halves(word, leaf, len(word)):
-            filed[half].append(number)
-
-    n_near, best = [0] * len(sought), [len(known)] * len(sought)
-    for seeker, leaf in trie.search(_vectors(seekers)):
-        word = sought[seeker]
-        head, tail = _halves(word, leaf, lengths[leaf])
-        for number in {*filed.get(head, ()), *filed.get(tail, ())}:
-            if one_edit_apart(word, known[number]):
-                n_near[seeker] += 1
-                best[seeker] = min(best[seeker], number)
-    found = np.flatnonzero(n_near)
-    forms = residents.take(np.take(best, found))
-    return pa.table([seekers["word"].take(found), np.take(n_near, found), forms["n"], forms["word"]], schema=_FINDINGS)
-
-
-def _halves(word: str, leaf: int, length: int) -> Sequence[tuple[int, str]]:
-    """The keys of the two ends of a word, cut as for the words of a leaf, which all have ``length`` letters."""
-    return (leaf, word[: length // 2]), (~leaf, word[len(word) - (length + 1) // 2 :])
+    seekers, residents = seekers.combine_chunks(), residents.sort_by([("n", "descending"), ("word", "ascending")])
+    vectors, halves = _matrix(seekers["vector"]), _matrix(seekers["halves"]).reshape(-1, 3, 2)
+    own_vectors, own_halves = _matrix(residents["vector"]), _matrix(residents["halves"]).reshape(-1, 3, 2)[:, 1]
+    trie, lengths, leaf_lengths = FrequencyTrie(own_vectors), vectors.sum(axis=1), np.zeros(len(residents), np.int64)
+    leaf_lengths[trie.leaf_of_word] = own_vectors.sum(axis=1)
+
+    def keys(leaves: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (((2 * leaves[:, None] + [0, 1]) << 32) + ends).ravel()
+
+    filed = keys(trie.leaf_of_word, own_halves)
+    filed, filed_words, links = np.sort(filed), np.argsort(filed) // 2, [np.empty(0, np.int64)]
+    for numbers, leaves in trie.search(vectors):
+        wanted = keys(leaves, halves[numbers, leaf_lengths[leaves] - lengths[numbers] + 1])
+        first, last = (np.searchsorted(filed, wanted, side) for side in ("left", "right"))
+        pairs = sorted_set(np.repeat(numbers, 2).repeat(last - first) << 32 | filed_words[ranges(first, last - first)])
+        sought, known = seekers["word"].take(pairs >> 32), residents["word"].take(pairs & 0xFFFFFFFF)
+        links.append(pairs[np.fromiter(map(one_edit_apart, sought.to_numpy(), known.to_numpy()), np.bool_)])
+
+    links = np.sort(np.concatenate(links))
+    firsts = run_starts(links >> 32)
+    words, forms = seekers["word"].take(links[firsts] >> 32), residents.take(links[firsts] & 0xFFFFFFFF)
+    return pa.table([words, np.diff(firsts, append=len(links)), forms["n"], forms["word"]], schema=_FINDINGS)
 
 
 def _roots(formed: DataFrame) -> DataFrame:
@@ -198,5 +206,5 @@ def _roots(formed: DataFrame) -> DataFrame:
             return pointers
 
 
-def _vectors(words: pa.Table) -> np.ndarray:
-    return words["vector"].combine_chunks().flatten().to_numpy().reshape(-1, LETTER_GROUPS)
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

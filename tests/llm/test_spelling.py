@@ -59,7 +59,7 @@ def test_the_search_reaches_each_leaf_within_its_budget_once():
     trie, gaps = FrequencyTrie(vectors), vectors[:, None] - vectors
     within = (gaps.clip(min=0).sum(axis=2) <= 1) & (gaps.clip(max=0).sum(axis=2) >= -1)
     expected = {(seeker, trie.leaf_of_word[other]) for seeker, other in np.argwhere(within)}
-    assert sorted(trie.search(vectors)) == sorted(expected)
+    assert sorted(pair for found in trie.search(vectors) for pair in zip(*found)) == sorted(expected)
 
 
 @pytest.mark.parametrize("bucket_words", [40, 50_000])
@@ -81,7 +81,8 @@ def test_the_job_equals_brute_force_on_the_sample(spark, small_sample):
 def test_long_chains_ties_repeats_and_nulls(spark):
     chain = [("x" * length, 5**length) for length in range(1, 20)]
     long_word = "ab" * 20_000
-    odd = [("cat", 1), ("cat", 1), ("cot", 10), ("car", 10), (None, 99), ("cut", None), (long_word, 5), (long_word[1:], 1)]
+    odd = [("cat", 1), ("cat", 1), ("cot", 10), ("car", 10), (None, 99), ("cut", None)]
+    odd += [(long_word, 5), (long_word[1:], 1)]
     rows = by_id(group_spellings(counted(spark, chain + odd)), "word")
     assert {rows[word]["root"] for word, _ in chain} == {"x" * 19}
     assert rows["cat"] == {"word": "cat", "form": "car", "root": "car", "n": 2, "n_near": 2, "form_n": 10}
