@@ -13,11 +13,11 @@ Nodes are numbered level by level, the roots first, so the children of the n-th
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import cache, partial, reduce
-from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,8 @@ MIN_BLOCK_ROWS = 1_000
 # A group has as many trees as fill this many branches, which bounds the nodes on a level of its trunks.
 BRANCHES_PER_GROUP = 1 << 16
 
+# Even a tree that would fit a task is cut this often, unless its rows are less than a block.
+_MIN_TRUNK_LEVELS = 3
 _PAIRS_AT_A_TIME = 1 << 17
 _PAIRS_PER_TILE = 1 << 20
 _NODES_PER_HISTOGRAM = 32
@@ -133,13 +135,13 @@ def estimate(
 
 
 def _branch_rows(rows: int) -> int:
-    """The most rows of a branch. Even a small tree is cut, and a huge one no finer than a group can hold."""
-    return max(min(BRANCH_ROWS, max(rows // 2, MIN_BLOCK_ROWS)), math.ceil(rows / BRANCHES_PER_GROUP))
+    """The most rows of a branch. A huge tree is cut no finer than a group can hold."""
+    return max(BRANCH_ROWS, math.ceil(rows / BRANCHES_PER_GROUP))
 
 
 def _groups(training: TrainingSet, samples: Sequence[int], learners: Sequence[Forest]) -> Iterator[list[_Stand]]:
     group, room = [], BRANCHES_PER_GROUP
-    for sample, (place, learner) in product(samples, enumerate(learners)):
+    for sample, (place, learner) in itertools.product(samples, enumerate(learners)):
         rows, trees = training.samples[sample].rows, range(learner.trees)
         branches = math.ceil(rows / _branch_rows(rows))
         while trees:
@@ -171,7 +173,11 @@ def _roots(training: TrainingSet, learners: Sequence[Forest], group: Sequence[_S
 def _grow_trunks(blocks: RDD, shards: int, roots: np.ndarray, limits: np.ndarray, numbers: int) -> list[np.ndarray]:
     """The nodes of the trunks, and the bundle of each tip; -1 for the other nodes."""
     trunks = roots
-    while len(crowded := np.flatnonzero(trunks["waits"] & (trunks["weight"] > limits[trunks["sample"]]))):
+    for level in itertools.count():
+        most_rows = limits.clip(max=MIN_BLOCK_ROWS) if level < _MIN_TRUNK_LEVELS else limits
+        crowded = np.flatnonzero(trunks["waits"] & (trunks["weight"] > most_rows[trunks["sample"]]))
+        if not len(crowded):
+            break
         searched = trunks[crowded]
         count = partial(_count_block, _tests(trunks), roots[np.unique(searched["tree"])], crowded, numbers)
         found = choose_splits(blocks.flatMap(count), shards, partial(_choose, searched, numbers))
@@ -366,7 +372,7 @@ def _unpacked(packs: pa.Table) -> np.ndarray:
 
 def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
     bounds = [*np.flatnonzero(np.diff(ordered, prepend=-1)).tolist(), len(ordered)]
-    return ((int(ordered[start]), slice(start, end)) for start, end in pairwise(bounds))
+    return ((int(ordered[start]), slice(start, end)) for start, end in itertools.pairwise(bounds))
 
 
 def _where(condition: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:

@@ -82,9 +82,7 @@ def histogram(
     return _tally(alphabets, slots, nodes, weights, weights * labels)
 
 
-def best_splits(
-    sums: Histogram, numbers: int, min_leaf: np.ndarray, draws: np.ndarray, seeds: np.ndarray
-) -> Splits:
+def best_splits(sums: Histogram, numbers: int, min_leaf: np.ndarray, draws: np.ndarray, seeds: np.ndarray) -> Splits:
     """The split of each node that lowers its squared error most and leaves a weight of ``min_leaf`` on both sides.
 
     The first ``numbers`` features are cut between two codes; the others part one code from the rest. A node considers
@@ -118,8 +116,8 @@ def best_splits(
     codes = np.where(best > 0, np.where(features < numbers, halfway, run_codes[winners]), LEAF_CODE)
     features = np.where(best > 0, features, LEAF).astype(np.int8)
     sides = 2 * owners + goes_right(run_codes, features[owners], codes[owners], numbers)
-    halves = (np.bincount(sides, amounts[run], 2 * len(nodes)).reshape(-1, 2) for amounts in (sums.weights, sums.totals))
-    return Splits(nodes, features, codes, *halves)
+    weights, totals = (np.bincount(sides, amounts[run], 2 * len(nodes)) for amounts in (sums.weights, sums.totals))
+    return Splits(nodes, features, codes, weights.reshape(-1, 2), totals.reshape(-1, 2))
 
 
 def goes_right(values: np.ndarray, features: np.ndarray, codes: np.ndarray, numbers: int) -> np.ndarray:

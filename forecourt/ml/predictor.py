@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.ml import boosting, forest
 from forecourt.ml.encoding import MAX_BINS, Preparation, TrainingSet
-from forecourt.ml.features import PREDICTOR, FeatureSet, predictor_rows
+from forecourt.ml.features import PREDICTOR, FeatureSet, comparison_inputs, predictor_rows
 from forecourt.ml.learners import Boosting, Forest, Learner
 from forecourt.sources.journal import Journal
 from forecourt.sources.storage import is_finished, mark_finished, read_bytes, write_bytes
@@ -35,7 +35,11 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Learners of one kind, each fitted on the samples that the column ``by`` tells apart. ``notes`` are saved too."""
+    """Learners of one kind, each fitted on the samples that the column ``by`` tells apart.
+
+    With a ``derivation``, the arguments of ``comparison_inputs``, the model derives those features of a car itself.
+    ``notes`` are saved with it.
+    """
 
     journal: Journal
     preparation: Preparation
@@ -43,11 +47,13 @@ class PriceModel:
     learners: Sequence[Learner]
     profiles: str
     entries: Sequence[Sequence[str]]
+    derivation: Mapping[str, object] | None = None
     notes: Mapping[str, object] = field(default_factory=dict)
 
     def prices(self, cars: DataFrame) -> DataFrame:
         """Add ``prices``, one per learner, and the ``training_rows`` of each car's sample."""
-        priced = self.preparation.encode(cars, self.by, self.journal.table(self.profiles))
+        inputs = comparison_inputs(cars, **self.derivation) if self.derivation else cars
+        priced = self.preparation.encode(inputs, self.by, self.journal.table(self.profiles))
         if self.entries:
             method, numbers = _METHODS[type(self.learners[0])], len(self.preparation.features.numbers)
             priced = method.estimate(priced, self.journal, self.entries, self.learners, numbers)
@@ -110,7 +116,7 @@ def save_model(model: PriceModel, path: str) -> None:
     target = Journal.at(model.journal.spark, path)
     for entry in (model.profiles, *chain(*model.entries)):
         model.journal.copy(entry, target)
-    manifest = {name: getattr(model, name) for name in ("by", "profiles", "entries", "notes")} | {
+    manifest = {name: getattr(model, name) for name in ("by", "profiles", "entries", "derivation", "notes")} | {
         "preparation": asdict(model.preparation),
         "learners": [[type(learner).__name__, asdict(learner)] for learner in model.learners],
     }

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
 
 from forecourt.session import setting
 from forecourt.sources.state import KeyedTable
@@ -55,12 +54,6 @@ def upsert_aggregates(
     return table.read()
 
 
-def append_rows(stream: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append a stream to the table ``name`` through Spark's file sink, and return the table."""
-    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{folder}/{name}"), folder)
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/{name}")
-
-
 def append_batches(
     stream: DataFrame, transform: Callable[[DataFrame], DataFrame], schema: str, folder: str, name: str
 ) -> DataFrame:
@@ -77,10 +70,7 @@ def append_batches(
 
 
 def _run(stream: DataFrame, folder: str, mode: str, apply: Callable[[DataFrame, int], None]) -> None:
-    _drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(releases_scratch(apply)), folder)
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    with setting(spark, _STATE_STORE, _ROCKSDB):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(releases_scratch(apply))
+    with setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()

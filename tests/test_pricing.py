@@ -166,7 +166,7 @@ def test_a_rare_model_among_hundreds_gets_its_own_price(spark):
     number = F.when(F.col("id") < 12, 700).otherwise(F.col("id") % 1500 * 2 + 1)
     columns = {"model": number.cast("string"), "price": 5000 + 10 * number, "year": F.lit(2020), "mileage_km": F.lit(1)}
     listings = predictor_rows(spark.range(24_000).withColumns(columns))
-    priced = score_listings(fit_predictor(listings), listings.drop("id").distinct()).collect()
+    priced = score_listings(fit_price_model(listings, Forest(trees=20)), listings.drop("id").distinct()).collect()
     assert len(priced) == 1501 and [row.fair_price for row in priced] == pytest.approx([row.price for row in priced])
 
 

@@ -2,7 +2,7 @@
 
 import json
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from statistics import mean, median
 
 import numpy as np
@@ -216,7 +216,8 @@ def test_saved_winners_have_their_stated_size_and_price_as_when_fitted(spark, sa
         derived = cars.join(
             log_price_rows(listings).select("listing_id", "age", "mileage", "model_reduced"), "listing_id"
         )
-        assert_same_rows(score_listings(loaded, cars), score_listings(model, derived), tolerance=0)
+        as_fitted = replace(model, derivation=None)
+        assert_same_rows(score_listings(loaded, cars), score_listings(as_fitted, derived), tolerance=0)
 
         assert sorted(row["request_id"] for row in answers[name,]) == sorted(requests)
         assert all(math.isfinite(row["fair_price"]) for row in answers[name,])
