@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and resample.
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the other tables. Every
-stage reads whole texts, gives no rows for no rows, and passes on columns that it does not know.
+stage reads whole texts, gives no rows for no rows, and passes on columns that it does not know, except that
+the last stage replaces one named ``copy``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from forecourt.sources.storage import materialize, release, releases_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule. Null and empty texts are too short; other nulls do not matter."""
+    """Drop the documents that break a quality rule. Null and empty texts are too short; other nulls do not matter.
+
+    A measure exactly on its threshold passes, and repeated rows stay or go together.
+    """
     return keep_quality(docs)
 
 
@@ -30,12 +34,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, and all rows with their ids. Null texts stay."""
+    """Drop the documents that contain a benchmark item, and all rows with their ids. Null texts stay.
+
+    A containment exactly on the threshold counts, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets with a mark and measure ``n_chars`` again. All rows stay, and a null text has a null length."""
+    """Replace secrets with a mark and measure ``n_chars`` again. All rows stay, and a null text has a null length.
+
+    Secrets that overlap or start at the same place get one mark.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
