@@ -21,9 +21,13 @@ _PSEUDO_COUNT = 0.05
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``words`` has each known word with its log-probability in every domain; ``priors`` are shares of documents."""
+    """``priors`` are shares of documents, and ``profiles`` has a word's log-probability in every domain.
+
+    Most words are rare and have the same counts as many others, so ``words`` only names each one's profile.
+    """
 
     words: DataFrame
+    profiles: DataFrame
     priors: Sequence[float]
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ class DomainClassifier:
             .withColumn("word", F.xxhash64(F.lower("word")))
         )
         sums = (
-            lookup(tokens, self.words, ["word"], stored=True)
+            lookup(lookup(tokens, self.words, ["word"], stored=True), self.profiles, ["profile"], stored=True)
             .groupBy("doc_id", "version")
             .agg(
                 F.count_if(F.zeroifnull("place") == 0).alias("rows"),
@@ -83,7 +87,9 @@ def fit_domain_classifier(
     smoothed = [F.col(f"count_{place}") + _PSEUDO_COUNT for place in range(len(domains))]
     totals, examples = counts.agg(*map(F.sum, smoothed)).first(), sample.agg(*in_domain).first()
     logs = (F.log(count / F.lit(totals[place])).alias(f"log_{place}") for place, count in enumerate(smoothed))
-    return DomainClassifier(counts.select("word", *logs), [count / max(sum(examples), 1) for count in examples])
+    profile = F.xxhash64(*smoothed).alias("profile")
+    words, profiles = materialize(counts.select("word", profile)), materialize(counts.select(profile, *logs).distinct())
+    return DomainClassifier(words, profiles, [count / max(sum(examples), 1) for count in examples])
 
 
 def uniform_hash(*columns: Column | str) -> Column:
