@@ -23,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forecourt.functions.numbers import log_band
 from forecourt.llm.transducers import NO_WORD, Transducer, departures, number_words, path_order
 from forecourt.llm.words import segments, text_bytes, text_or_empty, word_bounds
 from forecourt.operators.grouping import count_before, top_per_key, with_running
@@ -47,6 +48,7 @@ _SAMPLES_PER_RANGE = 64
 _MAX_RANGES = 1 << 21
 _BORDER_CHARACTERS = 40
 _PARTS_PER_TASK = 200_000
+_BANDS_PER_LOG_UNIT = 16
 _PIECES = pa.schema({"range": pa.int64(), "transducer": pa.binary()})
 _COUNTS = pa.schema({"phrase": pa.list_(pa.binary()), "a": pa.int64()})
 
@@ -78,7 +80,7 @@ def mine_collocations(
     """
     if max_words < 2 or min_count < 1 or fan_out < 2:
         raise ValueError("Phrases need two words and one occurrence, and a shuffle has to cut a range in two.")
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), text_or_empty()).toDF("lang", "text")
+    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).fillna(NO_LANGUAGE, ["lang"])
     ranges = _PrefixRanges(docs.sparkSession.sparkContext.broadcast(_borders(texts, range_bytes)), fan_out)
     transducers = materialize(_frequent_phrases(texts, ranges, max_words, min_count), free_shuffles=True)
     counts = materialize(transducers.mapInArrow(_list_phrases, from_arrow_schema(_COUNTS)))
@@ -89,8 +91,7 @@ def mine_collocations(
     lang = F.col("phrase")[0].cast("string").alias("lang")
     words = F.array_join(F.slice("phrase", 2, max_words).cast("array<string>"), " ").alias("phrase")
     scored = _lowest_cuts(parts).join(covered.distinct(), "phrase", "anti").select(lang, words, "a", "lowest.*")
-    with setting(docs.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", limit):
-        best = materialize(top_per_key(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], limit))
+    best = _best(materialize(scored), limit)
     totals = counts.where(F.size("phrase") == 1).select(lang, F.col("a").alias("n"))
     report = ["lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"]
     return lookup(best, totals, ["lang"]).select(*report)
@@ -115,10 +116,9 @@ class _PrefixRanges:
 
     def cut(self, symbols: pa.Array, paths: np.ndarray, counts: np.ndarray, first: int, span: int) -> pa.Table:
         """Make a transducer for each run of ``span`` ranges, of sorted phrases that lie in ``fan_out`` such runs."""
-        words = symbols.to_pylist()
 
         def spelled(path: np.ndarray) -> Phrase:
-            return tuple(words[label] for label in path.tolist() if label != NO_WORD)
+            return tuple(symbols[label].as_py() for label in path.tolist() if label != NO_WORD)
 
         numbers = range(first, min(first + span * self.fan_out, len(self)), span)
         cuts = [bisect_left(paths, self.borders.value[number - 1], key=spelled) for number in numbers[1:]]
@@ -194,15 +194,18 @@ def _sorted_ngrams(shard: pa.Table, max_words: int) -> tuple[pa.Array, np.ndarra
     for ahead in range(min(max_words, len(words))):
         rows = len(words) - ahead
         windows[:rows, ahead + 1] = np.where(pieces[ahead:] == pieces[:rows], labels[ahead : len(words)], NO_WORD)
-    windows = windows[path_order(windows)]
+    windows = windows.take(path_order(windows), axis=0)
 
     # Every phrase is the beginning of a run of sorted windows, and the length of that run is its count.
     begins_run, counts = departures(windows), np.zeros(windows.shape, np.int32)
     for depth, begins in enumerate(begins_run.T):
         firsts = np.flatnonzero(begins)
         counts[firsts, depth] = np.diff(firsts, append=len(windows))
-    rows, depths = np.nonzero(begins_run & (windows != NO_WORD))
-    return symbols, np.where(np.arange(max_words + 1) <= depths[:, None], windows[rows], NO_WORD), counts[rows, depths]
+    entries = np.flatnonzero(begins_run & (windows != NO_WORD))
+    paths, depths = windows.take(entries // (max_words + 1), axis=0), (entries % (max_words + 1)).astype(np.int16)
+    for depth in range(1, max_words + 1):
+        np.copyto(paths[:, depth], NO_WORD, where=depths < depth)
+    return symbols, paths, counts.take(entries)
 
 
 def _list_phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +227,8 @@ def _part_counts(candidates: DataFrame, transducers: DataFrame, ranges: _PrefixR
         return pa.array([bisect_right(borders, tuple(phrase)) for phrase in phrases.to_pylist()], pa.int64())
 
     cut, length = F.col("cut"), F.size("phrase")
-    sides = F.array(F.slice("phrase", 1, cut + 1), F.concat(F.slice("phrase", 1, 1), F.slice("phrase", cut + 2, length)))
+    rest = F.array_prepend(F.slice("phrase", cut + 2, length), F.col("phrase")[0])
+    sides = F.array(F.slice("phrase", 1, cut + 1), rest)
     asked = materialize(
         candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), length - 2)))
         .select("*", F.posexplode(sides).alias("side", "part"))
@@ -265,3 +269,13 @@ def _lowest_cuts(parts: DataFrame) -> DataFrame:
     score = F.call_function("div", a * a * SCORE_SCALE, left * right).alias("score")
     cuts = parts.repartition("phrase").groupBy("phrase", "a", "cut").agg(count_of(0).alias("l"), count_of(1).alias("r"))
     return cuts.groupBy("phrase", "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("lowest"))
+
+
+def _best(scored: DataFrame, limit: int) -> DataFrame:
+    """Rank each language's first phrases. A histogram of the scores shows which few need to be sorted."""
+    banded = scored.withColumn("band", log_band(F.col("score"), _BANDS_PER_LOG_UNIT))
+    better = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    leading = banded.groupBy("lang", "band").count().withColumn("better", better).where(F.col("better") < limit)
+    contenders = lookup(banded, leading, ["lang", "band"], "inner")
+    with setting(scored.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", limit):
+        return materialize(top_per_key(contenders, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], limit))

@@ -7,6 +7,7 @@ kept in layers, and each operation handles a whole layer at once.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.words import ranges
+from forecourt.llm.words import ranges, sorted_set
 
 NO_WORD = -1
 
+_LENGTH_BYTES = 8
+
 
 class Layer(NamedTuple):
     """The number of arcs of each state, and the arcs in the order of state and label."""
@@ -47,18 +50,17 @@ class Transducer:
 
         Each row adds arcs only from where it departs from the row before it. Unused symbols are left out.
         """
-        present = paths != NO_WORD
-        adds_arc, lengths = departures(paths) & present, present.sum(axis=1)
-        used = np.flatnonzero(np.bincount(paths[adds_arc], minlength=1))
-        relabelled = np.empty(len(symbols), np.int64)
+        columns, is_used = np.ascontiguousarray(paths.T), np.zeros(len(symbols), np.bool_)
+        tree, earlier_arcs = [], np.zeros(1, np.int64)
+        for depth, (labels, departed) in enumerate(zip(columns, departures(columns.T).T)):
+            rows = np.flatnonzero(departed & (labels != NO_WORD))
+            ends_here = columns[depth + 1, rows] == NO_WORD if depth + 1 < len(columns) else True
+            latest_arc = np.cumsum(np.bincount(earlier_arcs, minlength=len(paths)))
+            tree.append((latest_arc[rows] - 1, labels[rows].astype(np.int64), weights[rows] * ends_here))
+            is_used[tree[-1][1]], earlier_arcs = True, rows
+        used, relabelled = np.flatnonzero(is_used), np.empty(len(symbols), np.int64)
         relabelled[used] = np.arange(len(used))
-        tree, latest_arc = [], np.zeros(len(paths), np.int64)
-        for depth, adds in enumerate(adds_arc.T):
-            rows = np.flatnonzero(adds)
-            ends_here = lengths[rows] == depth + 1
-            tree.append((latest_arc[rows], relabelled[paths[rows, depth]], weights[rows] * ends_here))
-            latest_arc = np.cumsum(adds) - 1
-        return cls(symbols.take(used), _minimal(tree))
+        return cls(symbols.take(used), _minimal([(arcs, relabelled[labels], ends) for arcs, labels, ends in tree]))
 
     @classmethod
     def union(cls, members: Sequence[Transducer]) -> Transducer:
@@ -102,28 +104,25 @@ class Transducer:
         kept = []
         for depth, layer in enumerate(self.layers):
             arcs, sources = layer.arcs_of(states)
-            paths, states, weights = paths[sources], layer.targets[arcs], layer.weights[arcs]
+            paths, states, weights = paths.take(sources, axis=0), layer.targets[arcs], layer.weights[arcs]
             paths[:, depth] = layer.labels[arcs]
-            kept.append((paths[weights >= min_weight], weights[weights >= min_weight]))
+            heavy = np.flatnonzero(weights >= min_weight)
+            kept.append((paths.take(heavy, axis=0), weights[heavy]))
         paths, weights = map(np.concatenate, zip(*kept))
         order = path_order(paths)
         return paths[order], weights[order]
 
     def to_bytes(self) -> bytes:
-        arrays = [array.astype(np.min_scalar_type(array.max(initial=0))) for layer in self.layers for array in layer]
-        columns = [pa.ListArray.from_arrays([0, len(array)], array) for array in [self.symbols, *arrays]]
-        row, sink = pa.record_batch(columns, names=[""] * len(columns)), pa.BufferOutputStream()
-        compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, row.schema, options=compressed) as writer:
-            writer.write(row)
-        return sink.getvalue().to_pybytes()
+        """A compact form for shuffles and scratch tables; it is not meant to be kept."""
+        narrow = [[array.astype(np.min_scalar_type(array.max(initial=0))) for array in layer] for layer in self.layers]
+        plain = pickle.dumps((self.symbols, narrow))
+        return len(plain).to_bytes(_LENGTH_BYTES) + pa.compress(plain, "zstd", asbytes=True)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Transducer:
-        row = pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-        symbols, *arrays = (column.values for column in row.columns)
-        arrays, width = [array.to_numpy().astype(np.int64) for array in arrays], len(Layer._fields)
-        return cls(symbols, [Layer(*arrays[start : start + width]) for start in range(0, len(arrays), width)])
+        plain = pa.decompress(data[_LENGTH_BYTES:], int.from_bytes(data[:_LENGTH_BYTES]), "zstd", asbytes=True)
+        symbols, layers = pickle.loads(plain)
+        return cls(symbols, [Layer(*(array.astype(np.int64) for array in layer)) for layer in layers])
 
 
 def number_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -137,17 +136,18 @@ def number_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def path_order(paths: np.ndarray) -> np.ndarray:
     """The order that sorts rows of labels. Labels are packed into one key, which is ranked whenever it is full."""
-    bits, keys = (int(paths.max(initial=0)) + 1).bit_length(), np.zeros(len(paths), np.int64)
-    for labels in paths.T:
+    bits, keys = (int(paths.max(initial=0)) + 1).bit_length(), np.searchsorted(sorted_set(paths[:, 0]), paths[:, 0])
+    for labels in paths.T[1:]:
         if int(keys.max(initial=0)).bit_length() + bits > 63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys << bits | labels + 1
+        keys <<= bits
+        keys |= labels + 1
     return np.argsort(keys)
 
 
 def departures(paths: np.ndarray) -> np.ndarray:
     """For each row and depth, whether the row has differed from the one before it by then."""
-    differs = np.ones(paths.shape, np.bool_)
+    differs = np.ones_like(paths, np.bool_)
     np.not_equal(paths[1:], paths[:-1], out=differs[1:])
     for depth in range(1, paths.shape[1]):
         differs[:, depth] |= differs[:, depth - 1]
@@ -162,14 +162,14 @@ def _minimal(tree: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[
     layers, targets = [], np.zeros(len(tree[-1][0]), np.int64)
     for depth, (sources, labels, weights) in reversed(list(enumerate(tree))):
         sizes = np.bincount(sources, minlength=len(tree[depth - 1][0]) if depth else 1)
-        arcs = np.column_stack([labels, weights, targets]).astype(np.int64, copy=False)
-        bounds = np.append(0, np.cumsum(sizes)) * 3 * arcs.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(arcs.ravel())]
+        arcs, bounds = np.column_stack([labels << 32 | targets, weights]), np.append(0, np.cumsum(sizes))
+        buffers = [None, pa.py_buffer(bounds * (2 * arcs.itemsize)), pa.py_buffer(arcs.ravel())]
         register = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).dictionary_encode()
         targets = register.indices.to_numpy().astype(np.int64)
         examples = np.empty(len(register.dictionary), np.int64)
         examples[targets] = np.arange(len(sizes))
-        layers.append(Layer(sizes[examples], *arcs[ranges(_starts(sizes)[examples], sizes[examples])].T))
+        steps, kept_weights = arcs.take(ranges(bounds[examples], sizes[examples]), axis=0).T
+        layers.append(Layer(sizes[examples], steps >> 32, kept_weights, steps & 0xFFFFFFFF))
     return layers[::-1]
 
 
