@@ -34,6 +34,30 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, without all their pairs forming in one task.
+
+    A side with more than ``tile_rows`` rows of a key is dealt into parts by their content, and each part meets each
+    part of the other side once. Other keys are not copied. Both sides are read repeatedly, so they should be stored.
+    """
+    sides = ("_left", "_right")
+    marked = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    parts = (F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(name) for side, name in enumerate(sides))
+    grid = materialize(marked.groupBy(*keys).agg(*parts).where(F.greatest(*sides) > 1))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows.dropna(subset=list(keys)), grid, keys, stored=True)
+            .fillna(1, list(sides))
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(task_count(rows.sparkSession), *keys, *sides)
+        )
+
+    return dealt(left, *sides).join(dealt(right, *reversed(sides)), [*keys, *sides]).drop(*sides)
+
+
 def cogroup_in_tiles(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int, left_size: str | None = None
 ) -> PandasCogroupedOps:
