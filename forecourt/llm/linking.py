@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.words import Ragged, ranges
 from forecourt.operators.components import connected_components
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import join_in_tiles, lookup
 from forecourt.session import task_count
 from forecourt.sources.storage import materialize, releases_scratch
 
@@ -39,6 +39,8 @@ PACK_SETS = 512
 _SHINGLES_PER_PLACE = 1024
 # Up to this many packs of one home, comparing all pairs costs less than a pass that connects them first.
 _FEW_PACKS = 8
+# The packs of a token that more of them have are paired in a grid, with this many on each side of a cell.
+_PACKS_PER_CELL = 256
 _LINKS = pa.schema({"digest": pa.binary(), "root": pa.binary(), "n_links": pa.int64()})
 _LINKS_PER_BATCH = 10_000
 
@@ -72,9 +74,9 @@ def link_sets(sets: DataFrame, threshold: float, pack_sets: int = PACK_SETS) ->
     Returns a row for each ``digest`` whose members link to any other: ``first_member``, the least of its
     component, and ``n_links``, the number of members that each of its own links to.
     """
-    distinct = _distinct(sets)
+    distinct, share = _distinct(sets), exact_share(threshold)
     packed = _with_packs(distinct, pack_sets)
-    links = _verify_tiles(packed, _tiles(packed), exact_share(threshold))
+    links = _verify_tiles(packed, _tiles(packed, share), share)
     counted = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
     groups = _first_members(distinct, links.select("digest", "root")).join(counted, "digest", "left")
     return groups.select("digest", "first_member", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
@@ -94,7 +96,7 @@ def group_sets(sets: DataFrame, threshold: float, pack_sets: int = PACK_SETS) ->
         home = F.when(F.col("crowd").isNull(), F.col("home")).otherwise(F.xxhash64("crowd"))
         packed = _with_packs(distinct.drop("crowd").join(crowds, "digest", "left").withColumn("home", home), pack_sets)
         edges.append(crowds)
-    edges.append(_verify_tiles(packed, _tiles(packed), share).select("digest", "root"))
+    edges.append(_verify_tiles(packed, _tiles(packed, share), share).select("digest", "root"))
     return _first_members(distinct, reduce(DataFrame.union, edges)).select("digest", "first_member")
 
 
@@ -134,36 +136,71 @@ def _crowds(crowded: DataFrame, threshold: Fraction, min_sets: int) -> DataFrame
     """
     ends = F.col("pack"), F.xxhash64("home", F.shiftright("part", 1))
     branches = crowded.where(F.col("part") > 0).select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    tiles = _tiles(crowded.where(F.col("part") == 0)).unionByName(branches.distinct(), allowMissingColumns=True)
-    links = _verify_tiles(crowded, tiles, threshold)
+    firsts = _tiles(crowded.where(F.col("part") == 0), threshold)
+    links = _verify_tiles(crowded, firsts.unionByName(branches.distinct(), allowMissingColumns=True), threshold)
     components = connected_components(links.select("digest", "root").toDF("left", "right"))
     large = components.groupBy("component").count().where(F.col("count") >= min_sets)
     members = lookup(components, large, ["component"], "inner")
     return materialize(members.select(F.col("node").alias("digest"), F.col("component").alias("crowd")))
 
 
-def _tiles(packed: DataFrame) -> DataFrame:
+def _tiles(packed: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of packs ``low <= high`` that share as many signature ``tokens`` as any two of their sets need.
 
+    A tile's ``cost`` is the most pairs of sets that one of its tokens brings together.
+    """
+    return (
+        _meetings(packed, threshold)
+        .groupBy(F.least("pack", "other_pack").alias("low"), F.greatest("pack", "other_pack").alias("high"))
+        .agg(
+            F.collect_list("token").alias("tokens"),
+            F.min(F.least("matches", "other_matches")).alias("needed"),
+            F.max(F.col("sets") * F.col("other_sets")).alias("cost"),
+        )
+        .where(F.size("tokens") >= F.col("needed"))
+        .drop("needed")
+    )
+
+
+def _meetings(packed: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each ``token`` that a ``pack`` shares with an ``other_pack``, in sets whose sizes allow a link.
+
     Packs of one crowd never meet, not even in the join: each first looks up the other crowds that have its token.
     """
+    size = F.octet_length("shingles").cast("bigint").alias("size")
     postings = materialize(
-        packed.select("pack", "crowd", "matches", F.explode("signature").alias("token"))
+        packed.select("pack", "crowd", "matches", size, "signature")
+        .withColumn("token", F.explode("signature"))
         .groupBy("token", "pack", "crowd")
-        .agg(F.min("matches").alias("matches"), F.count("*").alias("sets"))
+        .agg(
+            F.min("matches").alias("matches"),
+            F.count("*").alias("sets"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+        )
     )
-    others = postings.toDF("token", "other_pack", "other_crowd", "other_matches", "other_sets")
+    hot = postings.groupBy("token").count().where(F.col("count") > _PACKS_PER_CELL)
+    join = _plain_join if hot.isEmpty() else partial(join_in_tiles, tile_rows=_PACKS_PER_CELL)
+
+    others = postings.toDF("token", *(f"other_{name}" for name in postings.columns[1:]))
     pack, other_pack, crowd, other_crowd = map(F.col, ("pack", "other_pack", "crowd", "other_crowd"))
     two_sets = other_crowd.isNotNull() | (pack < other_pack) | (pack == other_pack) & (F.col("sets") > 1)
-    loose = postings.where(crowd.isNull()).join(others, "token").where(two_sets)
-    rivals = postings.join(others.select("token", "other_crowd").distinct(), "token").where(crowd < other_crowd)
-    return (
-        loose.unionByName(rivals.join(others, ["token", "other_crowd"]))
-        .groupBy(F.least(pack, other_pack).alias("low"), F.greatest(pack, other_pack).alias("high"))
-        .agg(F.collect_list("token").alias("tokens"), F.min(F.least("matches", "other_matches")).alias("needed"))
-        .where(F.size("tokens") >= F.col("needed"))
-        .drop("needed")
-    )
+    loose = join(postings.where(crowd.isNull()), others, ["token"]).where(two_sets)
+    crowds = others.select("token", "other_crowd").dropna().distinct()
+    rivals = join(postings.where(crowd.isNotNull()), crowds, ["token"]).where(crowd < other_crowd)
+    lesser, greater = F.least("largest", "other_largest"), F.greatest("smallest", "other_smallest")
+    met = loose.unionByName(join(rivals, others, ["token", "other_crowd"]))
+    return met.where(lesser * threshold.denominator >= greater * threshold.numerator)
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys)
+
+
+def _dealt_by_cost(tiles: DataFrame, tasks: int) -> DataFrame:
+    """Give each tile a ``task``. Every partition deals its tiles in turn by cost, starting at a task of its own."""
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return materialize(tiles.sortWithinPartitions("cost").withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")))
 
 
 def _verify_tiles(packed: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -177,10 +214,11 @@ def _verify_tiles(packed: DataFrame, tiles: DataFrame, threshold: Fraction) -> D
             yield pa.RecordBatch.from_pylist(chunk, _LINKS)
 
     sets = packed.select("pack", "digest", "copies", "shingles", "signature", "matches")
-    sides = materialize(tiles).withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
+    tasks = task_count(packed.sparkSession)
+    sides = _dealt_by_cost(tiles, tasks).withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
     has_token = F.col("tokens").isNull() | F.arrays_overlap("signature", "tokens")
     involved = sides.join(sets, (F.col("side") == F.col("pack")) & has_token)
-    dealt = involved.drop("side", "tokens").repartition(task_count(packed.sparkSession), "low", "high")
+    dealt = involved.drop("side", "tokens", "cost").repartitionById(tasks, "task")
     return materialize(dealt.sortWithinPartitions("low", "high", "pack").mapInArrow(verify, from_arrow_schema(_LINKS)))
 
 

@@ -1,6 +1,9 @@
 """Groups of near copies, found without counting their links."""
 
+from fractions import Fraction
+
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm import linking
 from forecourt.llm.jaccard import jaccard_join
@@ -17,6 +20,7 @@ from tests.llm.support import (
 )
 
 PACK_SETS = 8
+THRESHOLD = Fraction(4, 5)
 
 
 @pytest.fixture
@@ -72,10 +76,43 @@ def test_no_link_between_crowds_or_to_a_straggler_is_lost(spark, verified_tiles)
     assert components[129] == 0 and len(verified_tiles) == 2
 
 
-def test_packs_meet_unless_they_are_of_one_crowd(spark):
+def packs_with_one_token(spark, sets):
+    """Each set is a pack, its crowd and its number of shingles."""
+    rows = [(pack, crowd, 1, [7], bytes(8 * size)) for pack, crowd, size in sets]
+    schema = "pack bigint, crowd binary, matches int, signature array<bigint>, shingles binary"
+    return spark.createDataFrame(rows, schema)
+
+
+def tiles_of(packed):
+    return sorted((tile.low, tile.high) for tile in linking._tiles(packed, THRESHOLD).collect())
+
+
+@pytest.mark.parametrize("packs_per_cell", [1, 256])
+def test_packs_meet_unless_they_are_of_one_crowd(spark, monkeypatch, packs_per_cell):
+    monkeypatch.setattr(linking, "_PACKS_PER_CELL", packs_per_cell)
     crowds = {1: b"a", 2: b"a", 3: b"b", 4: None, 5: b"b", 6: None}
-    rows = [(pack, crowd, 1, [7]) for pack, crowd in crowds.items()] * 2
-    packed = spark.createDataFrame(rows, "pack bigint, crowd binary, matches int, signature array<bigint>")
+    packed = packs_with_one_token(spark, [(pack, crowd, 10) for pack, crowd in crowds.items()] * 2)
     pairs = [(low, high) for low in crowds for high in crowds if low <= high]
     expected = [(low, high) for low, high in pairs if crowds[low] is None or crowds[low] != crowds[high]]
-    assert sorted((tile.low, tile.high) for tile in linking._tiles(packed).collect()) == expected
+    assert tiles_of(packed) == expected
+
+
+def test_packs_meet_only_if_their_sizes_allow_a_link(spark):
+    sizes = [(1, 79), (2, 80), (3, 100), (4, 125), (4, 900), (5, 2000)]
+    packed = packs_with_one_token(spark, [(pack, None, size) for pack, size in sizes])
+    assert tiles_of(packed) == [(1, 2), (2, 3), (3, 4), (4, 4)]
+
+
+def test_the_packs_of_a_hot_token_are_paired_once_and_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_PACKS_PER_CELL", 20)
+    meetings = linking._meetings(packs_with_one_token(spark, [(pack, None, 10) for pack in range(300)]), THRESHOLD)
+    by_task = meetings.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    loads = [load for _, load in by_task.collect()]
+    assert sum(loads) == 300 * 299 // 2
+    assert max(loads) < sum(loads) / 4
+
+
+def test_costly_tiles_go_to_different_tasks(spark):
+    tiles = spark.range(64, numPartitions=1).withColumn("cost", F.when(F.col("id") % 8 == 0, 1000).otherwise(1))
+    costly = linking._dealt_by_cost(tiles, 8).where("cost = 1000")
+    assert sorted(tile.task for tile in costly.collect()) == list(range(8))
