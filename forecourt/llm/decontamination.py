@@ -5,50 +5,59 @@ are partitioned by size, and for each partition documents are cut into windows a
 Within a partition, containment gives a lower bound on the chance that a MinHash of the item is also one of a
 window, and that bound sets how many MinHashes must agree. Candidates are checked against the whole document.
 An item that is shorter than a shingle is a single value, and so its own MinHash: it is looked up directly.
+
+A small benchmark is indexed and broadcast. For a larger one, the MinHashes of items and windows are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.linking import exact_share
 from forecourt.llm.words import Ragged, bare_words, id_and_text, minhashes, ranges, segments, shingles, sorted_set
-from forecourt.sources.storage import materialize
+from forecourt.operators.joins import join_in_tiles, lookup
+from forecourt.sources.storage import materialize, releases_scratch
 
-ITEM_BLOCK_BYTES = 4 << 20
+BROADCAST_BYTES = 4 << 20
 
 _SMALLEST_WINDOW = 16
 # Roughly what an item takes in the index, whatever its length, in bytes of text.
 _ITEM_OVERHEAD_BYTES = 128
 _FILTER_SLOTS = 1 << 22
+# At most 32 MB. A fuller sieve only lets more MinHashes into the join.
+_MAX_SIEVE_WORDS = 1 << 22
+_HASHES_PER_TILE = 2048
+_KEY = pa.struct({"id": pa.int64(), "version": pa.int64()})
+_VALUES = pa.schema({"key": _KEY, "value": pa.int64()})
+_SETS = pa.schema({"key": _KEY, "width": pa.int64(), "window": pa.int64(), "shingles": pa.list_(pa.int64())})
 _LEAKS = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "containment": pa.float64()})
 
 
+@releases_scratch
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-5,
-    item_block_bytes: int = ITEM_BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The pairs ``doc_id, item_id`` in which the document has a ``containment`` of the item's shingles.
 
     ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored, the shingles may lie anywhere in
     a text of any length, and a share equal to the ``threshold`` counts. Every pair is exact, and a true one is
-    missed with about the probability ``miss_rate``. Items are indexed and broadcast in blocks of about
-    ``item_block_bytes``, with one scan of the documents per block.
+    missed with about the probability ``miss_rate``. Items of up to ``broadcast_bytes`` in all take one scan of
+    the documents, and any larger benchmark takes two.
 
     A null text is empty. An item of fewer than ``width`` words is one shingle of its own length, and one without
     words matches nothing. Null ids are reported as null. Repeated rows give one pair, with the greatest
@@ -58,23 +67,9 @@ def find_leaks(
     if not 0 < miss_rate < 1:
         raise ValueError("The miss rate must lie between 0 and 1.")
     items = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text").distinct()
-    size = items.agg(F.sum(F.octet_length("text").cast("bigint") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    blocks = math.ceil(size / item_block_bytes)
-
-    def search(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        # A broadcast is pickled by reference, which would need this package on the executors.
-        pickled = cloudpickle.dumps(_ItemIndex(chosen.toArrow(), width, share, miss_rate))
-        index = docs.sparkSession.sparkContext.broadcast(pickled)
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(cloudpickle.loads(index.value).leaks, segments(batches))
-
-        leaks = materialize(id_and_text(docs).mapInArrow(probe, from_arrow_schema(_LEAKS)))
-        index.unpersist()
-        return leaks
-
-    found = reduce(DataFrame.union, map(search, range(blocks)))
+    size = items.agg(F.sum(F.octet_length("text").cast("bigint") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
+    search = _search_by_broadcast if size <= broadcast_bytes else _search_by_join
+    found = search(id_and_text(docs), items, width, share, miss_rate)
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -111,12 +106,139 @@ def agreements_needed(hashes: int, chance: float, miss_rate: float) -> int:
 
 
 @dataclass(frozen=True)
-class _Partition:
-    """The sorted MinHashes of items of like size, each beside its item."""
+class _Sketch:
+    """How the items of one size, and the documents for them, are hashed; and how many MinHashes must agree."""
 
     window: int
     hashes: int
     needed: int
+
+    @classmethod
+    def tuned(cls, window: int, smallest: int, threshold: Fraction, miss_rate: float) -> _Sketch:
+        if window == 1:
+            return cls(window, hashes=1, needed=1)
+        # The item's least shingle must be in the document, and be less than the rest of its window.
+        chance = float(threshold) * smallest / (smallest + window)
+        hashes = math.ceil(1.5 * math.log(miss_rate) / math.log1p(-chance))
+        return cls(window, hashes, agreements_needed(hashes, chance, miss_rate))
+
+    def of_windows(self, texts: Ragged, may_match: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and values of those MinHashes of the texts' windows that may match an item."""
+        counts = -(-texts.sizes() // self.window)
+        rows = np.repeat(np.arange(len(texts)), counts)
+        starts = texts.offsets[rows] + ranges(np.zeros_like(counts), counts) * self.window
+        values = minhashes(texts.values, starts, self.hashes).ravel()
+        probes = np.flatnonzero(may_match(values))
+        return rows[probes % max(len(rows), 1)], values[probes]
+
+
+def _window_for(size: int) -> int:
+    return max(_SMALLEST_WINDOW, 1 << (size - 1).bit_length())
+
+
+def _search_by_broadcast(docs: DataFrame, items: DataFrame, width: int, share: Fraction, miss_rate: float) -> DataFrame:
+    # A broadcast is pickled by reference, which would need this package on the executors.
+    pickled = cloudpickle.dumps(_ItemIndex(items.toArrow(), width, share, miss_rate))
+    index = docs.sparkSession.sparkContext.broadcast(pickled)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(cloudpickle.loads(index.value).leaks, segments(batches))
+
+    leaks = materialize(docs.mapInArrow(probe, from_arrow_schema(_LEAKS)))
+    index.unpersist()
+    return leaks
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame, width: int, share: Fraction, miss_rate: float) -> DataFrame:
+    """One scan finds the candidates, and a second lists the shingles of just their documents."""
+    docs, sets = _keyed(docs, "doc_id"), materialize(_item_sets(_keyed(items, "item_id"), width))
+    partitions = sets.groupBy("width", "window").agg(F.min(F.size("shingles"))).collect()
+    sketches = {(words, window): _Sketch.tuned(window, least, share, miss_rate) for words, window, least in partitions}
+    item_hashes = materialize(_item_hashes(sets, sketches))
+    window_hashes = materialize(_window_hashes(docs, sketches, _sieve(item_hashes)).distinct())
+    agreeing = join_in_tiles(window_hashes, item_hashes, ["value"], _HASHES_PER_TILE).groupBy("key", "item", "needed")
+    candidates = materialize(agreeing.count().where(F.col("count") >= F.col("needed")).select("key", "item"))
+
+    described = sets.select(F.col("key").alias("item"), F.size("shingles").cast("bigint").alias("size"), "shingles")
+    wanted = lookup(candidates, described, ["item"], "inner").withColumn("value", F.explode("shingles"))
+    present = _all_shingles(docs.join(candidates, "key", "left_semi"), sorted({words for words, _ in sketches}))
+    shared = wanted.join(present, ["key", "value"], "left_semi").groupBy("key", "item", "size").count()
+    contained = shared.where(F.col("count") * share.denominator >= F.col("size") * share.numerator)
+    return materialize(contained.select("key.id", "item.id", F.col("count") / F.col("size")).toDF(*_LEAKS.names))
+
+
+def _keyed(rows: DataFrame, id_column: str) -> DataFrame:
+    """The texts with a ``key`` that tells those of one id apart, and that joins even if the id is null."""
+    return rows.select(F.struct(F.col(id_column).alias("id"), F.xxhash64("text").alias("version")).alias("key"), "text")
+
+
+def _item_sets(items: DataFrame, width: int) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in segments(batches):
+            words = bare_words(segment["text"])
+            runs, widths = shingles(words, width), np.minimum(words.sizes(), width)
+            sets = [sorted_set(runs[row]).view(np.int64) for row in range(len(runs))]
+            windows = np.where(widths < width, 1, [_window_for(len(tokens)) for tokens in sets])
+            yield pa.record_batch([segment["key"], widths, windows, sets], schema=_SETS)
+
+    return items.mapInArrow(describe, from_arrow_schema(_SETS)).where(F.col("width") > 0)
+
+
+def _item_hashes(sets: DataFrame, sketches: dict[tuple[int, int], _Sketch]) -> DataFrame:
+    schema = pa.schema({"item": _KEY, "value": pa.int64(), "needed": pa.int64()})
+
+    def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (width, window), sketch in sketches.items():
+                alike = batch.filter((batch["width"].to_numpy() == width) & (batch["window"].to_numpy() == window))
+                tokens, sizes = alike["shingles"].flatten().to_numpy(), alike["shingles"].value_lengths().to_numpy()
+                values = minhashes(tokens.view(np.uint64), np.cumsum(sizes) - sizes, sketch.hashes).ravel()
+                keys = alike["key"].take(np.tile(np.arange(len(alike)), sketch.hashes))
+                yield pa.record_batch([keys, values.view(np.int64), np.full(len(keys), sketch.needed)], schema=schema)
+
+    return sets.mapInArrow(hash_items, from_arrow_schema(schema))
+
+
+def _sieve(item_hashes: DataFrame) -> Broadcast[np.ndarray]:
+    """A bit for each item MinHash, in an array of bounded size, so that most other MinHashes are never shuffled."""
+    words = np.zeros(min(1 << item_hashes.count().bit_length(), _MAX_SIEVE_WORDS), np.int64)
+    word = F.shiftright("value", 6).bitwiseAND(len(words) - 1)
+    filled = item_hashes.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(value & 63))"))).toArrow()
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    return item_hashes.sparkSession.sparkContext.broadcast(words)
+
+
+def _window_hashes(docs: DataFrame, sketches: dict[tuple[int, int], _Sketch], sieve: Broadcast) -> DataFrame:
+    def may_match(values: np.ndarray) -> np.ndarray:
+        words, signed = sieve.value, values.view(np.int64)
+        return (words[(signed >> 6) & (len(words) - 1)] >> (signed & 63)) & 1
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in segments(batches):
+            words = bare_words(segment["text"])
+            texts = {width: shingles(words, width) for width in {width for width, _ in sketches}}
+            for (width, _), sketch in sketches.items():
+                rows, values = sketch.of_windows(texts[width], may_match)
+                yield pa.record_batch([segment["key"].take(rows), values.view(np.int64)], schema=_VALUES)
+
+    return docs.mapInArrow(hash_windows, from_arrow_schema(_VALUES))
+
+
+def _all_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in segments(batches):
+            words = bare_words(segment["text"])
+            for runs in (shingles(words, width) for width in widths):
+                yield pa.record_batch([segment["key"].take(runs.owners()), runs.values.view(np.int64)], schema=_VALUES)
+
+    return docs.mapInArrow(list_shingles, from_arrow_schema(_VALUES))
+
+
+@dataclass(frozen=True)
+class _Partition:
+    """The sorted MinHashes of items of like size, each beside its item."""
+
+    sketch: _Sketch
     values: np.ndarray
     items: np.ndarray
 
@@ -134,7 +256,7 @@ class _ItemIndex:
                 by_hash.setdefault(int(runs[row][0]), []).append(items["item_id"][row].as_py())
         self._ids = items["item_id"].take(usable).to_pylist()
         self._sets = [sorted_set(runs[row]) for row in usable]
-        windows = np.array([max(_SMALLEST_WINDOW, 1 << (len(tokens) - 1).bit_length()) for tokens in self._sets])
+        windows = np.array([_window_for(len(tokens)) for tokens in self._sets])
         self._partitions = [
             self._partition(int(window), np.flatnonzero(windows == window), miss_rate) for window in np.unique(windows)
         ]
@@ -168,27 +290,19 @@ class _ItemIndex:
     def _partition(self, window: int, items: np.ndarray, miss_rate: float) -> _Partition:
         members = [self._sets[item] for item in items]
         sets = Ragged.of_sizes(np.concatenate(members), [len(tokens) for tokens in members])
-        # The item's least shingle must be in the document, and be less than the rest of its window.
-        smallest = int(sets.sizes().min())
-        chance = float(self._threshold) * smallest / (smallest + window)
-        hashes = math.ceil(1.5 * math.log(miss_rate) / math.log1p(-chance))
-        values = minhashes(sets.values, sets.offsets[:-1], hashes).ravel()
+        sketch = _Sketch.tuned(window, int(sets.sizes().min()), self._threshold, miss_rate)
+        values = minhashes(sets.values, sets.offsets[:-1], sketch.hashes).ravel()
         order = np.argsort(values)
-        needed = agreements_needed(hashes, chance, miss_rate)
-        return _Partition(window, hashes, needed, values[order], np.tile(items, hashes)[order].astype(np.int32))
+        return _Partition(sketch, values[order], np.tile(items, sketch.hashes)[order].astype(np.int32))
 
     def _candidates(self, texts: Ragged, partition: _Partition) -> Iterator[tuple[int, int]]:
         """The rows and items that agree in enough MinHashes, in whichever windows."""
-        counts = -(-texts.sizes() // partition.window)
-        rows = np.repeat(np.arange(len(texts)), counts)
-        starts = texts.offsets[rows] + ranges(np.zeros_like(counts), counts) * partition.window
-        values = minhashes(texts.values, starts, partition.hashes).ravel()
-        probes = np.flatnonzero(self._may_be_indexed[_slots(values)])
-        first, last = (np.searchsorted(partition.values, values[probes], side) for side in ("left", "right"))
-        hit_rows = np.repeat(rows[probes % max(len(rows), 1)], last - first)
+        rows, values = partition.sketch.of_windows(texts, lambda values: self._may_be_indexed[_slots(values)])
+        first, last = (np.searchsorted(partition.values, values, side) for side in ("left", "right"))
+        hit_rows = np.repeat(rows, last - first)
         agreeing = sorted_set(hit_rows << 32 | ranges(first, last - first))
         pairs, agreed = np.unique(agreeing >> 32 << 32 | partition.items[agreeing & 0xFFFFFFFF], return_counts=True)
-        return (divmod(pair, 1 << 32) for pair in pairs[agreed >= partition.needed].tolist())
+        return (divmod(pair, 1 << 32) for pair in pairs[agreed >= partition.sketch.needed].tolist())
 
 
 def _slots(values: np.ndarray) -> np.ndarray:
