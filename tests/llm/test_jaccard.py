@@ -51,7 +51,15 @@ def test_join_finds_every_link_however_sets_are_packed(spark, width, threshold,
 def test_job_matches_brute_force_without_any_broadcast(spark, sample, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     texts = {row["doc_id"]: row["text"] for row in sample.rows("documents")}
-    assert_same_rows(jobs.near_duplicate_groups(spark, sample.path), brute_force(texts, 3, "0.9"))
+    expected = brute_force(texts, 3, "0.9")
+    assert_same_rows(jobs.near_duplicate_groups(spark, sample.path, count_links=True), expected)
+    groups = [{name: value for name, value in row.items() if name != "n_links"} for row in expected]
+    assert_same_rows(jobs.near_duplicate_groups(spark, sample.path), groups)
+
+
+def test_one_id_with_two_texts_gives_a_row_for_each(spark):
+    rows = [(1, prose(1, 30)), (2, prose(1, 30)), (2, prose(2, 40)), (2, prose(2, 40))]
+    assert sorted(jaccard_join(documents(spark, rows)).collect()) == [(1, 26, 1, 1), (2, 26, 1, 1), (2, 36, 2, 0)]
 
 
 def test_a_similarity_on_the_threshold_links(spark):
