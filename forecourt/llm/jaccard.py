@@ -66,7 +66,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     groups = jaccard_join(docs, width, threshold, count_links=False)
     later = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    # Only the texts of repeated ids are shuffled to be compared.
+    repeated = materialize(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    is_repeated = kept["doc_id"].eqNullSafe(repeated["doc_id"])
+    once, often = (kept.join(repeated, is_repeated, how) for how in ("left_anti", "left_semi"))
+    return once.union(often.dropDuplicates(["doc_id", "text"]))
 
 
 def cheapest_matches(frequencies: np.ndarray, spare: int) -> int:
