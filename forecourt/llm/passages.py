@@ -35,7 +35,8 @@ MAX_HASHES = 96
 _PARAGRAPHS_AT_ONCE = 512
 _PLACE_FIELDS = ("doc_id", "version", "number", "start", "end", "n_words")
 _COLLIDING = pa.schema({**dict.fromkeys(_PLACE_FIELDS, pa.int64()), **SET_FIELDS})
-_SPANS = pa.list_(pa.struct(dict.fromkeys(("start", "end", "first_doc_id"), pa.int64())))
+_SPAN_FIELDS = {**dict.fromkeys(("start", "end", "first_doc_id"), pa.int64()), "found_by": pa.string()}
+_SPANS = pa.list_(pa.struct(_SPAN_FIELDS))
 _CLEANED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_removed_chars": pa.int64(), "removed": _SPANS})
 
 
@@ -77,7 +78,8 @@ def remove_repeated_passages(
     with ``inside_paragraphs``, ``verbatim_repeats`` adds those.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``removed``: for each passage, its
-    ``start`` and exclusive ``end`` in code points, and ``first_doc_id``, the least id that keeps part of it.
+    ``start`` and exclusive ``end`` in code points, ``first_doc_id``, the least id that keeps part of it, and
+    ``found_by``: ``bands``, ``windows``, or ``both`` where passages of the two searches touch or overlap.
     A null text stays null. Rows without an id are returned unchanged, and rows with one id take nothing from
     each other. Texts are read whole, no rows give no rows, and other columns are ignored.
     """
@@ -91,11 +93,13 @@ def remove_repeated_passages(
     clusters = group_sets(colliding.withColumnRenamed("doc_id", "member"), threshold, pack_sets)
     clustered = lookup(colliding.select(*_PLACE_FIELDS, "digest"), clusters, ["digest"], "inner")
     passages = materialize(_passages(clustered.where(F.col("doc_id") != F.col("first_member")), min_words))
+    passages = passages.withColumn("found_by", F.lit("bands"))
     if inside_paragraphs:
-        passages = passages.unionByName(materialize(verbatim_repeats(blocks, min_words), free_shuffles=True))
+        pasted = materialize(verbatim_repeats(blocks, min_words), free_shuffles=True)
+        passages = passages.unionByName(pasted.withColumn("found_by", F.lit("windows")))
 
     spans = passages.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id"))).alias("spans")
+        F.sort_array(F.collect_set(F.struct(*_SPAN_FIELDS))).alias("spans")
     )
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     marked = texts.withColumn("version", F.xxhash64("text")).join(spans, ["doc_id", "version"], "left")
@@ -179,6 +183,8 @@ def _without(text: str | None, spans: list[dict] | None) -> dict[str, object]:
         if not removed or span["start"] > done:
             kept.append(text[done : span["start"]])
             removed.append(span)
+        elif span["found_by"] != removed[-1]["found_by"]:
+            removed[-1]["found_by"] = "both"
         done = max(done, span["end"])
         removed[-1].update(end=done, first_doc_id=min(removed[-1]["first_doc_id"], span["first_doc_id"]))
     return {

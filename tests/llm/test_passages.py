@@ -81,7 +81,22 @@ def test_banding_alone_removes_exact_near_and_many_line_passages(spark):
     result = by_id(remove_repeated_passages(documents(spark, texts.items()), inside_paragraphs=False))
     remaining = texts | {2: f"{prose(20, 30)}\n{prose(21, 30)}", 3: "Été 😀\n", 4: prose(40, 70)}
     assert {doc_id: row["text"] for doc_id, row in result.items()} == remaining
-    assert result[3]["removed"] == [{"start": 6, "end": len(texts[3]), "first_doc_id": 1}]
+    assert result[3]["removed"] == [{"start": 6, "end": len(texts[3]), "first_doc_id": 1, "found_by": "bands"}]
+
+
+def test_spans_name_their_search_and_a_paragraph_on_the_threshold_goes(spark):
+    words = [f"word{number}" for number in range(104)]
+    texts = {
+        1: " ".join(words),
+        2: " ".join(words),
+        3: f"{prose(3, 200)} {' '.join(words)} {prose(4, 200)}",
+        # Of the first text's 100 shingles, these have 80 and 79. Their case hides them from the exact windows.
+        4: " ".join(words[:84]).upper(),
+        5: " ".join(words[-83:]).title(),
+    }
+    result = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    found_by = {doc_id: [span["found_by"] for span in row["removed"]] for doc_id, row in result.items()}
+    assert found_by == {1: [], 2: ["both"], 3: ["windows"], 4: ["bands"], 5: []}
 
 
 def test_crowds_and_pasted_passages_match_brute_force(spark):
