@@ -38,6 +38,10 @@ class AppendTable:
         wanted = [name for name in folders if through is None or int(name.removeprefix("version=")) <= through]
         return _scan(self.spark, self.path, wanted, self.schema)
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream. It cannot tell an unfinished update, so run it only after the writer has succeeded."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/version=*")
+
     def append(self, version: int, rows: DataFrame) -> None:
         if not is_finished(self.spark, f"{self.path}/version={version}"):
             self.redo(version, rows)

@@ -15,6 +15,7 @@ from forecourt.sources.state import AppendTable, KeyedTable
 from forecourt.sources.storage import output_folder
 from forecourt.sources.tables import stream_table
 from forecourt.streaming.runner import FILES_PER_BATCH, run_batches, upsert_aggregates
+from forecourt.streaming.spells import running_spells
 
 
 def stream_merge_feed_files(
@@ -91,16 +92,18 @@ def stream_on_sale_spells(
 ) -> DataFrame:
     """Track how long each ad stays on sale, as unbroken spells of sightings.
 
-    A late sighting can join two spells, which a session window cannot do once it has emitted them.
-    So new sightings are merged with their ads' stored spells. Maintains the keyed table ``spells``.
+    A late sighting can join two spells, which a session window cannot do once it has emitted them. So two
+    streams run in turn. The first reduces each micro-batch to partial spells, a few per ad however often it was
+    seen, and appends them to ``arrivals/pieces``. The second joins those with their ads' spells in the state
+    store, and maintains the keyed table ``spells``.
     """
     folder = output_folder(spark, out_dir)
     listings = sightings_of_ads(stream_table(spark, data_dir, "feed_listings", files_per_batch))
     sightings = as_spells(listings.select("record_id", "link", "seen_at", "price").dropDuplicates(["record_id"]))
-    spells = KeyedTable(spark, f"{folder}/spells", ["link"], sightings.schema)
+    pieces = AppendTable(spark, f"{folder}/arrivals/pieces", sightings.schema)
 
-    def extend(batch: DataFrame, number: int) -> None:
-        spells.update(number, join_spells(batch.unionByName(spells.read(keys_of=batch)), max_gap_hours))
+    def append_pieces(batch: DataFrame, number: int) -> None:
+        pieces.append(number, join_spells(batch, max_gap_hours))
 
-    run_batches(sightings, folder, extend)
-    return spells.read()
+    run_batches(sightings, f"{folder}/arrivals", append_pieces)
+    return upsert_aggregates(running_spells(pieces.stream(), max_gap_hours), folder, "spells", ["link"])

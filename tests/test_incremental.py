@@ -10,31 +10,14 @@ from pyspark.sql import functions as F
 from forecourt.operators.incremental import IncrementalMerge
 from forecourt.plans import loads, loads_sql
 from forecourt.session import setting
-from forecourt.sources import state
 from forecourt.sources.state import AppendTable, KeyedTable
 from forecourt.streaming import crawl, crawl_sql, listings, listings_sql, prices, prices_sql
 from tests.support import brute_cards, brute_merge
 from tests.support.compare import assert_same_rows, grouped
+from tests.support.stopping import Stopped, stop_before_finishing
 from tests.support.tables import Tables
 
 
-class Stopped(Exception):
-    pass
-
-
-def stop_before_finishing(monkeypatch, is_target, after_marking=False):
-    """Make the run die when it has written a matching folder, just before or after that counts."""
-    mark_finished = state.mark_finished
-
-    def interrupted(spark, folder):
-        if after_marking or not is_target(folder):
-            mark_finished(spark, folder)
-        if is_target(folder):
-            raise Stopped
-
-    monkeypatch.setattr(state, "mark_finished", interrupted)
-
-
 def merged_so_far(tables):
     merged = brute_merge.survivors(brute_merge.clean_records(tables))
     return [{**row, "load_month": row["loaded_at"].date().replace(day=1)} for row in merged]
