@@ -41,9 +41,10 @@ PATTERNS = st.recursive(
 )
 
 
-def full_scan(text, rules=RULES):
+def full_scan(text, rules=RULES, in_full=()):
+    groups = [0 if rule.kind in in_full else rule.group for rule in rules]
     found = [
-        (match.start(rule.group), place, rule.kind, match.end(rule.group))
+        (match.start(groups[place]), place, rule.kind, match.end(groups[place]))
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -125,7 +126,21 @@ def test_job_digests_the_base_findings(spark, sample):
     report = by_id(jobs.secret_findings(spark, sample.path))
     assert sum(row["n_assign"] for row in report.values()) > 0
     for document in sample.rows("documents"):
-        row, base = report[document["doc_id"]], full_scan(document["text"], RULES[:3])
-        assert row["spans"] == ",".join("%s:%d:%d" % span for span in full_scan(document["text"]))
+        row, base = report[document["doc_id"]], full_scan(document["text"], RULES[:3], ["assign"])
+        assert row["spans"] == ",".join("%s:%d:%d" % span for span in full_scan(document["text"], RULES, ["assign"]))
         assert row["base_sha256"] == hashlib.sha256(",".join("%s:%d:%d" % span for span in base).encode()).hexdigest()
         assert all(row[f"n_{rule.kind}"] == sum(kind == rule.kind for kind, _, _ in base) for rule in RULES[:3])
+
+
+def test_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f"é😀 token='{'ab' * 16}'": "assign:3:42,hex:10:42",
+        "passwd=1234567 PASSWD : 12345678": "assign:15:32",
+        f"secret={EXAMPLES['access']}": "assign:0:23,access:7:23",
+        None: "",
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = by_id(jobs.secret_findings(spark, str(tmp_path)))
+    for number, spans in enumerate(cases.values()):
+        assert report[number]["spans"] == spans
+        assert report[number]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
