@@ -16,6 +16,7 @@ from forecourt.operators.joins import lookup
 from forecourt.session import setting, task_count
 from forecourt.sources.large_envelopes import SPLIT_AT, parse_in_splits
 from forecourt.sources.storage import join_parts, materialize, scratch_folder, subfolders
+from forecourt.sources.text_files import write_lines_by_key
 
 # One task reads, or writes, an envelope up to this size. A larger one is shared among many.
 WHOLE_FILE_BYTES = 4 << 20
@@ -130,7 +131,7 @@ def write_envelopes(headers: DataFrame, listings: DataFrame, key: str, order: Se
         before = F.when(~is_listing, "").when(follows_listing, ",").otherwise("[")
         after = F.when(precedes_listing, "").when(is_listing, "]\n}").otherwise("\n[]\n}")
         lines = dealt.withColumn("line", F.concat(before, "json", after)).sortWithinPartitions(key, is_listing, *order)
-        lines.select(key, "line").write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy(key).text(folder)
+        write_lines_by_key(lines, key, folder)
 
     sizes = listings.groupBy(key).agg(F.sum(F.octet_length("json")).alias("bytes")).where(F.col("bytes") > PART_BYTES)
     large_bytes = sizes.agg(F.sum("bytes")).first()[0]

@@ -148,6 +148,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a location on a local or mounted file system; None for any other."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file from the driver, in place of any earlier one."""
     file_system, location = _locate(spark, path)
