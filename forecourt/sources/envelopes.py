@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.json_values import parse_envelope, string_value
 from forecourt.functions.text import null_if_empty
 from forecourt.operators.joins import lookup
-from forecourt.session import setting, task_count
+from forecourt.session import task_count
 from forecourt.sources.large_envelopes import SPLIT_AT, parse_in_splits
 from forecourt.sources.storage import join_parts, materialize, scratch_folder, subfolders
-from forecourt.sources.text_files import write_lines_by_key
+from forecourt.sources.text_files import read_lines_by_key, write_lines_by_key
 
 # One task reads, or writes, an envelope up to this size. A larger one is shared among many.
 WHOLE_FILE_BYTES = 4 << 20
@@ -154,16 +154,14 @@ def write_envelopes(headers: DataFrame, listings: DataFrame, key: str, order: Se
 def summarize_envelopes(headers: DataFrame, key: str, path: str, listing_schema: str, measure: Column) -> DataFrame:
     """Read back what ``write_envelopes`` wrote: each file's header, a measure, and its first and last title.
 
-    ``headers`` only supplies the header's schema. ``measure`` aggregates the column ``listing``.
+    ``headers`` only supplies the keys and the header's schema. ``measure`` aggregates the column ``listing``.
     The files are read line by line, so that many tasks can share a large one.
     """
-    spark, line = headers.sparkSession, F.col("value")
-    # Left to itself, Spark lists the folders with one task each.
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        lines = spark.read.text(path, recursiveFileLookup=True).where(~line.isin("[]", "}"))
+    line = F.col("line")
+    lines = read_lines_by_key(headers, key, path).where(~line.isin("[]", "}"))
     is_header = line.startswith("{")
     parsed = lines.select(
-        F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint").alias(key),
+        key,
         F.when(is_header, F.from_json(F.concat(line, F.lit("null}")), headers.drop(key).schema)).alias("header"),
         F.when(~is_header, F.from_json(F.btrim(line, F.lit("[,]")), listing_schema)).alias("listing"),
         line,

@@ -1,4 +1,4 @@
-"""Write one text file per key, when there may be very many keys."""
+"""Write and read one text file per key, when there may be very many keys."""
 
 from __future__ import annotations
 
@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from forecourt.sources.storage import mounted_path
+from forecourt.session import setting, task_count
+from forecourt.sources.storage import materialize, mounted_path
+
+# One task reads a key's files up to this size. Larger ones are shared among many.
+SMALL_BYTES = 16 << 20
 
 _NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -30,7 +34,7 @@ def write_lines_by_key(lines: DataFrame, key: str, folder: str) -> None:
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (value, task), own in groupby(rows, itemgetter(0, 1)):
-            subfolder = Path(root, f"{key}={_NULL_KEY if value is None else value}")
+            subfolder = Path(root, _subfolder(key, value))
             subfolder.mkdir(parents=True, exist_ok=True)
             # Readers skip a hidden file, and a task that is run again replaces its files whole.
             draft = subfolder / f".{uuid.uuid4().hex}"
@@ -45,3 +49,43 @@ def write_lines_by_key(lines: DataFrame, key: str, folder: str) -> None:
         lines = encoded.mapInArrow(write_files, lines.schema)
     writer = lines.write.mode("overwrite").options(maxRecordsPerFile=0, partitionOverwriteMode="static")
     writer.partitionBy(key).text(folder)
+
+
+def read_lines_by_key(keys: DataFrame, key: str, folder: str) -> DataFrame:
+    """Each ``line`` that ``write_lines_by_key`` wrote, with its integer key. ``keys`` has a row for every key.
+
+    On a mounted file system the tasks find and read the small files, so that the driver need not list them.
+    """
+    spark, root = keys.sparkSession, mounted_path(keys.sparkSession, folder)
+
+    def scan(paths: list[str]) -> DataFrame:
+        # Left to itself, Spark lists the folders with one task each.
+        with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+            lines = spark.read.text(paths, recursiveFileLookup=True)
+        value = F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint")
+        return lines.select(value, "value").toDF(key, "line")
+
+    def files_of(value: int | None) -> Iterator[Path]:
+        return Path(root, _subfolder(key, value)).glob("[!._]*")
+
+    @F.arrow_udf("bigint")
+    def size_of(values: pa.Array) -> pa.Array:
+        return pa.array([sum(file.stat().st_size for file in files_of(one)) for one in values.to_pylist()], pa.int64())
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value in (value for batch in batches for value in batch[key]):
+            lines = [line for file in files_of(value.as_py()) for line in file.read_bytes().splitlines()]
+            yield pa.record_batch({key: pa.repeat(value, len(lines)), "line": pa.array(lines, pa.binary())})
+
+    if not root:
+        return scan([folder])
+    sizes = materialize(keys.select(F.col(key).cast("bigint"), size_of(key).alias("_bytes")))
+    is_small = F.col("_bytes") <= SMALL_BYTES
+    small = sizes.where(is_small).repartition(task_count(spark)).mapInArrow(read_files, f"`{key}` bigint, line binary")
+    lines = small.withColumn("line", F.col("line").cast("string"))
+    large = [f"{folder}/{_subfolder(key, value)}" for value, _ in sizes.where(~is_small).collect()]
+    return lines.union(scan(large)) if large else lines
+
+
+def _subfolder(key: str, value: int | None) -> str:
+    return f"{key}={_NULL_KEY if value is None else value}"
