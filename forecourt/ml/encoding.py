@@ -60,13 +60,12 @@ class Preparation:
             value = F.when(is_finite(F.col(name)), F.col(name).cast("double"))
             scale = F.try_element_at("_profile.scales", F.lit(name))
             value = F.coalesce(value, scale["median"], F.lit(0.0)) if self.impute else value
-            below = F.array_size(F.filter(scale["edges"], lambda edge: edge < value))
-            return F.when(value.isNotNull(), F.zeroifnull(below).cast("bigint"))
+            return F.when(value.isNotNull(), _count_below(scale["edges"], value, self.max_bins).cast("bigint"))
 
         codes = F.array(*map(bin_of, self.features.numbers), *map(F.xxhash64, self.features.categories))
         usable = F.col("_profile").isNotNull() & self.can_read()
         encoded = lookup(named, profiles, ["_sample"], stored=True).withColumn("_codes", F.when(usable, codes))
-        return encoded.drop("_sample")
+        return encoded.withColumn("_profile", F.col("_profile").dropFields("scales")).drop("_sample")
 
     def can_read(self) -> Column:
         return F.lit(self.impute) | F.least(F.lit(True), *(is_finite(F.col(name)) for name in self.features.numbers))
@@ -181,6 +180,14 @@ def _sample_name(by: str | None) -> Column:
     return F.col(by).cast("string") if by else F.lit(ONLY_SAMPLE)
 
 
+def _count_below(edges: Column, value: Column, most_edges: int) -> Column:
+    """How many of the sorted edges lie below a value, by binary search; 0 if they are null."""
+    steps = F.lit([1 << bit for bit in reversed(range(most_edges.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda below, step: below + F.when(F.get(edges, below + step - 1) < value, step).otherwise(0)
+    )
+
+
 def _bin_edges(values: DataFrame, max_bins: int) -> DataFrame:
     """The ``edges`` between bins of about equally many rows. Few distinct values get a bin each."""
     scale = Window.partitionBy("name", "feature")
