@@ -50,20 +50,24 @@ def cluster_duplicates(listings: DataFrame) -> DataFrame:
         .distinct()
     )
     ads = records.where(F.col("link").isNotNull()).groupBy("link").agg(F.min("record_id").alias("ad"))
-    noded = lookup(records, ads, ["link"]).withColumn("node", F.coalesce("ad", "record_id")).drop("link")
+    noded = materialize(lookup(records, ads, ["link"]).drop("link")).withColumn("node", F.coalesce("ad", "record_id"))
 
-    offers = noded.where(F.col("fingerprint").isNotNull()).select("fingerprint", "node").distinct()
+    offers = materialize(noded.where(F.col("fingerprint").isNotNull()).select("fingerprint", "node").distinct())
     hubs = offers.groupBy("fingerprint").agg(F.min("node").alias("left"), F.max("node").alias("last"))
-    edges = lookup(offers, hubs.where(F.col("left") != F.col("last")), ["fingerprint"], "inner")
+    edges = lookup(offers, hubs.where(F.col("left") != F.col("last")).drop("last"), ["fingerprint"], "inner")
     components = connected_components(edges.select("left", F.col("node").alias("right")))
 
-    members = lookup(noded.drop("fingerprint"), components, ["node"], stored=True).select(
-        "record_id", "ad", F.coalesce("component", "node").alias("component")
+    members = materialize(
+        lookup(noded.drop("fingerprint"), components, ["node"], stored=True).select(
+            "record_id",
+            (F.col("record_id") == F.col("ad")).alias("is_ad"),
+            F.coalesce("component", "node").alias("component"),
+        )
     )
     clusters = members.groupBy("component").agg(
         F.min("record_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
-        F.count_if(F.col("record_id") == F.col("ad")).alias("cluster_links"),
+        F.count_if("is_ad").alias("cluster_links"),
     )
     return lookup(members, clusters, ["component"]).select("record_id", "cluster_id", "cluster_size", "cluster_links")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from forecourt.session import task_count
@@ -13,6 +13,9 @@ from forecourt.sources.storage import materialize, stored_bytes
 BROADCAST_LIMIT_BYTES = 10 << 20
 SALTS = 1024
 
+_KEY_BUCKETS = 1 << 14
+_MIN_ROWS_PER_SALT = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, stored: bool = False
@@ -20,18 +23,30 @@ def lookup(
     """Give each row the columns of its key's row in ``table``, by a left or an inner join.
 
     The table is written out and measured first, unless it is a selection from a small ``stored``
-    one. A small table is broadcast. For a large one, each key's rows are dealt out over ``SALTS``
-    groups by their content, and the key's table row is copied only to the groups that occur. So a hot
-    key is split, provided that its rows differ, and a rare key costs nothing extra.
+    one. A small table is broadcast. For a large one, the rows are first counted by hash bucket of their
+    key. Those of a crowded bucket are dealt out over up to ``SALTS`` groups by their content, and only
+    that bucket's table rows are copied. So a hot key is split, provided that its rows differ, and either
+    side is shuffled just once. The rows are read twice, so they should be stored or cheap.
     """
     if not stored or stored_bytes(table) > BROADCAST_LIMIT_BYTES:
         table = materialize(table)
     if stored_bytes(table) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
+
+    # Equal numbers of different types have different hashes.
+    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(_KEY_BUCKETS))
+    sizes = materialize(rows.groupBy(bucket.alias("_bucket")).count())
+    rows_per_salt = max(4 * (sizes.agg(F.sum("count")).first()[0] or 0) // _KEY_BUCKETS, _MIN_ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(SALTS))
+    crowded = F.broadcast(sizes.where(salts > 1).select("_bucket", salts.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_bucket", bucket).join(crowded, "_bucket", "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).drop("_bucket", "_salts")
+
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted(rows, F.pmod(F.xxhash64(*hashable), "_salts")).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:

@@ -98,6 +98,16 @@ def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, monkeypatch, like_
     assert max(map(len, per_task.values())) < 2000
 
 
+def test_large_lookup_shuffles_each_side_once_whatever_the_type_of_its_key(spark, like_a_large_table):
+    rows = spark.range(3_000).withColumn("key", F.greatest(F.col("id") - 1_000, F.lit(0)).cast("int"))
+    table = spark.range(0, 3_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+
+    joined = joins.lookup(rows, table, ["key"], "inner")
+
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert_same_rows(joined, rows.join(table, "key"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
