@@ -2,70 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from forecourt.functions.dates import HOUR_SECONDS
 
 _HOUR_MICROSECONDS = HOUR_SECONDS * 1_000_000
-# A low price is above 0. A null in its place would make pandas round the others to floats.
-_NO_PRICE = 0
-_STATE = "spells array<array<bigint>>"
-_CHANGED = "link string, first_seen bigint, last_seen bigint, sightings bigint, low_price bigint"
-
-
-class _Spell(NamedTuple):
-    """Times are microseconds since the epoch, which no time zone can shift."""
-
-    first_seen: int
-    last_seen: int
-    sightings: int
-    low_price: int
 
 
 def running_spells(pieces: DataFrame, max_gap_hours: int) -> DataFrame:
     """Turn a stream of partial spells into updates that hold all spells of each ad with a new piece.
 
     Pieces that overlap or lie at most ``max_gap_hours`` apart become one spell, in whatever order they arrive.
-    An ad's pieces meet in one task, so sightings should first be reduced by ``join_spells``.
+    An ad's pieces meet in one task and stay in its state, so sightings should first be reduced by ``join_spells``.
     """
-    max_gap = max_gap_hours * _HOUR_MICROSECONDS
-
-    def extend(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spells = [_Spell(*stored) for stored in state.get[0]] if state.exists else []
-        for frame in frames:
-            arrived = map(_Spell, *(frame[name].tolist() for name in _Spell._fields))
-            spells = _joined([*spells, *arrived], max_gap)
-        state.update(([list(spell) for spell in spells],))
-        yield pd.DataFrame([(*key, *spell) for spell in spells], columns=["link", *_Spell._fields])
+    piece = F.struct("first_seen", "last_seen", "sightings", "low_price")
+    ads = pieces.groupBy("link").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return ads.select("link", F.inline_outer(_joined(F.col("pieces"), max_gap_hours * _HOUR_MICROSECONDS)))
 
-    times = ("first_seen", "last_seen")
-    return (
-        pieces.withColumns({name: F.unix_micros(name) for name in times})
-        .fillna({"low_price": _NO_PRICE})
-        .groupBy("link")
-        .applyInPandasWithState(extend, _CHANGED, _STATE, "update", GroupStateTimeout.NoTimeout)
-        .withColumns({name: F.timestamp_micros(name) for name in times})
-        .withColumn("low_price", F.nullif("low_price", F.lit(_NO_PRICE)))
-    )
 
+def _joined(pieces: Column, max_gap: int) -> Column:
+    """The spells that sorted pieces form. The gap is in microseconds, which no time zone can shift."""
 
-def _joined(pieces: Iterable[_Spell], max_gap: int) -> list[_Spell]:
-    spells: list[_Spell] = []
-    for piece in sorted(pieces):
-        if not spells or piece.first_seen - spells[-1].last_seen > max_gap:
-            spells.append(piece)
-            continue
-        last = spells[-1]
-        prices = {last.low_price, piece.low_price} - {_NO_PRICE}
-        spells[-1] = last._replace(
-            last_seen=max(last.last_seen, piece.last_seen),
-            sightings=last.sightings + piece.sightings,
-            low_price=min(prices, default=_NO_PRICE),
+    def add(spells: Column, piece: Column) -> Column:
+        last = F.try_element_at(spells, F.lit(-1))
+        extended = F.struct(
+            last["first_seen"].alias("first_seen"),
+            F.greatest(last["last_seen"], piece["last_seen"]).alias("last_seen"),
+            (last["sightings"] + piece["sightings"]).alias("sightings"),
+            F.least(last["low_price"], piece["low_price"]).alias("low_price"),
         )
-    return spells
+        is_near = F.unix_micros(piece["first_seen"]) - F.unix_micros(last["last_seen"]) <= max_gap
+        earlier = F.slice(spells, 1, F.array_size(spells) - 1)
+        return F.when(is_near, F.concat(earlier, F.array(extended))).otherwise(F.concat(spells, F.array(piece)))
+
+    return F.aggregate(pieces, F.slice(pieces, 1, 0), add)

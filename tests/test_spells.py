@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from forecourt.sources.state import KeyedTable
 from forecourt.streaming.listings import stream_on_sale_spells
 from forecourt.streaming.listings_sql import ON_SALE_SPELLS
+from forecourt.streaming.spells import running_spells
 from tests.support.compare import assert_same_rows
 from tests.support.stopping import stop_before_finishing
 from tests.support.tables import Tables
@@ -66,3 +67,10 @@ def test_a_late_sighting_joins_two_spells_once_despite_a_stop(spark, tmp_path, m
 def test_no_listings_give_no_spells(spark, tmp_path):
     (tmp_path / "feed_listings.parquet").mkdir()
     assert stream_on_sale_spells(spark, str(tmp_path)).isEmpty()
+
+
+def test_spells_are_joined_without_a_python_call_per_ad(spark, tmp_path, capsys):
+    schema = "link string, first_seen timestamp, last_seen timestamp, sightings bigint, low_price bigint"
+    running_spells(spark.readStream.schema(schema).parquet(str(tmp_path)), 240).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
