@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,13 +15,14 @@ _DOCUMENTS_AT_A_TIME = 16
 def parse_each(text: Column, parse: Callable[[str | None], dict], result_type: pa.StructType) -> Column:
     """The struct that ``parse`` makes of each text. Bytes that are not UTF-8 are replaced first.
 
-    Python objects take many times the room of their text, so only a few documents of an Arrow batch
-    are held that way at once.
+    Parsed documents take many times the room of their text, so they are handed back to Spark a few at
+    a time, however large the session's Arrow batches are.
     """
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def parse_documents(texts: pa.Array) -> pa.Array:
-        slices = (texts.slice(start, _DOCUMENTS_AT_A_TIME) for start in range(0, len(texts) + 1, _DOCUMENTS_AT_A_TIME))
-        return pa.concat_arrays([pa.array(list(map(parse, some.to_pylist())), result_type) for some in slices])
+    def parse_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for start in range(0, len(texts), _DOCUMENTS_AT_A_TIME):
+                yield pa.array(list(map(parse, texts.slice(start, _DOCUMENTS_AT_A_TIME).to_pylist())), result_type)
 
     return parse_documents(F.make_valid_utf8(text))
