@@ -34,7 +34,9 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
 
     # Equal numbers of different types have different hashes.
-    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(_KEY_BUCKETS))
+    kinds, table_kinds = dict(rows.dtypes), dict(table.dtypes)
+    alike = (F.col(key) if kinds[key] == table_kinds[key] else F.col(key).try_cast(kinds[key]) for key in keys)
+    bucket = F.pmod(F.xxhash64(*alike), F.lit(_KEY_BUCKETS))
     sizes = materialize(rows.groupBy(bucket.alias("_bucket")).count())
     rows_per_salt = max(4 * (sizes.agg(F.sum("count")).first()[0] or 0) // _KEY_BUCKETS, _MIN_ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(SALTS))
