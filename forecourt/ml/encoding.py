@@ -11,16 +11,16 @@ alone, but they share every pass over the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import is_finite, log_band, stable_sum, widened
@@ -141,12 +141,14 @@ class TrainingSet:
         dealt = (
             distinct.join(spark.createDataFrame(layout), "sample")
             .withColumn("shard", F.pmod("key", "shards"))
-            .repartitionById(partitions, (F.col("first") + F.col("shard")).cast("int"))
-            .sortWithinPartitions("sample", "shard", "key")
-            .select("sample", "shard", "_codes", "label", "copies", "key")
+            .withColumn("block", (F.col("first") + F.col("shard")).cast("int"))
+            .select("block", "sample", "shard", "_codes", "label", "copies", "key")
+            .repartitionById(partitions, "block")
+            .groupBy("block")
+            .applyInArrow(lambda rows: _as_block(rows), "block binary")
         )
         enable_checkpoints(spark)
-        blocks = dealt.rdd.mapPartitions(_as_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = dealt.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
         blocks.checkpoint()
         try:
             yield blocks, int(shards.max())
@@ -204,8 +206,11 @@ def _bin_edges(values: DataFrame, max_bins: int) -> DataFrame:
     )
 
 
-def _as_blocks(rows: Iterable[Row]) -> Iterator[tuple]:
-    for (sample, shard), members in groupby(rows, lambda row: row[:2]):
-        codes, labels, copies, keys = (np.array(column) for column in list(zip(*members))[2:])
-        codes = np.ascontiguousarray(codes.T)
-        yield tuple(Block(sample, shard, codes, *number_codes(codes), on_grid(labels), copies, keys.view(np.uint64)))
+def _as_block(rows: pa.Table) -> pa.Table:
+    """A block as one pickled value, so that its rows never become Python objects."""
+    rows = rows.sort_by("key")
+    codes = np.ascontiguousarray(rows["_codes"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T)
+    labels, copies, keys = (rows[name].to_numpy() for name in ("label", "copies", "key"))
+    place = rows["sample"][0].as_py(), rows["shard"][0].as_py()
+    block = Block(*place, codes, *number_codes(codes), on_grid(labels), copies, keys.view(np.uint64))
+    return pa.table({"block": [pickle.dumps(tuple(block))]})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.ml.encoding import Preparation, TrainingSet
 from forecourt.ml.features import FeatureSet
+from forecourt.ml.histograms import Block
 from forecourt.sources.journal import Journal
 
 
@@ -19,3 +20,12 @@ def test_a_code_counts_the_edges_below_and_rows_do_not_keep_the_edges(spark):
     encoded = preparation.encode(cars, None, profiles)
     assert all(row["_codes"] == [np.searchsorted(edges, row.mileage_km)] for row in encoded.collect())
     assert len(edges) == 254 and "scales" not in encoded.select("_profile.*").columns
+
+
+def test_blocks_are_made_from_columns_and_count_equal_rows(spark):
+    listings = spark.range(90).select((F.col("id") % 30).alias("mileage_km"), (F.col("id") % 30 + 500).alias("price"))
+    training = TrainingSet(listings, Preparation(FeatureSet(("mileage_km",), ())), None, Journal.at(spark))
+    with training.blocks([0], min_block_rows=100) as (blocks, _):
+        block, rows_sent_to_python = Block(*blocks.first()), blocks.prev.count()
+    assert sorted(zip(block.codes[0], block.labels, block.copies)) == [(code, code + 500, 3) for code in range(30)]
+    assert rows_sent_to_python == 1
