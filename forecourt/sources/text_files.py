@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -19,6 +20,7 @@ from forecourt.sources.storage import materialize, mounted_path
 # One task reads a key's files up to this size. Larger ones are shared among many.
 SMALL_BYTES = 16 << 20
 
+_BATCH_BYTES = 1 << 20
 _NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -57,6 +59,7 @@ def read_lines_by_key(keys: DataFrame, key: str, folder: str) -> DataFrame:
     On a mounted file system the tasks find and read the small files, so that the driver need not list them.
     """
     spark, root = keys.sparkSession, mounted_path(keys.sparkSession, folder)
+    schema = pa.schema({key: pa.int64(), "line": pa.binary()})
 
     def scan(paths: list[str]) -> DataFrame:
         # Left to itself, Spark lists the folders with one task each.
@@ -65,22 +68,34 @@ def read_lines_by_key(keys: DataFrame, key: str, folder: str) -> DataFrame:
         value = F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint")
         return lines.select(value, "value").toDF(key, "line")
 
-    def files_of(value: int | None) -> Iterator[Path]:
-        return Path(root, _subfolder(key, value)).glob("[!._]*")
+    def files_of(value: int | None) -> list[str]:
+        subfolder = f"{root}/{_subfolder(key, value)}"
+        try:
+            return [f"{subfolder}/{name}" for name in os.listdir(subfolder) if name[0] not in "._"]
+        except FileNotFoundError:
+            return []
 
     @F.arrow_udf("bigint")
     def size_of(values: pa.Array) -> pa.Array:
-        return pa.array([sum(file.stat().st_size for file in files_of(one)) for one in values.to_pylist()], pa.int64())
+        return pa.array([sum(map(os.path.getsize, files_of(one))) for one in values.to_pylist()], pa.int64())
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for value in (value for batch in batches for value in batch[key]):
-            lines = [line for file in files_of(value.as_py()) for line in file.read_bytes().splitlines()]
-            yield pa.record_batch({key: pa.repeat(value, len(lines)), "line": pa.array(lines, pa.binary())})
+        values, lines, held = [], [], 0
+        for value in (value for batch in batches for value in batch[key].to_pylist()):
+            for content in (Path(file).read_bytes() for file in files_of(value)):
+                lines += content.splitlines()
+                held += len(content)
+            values += [value] * (len(lines) - len(values))
+            if held >= _BATCH_BYTES:
+                yield pa.record_batch([values, lines], schema=schema)
+                values, lines, held = [], [], 0
+        yield pa.record_batch([values, lines], schema=schema)
 
     if not root:
         return scan([folder])
-    sizes = materialize(keys.select(F.col(key).cast("bigint"), size_of(key).alias("_bytes")))
-    is_small = F.col("_bytes") <= SMALL_BYTES
+    # Keys are so small that Spark would leave them all, and so every folder, to one task.
+    dealt = keys.select(F.col(key).cast("bigint")).repartition(task_count(spark))
+    sizes, is_small = materialize(dealt.withColumn("_bytes", size_of(key))), F.col("_bytes") <= SMALL_BYTES
     small = sizes.where(is_small).repartition(task_count(spark)).mapInArrow(read_files, f"`{key}` bigint, line binary")
     lines = small.withColumn("line", F.col("line").cast("string"))
     large = [f"{folder}/{_subfolder(key, value)}" for value, _ in sizes.where(~is_small).collect()]
