@@ -54,18 +54,23 @@ class Preparation:
 
     def encode(self, rows: DataFrame, by: str | None, profiles: DataFrame) -> DataFrame:
         """Add the ``_profile`` of each row's sample and its ``_codes``; null if either cannot be had."""
-        named = rows.withColumn("_sample", _sample_name(by))
-
-        def bin_of(name: str) -> Column:
+        named, numbers = rows.withColumn("_sample", _sample_name(by)), self.features.numbers
+        encoded, working = lookup(named, profiles, ["_sample"], stored=True), {}
+        for name in numbers:
             value = F.when(is_finite(F.col(name)), F.col(name).cast("double"))
             scale = F.try_element_at("_profile.scales", F.lit(name))
             value = F.coalesce(value, scale["median"], F.lit(0.0)) if self.impute else value
-            return F.when(value.isNotNull(), _count_below(scale["edges"], value, self.max_bins).cast("bigint"))
-
-        codes = F.array(*map(bin_of, self.features.numbers), *map(F.xxhash64, self.features.categories))
-        usable = F.col("_profile").isNotNull() & self.can_read()
-        encoded = lookup(named, profiles, ["_sample"], stored=True).withColumn("_codes", F.when(usable, codes))
-        return encoded.withColumn("_profile", F.col("_profile").dropFields("scales")).drop("_sample")
+            working |= {f"_value_{name}": value, f"_edges_{name}": scale["edges"], f"_below_{name}": F.lit(0)}
+
+        # A binary search with a projection per step. Spark compiles that into the join, which reads the edges in place;
+        # for a higher-order function it would copy all of them into every row.
+        encoded = encoded.withColumns(working)
+        for bit in reversed(range(self.max_bins.bit_length())):
+            encoded = encoded.withColumns({f"_below_{name}": _edges_below(name, 1 << bit) for name in numbers})
+        bins = (F.when(F.isnotnull(f"_value_{name}"), F.col(f"_below_{name}").cast("bigint")) for name in numbers)
+        codes = F.array(*bins, *map(F.xxhash64, self.features.categories))
+        usable, profile = F.col("_profile").isNotNull() & self.can_read(), F.col("_profile").dropFields("scales")
+        return encoded.withColumns({"_codes": F.when(usable, codes), "_profile": profile}).drop("_sample", *working)
 
     def can_read(self) -> Column:
         return F.lit(self.impute) | F.least(F.lit(True), *(is_finite(F.col(name)) for name in self.features.numbers))
@@ -104,12 +109,14 @@ class TrainingSet:
             *(F.col(name).cast("double") for name in ("price", *features.numbers)),
             *features.categories,
         )
+        # A hash skips nulls, so it is told where they are.
+        content = (part for name in ("price", *features.names) for part in (F.isnull(name), name))
         summaries = self._rows.dropna(subset="name").groupBy("name").agg(
             F.count("*"),
             stable_sum(preparation.label()) / F.count("*"),
             F.min("price"),
             F.max("price"),
-            F.sum(widened(F.xxhash64(F.to_json(F.struct("price", *features.names))))).cast("string"),
+            F.sum(widened(F.xxhash64(*content))).cast("string"),
         )
         self.samples = sorted(Sample(*summary) for summary in summaries.collect())
         self.profiles = entry_name("profiles", preparation, self.samples)
@@ -182,12 +189,10 @@ def _sample_name(by: str | None) -> Column:
     return F.col(by).cast("string") if by else F.lit(ONLY_SAMPLE)
 
 
-def _count_below(edges: Column, value: Column, most_edges: int) -> Column:
-    """How many of the sorted edges lie below a value, by binary search; 0 if they are null."""
-    steps = F.lit([1 << bit for bit in reversed(range(most_edges.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: below + F.when(F.get(edges, below + step - 1) < value, step).otherwise(0)
-    )
+def _edges_below(number: str, step: int) -> Column:
+    """Add ``step`` to the edges known to lie below a number's value, if that many more do; none if they are null."""
+    below, edges, value = (F.col(f"_{part}_{number}") for part in ("below", "edges", "value"))
+    return below + F.when(F.get(edges, below + (step - 1)) < value, step).otherwise(0)
 
 
 def _bin_edges(values: DataFrame, max_bins: int) -> DataFrame:

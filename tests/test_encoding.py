@@ -22,6 +22,16 @@ def test_a_code_counts_the_edges_below_and_rows_do_not_keep_the_edges(spark):
     assert len(edges) == 254 and "scales" not in encoded.select("_profile.*").columns
 
 
+def test_bins_are_found_in_compiled_code(spark):
+    preparation = Preparation(FeatureSet(("mileage_km",), ()))
+    listings = spark.range(50).select(F.col("id").alias("mileage_km"), F.lit(900).alias("price"))
+    training = TrainingSet(listings, preparation, None, Journal.at(spark))
+    encoded = preparation.encode(listings, None, training.journal.table(training.profiles))
+    assert [row["_codes"] for row in encoded.collect()] == [[code] for code in range(50)]
+    plan = encoded._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert all("*(" in step for step in plan.splitlines() if "Project [" in step)
+
+
 def test_blocks_are_made_from_columns_and_count_equal_rows(spark):
     listings = spark.range(90).select((F.col("id") % 30).alias("mileage_km"), (F.col("id") % 30 + 500).alias("price"))
     training = TrainingSet(listings, Preparation(FeatureSet(("mileage_km",), ())), None, Journal.at(spark))
