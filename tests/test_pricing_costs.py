@@ -2,10 +2,27 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.ml import forest
 from forecourt.ml.histograms import number_codes
+from forecourt.ml.learners import Forest
+from forecourt.ml.predictor import fit_price_model
 from tests.test_tree_costs import grown, made_up_cars
+from tests.test_trees import TOY, prices_of
+
+
+@pytest.fixture(scope="module")
+def listings(spark):
+    """No two have the same features."""
+    number = F.col("id")
+    columns = {"year": 2000 + number % 20, "mileage_km": number % 7, "model": (number % 9).cast("string")}
+    return spark.range(1260).withColumns(columns | {"price": 5000 + number * number % 1009})
+
+
+@pytest.fixture(scope="module")
+def model(listings):
+    return fit_price_model(listings, Forest(trees=3), TOY)
 
 
 @pytest.mark.parametrize("cars", [1, 40, 3000])
@@ -21,3 +38,15 @@ def test_cars_skip_chains_of_tests_and_reach_the_leaves_of_a_plain_walk(monkeypa
     monkeypatch.setattr(forest, "_step", lambda *columns: steps.append(len(columns[2])) or step(*columns))
     assert np.array_equal(forest._descend(nodes, 1, *number_codes(asked), np.zeros(cars, np.int64)), expected)
     assert sum(steps) < levels / 5
+
+
+def test_each_car_is_packed_once_per_tree(spark, listings, model, monkeypatch):
+    packed, by_row = spark.sparkContext.accumulator(0), forest._by_row
+
+    def counted(arrivals):
+        columns = by_row(arrivals)
+        packed.add(len(columns[0]))
+        return columns
+
+    monkeypatch.setattr(forest, "_by_row", counted)
+    assert np.isfinite(prices_of(model, listings)).all() and packed.value == 3 * 1260
