@@ -50,3 +50,15 @@ def test_each_car_is_packed_once_per_tree(spark, listings, model, monkeypatch):
 
     monkeypatch.setattr(forest, "_by_row", counted)
     assert np.isfinite(prices_of(model, listings)).all() and packed.value == 3 * 1260
+
+
+def test_leaf_values_travel_as_one_binary_value_per_learner_and_range_of_cars():
+    random = np.random.default_rng(0)
+    ids, learners, values = 2**40 + random.integers(0, 20_000, 5000), random.integers(0, 2, 5000), random.random(5000)
+    votes = forest._votes(ids, learners, values).to_pylist()
+    received = [
+        (vote["range"] * forest._CARS_PER_RANGE + place, vote["learner"], value)
+        for vote in votes
+        for place, value in zip(np.frombuffer(vote["cars"], np.int16).tolist(), np.frombuffer(vote["values"]))
+    ]
+    assert len(votes) == 6 and sorted(received) == sorted(zip(ids, learners, values))
