@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from forecourt.ml import forest
 from forecourt.ml.histograms import number_codes
 from forecourt.ml.learners import Forest
-from forecourt.ml.predictor import fit_price_model
+from forecourt.ml.predictor import fit_price_model, save_model
+from forecourt.plans import pricing
 from tests.test_tree_costs import grown, made_up_cars
 from tests.test_trees import TOY, prices_of
 
@@ -62,3 +63,15 @@ def test_leaf_values_travel_as_one_binary_value_per_learner_and_range_of_cars():
         for place, value in zip(np.frombuffer(vote["cars"], np.int16).tolist(), np.frombuffer(vote["values"]))
     ]
     assert len(votes) == 6 and sorted(received) == sorted(zip(ids, learners, values))
+
+
+def test_a_place_is_tidied_once_however_many_listings_name_it(spark, listings, model, tmp_path, monkeypatch):
+    calls, canonical_location = spark.sparkContext.accumulator(0), pricing.canonical_location
+    counted = F.udf(lambda place: calls.add(1) or place)
+    monkeypatch.setattr(pricing, "canonical_location", lambda place: canonical_location(counted(place)))
+    place = F.get(F.lit(["PELBROOK / om", "pelbrook, om", ""]), (F.col("id") % 4).cast("int"))
+    feed = listings.withColumns({"record_id": F.col("id"), "province_city": place})
+    feed.write.parquet(str(tmp_path / "feed_listings.parquet"))
+    save_model(model, tmp_path / "model")
+    assert pricing.score_feed_listings(spark, tmp_path, tmp_path / "model").dropna().count() == 1260
+    assert calls.value == 4
