@@ -1,12 +1,16 @@
 """Pricing many cars takes few steps per tree, and does no work twice. All cars are made up."""
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.ml import forest
 from forecourt.ml.histograms import number_codes
 from forecourt.ml.learners import Forest
+from forecourt.ml.packing import compacted, expanded
 from forecourt.ml.predictor import fit_price_model, save_model
 from forecourt.plans import pricing
 from tests.test_tree_costs import grown, made_up_cars
@@ -75,3 +79,20 @@ def test_a_place_is_tidied_once_however_many_listings_name_it(spark, listings, m
     save_model(model, tmp_path / "model")
     assert pricing.score_feed_listings(spark, tmp_path, tmp_path / "model").dropna().count() == 1260
     assert calls.value == 4
+
+
+@pytest.mark.parametrize("distinct", [0, 1, 255, 256, 70_000])
+def test_compacted_columns_lose_nothing(distinct):
+    column = np.tile(np.arange(distinct) * np.pi - 2.0**40, 4)
+    assert np.array_equal(expanded(pa.scalar(compacted(column)), np.float64), column)
+
+
+def test_branches_are_stored_as_bytes_and_those_stored_as_lists_price_alike(spark, listings, model):
+    [(trunks, bundles)] = model.entries
+    stored = model.journal.table(bundles).toArrow()
+    assert stored["codes"].type == stored["values"].type == pa.binary()
+    for name, kind in {"codes": np.int64, "values": np.float64}.items():
+        lists = pa.array([expanded(content, kind) for content in stored[name]])
+        stored = stored.drop_columns(name).append_column(name, lists)
+    model.journal.record_table("lists", lambda: spark.createDataFrame(stored))
+    assert np.array_equal(prices_of(replace(model, entries=[[trunks, "lists"]]), listings), prices_of(model, listings))
