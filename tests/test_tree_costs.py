@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from forecourt.ml import forest
+from forecourt.ml import forest, histograms
 from forecourt.ml.histograms import LEAF, histogram, mixed, number_codes, on_grid
 from forecourt.ml.packing import Packer, unpack
 
@@ -74,3 +74,12 @@ def test_a_branch_equals_one_whose_levels_are_each_counted_afresh(slots):
         assert np.array_equal(splits.totals.sum(axis=1), nodes["total"][splits.nodes])
         rows, places = forest._where(nodes["feature"][places] != LEAF, rows, places)
         places = forest._step(forest._tests(nodes, 1), codes, rows, places)
+
+
+def test_only_features_that_tie_for_the_best_gain_take_a_turn(monkeypatch):
+    gains = np.random.default_rng(0).integers(0, 30, (8, 1000)).astype(np.float32) * (np.arange(1000) > 9)
+    seeds, hashed = mixed(np.arange(1000, dtype=np.uint64) + 8), []
+    turns = mixed(seeds ^ mixed(np.arange(8, dtype=np.uint64))[:, None])
+    expected = np.where(gains.any(axis=0), np.lexsort([turns, -gains], axis=0)[0], LEAF)
+    monkeypatch.setattr(histograms, "mixed", lambda states: hashed.append(states.size) or mixed(states))
+    assert np.array_equal(histograms._best_features(gains, np.full(1000, 8), seeds), expected) and sum(hashed) < 2000
