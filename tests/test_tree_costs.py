@@ -83,3 +83,13 @@ def test_only_features_that_tie_for_the_best_gain_take_a_turn(monkeypatch):
     expected = np.where(gains.any(axis=0), np.lexsort([turns, -gains], axis=0)[0], LEAF)
     monkeypatch.setattr(histograms, "mixed", lambda states: hashed.append(states.size) or mixed(states))
     assert np.array_equal(histograms._best_features(gains, np.full(1000, 8), seeds), expected) and sum(hashed) < 2000
+
+
+def test_few_bootstrap_draws_need_a_search_of_the_poisson_table(monkeypatch):
+    keys, seeds = (mixed(np.arange(start, start + 300, dtype=np.uint64)) for start in (0, 1000))
+    copies, searched, poisson_counts = np.r_[np.ones(298, np.int64), 5, 1000], [], forest._poisson_counts
+    uniform = ((mixed(keys ^ seeds[:, None]) >> np.uint64(24)) + 0.5) / 2**40
+    monkeypatch.setattr(forest, "_poisson_counts", lambda *own: searched.append(len(own[0])) or poisson_counts(*own))
+    drawn = forest.bootstrap_weights(keys, copies, seeds)
+    assert sum(searched) < drawn.size / 50
+    assert np.array_equal(drawn, [poisson_counts(of_tree, copies) for of_tree in uniform])
