@@ -150,6 +150,14 @@ def test_forests_do_not_depend_on_blocks_trunks_groups_or_tiles(cars, monkeypatc
     assert len(model.journal.arrays(trunks)[0]) < stored_nodes / 50
 
 
+def test_a_forest_with_branches_enough_for_all_tasks_takes_three_passes(cars, monkeypatch, passes):
+    learners = [Forest(trees=6)]
+    expected = prices_of(fit_learners(training_set(cars), learners), cars)
+    monkeypatch.setattr(forest, "BRANCH_ROWS", 100)
+    monkeypatch.setattr(forest, "_ENOUGH_BUNDLES", 4)
+    assert np.array_equal(prices_of(fit_learners(training_set(cars), learners), cars), expected) and len(passes) == 3
+
+
 def test_a_stopped_forest_keeps_its_finished_groups(cars, tmp_path, monkeypatch):
     monkeypatch.setattr(forest, "BRANCHES_PER_GROUP", 2)
     grown, grow_bundles = [], forest._grow_bundles
