@@ -10,7 +10,7 @@ import pytest
 
 from forecourt.ml import boosting, forest, search
 from forecourt.ml.encoding import Preparation, TrainingSet
-from forecourt.ml.features import COMPARISON, cars_to_price, log_price_rows
+from forecourt.ml.features import COMPARISON, FeatureSet, cars_to_price, log_price_rows
 from forecourt.ml.histograms import LEAF
 from forecourt.ml.learners import Boosting, Forest
 from forecourt.ml.predictor import fit_learners, fit_price_model, load_model, score_listings
@@ -185,6 +185,16 @@ def test_the_winner_is_the_same_whether_refitted_alongside_the_folds_or_after_th
     assert_same_rows(*(score_listings(result.model, rows) for result in (alongside, after)), tolerance=0)
 
 
+def test_more_cores_refit_more_rows_alongside_the_folds(spark, monkeypatch):
+    # Made-up cars, as many as all cores together may refit alongside the folds.
+    cars = spark.range(40 * spark.sparkContext.defaultParallelism).selectExpr("id price", "id age", "id % 3 fold")
+    chains, grow = [], boosting._grow
+    monkeypatch.setattr(search, "EAGER_REFIT_ROWS", 40)
+    monkeypatch.setattr(boosting, "_grow", lambda *arguments: chains.append(1) or grow(*arguments))
+    CrossValidation(cars, FeatureSet(("age",), ())).search(SearchSpace(Boosting, {"leaves": (2,), "rounds": (2,)}, 1))
+    assert len(chains) == 1
+
+
 def test_the_comparison_finishes_at_its_full_size_in_one_chain_of_passes(spark, small_sample, monkeypatch):
     monkeypatch.undo()
     passes, choose_splits = [], boosting.choose_splits
