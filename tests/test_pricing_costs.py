@@ -96,3 +96,14 @@ def test_branches_are_stored_as_bytes_and_those_stored_as_lists_price_alike(spar
         stored = stored.drop_columns(name).append_column(name, lists)
     model.journal.record_table("lists", lambda: spark.createDataFrame(stored))
     assert np.array_equal(prices_of(replace(model, entries=[[trunks, "lists"]]), listings), prices_of(model, listings))
+
+
+def test_cars_walk_down_a_shallow_tree_without_a_table_of_chains():
+    codes, weights, _ = made_up_cars(4096)
+    codes[0] = np.arange(4096) % 250
+    nodes, (alphabets, slots) = grown(codes, weights, 100.0 * codes[0]), number_codes(codes)
+    reached = np.zeros(4096, np.int64)
+    forest.Chains(nodes["feature"], nodes["code"], alphabets, 1).skip(slots, reached)
+    assert not reached.any()
+    leaves = nodes[forest._descend(nodes, 1, alphabets, slots, reached)]
+    assert np.array_equal(leaves["total"] / leaves["weight"], 100.0 * codes[0])
